@@ -194,3 +194,21 @@ def refresh_model(stored: DataFrame, computed: DataFrame, as_of: datetime) -> Da
                             ts_lit(as_of).alias("updated_at"))
     kept = current.join(batch.select(*CELL), CELL, "left_anti")
     return kept.select(*batch.columns).unionByName(batch)
+
+
+MODEL_COLUMNS = [*CELL, *STAT_COLUMNS, "updated_at"]
+
+
+def symbols_due(snapshots: DataFrame, symbols: DataFrame, as_of: datetime, every: str = "8 hours",
+                max_age: str = "1 day") -> DataFrame:
+    """Per symbol: time of its last model write and whether a refresh is due.
+
+    Due when the last write is older than ``every`` or no cell is fresh
+    (written within ``max_age``); a symbol never written is due.
+    """
+    end = ts_lit(as_of)
+    last = snapshots.filter(F.col("updated_at") <= end).groupBy("symbol").agg(F.max("updated_at").alias("last_refresh"))
+    j = symbols.select("symbol").distinct().join(last, "symbol", "left")
+    lr = F.col("last_refresh")
+    due = lr.isNull() | (lr < minus(end, every)) | (lr < minus(end, max_age))
+    return j.select("symbol", "last_refresh", due.alias("due"))

@@ -14,4 +14,8 @@ AS_OF_DATE = date(2024, 3, 31)
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Typed scan of a stored table.  Jobs bucket times by UTC calendar day, so the session
+    time zone is pinned to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_table(spark, location, name)

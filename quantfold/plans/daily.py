@@ -101,16 +101,26 @@ def _scores(spark, location):
     return FM.factor_scores(_walk_forward(spark, location))
 
 
-def factor_scores_frame(spark: SparkSession, location: str) -> DataFrame:
-    return _scores(spark, location)
+def factor_scores(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Walk-forward score of each factor per bar, merged into the factor performance table."""
+    from quantfold.session import work_path
+    from quantfold.sources import store
+    out = store.keyed_merge(_scores(spark, location), target or work_path(spark, "factor_performance"),
+                            ["symbol", "trade_date", "factor_name"])
+    return out.select("symbol", "trade_date", "factor_name", "prediction", "actual_result", "is_correct")
 
 
 def _weights(spark, location):
     return FM.factor_weights(_scores(spark, location), AS_OF_DATE, 30)
 
 
-def factor_weights_frame(spark: SparkSession, location: str) -> DataFrame:
-    return _weights(spark, location).select("symbol", "calculation_date", "factor_name", "win_rate", "weight")
+def factor_weights(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Learned factor weights per symbol, merged into the factor weights table."""
+    from quantfold.session import work_path
+    from quantfold.sources import store
+    out = store.keyed_merge(_weights(spark, location), target or work_path(spark, "factor_weights"),
+                            ["symbol", "calculation_date", "factor_name"])
+    return out.select("symbol", "calculation_date", "factor_name", "win_rate", "weight")
 
 
 def factor_quality(spark: SparkSession, location: str) -> DataFrame:
@@ -124,3 +134,19 @@ def factor_report(spark: SparkSession, location: str) -> DataFrame:
 def adaptive_forecast(spark: SparkSession, location: str) -> DataFrame:
     f = FM.next_day_factors(features(spark, location))
     return FM.adaptive_forecast(f, _weights(spark, location))
+
+
+def daily_bar_quality(spark: SparkSession, location: str) -> DataFrame:
+    from quantfold.operators.reports import daily_bar_quality as quality
+    raw = table(spark, location, "daily_bars")
+    return quality(raw, B.distinct_bars(raw))
+
+
+def edge_samples(spark: SparkSession, location: str) -> DataFrame:
+    from quantfold.operators.reports import edge_samples as edges
+    return edges(daily(spark, location), 5)
+
+
+def return_quartiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    from quantfold.operators.reports import return_quartiles_approx as quartiles
+    return quartiles(daily(spark, location))

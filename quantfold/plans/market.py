@@ -131,3 +131,10 @@ def daily_history_load(spark: SparkSession, location: str, target: str | None =
     raw = table(spark, location, "daily_bars")
     loaded = store.overwrite_table(distinct_bars(raw), target or work_path(spark, "daily_bars"))
     return BF.load_audit(raw, loaded)
+
+
+def funding_cost(spark: SparkSession, location: str) -> DataFrame:
+    """Funding paid over the last 24 hours by each newest stored position."""
+    from quantfold.operators.positions import latest_stored_positions
+    positions = latest_stored_positions(table(spark, location, "open_positions"))
+    return M.funding_cost(positions, funding(spark, location), AS_OF, 24)

@@ -22,21 +22,29 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not checkpoint_root(spark, required=False):
+    if checkpoint_dir and not (spark.conf.get("spark.checkpoint.dir", None)
+                               or spark.sparkContext.getCheckpointDir()):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory) when the
+    cluster names one; otherwise a folder under the session's warehouse
+    directory, which is the storage the session already writes tables to.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if root and not spark.sparkContext.getCheckpointDir():
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_quantfold_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -107,8 +107,8 @@ def decode_positions(account_responses: DataFrame) -> DataFrame:
     pos = to_double("item.pos")
     nums = [("avgPx", "avg_px"), ("markPx", "mark_px"), ("liqPx", "liq_px"), ("upl", "upl"),
             ("uplRatio", "upl_ratio"), ("margin", "margin"), ("lever", "lever"), ("mgnRatio", "mgn_ratio")]
-    return x.select(*keep, F.col("position_index").cast("int").alias("position_index"),
-                    F.col("item.instId").alias("inst_id"), pos.alias("pos"),
+    return x.select("account", "arrival", F.col("position_index").cast("int").alias("position_index"),
+                    "received_at", F.col("item.instId").alias("inst_id"), pos.alias("pos"),
                     F.when(pos > 0, "buy").otherwise("sell").alias("side"),
                     *[to_double(f"item.{src}").alias(dst) for src, dst in nums])
 
@@ -117,8 +117,8 @@ def decode_open_orders(account_responses: DataFrame) -> DataFrame:
     keep = ("account", "arrival", "received_at")
     r = usable(distinct_responses(endpoint(account_responses, "orders")), SC.ORDER_ITEM, *keep)
     x = _explode(r, *keep, pos_name="position_index")
-    return x.select(*keep, F.col("position_index").cast("int").alias("position_index"),
-                    F.col("item.instId").alias("inst_id"), F.col("item.ordId").alias("ord_id"),
+    return x.select("account", "arrival", F.col("position_index").cast("int").alias("position_index"),
+                    "received_at", F.col("item.instId").alias("inst_id"), F.col("item.ordId").alias("ord_id"),
                     to_double("item.sz").alias("size"), F.col("item.side").alias("side"),
                     to_double("item.px").alias("price"))
 

@@ -73,8 +73,12 @@ def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str |
     else:
         existing = existing.select(*batch.columns)
         if partition_by:
-            touched = batch.select(*partition_by).distinct()
-            existing = existing.join(touched, partition_by, "left_semi")
+            touched = batch.select(*[F.col(c).alias(f"_t_{c}") for c in partition_by]).distinct()
+            same = [existing[c].eqNullSafe(touched[f"_t_{c}"]) for c in partition_by]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            existing = existing.join(touched, cond, "left_semi")
         if version:
             merged = newest_per_key(existing.unionByName(batch), keys, version)
         else:
