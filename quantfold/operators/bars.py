@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from quantfold.functions import labels as L
 from quantfold.functions.numeric import ratio
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("trade_date")
-WHOLE_SYMBOL = Window.partitionBy("symbol")
+
+
+def by_symbol() -> Window:
+    """Each symbol's bars in date order: the one window specification all per-bar features share."""
+    return Window.partitionBy("symbol").orderBy("trade_date")
+
+
+def whole_symbol() -> Window:
+    return Window.partitionBy("symbol")
+
+
 VOLUME_EDGES = (-0.2, -0.1, 0.0, 0.1, 0.2)
 
 
@@ -45,7 +54,7 @@ def bar_features(bars: DataFrame, short: int = 5, long: int = 20, lookback: int
     Adds ``last_date`` and ``is_latest`` so later reports can pick each symbol's last bar without
     another pass.
     """
-    w = BY_SYMBOL
+    w = by_symbol()
     prev_volume = F.lag("volume").over(w)
     f = bars.select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume",
@@ -61,7 +70,7 @@ def bar_features(bars: DataFrame, short: int = 5, long: int = 20, lookback: int
         F.avg("volume").over(w.rowsBetween(-short, 0)).alias("vol_ma5"),
         F.sum((F.col("close") > F.col("open")).cast("int")).over(w.rowsBetween(-lookback, -1))
         .cast("int").alias("up_streak"),
-        F.max("trade_date").over(WHOLE_SYMBOL).alias("last_date"),
+        F.max("trade_date").over(whole_symbol()).alias("last_date"),
     )
     close, ma5, ma20 = F.col("close"), F.col("ma5"), F.col("ma20")
     return f.select(
@@ -121,7 +130,7 @@ def volatility_quintiles(features: DataFrame, n: int = 5) -> DataFrame:
 
 def close_returns(bars: DataFrame) -> DataFrame:
     """Close-to-close return (a fraction) with the previous and next bar's return."""
-    w = BY_SYMBOL
+    w = by_symbol()
     r = bars.select("symbol", "trade_date", "close",
                     (ratio(F.col("close"), F.lag("close").over(w)) - 1).alias("close_return"))
     return r.select("*", F.lag("close_return").over(w).alias("prev_return"),
@@ -146,7 +155,7 @@ def close_return_patterns(bars: DataFrame) -> DataFrame:
 
 def price_shapes(bars: DataFrame) -> DataFrame:
     """Shape of the last two, three and four closes at every bar; ties count as falls."""
-    w = BY_SYMBOL
+    w = by_symbol()
     p3 = F.col("close")
     p2, p1, p0 = (F.lag("close", k).over(w) for k in (1, 2, 3))
     s = bars.select("symbol", "trade_date", p0.alias("c0"), p1.alias("c1"), p2.alias("c2"), p3.alias("c3"))
@@ -160,10 +169,10 @@ def price_shapes(bars: DataFrame) -> DataFrame:
 
 def recent_closes(bars: DataFrame, n: int = 2) -> DataFrame:
     """The last ``n`` closes per symbol in ascending date order, and the last date."""
-    w = BY_SYMBOL
+    w = by_symbol()
     lags = [F.lag(F.col("close"), k).over(w) for k in range(n - 1, 0, -1)]
     s = bars.select("symbol", "trade_date", F.array(*lags, F.col("close")).alias("closes"),
-                    (F.max("trade_date").over(WHOLE_SYMBOL) == F.col("trade_date")).alias("is_latest"))
+                    (F.max("trade_date").over(whole_symbol()) == F.col("trade_date")).alias("is_latest"))
     # Dropping the NULL lags of a short history leaves the closes it has.
     return (s.filter("is_latest")
             .select("symbol", F.col("trade_date").alias("last_date"),
