@@ -138,3 +138,268 @@ def funding_cost(spark: SparkSession, location: str) -> DataFrame:
     from quantfold.operators.positions import latest_stored_positions
     positions = latest_stored_positions(table(spark, location, "open_positions"))
     return M.funding_cost(positions, funding(spark, location), AS_OF, 24)
+
+
+# DuckDB SQL stating what the response jobs return, over views named after the landed tables.
+def _num(x: str) -> str:
+    """SQL for a payload text that must be a plain number, else NULL."""
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def _price(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"THEN TRY_CAST(TRY_CAST({x} AS DOUBLE) AS DECIMAL(20,8)) END")
+
+
+def _millis(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?\\d+') THEN epoch_ms(CAST({x} AS BIGINT)) END"
+
+
+def _usable(table: str, item: str, keep: str, where: str = "TRUE") -> str:
+    """Distinct landed rows of ``table`` parsed with the envelope of ``item``; code must be "0"."""
+    return f"""
+    SELECT {keep}, j.data AS data FROM (
+      SELECT {keep}, from_json(body, '{{"code":"VARCHAR","msg":"VARCHAR","data":[{item}]}}') AS j
+      FROM (SELECT DISTINCT * FROM {table} WHERE {where})
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT')
+    WHERE j.code = '0'"""
+
+
+_CANDLE_ITEM = '["VARCHAR"]'
+_FUNDING_ITEM = ('{"instId":"VARCHAR","fundingRate":"VARCHAR","realizedRate":"VARCHAR","fundingTime":"VARCHAR",'
+                 '"method":"VARCHAR"}')
+_TICKER_ITEM = '{"instId":"VARCHAR","last":"VARCHAR","ts":"VARCHAR"}'
+_POSITION_ITEM = ('{"instId":"VARCHAR","pos":"VARCHAR","avgPx":"VARCHAR","markPx":"VARCHAR","liqPx":"VARCHAR",'
+                  '"upl":"VARCHAR","uplRatio":"VARCHAR","margin":"VARCHAR","lever":"VARCHAR","mgnRatio":"VARCHAR"}')
+_ORDER_ITEM = '{"instId":"VARCHAR","ordId":"VARCHAR","sz":"VARCHAR","side":"VARCHAR","px":"VARCHAR"}'
+_BALANCE_ITEM = ('{"totalEq":"VARCHAR","isoEq":"VARCHAR","details":[{"ccy":"VARCHAR","cashBal":"VARCHAR",'
+                 '"availBal":"VARCHAR","upl":"VARCHAR"}]}')
+_TRADE_ITEM = '{"instId":"VARCHAR","tradeId":"VARCHAR","px":"VARCHAR","sz":"VARCHAR","side":"VARCHAR","ts":"VARCHAR"}'
+_INSTRUMENT_ITEM = ('{"instType":"VARCHAR","instId":"VARCHAR","baseCcy":"VARCHAR","quoteCcy":"VARCHAR",'
+                    '"minSz":"VARCHAR","state":"VARCHAR"}')
+
+RESPONSE_REJECTS_SQL = """
+WITH landed AS (
+  SELECT 'candle_responses' AS source, arrival, received_at, body FROM candle_responses
+  UNION ALL SELECT 'funding_responses', arrival, received_at, body FROM funding_responses
+  UNION ALL SELECT 'market_responses', arrival, received_at, body FROM market_responses
+  UNION ALL SELECT 'account_responses', arrival, received_at, body FROM account_responses
+), parsed AS (
+  SELECT DISTINCT source, arrival, received_at,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+      from_json(body, '{"code":"VARCHAR","msg":"VARCHAR"}') END AS j
+  FROM landed
+)
+SELECT source, arrival, received_at, j.code AS code, j.msg AS msg FROM parsed
+WHERE j IS NULL OR j.code IS NULL OR j.code <> '0'
+"""
+
+_CANDLE_VERSIONS_SQL = f"""
+WITH ok AS ({_usable("candle_responses", _CANDLE_ITEM, "arrival, symbol, received_at")}),
+items AS (SELECT arrival, symbol, received_at, generate_subscripts(data, 1) - 1 AS position, unnest(data) AS c
+          FROM ok),
+versions AS (
+  SELECT arrival, CAST(position AS INTEGER) AS position, symbol, {_millis("c[1]")} AS ts,
+    {_price("c[2]")} AS open, {_price("c[3]")} AS high, {_price("c[4]")} AS low, {_price("c[5]")} AS close,
+    {_price("c[6]")} AS volume, {_price("c[7]")} AS volume_currency, {_price("c[8]")} AS volume_quote,
+    coalesce(c[9] = '1', false) AS is_confirmed, received_at
+  FROM items
+),
+candles AS (
+  SELECT symbol, ts, open, high, low, close, volume, volume_currency, volume_quote, is_confirmed, arrival
+  FROM versions WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY arrival DESC) = 1
+)
+"""
+
+DECODE_CANDLES_SQL = _CANDLE_VERSIONS_SQL + "SELECT * FROM versions"
+
+CANDLE_TABLE_SQL = _CANDLE_VERSIONS_SQL + "SELECT * FROM candles"
+
+CANDLES_BETWEEN_SQL = _CANDLE_VERSIONS_SQL + """
+SELECT * FROM candles WHERE symbol = 'QBT-USDT-SWAP'
+  AND ts BETWEEN TIMESTAMP '2024-03-30 00:00:00' AND TIMESTAMP '2024-03-30 23:59:00'
+"""
+
+LATEST_CANDLES_SQL = _CANDLE_VERSIONS_SQL + """
+SELECT * FROM candles c WHERE ts = (SELECT max(ts) FROM candles d WHERE d.symbol = c.symbol)
+"""
+
+CANDLE_ROLLUPS_SQL = _CANDLE_VERSIONS_SQL + """
+, typed AS (
+  SELECT symbol, ts, CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+         CAST(close AS DOUBLE) AS close, CAST(volume AS DOUBLE) AS volume, is_confirmed FROM candles
+), buckets AS (
+  SELECT symbol, '1h' AS interval, date_trunc('hour', ts) AS bucket_start, * EXCLUDE (symbol) FROM typed
+  UNION ALL
+  SELECT symbol, '1d', date_trunc('day', ts), * EXCLUDE (symbol) FROM typed
+)
+SELECT symbol, interval, bucket_start, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, ts) AS close, sum(volume) AS volume, count(*) AS candles, bool_and(is_confirmed) AS all_confirmed
+FROM buckets GROUP BY ALL
+"""
+
+_FUNDING_VERSIONS_SQL = f"""
+WITH ok AS ({_usable("funding_responses", _FUNDING_ITEM, "arrival, symbol, received_at")}),
+items AS (SELECT arrival, symbol, received_at, generate_subscripts(data, 1) - 1 AS position, unnest(data) AS f
+          FROM ok),
+versions AS (
+  SELECT arrival, CAST(position AS INTEGER) AS position, symbol, {_millis("f.fundingTime")} AS funding_time,
+    {_num("f.fundingRate")} AS funding_rate, {_num("f.realizedRate")} AS realized_rate, f.method AS method,
+    received_at
+  FROM items
+),
+funding AS (
+  SELECT symbol, funding_time, funding_rate, realized_rate, method, arrival
+  FROM versions WHERE funding_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, funding_time ORDER BY arrival DESC) = 1
+)
+"""
+
+DECODE_FUNDING_SQL = _FUNDING_VERSIONS_SQL + "SELECT * EXCLUDE (received_at) FROM versions"
+
+FUNDING_TABLE_SQL = _FUNDING_VERSIONS_SQL + "SELECT * FROM funding"
+
+FUNDING_WINDOW_SQL = _FUNDING_VERSIONS_SQL + """
+SELECT * FROM funding
+WHERE funding_time BETWEEN TIMESTAMP '2024-03-31 00:00:00' - INTERVAL 24 HOUR AND TIMESTAMP '2024-03-31 00:00:00'
+"""
+
+FUNDING_DAILY_SQL = _FUNDING_VERSIONS_SQL + """
+SELECT symbol, CAST(funding_time AS DATE) AS day, avg(funding_rate) AS avg_rate, min(funding_rate) AS min_rate,
+       max(funding_rate) AS max_rate, count(*) AS periods
+FROM funding GROUP BY ALL
+"""
+
+FUNDING_TREND_SQL = _FUNDING_VERSIONS_SQL + """
+SELECT symbol, CAST(funding_time AS DATE) AS day, avg(funding_rate) AS avg_rate, min(funding_rate) AS min_rate,
+       max(funding_rate) AS max_rate, count(*) AS periods
+FROM funding
+WHERE funding_time BETWEEN TIMESTAMP '2024-03-31 00:00:00' - INTERVAL 7 DAY AND TIMESTAMP '2024-03-31 00:00:00'
+GROUP BY ALL
+"""
+
+LATEST_FUNDING_SQL = _FUNDING_VERSIONS_SQL + """
+SELECT * FROM funding f WHERE funding_time = (SELECT max(funding_time) FROM funding g WHERE g.symbol = f.symbol)
+"""
+
+FUNDING_COST_SQL = _FUNDING_VERSIONS_SQL + """
+, positions AS (
+  SELECT account, symbol, arg_max(CAST(size AS DOUBLE), entry_time) AS s FROM open_positions GROUP BY ALL
+), rates AS (
+  SELECT * FROM funding WHERE funding_rate IS NOT NULL
+    AND funding_time BETWEEN TIMESTAMP '2024-03-31 00:00:00' - INTERVAL 24 HOUR AND TIMESTAMP '2024-03-31 00:00:00'
+), g AS (
+  SELECT p.account, p.symbol, any_value(p.s) AS s, sum(p.s * r.funding_rate) AS total, avg(r.funding_rate) AS avg_rate,
+         count(r.funding_rate) AS periods, arg_max(r.funding_rate, r.funding_time) AS latest_rate,
+         max(r.funding_time) AS latest_time
+  FROM positions p LEFT JOIN rates r ON r.symbol = p.symbol GROUP BY p.account, p.symbol
+)
+SELECT account, symbol, round(coalesce(total, 0), 6) AS total_cost, round(coalesce(avg_rate, 0), 8) AS average_rate,
+       periods, round(coalesce(avg_rate, 0) * s * 3, 6) AS estimated_daily_cost,
+       CASE WHEN s > 0 THEN round(coalesce(total, 0) / s * 100, 4) ELSE 0.0 END AS cost_percentage,
+       latest_rate, latest_time
+FROM g
+"""
+
+FUNDING_GATE_SQL = _FUNDING_VERSIONS_SQL + """
+, g AS (
+  SELECT s.signal_id, s.symbol, count(f.funding_rate) AS periods,
+         round(coalesce(sum(f.funding_rate * 100), 0), 4) AS cost_percentage
+  FROM strategy_signals s LEFT JOIN funding f ON f.symbol = s.symbol AND f.funding_rate IS NOT NULL
+    AND f.funding_time BETWEEN s.signal_time - INTERVAL 24 HOUR AND s.signal_time
+  GROUP BY s.signal_id, s.symbol
+)
+SELECT *, cost_percentage > 0.5 AS rejected, CASE WHEN cost_percentage > 0.5 THEN 'high_funding_cost' END AS reason
+FROM g
+"""
+
+DECODE_TICKERS_SQL = f"""
+WITH ok AS ({_usable("market_responses", _TICKER_ITEM, "arrival, symbol, received_at", "endpoint = 'ticker'")})
+SELECT arrival, symbol, {_millis("data[1].ts")} AS ts, {_num("data[1].last")} AS price, received_at
+FROM ok WHERE {_num("data[1].last")} IS NOT NULL
+"""
+
+DECODE_POSITIONS_SQL = f"""
+WITH ok AS ({_usable("account_responses", _POSITION_ITEM, "account, arrival, received_at",
+                     "endpoint = 'positions'")}),
+items AS (SELECT account, arrival, received_at, generate_subscripts(data, 1) - 1 AS i, unnest(data) AS e FROM ok)
+SELECT account, arrival, CAST(i AS INTEGER) AS position_index, received_at, e.instId AS inst_id,
+  {_num("e.pos")} AS pos, CASE WHEN {_num("e.pos")} > 0 THEN 'buy' ELSE 'sell' END AS side,
+  {_num("e.avgPx")} AS avg_px, {_num("e.markPx")} AS mark_px, {_num("e.liqPx")} AS liq_px, {_num("e.upl")} AS upl,
+  {_num("e.uplRatio")} AS upl_ratio, {_num("e.margin")} AS margin, {_num("e.lever")} AS lever,
+  {_num("e.mgnRatio")} AS mgn_ratio
+FROM items
+"""
+
+DECODE_OPEN_ORDERS_SQL = f"""
+WITH ok AS ({_usable("account_responses", _ORDER_ITEM, "account, arrival, received_at", "endpoint = 'orders'")}),
+items AS (SELECT account, arrival, received_at, generate_subscripts(data, 1) - 1 AS i, unnest(data) AS e FROM ok)
+SELECT account, arrival, CAST(i AS INTEGER) AS position_index, received_at, e.instId AS inst_id, e.ordId AS ord_id,
+  {_num("e.sz")} AS size, e.side AS side, {_num("e.px")} AS price
+FROM items
+"""
+
+DECODE_BALANCES_SQL = f"""
+WITH ok AS ({_usable("account_responses", _BALANCE_ITEM, "account, arrival, received_at", "endpoint = 'balance'")})
+SELECT account, arrival, received_at, {_num("data[1].totalEq")} AS total_eq, {_num("data[1].isoEq")} AS iso_eq,
+  data[1].details[1].ccy AS first_ccy, {_num("data[1].details[1].availBal")} AS avail_bal,
+  {_num("data[1].details[1].upl")} AS upl
+FROM ok WHERE len(data) > 0
+"""
+
+CASH_BALANCE_SQL = f"""
+WITH ok AS ({_usable("account_responses", _BALANCE_ITEM, "account, arrival, received_at", "endpoint = 'balance'")}),
+hit AS (SELECT account, arrival, received_at,
+               list_filter(data[1].details, lambda d: d.ccy = 'USDT')[1].cashBal AS cash FROM ok WHERE len(data) > 0)
+SELECT account, arrival, received_at, {_num("cash")} AS cash_balance FROM hit WHERE {_num("cash")} IS NOT NULL
+"""
+
+MARKET_TRADE_PRINTS_SQL = f"""
+WITH ok AS ({_usable("market_responses", _TRADE_ITEM, "arrival, symbol", "endpoint = 'trades'")}),
+items AS (SELECT arrival, symbol, unnest(data) AS e FROM ok)
+SELECT symbol, e.tradeId AS trade_id, {_millis("e.ts")} AS ts, {_num("e.px")} AS price, {_num("e.sz")} AS size,
+       e.side AS side
+FROM items WHERE e.tradeId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, e.tradeId ORDER BY arrival DESC) = 1
+"""
+
+_INSTRUMENTS_SQL = f"""
+WITH ok AS ({_usable("market_responses", _INSTRUMENT_ITEM, "arrival", "endpoint = 'instruments'")})
+"""
+
+SPOT_UNIVERSE_SQL = _INSTRUMENTS_SQL + f"""
+, newest AS (SELECT * FROM ok WHERE list_bool_or(list_transform(data, lambda e: e.instType = 'SPOT'))
+             ORDER BY arrival DESC LIMIT 1),
+items AS (SELECT unnest(data) AS e FROM newest)
+SELECT e.instId AS inst_id, e.baseCcy AS base_ccy, e.quoteCcy AS quote_ccy, {_num("e.minSz")} AS min_size,
+       {_num("e.minSz")} AS min_amount
+FROM items WHERE e.quoteCcy = 'USDT' AND {_num("e.minSz")} > 0
+"""
+
+LISTED_SWAPS_SQL = _INSTRUMENTS_SQL + """
+, newest AS (SELECT * FROM ok WHERE list_bool_or(list_transform(data, lambda e: e.instType = 'SWAP'))
+             ORDER BY arrival DESC LIMIT 1),
+items AS (SELECT unnest(data) AS e FROM newest)
+SELECT DISTINCT e.instId AS inst_id FROM items WHERE e.state = 'live'
+"""
+
+BACKFILL_BARS_SQL = f"""
+WITH pages AS (SELECT arrival, symbol, interval, from_json(body, '[["VARCHAR"]]') AS bars FROM bar_pages),
+items AS (SELECT arrival, symbol, interval, unnest(bars) AS b FROM pages),
+typed AS (
+  SELECT arrival, symbol, interval, {_millis("b[1]")} AS open_time, {_num("b[2]")} AS open, {_num("b[3]")} AS high,
+         {_num("b[4]")} AS low, {_num("b[5]")} AS close, {_num("b[6]")} AS volume FROM items
+)
+SELECT symbol, interval, open_time, open, high, low, close, close AS adj_close, volume
+FROM typed WHERE open_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, interval, open_time ORDER BY arrival DESC) = 1
+"""
+
+DAILY_HISTORY_LOAD_SQL = """
+WITH raw AS (SELECT symbol, count(*) AS n FROM daily_bars GROUP BY symbol),
+bars AS (SELECT symbol, count(*) AS bars, min(trade_date) AS first_date, max(trade_date) AS last_date
+         FROM (SELECT DISTINCT symbol, trade_date FROM daily_bars) GROUP BY symbol)
+SELECT symbol, bars, n - bars AS repeated_rows, first_date, last_date FROM bars JOIN raw USING (symbol)
+"""
