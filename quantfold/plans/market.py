@@ -403,3 +403,46 @@ bars AS (SELECT symbol, count(*) AS bars, min(trade_date) AS first_date, max(tra
          FROM (SELECT DISTINCT symbol, trade_date FROM daily_bars) GROUP BY symbol)
 SELECT symbol, bars, n - bars AS repeated_rows, first_date, last_date FROM bars JOIN raw USING (symbol)
 """
+
+_LATEST_TICK_SQL = f"""
+WITH ticks AS ({DECODE_TICKERS_SQL}),
+latest_tick AS (SELECT * FROM ticks QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, arrival DESC) = 1)
+"""
+
+UNREALIZED_PNL_SQL = _LATEST_TICK_SQL + """
+, pos AS (
+  SELECT * FROM open_positions QUALIFY row_number() OVER (PARTITION BY account, symbol ORDER BY entry_time DESC) = 1
+), p AS (
+  SELECT p.account, p.symbol, t.price,
+    round(CASE WHEN direction = 'short' THEN -1 ELSE 1 END * (t.price - CAST(entry_price AS DOUBLE))
+          * CAST(size AS DOUBLE) / CAST(entry_price AS DOUBLE), 6) AS pnl, CAST(size AS DOUBLE) AS s
+  FROM pos p JOIN latest_tick t USING (symbol)
+)
+SELECT account, symbol, price, pnl, CASE WHEN s <> 0 THEN round(pnl / s * 100, 4) END AS pnl_pct FROM p
+"""
+
+RISK_REWARD_SQL = _LATEST_TICK_SQL + """
+, x AS (
+  SELECT symbol, scenario, price, price * (1 - stop_pct / 100) AS stop, price * (1 + target_pct / 100) AS target,
+         contracts
+  FROM latest_tick CROSS JOIN (VALUES (1, 1.0, 2.0, 4.0), (2, 5.0, 5.0, 10.0), (3, 3.0, 1.0, 2.0))
+       s(scenario, contracts, stop_pct, target_pct)
+), y AS (
+  SELECT symbol, scenario, price, stop, target, (price - stop) * contracts AS max_loss,
+         (target - price) * contracts AS max_profit FROM x
+)
+SELECT *, round(max_profit / NULLIF(max_loss, 0), 2) AS ratio,
+  CASE WHEN round(max_profit / NULLIF(max_loss, 0), 2) >= 2 THEN 'low'
+       WHEN round(max_profit / NULLIF(max_loss, 0), 2) >= 1.5 THEN 'medium' ELSE 'high' END AS rating
+FROM y
+"""
+
+TICKS_WITH_LATEST_FUNDING_SQL = f"""
+WITH ticks AS ({DECODE_TICKERS_SQL}), fv AS ({DECODE_FUNDING_SQL.replace("SELECT * EXCLUDE (received_at)", "SELECT *")})
+SELECT t.arrival, t.symbol, t.ts, t.price,
+  (SELECT f.funding_time FROM fv f WHERE f.symbol = t.symbol AND f.received_at <= t.ts AND f.funding_time IS NOT NULL
+   ORDER BY f.funding_time DESC, f.arrival DESC LIMIT 1) AS funding_time,
+  (SELECT f.funding_rate FROM fv f WHERE f.symbol = t.symbol AND f.received_at <= t.ts AND f.funding_time IS NOT NULL
+   ORDER BY f.funding_time DESC, f.arrival DESC LIMIT 1) AS funding_rate
+FROM ticks t
+"""

@@ -111,3 +111,222 @@ def trade_signals(spark: SparkSession, location: str) -> DataFrame:
     bars = daily(spark, location)
     decisions = SG.entry_decisions(B.price_shapes(bars), model_with_defaults(spark, location))
     return SG.trade_signals(decisions, bars, volatility(spark, location), 10000.0)
+
+
+# DuckDB SQL stating what the model jobs return, over views named after the stored tables.
+# Recoding of the stored labels to English (the second vocabulary the store holds).
+_WEEKDAY_SQL = ("CASE {c} WHEN '周一' THEN 'Monday' WHEN '周二' THEN 'Tuesday' WHEN '周三' THEN 'Wednesday' "
+                "WHEN '周四' THEN 'Thursday' WHEN '周五' THEN 'Friday' WHEN '周六' THEN 'Saturday' "
+                "WHEN '周日' THEN 'Sunday' ELSE {c} END")
+_PATTERN_SQL = ("CASE {c} WHEN '连续上涨' THEN 'continuous_rise' WHEN '连续下跌' THEN 'continuous_fall' "
+                "WHEN '先涨后跌' THEN 'rise_then_fall' WHEN '先跌后涨' THEN 'fall_then_rise' ELSE {c} END")
+_AS_OF_SQL = "TIMESTAMP '2024-03-31 00:00:00'"
+
+FRESH_PATTERN_STATS_SQL = f"""
+SELECT * FROM pattern_snapshots WHERE updated_at BETWEEN {_AS_OF_SQL} - INTERVAL 1 DAY AND {_AS_OF_SQL}
+"""
+
+_MODEL_SQL = f"""
+WITH fresh AS (
+  SELECT symbol, {_WEEKDAY_SQL.format(c="week_period")} AS week_period, {_PATTERN_SQL.format(c="pattern")} AS pattern,
+         cases, next_day_win_rate, avg_next_return, avg_movement, updated_at
+  FROM pattern_snapshots WHERE updated_at BETWEEN {_AS_OF_SQL} - INTERVAL 1 DAY AND {_AS_OF_SQL}
+), model AS (
+  SELECT symbol, week_period, pattern, CAST(next_day_win_rate AS DOUBLE) / 100 AS win_rate,
+         CAST(avg_next_return AS DOUBLE) / 100 AS return_rate, CAST(avg_movement AS DOUBLE) / 100 AS movement, cases
+  FROM fresh
+  QUALIFY row_number() OVER (PARTITION BY symbol, week_period, pattern ORDER BY updated_at DESC, cases DESC) = 1
+), symbols AS (SELECT DISTINCT symbol FROM daily_bars),
+defaults(week_period, pattern, win_rate, return_rate) AS (VALUES
+  ('Sunday', 'rise_then_fall', 0.6125, 0.0064), ('Sunday', 'continuous_fall', 0.6036, 0.0097),
+  ('Sunday', 'fall_then_rise', 0.4338, -0.0050), ('Friday', 'continuous_rise', 0.5669, 0.0083),
+  ('Friday', 'rise_then_fall', 0.5868, 0.0030), ('Saturday', 'continuous_rise', 0.4424, -0.0060)),
+full_model AS (
+  SELECT m.symbol, week_period, pattern, win_rate, return_rate, 'fresh' AS source
+  FROM model m JOIN symbols s ON s.symbol = m.symbol
+  UNION ALL
+  SELECT s.symbol, d.week_period, d.pattern, CAST(d.win_rate AS DOUBLE), CAST(d.return_rate AS DOUBLE), 'default'
+  FROM symbols s CROSS JOIN defaults d WHERE s.symbol NOT IN (SELECT symbol FROM model)
+), vol AS (
+  SELECT symbol, week_period, max(movement) AS volatility FROM model GROUP BY ALL
+  UNION ALL
+  SELECT k.symbol, d.week_period, d.volatility
+  FROM (SELECT symbol FROM daily_bars UNION SELECT symbol FROM pattern_snapshots) k
+  CROSS JOIN (VALUES ('Monday', 0.0299), ('Wednesday', 0.0295), ('Saturday', 0.0152)) d(week_period, volatility)
+  WHERE k.symbol NOT IN (SELECT symbol FROM model)
+), vol_symbols AS (SELECT DISTINCT symbol FROM vol)
+"""
+
+PATTERN_MODEL_LOOKUP_SQL = _MODEL_SQL + "SELECT * FROM model"
+
+WEEKDAY_VOLATILITY_SQL = _MODEL_SQL + "SELECT symbol, week_period, max(movement) AS volatility FROM model GROUP BY ALL"
+
+MODEL_COVERAGE_SQL = _MODEL_SQL + """
+SELECT symbol, count(*) AS cells, list_sort(list_distinct(list(week_period))) AS weekdays, count(*) > 0 AS ready
+FROM model GROUP BY symbol
+"""
+
+PATTERN_EFFECTIVENESS_SQL = _MODEL_SQL + """
+SELECT symbol, count(*) AS total_cells, count(*) FILTER (WHERE win_rate * 100 > 55) AS effective_cells,
+       count(*) FILTER (WHERE win_rate * 100 > 55) / count(*) AS effective_share
+FROM model GROUP BY symbol
+"""
+
+_KELLY_SQL = _MODEL_SQL + """
+, k AS (
+  SELECT *, win_rate * 100 AS w, return_rate * 100 AS r, movement * 100 / 2 AS loss FROM model
+), k2 AS (
+  SELECT *, abs((CASE WHEN r > 0 THEN r ELSE loss END) / NULLIF(loss, 0)) AS b FROM k
+), screen AS (
+  SELECT symbol, week_period, pattern,
+    CASE WHEN loss = 0 THEN 0.0 ELSE least(greatest((b * (w / 100) - (1 - w / 100)) / NULLIF(b, 0), 0.0), 0.25) END
+      AS kelly,
+    return_rate, w
+  FROM k2
+)
+"""
+
+KELLY_SCREEN_SQL = _KELLY_SQL + """
+SELECT symbol, week_period, pattern, kelly, w > 55 AND kelly > 0.01 AS tradeable FROM screen
+"""
+
+EXPECTED_PROFIT_SQL = _KELLY_SQL + """
+SELECT symbol, week_period, pattern, 10000 * kelly AS stake,
+       CASE WHEN return_rate > 0 THEN 10000 * kelly * return_rate END AS expected_profit,
+       CASE WHEN return_rate > 0 THEN 10000 * kelly * return_rate END / 10000 * 100 AS profit_pct_of_balance
+FROM screen WHERE w > 55 AND kelly > 0.01
+"""
+
+MODEL_WITH_DEFAULTS_SQL = _MODEL_SQL + "SELECT * FROM full_model"
+
+_SIZE_SQL = ("least(CASE WHEN return_rate > 0 THEN greatest(0.0, win_rate - (1 - win_rate) / (return_rate / 0.01)) "
+             "ELSE 0.0 END * {m}, 0.5)")
+
+KELLY_SIZES_SQL = _MODEL_SQL + f"""
+SELECT symbol, week_period, pattern, risk_level, {_SIZE_SQL.format(m="m")} AS size
+FROM full_model CROSS JOIN (VALUES ('low', 0.1), ('medium', 0.25), ('high', 0.5)) l(risk_level, m)
+"""
+
+_DECISIONS_SQL = _MODEL_SQL + f"""
+, bars AS (SELECT DISTINCT symbol, trade_date, close FROM daily_bars),
+c AS (
+  SELECT symbol, trade_date, close, lag(close, 3) OVER w AS p0, lag(close, 2) OVER w AS p1,
+         lag(close, 1) OVER w AS p2, close AS p3
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+), shapes AS (
+  SELECT symbol, trade_date, close,
+    CASE WHEN p2 IS NULL THEN 'insufficient_data' WHEN p3 > p2 THEN 'continuous_rise' ELSE 'continuous_fall' END
+      AS shape_2,
+    CASE WHEN p0 IS NULL THEN 'insufficient_data'
+         WHEN p1 > p0 AND p3 > p2 THEN 'continuous_rise' WHEN NOT p1 > p0 AND NOT p3 > p2 THEN 'continuous_fall'
+         WHEN p1 > p0 THEN 'rise_then_fall' ELSE 'fall_then_rise' END AS shape_4
+  FROM c
+), decisions AS (
+  SELECT s.symbol, CAST(s.trade_date + INTERVAL 1 DAY AS DATE) AS decision_date, dayname(s.trade_date) AS week_period,
+    s.shape_2 AS shape, coalesce(m.win_rate > 0.55, false) AS should_trade,
+    CASE WHEN m.win_rate > 0.55 THEN 'long' ELSE 'none' END AS direction,
+    CASE WHEN m.win_rate > 0.55 THEN {_SIZE_SQL.format(m="0.1")} ELSE 0.0 END AS size, s.close AS price
+  FROM shapes s LEFT JOIN full_model m
+    ON m.symbol = s.symbol AND m.week_period = dayname(s.trade_date) AND m.pattern = s.shape_2
+), old_decisions AS (
+  SELECT s.symbol, CAST(s.trade_date + INTERVAL 1 DAY AS DATE) AS decision_date,
+    dayname(s.trade_date + INTERVAL 1 DAY) AS week_period, s.shape_4 AS shape,
+    coalesce(m.win_rate > 0.55, false) AS should_trade,
+    CASE WHEN m.win_rate > 0.55 THEN 'long' ELSE 'none' END AS direction,
+    CASE WHEN m.win_rate > 0.55 THEN {_SIZE_SQL.format(m="0.1")} ELSE 0.0 END AS size
+  FROM shapes s LEFT JOIN (
+    SELECT * FROM full_model
+    WHERE NOT ((week_period = 'Saturday' AND pattern = 'continuous_rise')
+               OR (week_period = 'Sunday' AND pattern = 'fall_then_rise'))) m
+    ON m.symbol = s.symbol AND m.week_period = dayname(s.trade_date + INTERVAL 1 DAY) AND m.pattern = s.shape_4
+)
+"""
+
+ENTRY_DECISIONS_SQL = _DECISIONS_SQL + "SELECT * EXCLUDE (price) FROM decisions"
+
+SAME_DAY_ENTRY_DECISIONS_SQL = _DECISIONS_SQL + "SELECT * FROM old_decisions"
+
+# Volatility of (model symbol, weekday): fresh, else defaults for known symbols, else 0.02 if the
+# symbol has any volatility; NULL when the symbol is unknown.
+_VOL_LOOKUP_SQL = """
+CASE WHEN {s} IN (SELECT symbol FROM vol_symbols) THEN
+  coalesce((SELECT v.volatility FROM vol v WHERE v.symbol = {s} AND v.week_period = {d}), 0.02) END
+"""
+
+_STOP_SQL = ("CASE WHEN {v} IS NULL THEN {p} * (1 {sign} 0.02) ELSE {p} * (1 {sign} {v} * "
+             "CASE WHEN {v} > 0.025 THEN 1.5 WHEN {v} < 0.02 THEN 2.0 ELSE 1.8 END) END")
+
+STOP_LEVELS_SQL = _MODEL_SQL + f"""
+, pos AS (
+  SELECT DISTINCT ON (account, symbol, entry_time) account, symbol, entry_time, direction,
+         CAST(entry_price AS DOUBLE) AS price, split_part(symbol, '-', 1) || '-USD' AS msym,
+         dayname(entry_time) AS wd
+  FROM open_positions
+), pv AS (SELECT *, {_VOL_LOOKUP_SQL.format(s="msym", d="wd")} AS volatility FROM pos)
+SELECT account, symbol, entry_time, direction, volatility,
+  CASE WHEN direction = 'long' THEN {_STOP_SQL.format(v="volatility", p="price", sign="-")}
+       ELSE {_STOP_SQL.format(v="volatility", p="price", sign="+")} END AS stop_level
+FROM pv
+"""
+
+TRADE_SIGNALS_SQL = _DECISIONS_SQL + f"""
+, d AS (
+  SELECT *, should_trade AND size > 0 AS accepted, split_part(symbol, '-', 1) || '-USD' AS msym,
+         dayname(decision_date) AS wd FROM decisions
+), dv AS (SELECT *, {_VOL_LOOKUP_SQL.format(s="msym", d="wd")} AS v FROM d),
+st AS (SELECT *, {_STOP_SQL.format(v="v", p="price", sign="-")} AS stop FROM dv)
+SELECT symbol, decision_date, accepted, CASE WHEN accepted THEN NULL ELSE 'unfavorable_conditions' END AS reason,
+  price, CASE WHEN accepted THEN stop END AS stop_loss,
+  CASE WHEN accepted THEN price * (1 + (price - stop) / price * 1.5) END AS take_profit,
+  CASE WHEN accepted THEN 10000 * size END AS trade_amount,
+  CASE WHEN accepted THEN 10000 * size / price END AS quantity
+FROM st
+"""
+
+PATTERN_STATS_FROM_TRADES_SQL = f"""
+SELECT symbol, {_WEEKDAY_SQL.format(c="day_of_week")} AS week_period, {_PATTERN_SQL.format(c="pattern_type")} AS pattern,
+  count(*) AS cases, round(avg(profit_pct) * 100, 4) AS avg_next_return,
+  round(avg(CASE WHEN profit_pct > 0 THEN 1.0 ELSE 0.0 END) * 100, 4) AS next_day_win_rate,
+  round(avg(abs(exit_price - entry_price) / entry_price) * 100, 4) AS avg_current_return,
+  round(avg(abs(exit_price - entry_price) / entry_price) * 100, 4) AS avg_movement
+FROM trade_history
+WHERE exit_time > {_AS_OF_SQL} - INTERVAL 90 DAY AND exit_time <= {_AS_OF_SQL} AND pattern_type IS NOT NULL
+GROUP BY ALL
+"""
+
+PATTERN_MODEL_REFRESH_SQL = f"""
+WITH stored AS (
+  SELECT symbol, {_WEEKDAY_SQL.format(c="week_period")} AS week_period, {_PATTERN_SQL.format(c="pattern")} AS pattern,
+         cases, avg_next_return, next_day_win_rate, avg_current_return, avg_movement, updated_at
+  FROM pattern_snapshots
+  QUALIFY row_number() OVER (PARTITION BY symbol, {_WEEKDAY_SQL.format(c="week_period")},
+                             {_PATTERN_SQL.format(c="pattern")} ORDER BY updated_at DESC, cases DESC) = 1
+), bars AS (SELECT DISTINCT symbol, trade_date, close FROM daily_bars),
+r AS (SELECT symbol, trade_date, close / NULLIF(lag(close) OVER w, 0) - 1 AS cr
+      FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+a AS (SELECT symbol, trade_date, cr, lag(cr) OVER w AS pr, lead(cr) OVER w AS nr
+      FROM r WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+computed AS (
+  SELECT symbol, dayname(trade_date) AS week_period,
+    CASE WHEN pr > 0 AND cr > 0 THEN 'continuous_rise' WHEN pr < 0 AND cr < 0 THEN 'continuous_fall'
+         WHEN pr < 0 AND cr > 0 THEN 'fall_then_rise' ELSE 'rise_then_fall' END AS pattern,
+    count(*) AS cases, CAST(round(avg(nr) * 100, 2) AS DECIMAL(8,4)) AS avg_next_return,
+    CAST(round(avg(CASE WHEN nr > 0 THEN 1.0 ELSE 0.0 END) * 100, 2) AS DECIMAL(8,4)) AS next_day_win_rate,
+    CAST(round(avg(cr) * 100, 2) AS DECIMAL(8,4)) AS avg_current_return,
+    CAST(round(avg(abs(cr)) * 100, 2) AS DECIMAL(8,4)) AS avg_movement, {_AS_OF_SQL} AS updated_at
+  FROM a WHERE pr IS NOT NULL AND cr IS NOT NULL AND nr IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM computed
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM computed c WHERE c.symbol = s.symbol AND c.week_period = s.week_period AND c.pattern = s.pattern)
+"""
+
+REFRESH_DUE_SQL = """
+WITH t AS (SELECT DISTINCT symbol, exit_time FROM trade_history)
+SELECT symbol, exit_time, n AS recent_closes, n >= 5 AS due FROM (
+  SELECT t.symbol, t.exit_time,
+    (SELECT count(*) FROM trade_history h WHERE h.symbol = t.symbol
+       AND h.exit_time BETWEEN t.exit_time - INTERVAL 1 HOUR AND t.exit_time) AS n
+  FROM t)
+"""
