@@ -58,3 +58,43 @@ def tick_stream(spark: SparkSession, folder: str, target: str | None = None, che
     target, checkpoint = _paths(spark, "ticks", target, checkpoint)
     U.run_available(U.read_landed(spark, folder, "market_responses", glob), U.tick_handler(target), checkpoint)
     return spark.read.parquet(target).select("arrival", "symbol", "ts", "price", "received_at")
+
+
+def position_inputs(spark: SparkSession, folder: str, ticks: DataFrame) -> DataFrame:
+    """Per-tick inputs of the trading loop: the day's signal, the funding cost and the traded book.
+
+    Signals come from the daily bars and the stored pattern model, funding
+    costs from the funding table, and the book from the instruments each
+    account's position snapshots list.
+    """
+    from quantfold.plans import market, model
+    from quantfold.sources import responses as R
+    from quantfold.streaming import trading as T
+    signals = model.trade_signals(spark, folder)
+    steps = T.funding_cost_steps(market.funding(spark, folder))
+    book = (R.decode_positions(market.table(spark, folder, "account_responses"))
+            .filter(F.col("inst_id").isNotNull())
+            .select("account", F.col("inst_id").alias("symbol")).distinct())
+    return T.tick_inputs(ticks, signals, steps, book)
+
+
+def position_events(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                    glob: str | None = "market_responses.parquet") -> DataFrame:
+    """Replay the trading loop over ticker responses read as a stream; returns the event table."""
+    from quantfold.sources import responses as R
+    from quantfold.sources import store
+    from quantfold.streaming import trading as T
+    target, checkpoint = _paths(spark, "position_events", target, checkpoint)
+    stream = U.read_landed(spark, folder, "market_responses", glob)
+    ticks = R.ticker_versions(R.endpoint(stream, "ticker")).filter(F.col("ts").isNotNull())
+    events = T.position_events(position_inputs(spark, folder, ticks))
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        store.keyed_merge(batch, target, ["account", "symbol", "arrival", "event"])
+
+    (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    cols = ["account", "symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
+    written = store.read_if_exists(spark, target)
+    # No event at all leaves no table: return an empty one with the event columns.
+    return written.select(*cols) if written is not None else spark.createDataFrame([], T.EVENT_SCHEMA)
