@@ -167,13 +167,17 @@ def price_shapes(bars: DataFrame) -> DataFrame:
                     shape4.alias("shape_4"))
 
 
-def recent_closes(bars: DataFrame, n: int = 2) -> DataFrame:
-    """The last ``n`` closes per symbol in ascending date order, and the last date."""
-    w = by_symbol()
-    lags = [F.lag(F.col("close"), k).over(w) for k in range(n - 1, 0, -1)]
-    s = bars.select("symbol", "trade_date", F.array(*lags, F.col("close")).alias("closes"),
-                    (F.max("trade_date").over(whole_symbol()) == F.col("trade_date")).alias("is_latest"))
-    # Dropping the NULL lags of a short history leaves the closes it has.
-    return (s.filter("is_latest")
-            .select("symbol", F.col("trade_date").alias("last_date"),
-                    F.filter("closes", lambda x: x.isNotNull()).alias("closes")))
+def recent_closes(raw: DataFrame, n: int = 2) -> DataFrame:
+    """The closes of each symbol's ``n`` latest dates in ascending date order, and the last date.
+
+    Works on the table as loaded (rows alike on symbol and date are copies):
+    a dense rank over dates, filtered to ``n``, lets Spark keep each task's
+    top dates before the exchange, and only those rows are deduplicated and
+    gathered, so no symbol's history is shuffled or sorted in full.
+    """
+    w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
+    top = (raw.select("symbol", "trade_date", "close", F.dense_rank().over(w).alias("_r"))
+           .filter(F.col("_r") <= n).dropDuplicates(["symbol", "trade_date"]))
+    g = top.groupBy("symbol").agg(F.max("trade_date").alias("last_date"),
+                                  F.sort_array(F.collect_list(F.struct("trade_date", "close"))).alias("_c"))
+    return g.select("symbol", "last_date", F.transform("_c", lambda x: x["close"]).alias("closes"))

@@ -59,7 +59,7 @@ def price_shapes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recent_daily_closes(spark: SparkSession, location: str) -> DataFrame:
-    return B.recent_closes(daily(spark, location), 2)
+    return B.recent_closes(table(spark, location, "daily_bars"), 2)
 
 
 PREDICTION_COLUMNS = ["symbol", "trade_date", *FM.FACTORS, "probability", "band", "is_up", "is_correct"]
@@ -144,7 +144,7 @@ def daily_bar_quality(spark: SparkSession, location: str) -> DataFrame:
 
 def edge_samples(spark: SparkSession, location: str) -> DataFrame:
     from quantfold.operators.reports import edge_samples as edges
-    return edges(daily(spark, location), 5)
+    return edges(table(spark, location, "daily_bars"), 5)
 
 
 def return_quartiles_approx(spark: SparkSession, location: str) -> DataFrame:
@@ -337,7 +337,7 @@ FROM quality q JOIN weights w USING (symbol, factor_name)
 """
 
 # Forecast for the day after the latest bar: tomorrow's calendar key, today's streak, bucket and trend.
-NEXT_DAY_SQL = FEATURES_SQL + """
+_NEXT_DAY_CTES = """
 , latest AS (
   SELECT f.* FROM features f WHERE f.trade_date = (SELECT max(g.trade_date) FROM features g WHERE g.symbol = f.symbol)
 ), factors AS (
@@ -353,6 +353,8 @@ NEXT_DAY_SQL = FEATURES_SQL + """
 )
 """
 
+NEXT_DAY_SQL = FEATURES_SQL + _NEXT_DAY_CTES
+
 NEXT_DAY_FORECAST_SQL = NEXT_DAY_SQL + """
 SELECT * EXCLUDE (p), round(p * 100, 2) AS probability_pct,
   CASE WHEN p >= 0.7 THEN 'strong_buy' WHEN p >= 0.6 THEN 'buy' WHEN p >= 0.5 THEN 'weak_buy'
@@ -441,3 +443,22 @@ SELECT symbol, 'first' AS edge, trade_date, round(open, 2) AS open, round(close,
 UNION ALL
 SELECT symbol, 'last', trade_date, round(open, 2), round(close, 2), round(volume, 2) FROM ranked WHERE d <= 5
 """
+
+ADAPTIVE_FORECAST_SQL = WALK_FORWARD_SQL + _NEXT_DAY_CTES + """
+, wide AS (
+  SELECT symbol, max(weight) FILTER (WHERE factor_name = 'calendar') AS w_calendar,
+         max(weight) FILTER (WHERE factor_name = 'streak') AS w_streak,
+         max(weight) FILTER (WHERE factor_name = 'volume') AS w_volume,
+         max(weight) FILTER (WHERE factor_name = 'technical') AS w_technical
+  FROM weights GROUP BY symbol
+), p AS (
+  SELECT f.symbol, f.prediction_date,
+    round(w.w_calendar * coalesce(f.calendar, 0.5) + w.w_streak * coalesce(f.streak, 0.5)
+          + w.w_volume * coalesce(f.volume, 0.5) + w.w_technical * coalesce(f.technical, 0.5), 4) AS probability
+  FROM factors f LEFT JOIN wide w USING (symbol)
+)
+SELECT *, CASE WHEN probability IS NULL THEN NULL WHEN probability >= 0.7 THEN 'strong_buy'
+  WHEN probability >= 0.6 THEN 'buy' WHEN probability >= 0.5 THEN 'weak_buy' WHEN probability >= 0.4 THEN 'weak_sell'
+  WHEN probability >= 0.3 THEN 'sell' ELSE 'strong_sell' END AS band
+FROM p
+"""

@@ -91,7 +91,10 @@ def candles_between(spark: SparkSession, location: str) -> DataFrame:
 
 
 def latest_candles(spark: SparkSession, location: str) -> DataFrame:
-    return M.latest_row(candles(spark, location), "symbol", "ts").select(*M.CANDLE_COLUMNS)
+    """Newest candle per instrument.  The final table's newest row is the version of greatest
+    (ts, arrival), so one aggregate over the versions finds it without building the table."""
+    versions = R.candle_versions(table(spark, location, "candle_responses")).filter(F.col("ts").isNotNull())
+    return M.latest_row(versions.select(*M.CANDLE_COLUMNS), "symbol", ["ts", "arrival"]).select(*M.CANDLE_COLUMNS)
 
 
 def candle_rollups(spark: SparkSession, location: str) -> DataFrame:
