@@ -29,7 +29,7 @@ def pattern_model_refresh(spark: SparkSession, location: str, target: str | None
     return store.overwrite_table(merged, target or work_path(spark, "pattern_model")).select(*P.MODEL_COLUMNS)
 
 
-def refresh_due_symbols(spark: SparkSession, location: str) -> DataFrame:
+def model_refresh_due(spark: SparkSession, location: str) -> DataFrame:
     """Symbols whose stored model is due: older than the refresh interval, or with no fresh cell."""
     return P.symbols_due(table(spark, location, "pattern_snapshots"),
                          daily(spark, location).select("symbol").distinct(), AS_OF)
@@ -330,3 +330,12 @@ SELECT symbol, exit_time, n AS recent_closes, n >= 5 AS due FROM (
        AND h.exit_time BETWEEN t.exit_time - INTERVAL 1 HOUR AND t.exit_time) AS n
   FROM t)
 """
+
+MODEL_REFRESH_DUE_SQL = f"""
+WITH last AS (SELECT symbol, max(updated_at) AS last_refresh FROM pattern_snapshots
+              WHERE updated_at <= {_AS_OF_SQL} GROUP BY symbol)
+SELECT s.symbol, l.last_refresh,
+  l.last_refresh IS NULL OR l.last_refresh < {_AS_OF_SQL} - INTERVAL 8 HOUR
+    OR l.last_refresh < {_AS_OF_SQL} - INTERVAL 1 DAY AS due
+FROM (SELECT DISTINCT symbol FROM daily_bars) s LEFT JOIN last l USING (symbol)
+"""
