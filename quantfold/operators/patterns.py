@@ -181,6 +181,13 @@ def kelly_sizes(model: DataFrame) -> DataFrame:
                     kelly_size(F.col("win_rate"), F.col("return_rate"), F.col("lv.m")).alias("size"))
 
 
+def stamp_cells(computed: DataFrame, as_of: datetime) -> DataFrame:
+    """Computed statistics in the stored model's types, stamped with the refresh time."""
+    return computed.select(*CELL, F.col("cases").cast("bigint").alias("cases"),
+                           *[F.col(c).cast("decimal(8,4)").alias(c) for c in STAT_COLUMNS[1:]],
+                           ts_lit(as_of).alias("updated_at"))
+
+
 def refresh_model(stored: DataFrame, computed: DataFrame, as_of: datetime) -> DataFrame:
     """Merge freshly computed statistics into the stored model.
 
@@ -189,13 +196,10 @@ def refresh_model(stored: DataFrame, computed: DataFrame, as_of: datetime) -> Da
     batch lacks keep their values and time.
     """
     current = newest_cells(stored)
-    batch = computed.select(*CELL, F.col("cases").cast("bigint").alias("cases"),
-                            *[F.col(c).cast("decimal(8,4)").alias(c) for c in STAT_COLUMNS[1:]],
-                            ts_lit(as_of).alias("updated_at"))
+    batch = stamp_cells(computed, as_of)
     kept = current.join(batch.select(*CELL), CELL, "left_anti")
     return kept.select(*batch.columns).unionByName(batch)
 
-
 MODEL_COLUMNS = [*CELL, *STAT_COLUMNS, "updated_at"]
 
 

@@ -98,3 +98,32 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     written = store.read_if_exists(spark, target)
     # No event at all leaves no table: return an empty one with the event columns.
     return written.select(*cols) if written is not None else spark.createDataFrame([], T.EVENT_SCHEMA)
+
+
+def model_refresh_stream(spark: SparkSession, folder: str, target: str | None = None,
+                         checkpoint: str | None = None, glob: str | None = "daily_bars.parquet",
+                         processing_time: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the weekday-pattern model current from daily bars read as a stream.
+
+    The model starts as the newest stored snapshot cell per (symbol, weekday,
+    pattern) with English labels; every micro-batch recomputes the symbols it
+    touched from their whole history and merges those cells, stamped with the
+    reference refresh time.  With ``processing_time`` (e.g. "8 hours") the
+    query keeps running on that schedule; by default it processes what has
+    landed and stops.
+    """
+    from quantfold.operators import patterns as P
+    from quantfold.plans.common import AS_OF, table
+    from quantfold.sources import store
+    target, checkpoint = _paths(spark, "pattern_model", target, checkpoint)
+    if store.read_if_exists(spark, target) is None:
+        seed = P.newest_cells(table(spark, folder, "pattern_snapshots")).select(*P.MODEL_COLUMNS)
+        store.overwrite_table(seed, target)
+    stream = U.read_landed(spark, folder, "daily_bars", glob, files_per_batch)
+    handler = U.model_refresh_handler(spark, folder, glob, target, AS_OF)
+    if processing_time:
+        (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+         .trigger(processingTime=processing_time).start())
+    else:
+        U.run_available(stream, handler, checkpoint)
+    return spark.read.parquet(target).select(*P.MODEL_COLUMNS)

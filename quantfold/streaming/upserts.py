@@ -12,11 +12,14 @@ into a quarantine table keyed by (source, arrival).
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.operators import market as M
+from quantfold.operators import patterns as P
+from quantfold.operators.bars import distinct_bars
 from quantfold.sources import responses as R
 from quantfold.sources import store
 from quantfold.sources.schemas import TABLES
@@ -85,3 +88,19 @@ def tick_handler(target: str) -> Callable[[DataFrame, int], None]:
         ticks = R.ticker_versions(R.endpoint(batch, "ticker")).withColumn("day", F.to_date("ts"))
         store.keyed_merge(ticks, target, ["arrival"], version="arrival", partition_by=["day"])
     return run
+
+
+
+def model_refresh_handler(spark: SparkSession, bars_folder: str, bars_glob: str | None, target: str,
+                          as_of: datetime) -> Callable[[DataFrame, int], None]:
+    """Micro-batch step: recompute the weekday-pattern statistics of every symbol the batch touched,
+    from that symbol's whole landed history, and merge the cells into the model at ``target``."""
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        touched = batch.select("symbol").distinct()
+        reader = spark.read.schema(TABLES["daily_bars"])
+        if bars_glob:
+            reader = reader.option("pathGlobFilter", bars_glob)
+        history = reader.parquet(bars_folder).join(touched, "symbol", "left_semi")
+        cells = P.stamp_cells(P.pattern_stats(distinct_bars(history)), as_of)
+        store.keyed_merge(cells, target, P.CELL)
+    return run

@@ -14,9 +14,9 @@ from quantfold.plans import streams as ST
 from quantfold.streaming import upserts as U
 
 
-def _land(folder: str, source: str, name: str, parts: int, upto: int) -> None:
-    """Write the first ``upto`` of ``parts`` arrival-ordered slices of ``source``'s table into ``folder``."""
-    t = pq.read_table(os.path.join(source, f"{name}.parquet")).sort_by("arrival")
+def _land(folder: str, source: str, name: str, parts: int, upto: int, order: str = "arrival") -> None:
+    """Write the first ``upto`` of ``parts`` ordered slices of ``source``'s table into ``folder``."""
+    t = pq.read_table(os.path.join(source, f"{name}.parquet")).sort_by(order)
     step = (t.num_rows + parts - 1) // parts
     for i in range(upto):
         path = os.path.join(folder, f"{name}-{i:03d}.parquet")
@@ -63,3 +63,17 @@ def test_tick_stream_counts_repeats_once(spark, sf001):
     pq.write_table(t.slice(0, 200), os.path.join(landing, "market_responses-repeat.parquet"))
     out = ST.tick_stream(spark, landing, os.path.join(work, "ticks"), os.path.join(work, "ck"), glob="*.parquet")
     assert_same_rows(out, sf001, M.DECODE_TICKERS_SQL)
+
+
+
+def test_model_refresh_stream_equals_batch_refresh(spark, sf001):
+    from quantfold.plans.model import PATTERN_MODEL_REFRESH_SQL
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _land(landing, sf001, "daily_bars", 3, 3, order="trade_date")   # later batches revisit every symbol
+    pq.write_table(pq.read_table(os.path.join(sf001, "pattern_snapshots.parquet")),
+                   os.path.join(landing, "pattern_snapshots.parquet"))
+    out = ST.model_refresh_stream(spark, landing, os.path.join(work, "model"), os.path.join(work, "ck"),
+                                  glob="daily_bars-*.parquet", files_per_batch=1)
+    assert_same_rows(out, sf001, PATTERN_MODEL_REFRESH_SQL)
