@@ -19,7 +19,7 @@ from quantfold.functions.numeric import to_double
 from quantfold.functions.timeutil import ts_lit
 from quantfold.operators.market import latest_row
 from quantfold.sources import schemas as SC
-from quantfold.sources.responses import distinct_responses, endpoint, parse
+from quantfold.sources.responses import endpoint, parse
 
 POSITION_KEY = ["account", "symbol", "entry_time"]
 STORED_COLUMNS = ["account", "symbol", "direction", "entry_price", "size", "stop_loss", "take_profit", "entry_time",
@@ -47,14 +47,15 @@ def latest_stored_positions(stored: DataFrame) -> DataFrame:
 
 def latest_position_snapshots(account_responses: DataFrame) -> DataFrame:
     """Each account's positions response of greatest arrival, parsed (``code`` NULL if unparsable)."""
-    r = distinct_responses(endpoint(account_responses, "positions"))
+    # Copies of a response are exact, so the newest per account needs no separate deduplication.
+    r = endpoint(account_responses, "positions")
     newest = latest_row(r.select("account", "arrival", "body"), "account", "arrival")
     return parse(newest, SC.POSITION_ITEM, "account", "arrival")
 
 
 def latest_usable_snapshots(account_responses: DataFrame) -> DataFrame:
     """Each account's usable (code "0") positions response of greatest arrival, parsed."""
-    r = parse(distinct_responses(endpoint(account_responses, "positions")), SC.POSITION_ITEM, "account", "arrival")
+    r = parse(endpoint(account_responses, "positions"), SC.POSITION_ITEM, "account", "arrival")
     r = r.filter(F.col("code") == "0")
     return latest_row(r.select("account", "arrival", "data"), "account", "arrival")
 

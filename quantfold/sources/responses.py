@@ -20,7 +20,12 @@ CANDLE_VALUES = ["open", "high", "low", "close", "volume", "volume_currency", "v
 
 
 def distinct_responses(landed: DataFrame) -> DataFrame:
-    """One row per arrival; repeats of a landed row are exact copies."""
+    """One row per arrival; repeats of a landed row are exact copies.
+
+    The decoders below do not use this on raw rows: they decode first and
+    drop copies on the decoded key, so the shuffle carries compact typed
+    rows instead of whole JSON bodies.
+    """
     return landed.dropDuplicates(["arrival"])
 
 
@@ -58,7 +63,7 @@ def candle_versions(candle_responses: DataFrame) -> DataFrame:
 
 def decode_candles(candle_responses: DataFrame) -> DataFrame:
     """Typed candle rows, one per data element of each distinct usable response."""
-    return candle_versions(distinct_responses(candle_responses))
+    return candle_versions(candle_responses).dropDuplicates(["arrival", "position"])
 
 
 def funding_versions(funding_responses: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def funding_versions(funding_responses: DataFrame) -> DataFrame:
 
 
 def decode_funding(funding_responses: DataFrame) -> DataFrame:
-    return funding_versions(distinct_responses(funding_responses))
+    return funding_versions(funding_responses).dropDuplicates(["arrival", "position"])
 
 
 def endpoint(landed: DataFrame, name: str) -> DataFrame:
@@ -89,7 +94,7 @@ def ticker_versions(market_responses: DataFrame) -> DataFrame:
 
 
 def decode_tickers(market_responses: DataFrame) -> DataFrame:
-    return ticker_versions(distinct_responses(endpoint(market_responses, "ticker")))
+    return ticker_versions(endpoint(market_responses, "ticker")).dropDuplicates(["arrival"])
 
 
 def trade_print_versions(market_responses: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def trade_print_versions(market_responses: DataFrame) -> DataFrame:
 
 def decode_positions(account_responses: DataFrame) -> DataFrame:
     keep = ("account", "arrival", "received_at")
-    r = usable(distinct_responses(endpoint(account_responses, "positions")), SC.POSITION_ITEM, *keep)
+    r = usable(endpoint(account_responses, "positions"), SC.POSITION_ITEM, *keep)
     x = _explode(r, *keep, pos_name="position_index")
     pos = to_double("item.pos")
     nums = [("avgPx", "avg_px"), ("markPx", "mark_px"), ("liqPx", "liq_px"), ("upl", "upl"),
@@ -110,22 +115,23 @@ def decode_positions(account_responses: DataFrame) -> DataFrame:
     return x.select("account", "arrival", F.col("position_index").cast("int").alias("position_index"),
                     "received_at", F.col("item.instId").alias("inst_id"), pos.alias("pos"),
                     F.when(pos > 0, "buy").otherwise("sell").alias("side"),
-                    *[to_double(f"item.{src}").alias(dst) for src, dst in nums])
+                    *[to_double(f"item.{src}").alias(dst) for src, dst in nums]
+                    ).dropDuplicates(["arrival", "position_index"])
 
 
 def decode_open_orders(account_responses: DataFrame) -> DataFrame:
     keep = ("account", "arrival", "received_at")
-    r = usable(distinct_responses(endpoint(account_responses, "orders")), SC.ORDER_ITEM, *keep)
+    r = usable(endpoint(account_responses, "orders"), SC.ORDER_ITEM, *keep)
     x = _explode(r, *keep, pos_name="position_index")
     return x.select("account", "arrival", F.col("position_index").cast("int").alias("position_index"),
                     "received_at", F.col("item.instId").alias("inst_id"), F.col("item.ordId").alias("ord_id"),
                     to_double("item.sz").alias("size"), F.col("item.side").alias("side"),
-                    to_double("item.px").alias("price"))
+                    to_double("item.px").alias("price")).dropDuplicates(["arrival", "position_index"])
 
 
 def _balances(account_responses: DataFrame) -> DataFrame:
     keep = ("account", "arrival", "received_at")
-    r = usable(distinct_responses(endpoint(account_responses, "balance")), SC.BALANCE_ITEM, *keep)
+    r = usable(endpoint(account_responses, "balance"), SC.BALANCE_ITEM, *keep)
     return r.select(*keep, F.try_element_at("data", F.lit(1)).alias("first"))
 
 
@@ -136,7 +142,7 @@ def decode_balances(account_responses: DataFrame) -> DataFrame:
     return b.select("account", "arrival", "received_at",
                     to_double("first.totalEq").alias("total_eq"), to_double("first.isoEq").alias("iso_eq"),
                     d["ccy"].alias("first_ccy"), to_double(d["availBal"]).alias("avail_bal"),
-                    to_double(d["upl"]).alias("upl"))
+                    to_double(d["upl"]).alias("upl")).dropDuplicates(["arrival"])
 
 
 def cash_balances(account_responses: DataFrame, currency: str = "USDT") -> tuple[DataFrame, DataFrame]:
@@ -150,7 +156,8 @@ def cash_balances(account_responses: DataFrame, currency: str = "USDT") -> tuple
     c = b.select("account", "arrival", "received_at", to_double(hit["cashBal"]).alias("cash_balance"),
                  F.when(F.col("first").isNull(), "no_data")
                  .when(hit.isNull(), F.lit(f"no_{currency.lower()}_entry"))
-                 .when(to_double(hit["cashBal"]).isNull(), "empty_cash_balance").alias("reason"))
+                 .when(to_double(hit["cashBal"]).isNull(), "empty_cash_balance").alias("reason")
+                 ).dropDuplicates(["arrival"])
     ok = c.filter(F.col("reason").isNull()).drop("reason")
     rejects = c.filter(F.col("reason").isNotNull()).drop("cash_balance")
     return ok, rejects
