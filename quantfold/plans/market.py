@@ -59,8 +59,11 @@ def market_trade_prints(spark: SparkSession, location: str, target: str | None =
     v = R.trade_print_versions(table(spark, location, "market_responses"))
     v = v.filter(F.col("trade_id").isNotNull())
     cols = ["symbol", "trade_id", "ts", "price", "size", "side"]
-    return store.keyed_merge(v.select(*cols, "arrival"), target or work_path(spark, "market_trades"),
-                             ["symbol", "trade_id"], version="arrival").select(*cols)
+    # A print's time never changes, so its day can partition the table: a run rewrites only the days
+    # its polls cover.
+    rows = v.select(*cols, "arrival").withColumn("day", F.to_date("ts"))
+    return store.keyed_merge(rows, target or work_path(spark, "market_trades"), ["symbol", "trade_id"],
+                             version="arrival", partition_by=["day"]).select(*cols)
 
 
 def spot_universe(spark: SparkSession, location: str) -> DataFrame:

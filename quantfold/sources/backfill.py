@@ -29,9 +29,14 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def load_bars(bars: DataFrame, target: str) -> DataFrame:
-    """Keyed merge into the bar table; the bar from the newest page wins per (symbol, interval, open_time)."""
-    return store.keyed_merge(bars, target, ["symbol", "interval", "open_time"], version="page_arrival",
-                             partition_by=["interval"])
+    """Keyed merge into the bar table; the bar from the newest page wins per (symbol, interval, open_time).
+
+    The table is partitioned by interval and then by month of the open time,
+    so a load rewrites only the months its pages cover.
+    """
+    rows = bars.withColumn("month", F.trunc(F.to_date("open_time"), "month"))
+    return store.keyed_merge(rows, target, ["symbol", "interval", "open_time"], version="page_arrival",
+                             partition_by=["interval", "month"])
 
 
 def bar_counts(bars: DataFrame) -> DataFrame:
