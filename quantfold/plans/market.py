@@ -132,6 +132,15 @@ def backfill_bars(spark: SparkSession, location: str, target: str | None = None)
     return out.select(*BF.BAR_COLUMNS)
 
 
+def backfill_load_audit(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Load the backfill pages (as ``backfill_bars``) and report bars, first and last open time per
+    symbol and interval of the loaded table."""
+    loaded = backfill_bars(spark, location, target)
+    return loaded.groupBy("symbol", "interval").agg(
+        F.count(F.lit(1)).alias("bars"), F.min("open_time").alias("first_open_time"),
+        F.max("open_time").alias("last_open_time"))
+
+
 def daily_history_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Reload the daily bar table (one bar per symbol and date) and return the load audit."""
     raw = table(spark, location, "daily_bars")
@@ -403,6 +412,12 @@ FROM typed WHERE open_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, interval, open_time ORDER BY arrival DESC) = 1
 """
 
+BACKFILL_LOAD_AUDIT_SQL = f"""
+WITH bars AS ({BACKFILL_BARS_SQL})
+SELECT symbol, interval, count(*) AS bars, min(open_time) AS first_open_time, max(open_time) AS last_open_time
+FROM bars GROUP BY ALL
+"""
+
 DAILY_HISTORY_LOAD_SQL = """
 WITH raw AS (SELECT symbol, count(*) AS n FROM daily_bars GROUP BY symbol),
 bars AS (SELECT symbol, count(*) AS bars, min(trade_date) AS first_date, max(trade_date) AS last_date
