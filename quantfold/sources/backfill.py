@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quantfold.functions.numeric import epoch_millis, to_double
 from quantfold.sources import schemas as SC
 from quantfold.sources import store
+from quantfold.sources.responses import spread
 
 BAR_COLUMNS = ["symbol", "interval", "open_time", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -19,7 +20,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     nothing.  ``page_arrival`` orders refetches of the same range.
     """
     arr = F.from_json("body", SC.ArrayType(SC.ARRAY_BAR_ITEM))
-    x = pages.select("symbol", "interval", F.col("arrival").alias("page_arrival"), F.explode(arr).alias("b"))
+    x = spread(pages).select("symbol", "interval", F.col("arrival").alias("page_arrival"), F.explode(arr).alias("b"))
     el = lambda i: F.try_element_at("b", F.lit(i + 1))  # 0-based element of the bar array
     close = to_double(el(4))
     return x.select("symbol", "interval", epoch_millis(el(0)).alias("open_time"),
@@ -31,12 +32,12 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 def load_bars(bars: DataFrame, target: str) -> DataFrame:
     """Keyed merge into the bar table; the bar from the newest page wins per (symbol, interval, open_time).
 
-    The table is partitioned by interval and then by month of the open time,
-    so a load rewrites only the months its pages cover.
+    The table is partitioned by interval and then by year of the open time,
+    so a load rewrites only the years its pages cover.
     """
-    rows = bars.withColumn("month", F.trunc(F.to_date("open_time"), "month"))
+    rows = bars.withColumn("year", F.year("open_time"))
     return store.keyed_merge(rows, target, ["symbol", "interval", "open_time"], version="page_arrival",
-                             partition_by=["interval", "month"])
+                             partition_by=["interval", "year"])
 
 
 def bar_counts(bars: DataFrame) -> DataFrame:

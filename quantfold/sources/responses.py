@@ -22,17 +22,33 @@ CANDLE_VALUES = ["open", "high", "low", "close", "volume", "volume_currency", "v
 def distinct_responses(landed: DataFrame) -> DataFrame:
     """One row per arrival; repeats of a landed row are exact copies.
 
-    The decoders below do not use this on raw rows: they decode first and
-    drop copies on the decoded key, so the shuffle carries compact typed
-    rows instead of whole JSON bodies.
+    Candle and funding responses are deduplicated this way before parsing:
+    their decoded rows are larger than the JSON they come from, and copies
+    are not parsed twice.  Decoders whose output is much smaller than the
+    body (ticks, balances, positions, orders) decode first and drop copies
+    on the decoded key instead.
     """
     return landed.dropDuplicates(["arrival"])
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Landed rows spread over at least the session's parallelism before JSON parsing.
+
+    Parsing costs far more than scanning.  A landed table stored in a few
+    large row groups scans as a few partitions, which would leave the parse
+    to a few tasks; only then are rows redistributed.  Tables scanned as many
+    partitions (the normal case at scale) and streams pass unchanged.
+    """
+    if landed.isStreaming:
+        return landed
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    return landed.repartition(cores) if landed.rdd.getNumPartitions() < cores else landed
+
+
 def parse(landed: DataFrame, item, *keep: str) -> DataFrame:
     """Landed rows with the body parsed into ``code``, ``msg`` and ``data``."""
     env = F.from_json("body", SC.envelope(item))
-    return landed.select(*keep, env.alias("env")).select(*keep, "env.code", "env.msg", "env.data")
+    return spread(landed).select(*keep, env.alias("env")).select(*keep, "env.code", "env.msg", "env.data")
 
 
 def usable(landed: DataFrame, item, *keep: str) -> DataFrame:
@@ -63,7 +79,7 @@ def candle_versions(candle_responses: DataFrame) -> DataFrame:
 
 def decode_candles(candle_responses: DataFrame) -> DataFrame:
     """Typed candle rows, one per data element of each distinct usable response."""
-    return candle_versions(candle_responses).dropDuplicates(["arrival", "position"])
+    return candle_versions(distinct_responses(candle_responses))
 
 
 def funding_versions(funding_responses: DataFrame) -> DataFrame:
@@ -77,7 +93,7 @@ def funding_versions(funding_responses: DataFrame) -> DataFrame:
 
 
 def decode_funding(funding_responses: DataFrame) -> DataFrame:
-    return funding_versions(funding_responses).dropDuplicates(["arrival", "position"])
+    return funding_versions(distinct_responses(funding_responses))
 
 
 def endpoint(landed: DataFrame, name: str) -> DataFrame:
@@ -193,7 +209,7 @@ def response_rejects(sources: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, landed in sources.items():
         env = F.from_json("body", head)
-        parts.append(landed.select(F.lit(name).alias("source"), "arrival", "received_at",
+        parts.append(spread(landed).select(F.lit(name).alias("source"), "arrival", "received_at",
                                    env["code"].alias("code"), env["msg"].alias("msg")))
     allr = parts[0]
     for p in parts[1:]:
