@@ -156,35 +156,59 @@ def factor_scores(walk_forward: DataFrame) -> DataFrame:
                        is_correct(F.round("prediction", 10), F.col("is_up")).alias("is_correct"))
 
 
-def factor_weights(scores: DataFrame, as_of: date, days: int = 30, steepness: float = 10.0) -> DataFrame:
-    """Per-symbol factor weights: a logistic squash of recent hit rates, normalised to sum to one."""
-    wr = (trailing_slice(scores, days).groupBy("symbol", "factor_name")
-          .agg(F.avg("is_correct").cast("double").alias("win_rate")))
-    raw = 1 / (1 + F.exp(-steepness * (F.col("win_rate") - 0.5)))
-    w = wr.select("*", raw.alias("raw"))
-    return w.select("symbol", date_lit(as_of).alias("calculation_date"), "factor_name", "win_rate",
-                    (F.col("raw") / F.sum("raw").over(Window.partitionBy("symbol"))).alias("weight"))
-
-
-def factor_quality(scores: DataFrame, days: int = 30) -> DataFrame:
-    """Count, accuracy, confidence and Pearson correlation per factor over the trailing slice.
+def factor_summary(scores: DataFrame, days: int = 30) -> DataFrame:
+    """Per symbol and factor over the trailing slice: count, hit rate, confidence and correlation.
 
-    The correlation is NULL when either side is constant or there is one row.
+    One grouped aggregate feeds both the learned weights and the quality
+    report, so a report that needs both reads the scores once.  The
+    correlation is NULL when either side is constant or there is one row.
     """
     p, a = F.col("prediction"), F.col("actual_result").cast("double")
     corr = F.try_divide(F.covar_samp(p, a), F.stddev_samp(p) * F.stddev_samp(a))
     return (trailing_slice(scores, days).groupBy("symbol", "factor_name")
             .agg(F.count(F.lit(1)).alias("predictions"),
-                 F.round(F.avg("is_correct") * 100, 2).alias("accuracy_pct"),
-                 F.round(F.avg(F.abs(p - 0.5)) * 100, 2).alias("confidence_pct"),
-                 F.round(corr, 4).alias("correlation")))
+                 F.avg("is_correct").cast("double").alias("win_rate"),
+                 F.avg(F.abs(p - 0.5)).alias("confidence"),
+                 corr.alias("correlation")))
+
+
+def _normalised_weight(steepness: float) -> Column:
+    """Logistic squash of ``win_rate``, divided by its sum over the symbol's factors."""
+    raw = 1 / (1 + F.exp(-steepness * (F.col("win_rate") - 0.5)))
+    return raw / F.sum(raw).over(Window.partitionBy("symbol"))
+
+
+def weights_from_summary(summary: DataFrame, as_of: date, steepness: float = 10.0) -> DataFrame:
+    return summary.select("symbol", date_lit(as_of).alias("calculation_date"), "factor_name", "win_rate",
+                          _normalised_weight(steepness).alias("weight"))
 
 
-def factor_report(quality: DataFrame, weights: DataFrame) -> DataFrame:
-    w = weights.select("symbol", "factor_name", "weight", F.round(F.col("win_rate") * 100, 2)
-                       .alias("weight_win_rate_pct"))
-    return (quality.join(w, ["symbol", "factor_name"], "inner")
-            .orderBy("symbol", F.col("weight").desc()))
+def _quality_columns() -> list[Column]:
+    return [F.col("predictions"), F.round(F.col("win_rate") * 100, 2).alias("accuracy_pct"),
+            F.round(F.col("confidence") * 100, 2).alias("confidence_pct"),
+            F.round("correlation", 4).alias("correlation")]
+
+
+def factor_weights(scores: DataFrame, as_of: date, days: int = 30, steepness: float = 10.0) -> DataFrame:
+    """Per-symbol factor weights: a logistic squash of recent hit rates, normalised to sum to one."""
+    return weights_from_summary(factor_summary(scores, days), as_of, steepness)
+
+
+def factor_quality(scores: DataFrame, days: int = 30) -> DataFrame:
+    """Count, accuracy, confidence and Pearson correlation per factor over the trailing slice."""
+    return factor_summary(scores, days).select("symbol", "factor_name", *_quality_columns())
+
+
+def factor_report(scores: DataFrame, days: int = 30, steepness: float = 10.0) -> DataFrame:
+    """Quality of each factor with its learned weight, heaviest weight first.
+
+    Quality and weight come from the same per-factor aggregate, so each
+    factor's row carries both without a join.
+    """
+    summary = factor_summary(scores, days)
+    x = summary.select("symbol", "factor_name", *_quality_columns(), _normalised_weight(steepness).alias("weight"),
+                       F.round(F.col("win_rate") * 100, 2).alias("weight_win_rate_pct"))
+    return x.orderBy("symbol", F.col("weight").desc())
 
 
 def adaptive_forecast(factors: DataFrame, weights: DataFrame) -> DataFrame:

@@ -128,12 +128,15 @@ def factor_quality(spark: SparkSession, location: str) -> DataFrame:
 
 
 def factor_report(spark: SparkSession, location: str) -> DataFrame:
-    return FM.factor_report(factor_quality(spark, location), _weights(spark, location))
+    """Factor quality with the learned weights, heaviest weight first."""
+    return FM.factor_report(_scores(spark, location), 30)
 
 
 def adaptive_forecast(spark: SparkSession, location: str) -> DataFrame:
-    f = FM.next_day_factors(features(spark, location))
-    return FM.adaptive_forecast(f, _weights(spark, location))
+    """Next-day forecast with the learned factor weights; the feature table is built once for both."""
+    f = features(spark, location)
+    weights = FM.factor_weights(FM.factor_scores(FM.walk_forward_factors(f, 60)), AS_OF_DATE, 30)
+    return FM.adaptive_forecast(FM.next_day_factors(f), weights)
 
 
 def daily_bar_quality(spark: SparkSession, location: str) -> DataFrame:
