@@ -18,34 +18,43 @@ def daily(spark: SparkSession, location: str) -> DataFrame:
 
 
 def features(spark: SparkSession, location: str) -> DataFrame:
+    """Per-bar feature table of the distinct daily bars (with each symbol's last date)."""
     return B.bar_features(daily(spark, location))
 
 
 def bar_features(spark: SparkSession, location: str) -> DataFrame:
+    """Per-bar features of the factor model: returns, calendar parts, volume change, moving averages,
+    up-day count, volume bucket and trend signals."""
     return features(spark, location).select(*B.FEATURE_COLUMNS)
 
 
 def calendar_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Month boundary flags, date period, weekday name and previous weekday of every daily bar."""
     return B.calendar_labels(daily(spark, location))
 
 
 def calendar_probability(spark: SparkSession, location: str) -> DataFrame:
+    """Share of up days per symbol and calendar key (month, day of month, weekday)."""
     return B.calendar_probability(features(spark, location))
 
 
 def streak_probability(spark: SparkSession, location: str) -> DataFrame:
+    """Share of up days per symbol and number of up days among the three previous bars."""
     return B.streak_probability(features(spark, location))
 
 
 def volume_probability(spark: SparkSession, location: str) -> DataFrame:
+    """Share of up days per symbol and volume-change bucket; bars without a volume change are left out."""
     return B.volume_probability(features(spark, location))
 
 
 def volatility_quintiles(spark: SparkSession, location: str) -> DataFrame:
+    """Equal-count quintile of each bar's daily range within its symbol's whole history."""
     return B.volatility_quintiles(features(spark, location))
 
 
 def close_return_patterns(spark: SparkSession, location: str) -> DataFrame:
+    """Each daily bar's two-day close-to-close pattern with the previous and next day's return."""
     return B.close_return_patterns(daily(spark, location))
 
 
@@ -55,10 +64,12 @@ def pattern_stats(spark: SparkSession, location: str) -> DataFrame:
 
 
 def price_shapes(spark: SparkSession, location: str) -> DataFrame:
+    """Shape of the last two, three and four closes at every daily bar."""
     return B.price_shapes(daily(spark, location))
 
 
 def recent_daily_closes(spark: SparkSession, location: str) -> DataFrame:
+    """Each symbol's two latest daily closes in date order: the price history of the live entry rule."""
     return B.recent_closes(table(spark, location, "daily_bars"), 2)
 
 
@@ -70,14 +81,17 @@ def _in_sample(spark, location):
 
 
 def in_sample_predictions(spark: SparkSession, location: str) -> DataFrame:
+    """Every bar scored by factor rates trained on the symbol's whole history, that bar included."""
     return _in_sample(spark, location).select(*PREDICTION_COLUMNS)
 
 
 def accuracy_by_band(spark: SparkSession, location: str) -> DataFrame:
+    """In-sample hit rate and up rate per symbol and signal band."""
     return FM.accuracy_by_band(_in_sample(spark, location))
 
 
 def latest_prediction(spark: SparkSession, location: str) -> DataFrame:
+    """The in-sample prediction of each symbol's latest bar, in percent."""
     return FM.latest_prediction(_in_sample(spark, location))
 
 
@@ -86,14 +100,17 @@ def _walk_forward(spark, location):
 
 
 def walk_forward_factors(spark: SparkSession, location: str) -> DataFrame:
+    """Bars of the last 60 days scored with strictly earlier history only."""
     return _walk_forward(spark, location).select(*PREDICTION_COLUMNS)
 
 
 def weekly_accuracy(spark: SparkSession, location: str) -> DataFrame:
+    """Walk-forward accuracy per symbol and Monday-start week over the last 60 days."""
     return FM.weekly_accuracy(_walk_forward(spark, location))
 
 
 def next_day_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Forecast for the day after each symbol's latest bar, with fixed factor weights."""
     return FM.next_day_forecast(FM.next_day_factors(features(spark, location)))
 
 
@@ -124,6 +141,7 @@ def factor_weights(spark: SparkSession, location: str, target: str | None = None
 
 
 def factor_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Count, accuracy, confidence and correlation of each factor over the last 30 days."""
     return FM.factor_quality(_scores(spark, location), 30)
 
 
@@ -140,17 +158,20 @@ def adaptive_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_bar_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Load validation per symbol: repeated rows, calendar gaps, zero or missing volume, flat days, bad ranges."""
     from quantfold.operators.reports import daily_bar_quality as quality
     raw = table(spark, location, "daily_bars")
     return quality(raw, B.distinct_bars(raw))
 
 
 def edge_samples(spark: SparkSession, location: str) -> DataFrame:
+    """The five earliest and five latest daily bars per symbol, prices and volume at two decimals."""
     from quantfold.operators.reports import edge_samples as edges
     return edges(table(spark, location, "daily_bars"), 5)
 
 
 def return_quartiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate quartiles of each symbol's daily close-to-close returns, for screening many symbols."""
     from quantfold.operators.reports import return_quartiles_approx as quartiles
     return quartiles(daily(spark, location))
 

@@ -11,14 +11,17 @@ CARRY_COLUMNS = ["fx_return", "rate_diff", "carry_return", "cumulative"]
 
 
 def align_macro_series(spark: SparkSession, location: str) -> DataFrame:
+    """The four macro series side by side on the dates where all of them have a value."""
     return MC.align_series(table(spark, location, "macro_observations"))
 
 
 def carry_returns(spark: SparkSession, location: str) -> DataFrame:
+    """Daily yen carry-trade return (FX move plus yield spread per trading day) and its compounded growth."""
     return MC.carry_returns(align_macro_series(spark, location))
 
 
 def describe_macro_series(spark: SparkSession, location: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the aligned series and carry returns."""
     aligned = align_macro_series(spark, location)
     series = MC.describe_columns(aligned, list(MC.SERIES.values()))
     carry = MC.describe_columns(MC.carry_returns(aligned), CARRY_COLUMNS)

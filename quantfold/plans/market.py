@@ -18,26 +18,32 @@ RESPONSE_TABLES = ["candle_responses", "funding_responses", "market_responses",
 
 
 def decode_candles(spark: SparkSession, location: str) -> DataFrame:
+    """Every candle version of every usable candle response, typed, all revisions kept."""
     return R.decode_candles(table(spark, location, "candle_responses"))
 
 
 def decode_funding(spark: SparkSession, location: str) -> DataFrame:
+    """Every funding record of every usable funding response, typed, all revisions kept."""
     return R.decode_funding(table(spark, location, "funding_responses")).drop("received_at")
 
 
 def decode_tickers(spark: SparkSession, location: str) -> DataFrame:
+    """Price ticks: one per usable ticker response whose first element has a numeric price."""
     return R.decode_tickers(table(spark, location, "market_responses"))
 
 
 def decode_positions(spark: SparkSession, location: str) -> DataFrame:
+    """Live position snapshots per account, typed, with the side from the sign of the position."""
     return R.decode_positions(table(spark, location, "account_responses"))
 
 
 def decode_open_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Open-order snapshots per account, typed."""
     return R.decode_open_orders(table(spark, location, "account_responses"))
 
 
 def decode_balances(spark: SparkSession, location: str) -> DataFrame:
+    """Total and isolated equity and the first currency entry of each balance snapshot."""
     return R.decode_balances(table(spark, location, "account_responses"))
 
 
@@ -67,10 +73,12 @@ def market_trade_prints(spark: SparkSession, location: str, target: str | None =
 
 
 def spot_universe(spark: SparkSession, location: str) -> DataFrame:
+    """USDT-quoted spot instruments with a positive minimum size, from the newest instrument list."""
     return R.spot_universe(table(spark, location, "market_responses"))
 
 
 def listed_swaps(spark: SparkSession, location: str) -> DataFrame:
+    """Live perpetual swaps of the newest swap instrument list."""
     return R.listed_swaps(table(spark, location, "market_responses"))
 
 
@@ -85,10 +93,12 @@ def funding(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ticks(spark: SparkSession, location: str) -> DataFrame:
+    """The price-tick table decoded from ticker responses."""
     return R.decode_tickers(table(spark, location, "market_responses"))
 
 
 def candles_between(spark: SparkSession, location: str) -> DataFrame:
+    """Stored candles of one instrument within an inclusive time range, ascending by time."""
     return M.candles_between(candles(spark, location), "QBT-USDT-SWAP", "2024-03-30T00:00:00Z",
                              "2024-03-30T23:59:00Z")
 
@@ -101,26 +111,32 @@ def latest_candles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def candle_rollups(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly and daily bars rolled up from the one-minute candle table."""
     return M.candle_rollups(candles(spark, location))
 
 
 def latest_funding(spark: SparkSession, location: str) -> DataFrame:
+    """Newest funding record per swap."""
     return M.latest_row(funding(spark, location), "symbol", "funding_time").select(*M.FUNDING_COLUMNS)
 
 
 def funding_window(spark: SparkSession, location: str) -> DataFrame:
+    """Funding records of the last 24 hours per swap, newest first."""
     return M.funding_window(funding(spark, location), AS_OF, 24)
 
 
 def funding_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Daily mean, minimum, maximum and count of funding rates per swap over the last seven days."""
     return M.funding_trend(funding(spark, location), AS_OF, 7)
 
 
 def funding_gate(spark: SparkSession, location: str) -> DataFrame:
+    """Each strategy signal's funding cost over the 24 hours before it, rejected above 0.5 percent."""
     return M.funding_gate(table(spark, location, "strategy_signals"), funding(spark, location), 24, 0.5)
 
 
 def ticks_with_latest_funding(spark: SparkSession, location: str) -> DataFrame:
+    """Every price tick with the funding rate known at its time (point in time)."""
     return M.ticks_with_latest_funding(ticks(spark, location),
                                        R.decode_funding(table(spark, location, "funding_responses")))
 

@@ -36,10 +36,12 @@ def model_refresh_due(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pattern_stats_from_trades(spark: SparkSession, location: str) -> DataFrame:
+    """Weekday-pattern statistics rebuilt from trades closed in the last 90 days."""
     return P.pattern_stats_from_trades(table(spark, location, "trade_history"), AS_OF, 90)
 
 
 def fresh_pattern_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Stored pattern statistics written within the last day, as stored."""
     return P.fresh_pattern_stats(table(spark, location, "pattern_snapshots"), AS_OF)
 
 
@@ -49,48 +51,59 @@ def model(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pattern_model_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """The trading model: newest fresh cell per symbol, weekday and pattern, rates as fractions."""
     return model(spark, location)
 
 
 def weekday_volatility(spark: SparkSession, location: str) -> DataFrame:
+    """Largest mean absolute move among each weekday's cells, per symbol."""
     return P.weekday_volatility(model(spark, location))
 
 
 def model_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Number of cells, weekdays covered and readiness of each symbol's fresh model."""
     return P.model_coverage(model(spark, location))
 
 
 def pattern_effectiveness(spark: SparkSession, location: str) -> DataFrame:
+    """Cells with a next-day win rate above 55 percent and their share, per symbol."""
     return P.pattern_effectiveness(model(spark, location))
 
 
 def kelly_screen(spark: SparkSession, location: str) -> DataFrame:
+    """Kelly fraction and tradeable flag of every model cell by the screening formula."""
     return P.kelly_screen(model(spark, location))
 
 
 def expected_profit(spark: SparkSession, location: str) -> DataFrame:
+    """Stake and expected profit of each tradeable cell for a 10,000 balance."""
     m = model(spark, location)
     return P.expected_profit(P.kelly_screen(m), m, 10000.0)
 
 
 def model_with_defaults(spark: SparkSession, location: str) -> DataFrame:
+    """The model for every daily-bar symbol; symbols without fresh statistics take the default model."""
     symbols = table(spark, location, "daily_bars").select("symbol")
     return P.model_with_defaults(symbols, model(spark, location))
 
 
 def kelly_sizes(spark: SparkSession, location: str) -> DataFrame:
+    """Position size of every model cell at the low, medium and high risk levels."""
     return P.kelly_sizes(model_with_defaults(spark, location))
 
 
 def refresh_due(spark: SparkSession, location: str) -> DataFrame:
+    """For each trade close, the closes of its symbol in the trailing hour and whether a refresh is due."""
     return RP.refresh_due(table(spark, location, "trade_history"))
 
 
 def entry_decisions(spark: SparkSession, location: str) -> DataFrame:
+    """Daily entry decision per symbol from yesterday's weekday and the two-close shape."""
     return SG.entry_decisions(B.price_shapes(daily(spark, location)), model_with_defaults(spark, location))
 
 
 def same_day_entry_decisions(spark: SparkSession, location: str) -> DataFrame:
+    """Older entry rule: the decision day's weekday, the four-close shape and two denied cells."""
     return SG.same_day_entry_decisions(B.price_shapes(daily(spark, location)), model_with_defaults(spark, location))
 
 
@@ -102,12 +115,14 @@ def volatility(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stop_levels(spark: SparkSession, location: str) -> DataFrame:
+    """Initial stop of each stored position from its entry weekday's volatility."""
     from quantfold.operators.positions import distinct_positions
     positions = distinct_positions(table(spark, location, "open_positions"))
     return SG.stop_levels(positions, volatility(spark, location))
 
 
 def trade_signals(spark: SparkSession, location: str) -> DataFrame:
+    """Full daily signal: decision, stop, target, amount and quantity for a 10,000 balance."""
     bars = daily(spark, location)
     decisions = SG.entry_decisions(B.price_shapes(bars), model_with_defaults(spark, location))
     return SG.trade_signals(decisions, bars, volatility(spark, location), 10000.0)
@@ -284,8 +299,8 @@ FROM st
 """
 
 PATTERN_STATS_FROM_TRADES_SQL = f"""
-SELECT symbol, {_WEEKDAY_SQL.format(c="day_of_week")} AS week_period, {_PATTERN_SQL.format(c="pattern_type")} AS pattern,
-  count(*) AS cases, round(avg(profit_pct) * 100, 4) AS avg_next_return,
+SELECT symbol, {_WEEKDAY_SQL.format(c="day_of_week")} AS week_period,
+  {_PATTERN_SQL.format(c="pattern_type")} AS pattern, count(*) AS cases, round(avg(profit_pct) * 100, 4) AS avg_next_return,
   round(avg(CASE WHEN profit_pct > 0 THEN 1.0 ELSE 0.0 END) * 100, 4) AS next_day_win_rate,
   round(avg(abs(exit_price - entry_price) / entry_price) * 100, 4) AS avg_current_return,
   round(avg(abs(exit_price - entry_price) / entry_price) * 100, 4) AS avg_movement

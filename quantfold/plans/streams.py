@@ -26,6 +26,7 @@ def _paths(spark: SparkSession, name: str, target: str | None, checkpoint: str |
 def candle_upsert_stream(spark: SparkSession, folder: str, target: str | None = None,
                          checkpoint: str | None = None, rejects: str | None = None,
                          glob: str | None = "candle_responses.parquet") -> DataFrame:
+    """Keep the one-minute candle table current from landed candle responses; returns the table."""
     target, checkpoint = _paths(spark, "candles", target, checkpoint)
     rejects = rejects or f"{target}_rejects"
     U.run_available(U.read_landed(spark, folder, "candle_responses", glob),
@@ -36,6 +37,7 @@ def candle_upsert_stream(spark: SparkSession, folder: str, target: str | None =
 def funding_upsert_stream(spark: SparkSession, folder: str, target: str | None = None,
                           checkpoint: str | None = None, rejects: str | None = None,
                           glob: str | None = "funding_responses.parquet") -> DataFrame:
+    """Keep the funding-rate table current from landed funding responses; returns the table."""
     target, checkpoint = _paths(spark, "funding", target, checkpoint)
     rejects = rejects or f"{target}_rejects"
     U.run_available(U.read_landed(spark, folder, "funding_responses", glob),
@@ -46,6 +48,7 @@ def funding_upsert_stream(spark: SparkSession, folder: str, target: str | None =
 def funding_trend_stream(spark: SparkSession, folder: str, target: str | None = None,
                          checkpoint: str | None = None, daily_target: str | None = None,
                          glob: str | None = "funding_responses.parquet") -> DataFrame:
+    """Keep daily funding statistics per swap current from landed funding responses."""
     target, checkpoint = _paths(spark, "funding_daily", target, checkpoint)
     daily_target = daily_target or f"{target}_daily"
     U.run_available(U.read_landed(spark, folder, "funding_responses", glob),
@@ -55,6 +58,7 @@ def funding_trend_stream(spark: SparkSession, folder: str, target: str | None =
 
 def tick_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
                 glob: str | None = "market_responses.parquet") -> DataFrame:
+    """Keep the price-tick table current from landed ticker responses; returns the table."""
     target, checkpoint = _paths(spark, "ticks", target, checkpoint)
     U.run_available(U.read_landed(spark, folder, "market_responses", glob), U.tick_handler(target), checkpoint)
     return spark.read.parquet(target).select("arrival", "symbol", "ts", "price", "received_at")
