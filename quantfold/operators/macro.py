@@ -32,18 +32,35 @@ def carry_returns(aligned: DataFrame, periods: int = TRADING_DAYS, rate_scale: f
     ``fx_return`` compares each aligned row with the previous aligned row,
     however far apart.  ``rate_diff`` adds the 2-year yield spread over the yen
     rate, per trading day; with the default ``rate_scale`` the spread stays in
-    percent while the FX return is a fraction.  The macro table is fixed in
-    size (one row per business day), so the series is ordered in one window.
+    percent while the FX return is a fraction.
+
+    The series is ordered in yearly pieces: lags and running products run
+    inside each year, and what a year needs from earlier ones (the last FX
+    rate, the growth so far) comes from a one-row-per-year summary, so no
+    task ever holds the whole series.
     """
-    w = Window.orderBy("obs_date")
-    prev_fx = F.lag("fx_rate").over(w)
-    r = aligned.select(
-        "obs_date",
-        (ratio(F.col("fx_rate"), prev_fx) - 1).alias("fx_return"),
+    year = F.year("obs_date").alias("year")
+    a = aligned.select("obs_date", year, "fx_rate", "yield_2y", "yen_rate")
+    in_year = Window.partitionBy("year").orderBy("obs_date")
+    by_year = Window.orderBy("year")
+    last_fx = (a.groupBy("year").agg(F.max_by("fx_rate", "obs_date").alias("last_fx"))
+               .select("year", F.lag("last_fx").over(by_year).alias("carry_fx")))
+    r = a.join(last_fx, "year").select(
+        "obs_date", "year",
+        (ratio(F.col("fx_rate"), F.coalesce(F.lag("fx_rate").over(in_year), F.col("carry_fx"))) - 1)
+        .alias("fx_return"),
         ((F.col("yield_2y") - F.col("yen_rate")) * rate_scale / periods).alias("rate_diff"))
     r = r.withColumn("carry_return", F.col("fx_return") + F.col("rate_diff"))
-    growth = F.product(1 + F.col("carry_return")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return r.withColumn("cumulative", F.when(F.col("carry_return").isNotNull(), growth))
+    # Running product within the year; a NULL return is skipped by the product and masked below.
+    r = r.withColumn("growth_in_year",
+                     F.product(1 + F.col("carry_return")).over(in_year.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = (r.groupBy("year").agg(F.product(1 + F.col("carry_return")).alias("year_growth"))
+              .select("year", F.coalesce(F.product("year_growth").over(
+                  by_year.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)).alias("growth_before")))
+    return r.join(totals, "year").select(
+        "obs_date", "fx_return", "rate_diff", "carry_return",
+        F.when(F.col("carry_return").isNotNull(), F.col("growth_in_year") * F.col("growth_before"))
+        .alias("cumulative"))
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
