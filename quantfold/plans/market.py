@@ -266,8 +266,9 @@ CANDLE_ROLLUPS_SQL = _CANDLE_VERSIONS_SQL + """
   UNION ALL
   SELECT symbol, '1d', date_trunc('day', ts), * EXCLUDE (symbol) FROM typed
 )
-SELECT symbol, interval, bucket_start, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
-       arg_max(close, ts) AS close, sum(volume) AS volume, count(*) AS candles, bool_and(is_confirmed) AS all_confirmed
+SELECT symbol, interval, bucket_start, arg_min({'v': open}, ts).v AS open, max(high) AS high, min(low) AS low,
+       arg_max({'v': close}, ts).v AS close, sum(volume) AS volume, count(*) AS candles,
+       bool_and(is_confirmed) AS all_confirmed
 FROM buckets GROUP BY ALL
 """
 
