@@ -157,6 +157,13 @@ def backfill_load_audit(spark: SparkSession, location: str, target: str | None =
         F.max("open_time").alias("last_open_time"))
 
 
+def backfill_page_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Pages a complete backfill of each archived symbol and interval needs up to the reference time,
+    with how often each was fetched and how many bars its newest copy holds; unfetched pages are the
+    ones to fetch next."""
+    return BF.page_plan(table(spark, location, "bar_pages"), AS_OF)
+
+
 def daily_history_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Reload the daily bar table (one bar per symbol and date) and return the load audit."""
     raw = table(spark, location, "daily_bars")
@@ -435,6 +442,26 @@ SELECT symbol, interval, count(*) AS bars, min(open_time) AS first_open_time, ma
 FROM bars GROUP BY ALL
 """
 
+BACKFILL_PAGE_PLAN_SQL = """
+WITH firsts AS (SELECT symbol, interval, min(page_start) AS first_start FROM bar_pages GROUP BY ALL),
+sizes(interval, days) AS (VALUES ('1d', 1000), ('1h', 40)),
+planned AS (
+  SELECT symbol, interval, unnest(generate_series(first_start, TIMESTAMP '2024-03-31 00:00:00', to_days(days)))
+         AS page_start, days
+  FROM firsts JOIN sizes USING (interval) WHERE first_start <= TIMESTAMP '2024-03-31 00:00:00'
+),
+archived AS (
+  SELECT symbol, interval, page_start, page_end, count(*) AS fetches,
+         arg_max(json_array_length(body), arrival) AS bars
+  FROM bar_pages GROUP BY ALL
+)
+SELECT p.symbol, p.interval, p.page_start, p.page_start + to_days(p.days) AS page_end, a.fetches IS NOT NULL AS archived,
+       coalesce(a.fetches, 0) AS fetches, a.bars
+FROM planned p LEFT JOIN archived a
+  ON a.symbol = p.symbol AND a.interval = p.interval AND a.page_start = p.page_start
+ AND a.page_end = p.page_start + to_days(p.days)
+"""
+
 DAILY_HISTORY_LOAD_SQL = """
 WITH raw AS (SELECT symbol, count(*) AS n FROM daily_bars GROUP BY symbol),
 bars AS (SELECT symbol, count(*) AS bars, min(trade_date) AS first_date, max(trade_date) AS last_date

@@ -51,3 +51,36 @@ def load_audit(raw: DataFrame, loaded: DataFrame) -> DataFrame:
                                        F.max("trade_date").alias("last_date"))
     return out.join(inp, "symbol").select("symbol", "bars", (F.col("rows") - F.col("bars")).alias("repeated_rows"),
                                           "first_date", "last_date")
+
+
+# Days covered by one backfill page of each bar interval (the vendor's page limits).
+PAGE_DAYS = {"1d": 1000, "1h": 40}
+
+
+def page_plan(pages: DataFrame, until, page_days: dict[str, int] = PAGE_DAYS) -> DataFrame:
+    """The pages a complete backfill needs, and what the archive holds of each.
+
+    For every (symbol, interval) the plan starts at its first archived page
+    and steps by the interval's page size until the page that contains
+    ``until``; pages are half-open and independent, so a page after an empty
+    one is still planned.  Each planned page carries how often it was
+    fetched and how many bars its newest copy holds; a page never fetched
+    is the next one to fetch.
+    """
+    from quantfold.functions.timeutil import ts_lit
+    size = F.element_at(F.create_map(*[x for k, v in page_days.items() for x in (F.lit(k), F.lit(v))]),
+                        F.col("interval"))
+    first = pages.groupBy("symbol", "interval").agg(F.min("page_start").alias("first_start"))
+    step = F.make_dt_interval(days=size)
+    planned = (first.filter(size.isNotNull() & (F.col("first_start") <= ts_lit(until)))
+               .select("symbol", "interval", step.alias("step"),
+                       F.explode(F.sequence("first_start", ts_lit(until), step)).alias("page_start"))
+               .select("symbol", "interval", "page_start", (F.col("page_start") + F.col("step")).alias("page_end")))
+    bars = F.size(F.from_json("body", SC.ArrayType(SC.ARRAY_BAR_ITEM)))
+    archived = (pages.select("symbol", "interval", "page_start", "page_end", "arrival", bars.alias("bars"))
+                .groupBy("symbol", "interval", "page_start", "page_end")
+                .agg(F.count(F.lit(1)).alias("fetches"), F.max_by("bars", "arrival").alias("bars")))
+    return (planned.join(archived, ["symbol", "interval", "page_start", "page_end"], "left")
+            .select("symbol", "interval", "page_start", "page_end",
+                    F.col("fetches").isNotNull().alias("archived"),
+                    F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"), "bars"))

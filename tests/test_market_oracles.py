@@ -33,6 +33,7 @@ CASES = [
     ("listed_swaps", M.listed_swaps, M.LISTED_SWAPS_SQL),
     ("backfill_bars", M.backfill_bars, M.BACKFILL_BARS_SQL),
     ("backfill_load_audit", M.backfill_load_audit, M.BACKFILL_LOAD_AUDIT_SQL),
+    ("backfill_page_plan", M.backfill_page_plan, M.BACKFILL_PAGE_PLAN_SQL),
     ("daily_history_load", M.daily_history_load, M.DAILY_HISTORY_LOAD_SQL),
     ("candle_upsert_stream", ST.candle_upsert_stream, M.CANDLE_TABLE_SQL),
     ("funding_upsert_stream", ST.funding_upsert_stream, M.FUNDING_TABLE_SQL),
