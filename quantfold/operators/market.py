@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantfold.functions.timeutil import minus, plus, ts_lit
+from quantfold.functions.timeutil import minus, ts_lit
+from quantfold.operators.asof import latest_known
 from quantfold.sources.responses import CANDLE_VALUES
 from quantfold.sources.store import newest_per_key
 
@@ -147,37 +148,10 @@ def latest_tick(ticks: DataFrame) -> DataFrame:
 
 
 def ticks_with_latest_funding(ticks: DataFrame, versions: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Point-in-time funding for every tick: the greatest funding_time received by the tick's time.
-
-    A backward as-of join done as a two-level scan so a hot symbol never
-    lands in one task: (1) a running maximum of funding versions, ticks and
-    versions interleaved by time, inside each (symbol, time bucket); (2) the
-    best version received in earlier buckets, from a per-bucket summary.
-    The maximum is taken over struct(funding_time, arrival), which picks the
-    greatest funding time and, for it, the latest arrival.
-    """
-    v = (versions.filter(F.col("funding_time").isNotNull())
-         .select("symbol", F.col("received_at").alias("t"),
-                 F.struct("funding_time", "arrival", "funding_rate").alias("best")))
-    t = ticks.select("symbol", F.col("ts").alias("t"), "arrival", "ts", "price")
-    v = v.withColumn("bucket", F.date_trunc(bucket, "t"))
-    t = t.withColumn("bucket", F.date_trunc(bucket, "t"))
-    rows = (t.select("symbol", "bucket", "t", F.lit(1).alias("kind"), "arrival", "ts", "price",
-                     F.lit(None).cast(v.schema["best"].dataType).alias("best"))
-            .unionByName(v.select("symbol", "bucket", "t", F.lit(0).alias("kind"),
-                                  F.lit(None).cast("bigint").alias("arrival"), F.lit(None).cast("timestamp").alias("ts"),
-                                  F.lit(None).cast("double").alias("price"), "best")))
-    within = Window.partitionBy("symbol", "bucket").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    inner = rows.select("*", F.max("best").over(within).alias("seen")).filter("kind = 1")
-    per_bucket = v.groupBy("symbol", "bucket").agg(F.max("best").alias("bucket_best"))
-    tick_buckets = t.select("symbol", "bucket").distinct()
-    keys = (per_bucket.select("symbol", "bucket", "bucket_best")
-            .unionByName(tick_buckets.select("symbol", "bucket", F.lit(None).cast(per_bucket.schema["bucket_best"]
-                                                                                 .dataType).alias("bucket_best"))))
-    earlier = Window.partitionBy("symbol").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (keys.groupBy("symbol", "bucket").agg(F.max("bucket_best").alias("bucket_best"))
-             .select("symbol", "bucket", F.max("bucket_best").over(earlier).alias("carry")))
-    j = inner.join(carry, ["symbol", "bucket"], "left")
-    best = F.greatest(F.col("seen"), F.col("carry"))
-    return j.select("arrival", "symbol", "ts", "price", best["funding_time"].alias("funding_time"),
-                    best["funding_rate"].alias("funding_rate"))
+    """Point-in-time funding for every tick: among funding versions received by the tick's time, the
+    greatest funding time and, for it, the latest arrival."""
+    known = versions.filter(F.col("funding_time").isNotNull()).select(
+        "symbol", "received_at", "funding_time", F.col("arrival").alias("version_arrival"), "funding_rate")
+    j = latest_known(ticks.select("arrival", "symbol", "ts", "price"), known, ["symbol"], "ts", "received_at",
+                     ["funding_time", "version_arrival"], ["funding_rate"], bucket)
+    return j.select("arrival", "symbol", "ts", "price", "funding_time", "funding_rate")

@@ -4,7 +4,6 @@ return patterns, the weekday-pattern statistics and the factor model."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quantfold.operators import bars as B
 from quantfold.operators import factors as FM

@@ -455,7 +455,8 @@ archived AS (
          arg_max(json_array_length(body), arrival) AS bars
   FROM bar_pages GROUP BY ALL
 )
-SELECT p.symbol, p.interval, p.page_start, p.page_start + to_days(p.days) AS page_end, a.fetches IS NOT NULL AS archived,
+SELECT p.symbol, p.interval, p.page_start, p.page_start + to_days(p.days) AS page_end,
+       a.fetches IS NOT NULL AS archived,
        coalesce(a.fetches, 0) AS fetches, a.bars
 FROM planned p LEFT JOIN archived a
   ON a.symbol = p.symbol AND a.interval = p.interval AND a.page_start = p.page_start

@@ -4,7 +4,6 @@ entry decisions, sizes, stops and full trade signals."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quantfold.operators import bars as B
 from quantfold.operators import patterns as P
@@ -300,7 +299,8 @@ FROM st
 
 PATTERN_STATS_FROM_TRADES_SQL = f"""
 SELECT symbol, {_WEEKDAY_SQL.format(c="day_of_week")} AS week_period,
-  {_PATTERN_SQL.format(c="pattern_type")} AS pattern, count(*) AS cases, round(avg(profit_pct) * 100, 4) AS avg_next_return,
+  {_PATTERN_SQL.format(c="pattern_type")} AS pattern, count(*) AS cases,
+  round(avg(profit_pct) * 100, 4) AS avg_next_return,
   round(avg(CASE WHEN profit_pct > 0 THEN 1.0 ELSE 0.0 END) * 100, 4) AS next_day_win_rate,
   round(avg(abs(exit_price - entry_price) / entry_price) * 100, 4) AS avg_current_return,
   round(avg(abs(exit_price - entry_price) / entry_price) * 100, 4) AS avg_movement

@@ -56,3 +56,23 @@ def test_keyed_merge_is_idempotent_and_keeps_newest(spark):
     store.keyed_merge(newer, path, ["k", "day"], version="arrival", partition_by=["day"])   # replay
     twice = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "arrival").collect())
     assert once == twice == [("x", 5.0, 3), ("y", 2.0, 1)]
+
+
+# Made-up events and records: minutes from a base instant, so ties and hour edges occur.
+events_st = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 300)), min_size=1, max_size=25)
+records_st = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300), st.integers(0, 5),
+                                st.integers(-9, 9)), max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(events=events_st, records=records_st)
+def test_latest_known_matches_direct_search(spark, events, records):
+    from quantfold.operators.asof import latest_known
+    ev = [(i, k, BASE + dt.timedelta(minutes=m)) for i, (k, m) in enumerate(events)]
+    rec = [(k, BASE + dt.timedelta(minutes=m), r, v) for k, m, r, v in records]
+    e_df = spark.createDataFrame(ev, "id int, k string, t timestamp")
+    r_df = spark.createDataFrame(rec, "k string, known timestamp, rank int, v int")
+    got = {r.id: (r["rank"], r.v) for r in latest_known(e_df, r_df, ["k"], "t", "known", ["rank", "v"], []).collect()}
+    for i, k, t in ev:
+        known = [(r, v) for k2, kt, r, v in rec if k2 == k and kt <= t]
+        assert got[i] == (max(known) if known else (None, None))
