@@ -63,25 +63,31 @@ def candle_handler(target: str, rejects_path: str | None = None) -> Callable[[Da
 
 def funding_handler(target: str, rejects_path: str | None = None,
                     daily_target: str | None = None) -> Callable[[DataFrame, int], None]:
-    """Micro-batch step: newest version per (symbol, funding_time), merged by day.
+    """Micro-batch step: newest version per (symbol, funding_time), merged by month.
 
-    With ``daily_target``, the daily statistics of every (symbol, day) the
-    batch touched are recomputed from the merged table and replace the old
-    ones, so a revised rate counts only in its latest version.
+    Funding comes every eight hours, so a month is a small partition.  With
+    ``daily_target``, the daily statistics of every (symbol, day) the batch
+    touched are recomputed from the merged table and replace the old ones,
+    so a revised rate counts only in its latest version.
     """
     def run(batch: DataFrame, epoch_id: int) -> None:
-        rows = M.funding_table(R.funding_versions(batch)).withColumn("day", F.to_date("funding_time"))
+        rows = M.funding_table(R.funding_versions(batch)).withColumn("month", _month("funding_time"))
         merged = store.keyed_merge(rows, target, ["symbol", "funding_time"], version="arrival",
-                                   partition_by=["day"])
+                                   partition_by=["month"])
         if daily_target is not None:
-            touched = rows.select("symbol", "day").distinct()
-            current = merged.join(touched, ["symbol", "day"], "left_semi")
-            stats = M.daily_funding_stats(current)
-            store.keyed_merge(stats, daily_target, ["symbol", "day"], partition_by=["day"])
+            touched = rows.select("symbol", "month", F.to_date("funding_time").alias("day")).distinct()
+            current = (merged.withColumn("day", F.to_date("funding_time"))
+                       .join(touched, ["symbol", "month", "day"], "left_semi"))
+            stats = M.daily_funding_stats(current).withColumn("month", _month("day"))
+            store.keyed_merge(stats, daily_target, ["symbol", "day"], partition_by=["month"])
         _quarantine(batch, "funding_responses", rejects_path)
     return run
 
 
+def _month(col: str) -> F.Column:
+    return F.trunc(F.to_date(col), "month")
+
+
 def tick_handler(target: str) -> Callable[[DataFrame, int], None]:
     """Micro-batch step: ticker responses to ticks, one row per arrival whatever batch repeats land in."""
     def run(batch: DataFrame, epoch_id: int) -> None:
