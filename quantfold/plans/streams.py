@@ -83,13 +83,19 @@ def position_inputs(spark: SparkSession, folder: str, ticks: DataFrame) -> DataF
 
 
 def position_events(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
-                    glob: str | None = "market_responses.parquet") -> DataFrame:
-    """Replay the trading loop over ticker responses read as a stream; returns the event table."""
+                    glob: str | None = "market_responses.parquet", files_per_batch: int | None = 64) -> DataFrame:
+    """Replay the trading loop over ticker responses read as a stream; returns the event table.
+
+    A backlog of landed files is taken ``files_per_batch`` files at a time,
+    oldest first, so each (account, instrument) group of a micro-batch holds
+    a bounded slice of ticks; the open position carries over in the group's
+    state.  Ticks older than the last one replayed for a group are dropped.
+    """
     from quantfold.sources import responses as R
     from quantfold.sources import store
     from quantfold.streaming import trading as T
     target, checkpoint = _paths(spark, "position_events", target, checkpoint)
-    stream = U.read_landed(spark, folder, "market_responses", glob)
+    stream = U.read_landed(spark, folder, "market_responses", glob, files_per_batch)
     ticks = R.ticker_versions(R.endpoint(stream, "ticker")).filter(F.col("ts").isNotNull())
     events = T.position_events(position_inputs(spark, folder, ticks))
 
