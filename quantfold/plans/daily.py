@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quantfold.operators import bars as B
 from quantfold.operators import factors as FM
 from quantfold.operators import patterns as P
+from quantfold.operators import reports as RP
 from quantfold.plans.common import AS_OF_DATE, table
+from quantfold.session import work_path
+from quantfold.sources import store
 
 
 def daily(spark: SparkSession, location: str) -> DataFrame:
@@ -119,8 +122,6 @@ def _scores(spark, location):
 
 def factor_scores(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Walk-forward score of each factor per bar, merged into the factor performance table."""
-    from quantfold.session import work_path
-    from quantfold.sources import store
     out = store.keyed_merge(_scores(spark, location), target or work_path(spark, "factor_performance"),
                             ["symbol", "trade_date", "factor_name"])
     return out.select("symbol", "trade_date", "factor_name", "prediction", "actual_result", "is_correct")
@@ -132,8 +133,6 @@ def _weights(spark, location):
 
 def factor_weights(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Learned factor weights per symbol, merged into the factor weights table."""
-    from quantfold.session import work_path
-    from quantfold.sources import store
     out = store.keyed_merge(_weights(spark, location), target or work_path(spark, "factor_weights"),
                             ["symbol", "calculation_date", "factor_name"])
     return out.select("symbol", "calculation_date", "factor_name", "win_rate", "weight")
@@ -158,21 +157,18 @@ def adaptive_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 def daily_bar_quality(spark: SparkSession, location: str) -> DataFrame:
     """Load validation per symbol: repeated rows, calendar gaps, zero or missing volume, flat days, bad ranges."""
-    from quantfold.operators.reports import daily_bar_quality as quality
     raw = table(spark, location, "daily_bars")
-    return quality(raw, B.distinct_bars(raw))
+    return RP.daily_bar_quality(raw, B.distinct_bars(raw))
 
 
 def edge_samples(spark: SparkSession, location: str) -> DataFrame:
     """The five earliest and five latest daily bars per symbol, prices and volume at two decimals."""
-    from quantfold.operators.reports import edge_samples as edges
-    return edges(table(spark, location, "daily_bars"), 5)
+    return RP.edge_samples(table(spark, location, "daily_bars"), 5)
 
 
 def return_quartiles_approx(spark: SparkSession, location: str) -> DataFrame:
     """Approximate quartiles of each symbol's daily close-to-close returns, for screening many symbols."""
-    from quantfold.operators.reports import return_quartiles_approx as quartiles
-    return quartiles(daily(spark, location))
+    return RP.return_quartiles_approx(daily(spark, location))
 
 
 # DuckDB SQL stating what the daily-bar jobs return, over a view ``daily_bars``.

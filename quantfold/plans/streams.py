@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.operators import market as M
+from quantfold.operators import patterns as P
+from quantfold.plans import market, model
+from quantfold.plans.common import AS_OF, table
+from quantfold.sources import responses as R
+from quantfold.sources import store
+from quantfold.streaming import trading as T
 from quantfold.session import work_path
 from quantfold.streaming import upserts as U
 
@@ -71,12 +77,9 @@ def position_inputs(spark: SparkSession, folder: str, ticks: DataFrame) -> DataF
     costs from the funding table, and the book from the instruments each
     account's position snapshots list.
     """
-    from quantfold.plans import market, model
-    from quantfold.sources import responses as R
-    from quantfold.streaming import trading as T
     signals = model.trade_signals(spark, folder)
     steps = T.funding_cost_steps(market.funding(spark, folder))
-    book = (R.decode_positions(market.table(spark, folder, "account_responses"))
+    book = (R.decode_positions(table(spark, folder, "account_responses"))
             .filter(F.col("inst_id").isNotNull())
             .select("account", F.col("inst_id").alias("symbol")).distinct())
     return T.tick_inputs(ticks, signals, steps, book)
@@ -91,9 +94,6 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     a bounded slice of ticks; the open position carries over in the group's
     state.  Ticks older than the last one replayed for a group are dropped.
     """
-    from quantfold.sources import responses as R
-    from quantfold.sources import store
-    from quantfold.streaming import trading as T
     target, checkpoint = _paths(spark, "position_events", target, checkpoint)
     stream = U.read_landed(spark, folder, "market_responses", glob, files_per_batch)
     ticks = R.ticker_versions(R.endpoint(stream, "ticker")).filter(F.col("ts").isNotNull())
@@ -122,9 +122,6 @@ def model_refresh_stream(spark: SparkSession, folder: str, target: str | None =
     query keeps running on that schedule; by default it processes what has
     landed and stops.
     """
-    from quantfold.operators import patterns as P
-    from quantfold.plans.common import AS_OF, table
-    from quantfold.sources import store
     target, checkpoint = _paths(spark, "pattern_model", target, checkpoint)
     if store.read_if_exists(spark, target) is None:
         seed = P.newest_cells(table(spark, folder, "pattern_snapshots")).select(*P.MODEL_COLUMNS)
