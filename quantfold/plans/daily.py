@@ -123,7 +123,7 @@ def _scores(spark, location):
 def factor_scores(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Walk-forward score of each factor per bar, merged into the factor performance table."""
     out = store.keyed_merge(_scores(spark, location), target or work_path(spark, "factor_performance"),
-                            ["symbol", "trade_date", "factor_name"])
+                            ["symbol", "trade_date", "factor_name"], partition_by=["trade_date"])
     return out.select("symbol", "trade_date", "factor_name", "prediction", "actual_result", "is_correct")
 
 
@@ -134,7 +134,7 @@ def _weights(spark, location):
 def factor_weights(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Learned factor weights per symbol, merged into the factor weights table."""
     out = store.keyed_merge(_weights(spark, location), target or work_path(spark, "factor_weights"),
-                            ["symbol", "calculation_date", "factor_name"])
+                            ["symbol", "calculation_date", "factor_name"], partition_by=["calculation_date"])
     return out.select("symbol", "calculation_date", "factor_name", "win_rate", "weight")
 
 

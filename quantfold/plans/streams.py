@@ -100,7 +100,8 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     events = T.position_events(position_inputs(spark, folder, ticks))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.keyed_merge(batch, target, ["account", "symbol", "arrival", "event"])
+        rows = batch.withColumn("day", F.to_date("ts"))
+        store.keyed_merge(rows, target, ["account", "symbol", "arrival", "event"], partition_by=["day"])
 
     (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

@@ -67,7 +67,7 @@ def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str |
     keys, partition_by = list(keys), list(partition_by)
     if version:
         batch = newest_per_key(batch, keys, version)
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, batch.schema)
     if existing is None:
         merged = batch
     else:
@@ -88,17 +88,8 @@ def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str |
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
-
-
-def remove_keys(path: str, spark: SparkSession, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delete the rows whose key is in ``removed`` and rewrite the table."""
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        raise FileNotFoundError(path)
-    kept = existing.join(removed.select(*keys).distinct(), list(keys), "left_anti").checkpoint(eager=True)
-    kept.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # Read back with the batch's schema: a first batch with no rows leaves no data file to infer it from.
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:

@@ -48,8 +48,10 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 def _quarantine(batch: DataFrame, source: str, rejects_path: str | None) -> None:
     if rejects_path is None:
         return
-    bad = R.response_rejects({source: batch})
-    store.keyed_merge(bad, rejects_path, ["source", "arrival"])
+    # A response's landing day never changes, so it partitions the quarantine: a batch rewrites only
+    # the days it landed on.
+    bad = R.response_rejects({source: batch}).withColumn("day", F.to_date("received_at"))
+    store.keyed_merge(bad, rejects_path, ["source", "arrival"], partition_by=["day"])
 
 
 def candle_handler(target: str, rejects_path: str | None = None) -> Callable[[DataFrame, int], None]:
