@@ -135,13 +135,12 @@ def candidate_ticks(positions: DataFrame, ticks: DataFrame, max_hold_seconds: in
     t = ticks.select("symbol", "ts", "arrival", "price", F.to_date("ts").alias("day"))
     span = p.select(*POSITION_KEY, "deadline",
                     F.explode(F.sequence(F.to_date("entry_time"), F.to_date("deadline"))).alias("day"))
-    within = (span.join(t, ["symbol", "day"])
-              .filter((F.col("ts") > F.col("entry_time")) & (F.col("ts") <= F.col("deadline")))
-              .select(*POSITION_KEY, "ts", "arrival", "price"))
+    # One join serves both needs: the holding window's ticks, and ticks past the deadline on its own day.
+    joined = (span.join(t, ["symbol", "day"]).filter(F.col("ts") > F.col("entry_time"))
+              .select(*POSITION_KEY, "deadline", "ts", "arrival", "price"))
+    within = joined.filter(F.col("ts") <= F.col("deadline")).select(*POSITION_KEY, "ts", "arrival", "price")
     first_key = F.struct("ts", "arrival", "price")
-    # First tick after the deadline on the deadline's own day.
-    same_day = (p.withColumn("day", F.to_date("deadline")).join(t, ["symbol", "day"])
-                .filter(F.col("ts") > F.col("deadline"))
+    same_day = (joined.filter(F.col("ts") > F.col("deadline"))
                 .groupBy(*POSITION_KEY).agg(F.min(first_key).alias("nxt")))
     # Otherwise the first tick of the next day that has ticks: a forward search over a per-day summary.
     daily_first = t.groupBy("symbol", "day").agg(F.min(first_key).alias("nxt"))
