@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantfold.sources.tables import read_table
 
-# Reference instant of the stored data set: reports are "as of" this time, never the wall clock.
+# As-of instant of the stored data set: reports are "as of" this time, never the wall clock.
 AS_OF = datetime(2024, 3, 31, tzinfo=timezone.utc)
 AS_OF_DATE = date(2024, 3, 31)
 

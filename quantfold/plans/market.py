@@ -159,7 +159,7 @@ def backfill_load_audit(spark: SparkSession, location: str, target: str | None =
 
 
 def backfill_page_plan(spark: SparkSession, location: str) -> DataFrame:
-    """Pages a complete backfill of each archived symbol and interval needs up to the reference time,
+    """Pages a complete backfill of each archived symbol and interval needs up to the as-of time,
     with how often each was fetched and how many bars its newest copy holds; unfetched pages are the
     ones to fetch next."""
     return BF.page_plan(table(spark, location, "bar_pages"), AS_OF)

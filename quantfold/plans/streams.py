@@ -119,7 +119,7 @@ def model_refresh_stream(spark: SparkSession, folder: str, target: str | None =
     The model starts as the newest stored snapshot cell per (symbol, weekday,
     pattern) with English labels; every micro-batch recomputes the symbols it
     touched from their whole history and merges those cells, stamped with the
-    reference refresh time.  With ``processing_time`` (e.g. "8 hours") the
+    as-of refresh time.  With ``processing_time`` (e.g. "8 hours") the
     query keeps running on that schedule; by default it processes what has
     landed and stops.
     """
