@@ -64,7 +64,13 @@ def carry_returns(aligned: DataFrame, periods: int = TRADING_DAYS, rate_scale: f
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, exact interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, exact interpolated quartiles and max per column.
+
+    Spark's exact ``percentile`` merges each column's value counts in one
+    task; this suits summaries of bounded tables such as the macro series
+    (one row per business day).  For unbounded inputs use
+    ``percentile_approx``, as :func:`quantfold.operators.reports.return_quartiles_approx` does.
+    """
     long = df.unpivot([], columns, "column_name", "value").filter(F.col("value").isNotNull())
     q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     g = long.groupBy("column_name").agg(
