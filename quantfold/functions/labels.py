@@ -41,10 +41,12 @@ def to_english(col: Column | str, mapping: dict[str, str]) -> Column:
 
 
 def english_weekday(col: Column | str) -> Column:
+    """Weekday label recoded to its English name; other values pass unchanged."""
     return to_english(col, WEEKDAY_LABELS)
 
 
 def english_pattern(col: Column | str) -> Column:
+    """Two-day pattern label recoded to its English name; other values pass unchanged."""
     return to_english(col, PATTERN_LABELS)
 
 

@@ -42,4 +42,5 @@ def pct(x: Column, digits: int = 2) -> Column:
 
 
 def as_double(col: Column | str) -> Column:
+    """A column cast to double."""
     return _c(col).cast("double")

@@ -18,6 +18,7 @@ def ts_lit(value: datetime | str) -> Column:
 
 
 def date_lit(value: date | str) -> Column:
+    """A date literal."""
     return F.lit(str(value)).cast("date")
 
 
@@ -27,4 +28,5 @@ def minus(ts: Column, interval: str) -> Column:
 
 
 def plus(ts: Column, interval: str) -> Column:
+    """``ts + INTERVAL <interval>``."""
     return ts + F.expr(f"INTERVAL {interval}")

@@ -21,6 +21,7 @@ def by_symbol() -> Window:
 
 
 def whole_symbol() -> Window:
+    """All of a symbol's bars, unordered (for per-symbol totals such as the last date)."""
     return Window.partitionBy("symbol")
 
 
@@ -111,14 +112,17 @@ def up_rate_by(features: DataFrame, keys: list[str], where: Column | None = None
 
 
 def calendar_probability(features: DataFrame) -> DataFrame:
+    """Bars and share of up days per symbol and calendar key."""
     return up_rate_by(features, ["month", "day", "day_of_week"])
 
 
 def streak_probability(features: DataFrame) -> DataFrame:
+    """Bars and share of up days per symbol and non-NULL up-day count."""
     return up_rate_by(features, ["up_streak"], F.col("up_streak").isNotNull())
 
 
 def volume_probability(features: DataFrame) -> DataFrame:
+    """Bars and share of up days per volume bucket, bars without a volume change left out."""
     return up_rate_by(features, ["volume_bucket"], F.col("volume_change").isNotNull())
 
 

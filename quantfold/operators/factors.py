@@ -67,6 +67,7 @@ def in_sample_predictions(features: DataFrame) -> DataFrame:
 
 
 def accuracy_by_band(predictions: DataFrame) -> DataFrame:
+    """Sample count, up rate and hit rate (percent) per symbol and signal band."""
     return (predictions.groupBy("symbol", "band")
             .agg(F.count(F.lit(1)).alias("sample_count"),
                  F.round(F.avg("is_up") * 100, 2).alias("actual_up_rate"),
@@ -110,6 +111,7 @@ def walk_forward_factors(features: DataFrame, days: int = 60) -> DataFrame:
 
 
 def weekly_accuracy(walk_forward: DataFrame) -> DataFrame:
+    """Walk-forward accuracy, mean probability and up rate per Monday-start week."""
     week = F.to_date(F.date_trunc("week", "trade_date"))
     return (walk_forward.groupBy("symbol", week.alias("week_start"))
             .agg(F.count(F.lit(1)).alias("predictions"),
@@ -142,6 +144,7 @@ def next_day_factors(features: DataFrame) -> DataFrame:
 
 
 def next_day_forecast(factors: DataFrame) -> DataFrame:
+    """Fixed-weight forecast (percent) and band of the next-day factors."""
     p = combine()
     return factors.select("symbol", "prediction_date", *FACTORS, F.round(p * 100, 2).alias("probability_pct"),
                           signal_band(p).alias("band"))
@@ -179,6 +182,7 @@ def _normalised_weight(steepness: float) -> Column:
 
 
 def weights_from_summary(summary: DataFrame, as_of: date, steepness: float = 10.0) -> DataFrame:
+    """Learned weights from a per-factor summary, stamped with the calculation date."""
     return summary.select("symbol", date_lit(as_of).alias("calculation_date"), "factor_name", "win_rate",
                           _normalised_weight(steepness).alias("weight"))
 

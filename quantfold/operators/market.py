@@ -77,18 +77,21 @@ def candle_rollups(candles: DataFrame) -> DataFrame:
 
 
 def funding_window(funding: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
+    """Funding rows within ``hours`` before ``as_of`` (inclusive), newest first per symbol."""
     end = ts_lit(as_of)
     return (funding.filter((F.col("funding_time") >= minus(end, f"{hours} hours")) & (F.col("funding_time") <= end))
             .orderBy("symbol", F.col("funding_time").desc()))
 
 
 def daily_funding_stats(funding: DataFrame) -> DataFrame:
+    """Mean, minimum and maximum rate and row count per symbol and UTC day."""
     return (funding.groupBy("symbol", F.to_date("funding_time").alias("day"))
             .agg(F.avg("funding_rate").alias("avg_rate"), F.min("funding_rate").alias("min_rate"),
                  F.max("funding_rate").alias("max_rate"), F.count(F.lit(1)).alias("periods")))
 
 
 def funding_trend(funding: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """Daily funding statistics over the ``days`` before ``as_of``, newest day first."""
     end = ts_lit(as_of)
     recent = funding.filter((F.col("funding_time") >= minus(end, f"{days} days")) & (F.col("funding_time") <= end))
     return daily_funding_stats(recent).orderBy("symbol", F.col("day").desc())

@@ -100,6 +100,7 @@ def weekday_volatility(model: DataFrame) -> DataFrame:
 
 
 def model_coverage(model: DataFrame) -> DataFrame:
+    """Number of cells, sorted weekdays and readiness of each symbol's model."""
     return (model.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("cells"),
                  F.array_sort(F.collect_set("week_period")).alias("weekdays"))
@@ -107,6 +108,7 @@ def model_coverage(model: DataFrame) -> DataFrame:
 
 
 def pattern_effectiveness(model: DataFrame, min_win_pct: float = 55.0) -> DataFrame:
+    """Cells above ``min_win_pct`` and their share of all cells, per symbol."""
     return (model.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("total_cells"),
                  F.count_if(F.col("win_rate") * 100 > min_win_pct).alias("effective_cells"))

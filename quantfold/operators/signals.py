@@ -98,6 +98,7 @@ def attach_volatility(df: DataFrame, volatility: DataFrame, symbol_col: Column,
 
 
 def stop_multiplier(v: Column) -> Column:
+    """Volatility multiplier of the initial stop: wider multiples for calmer weekdays."""
     return F.when(v > 0.025, 1.5).when(v < 0.02, 2.0).otherwise(1.8)
 
 

@@ -42,6 +42,7 @@ def load_bars(bars: DataFrame, target: str) -> DataFrame:
 
 
 def bar_counts(bars: DataFrame) -> DataFrame:
+    """Bars per symbol and interval of a loaded bar table."""
     return bars.groupBy("symbol", "interval").agg(F.count(F.lit(1)).alias("bars"))
 
 

@@ -83,6 +83,7 @@ def decode_candles(candle_responses: DataFrame) -> DataFrame:
 
 
 def funding_versions(funding_responses: DataFrame) -> DataFrame:
+    """Every funding record in every usable funding response (copies not removed)."""
     r = usable(funding_responses, SC.FUNDING_ITEM, "arrival", "symbol", "received_at")
     x = _explode(r, "arrival", "symbol", "received_at")
     return x.select("arrival", F.col("position").cast("int").alias("position"), "symbol",
@@ -93,10 +94,12 @@ def funding_versions(funding_responses: DataFrame) -> DataFrame:
 
 
 def decode_funding(funding_responses: DataFrame) -> DataFrame:
+    """Typed funding records, one per data element of each distinct usable response."""
     return funding_versions(distinct_responses(funding_responses))
 
 
 def endpoint(landed: DataFrame, name: str) -> DataFrame:
+    """Landed rows of one endpoint."""
     return landed.filter(F.col("endpoint") == name)
 
 
@@ -110,10 +113,12 @@ def ticker_versions(market_responses: DataFrame) -> DataFrame:
 
 
 def decode_tickers(market_responses: DataFrame) -> DataFrame:
+    """Price ticks, one per distinct usable ticker response with a numeric first price."""
     return ticker_versions(endpoint(market_responses, "ticker")).dropDuplicates(["arrival"])
 
 
 def trade_print_versions(market_responses: DataFrame) -> DataFrame:
+    """Every trade print in every usable trades response (overlaps not removed)."""
     r = usable(endpoint(market_responses, "trades"), SC.TRADE_ITEM, "arrival", "symbol")
     x = _explode(r, "arrival", "symbol")
     return x.select("arrival", "symbol", F.col("item.tradeId").alias("trade_id"),
@@ -122,6 +127,7 @@ def trade_print_versions(market_responses: DataFrame) -> DataFrame:
 
 
 def decode_positions(account_responses: DataFrame) -> DataFrame:
+    """Typed position snapshot rows with the side from the sign of the position."""
     keep = ("account", "arrival", "received_at")
     r = usable(endpoint(account_responses, "positions"), SC.POSITION_ITEM, *keep)
     x = _explode(r, *keep, pos_name="position_index")
@@ -136,6 +142,7 @@ def decode_positions(account_responses: DataFrame) -> DataFrame:
 
 
 def decode_open_orders(account_responses: DataFrame) -> DataFrame:
+    """Typed open-order snapshot rows."""
     keep = ("account", "arrival", "received_at")
     r = usable(endpoint(account_responses, "orders"), SC.ORDER_ITEM, *keep)
     x = _explode(r, *keep, pos_name="position_index")
@@ -189,6 +196,7 @@ def latest_instruments(market_responses: DataFrame, inst_type: str) -> DataFrame
 
 
 def spot_universe(market_responses: DataFrame, quote: str = "USDT") -> DataFrame:
+    """USDT-quoted spot instruments with a positive minimum size from the newest list."""
     e = latest_instruments(market_responses, "SPOT")
     size = to_double("minSz")
     return (e.filter((F.col("quoteCcy") == quote) & (size > 0))
@@ -197,6 +205,7 @@ def spot_universe(market_responses: DataFrame, quote: str = "USDT") -> DataFrame
 
 
 def listed_swaps(market_responses: DataFrame, state: str | None = "live") -> DataFrame:
+    """Swap identifiers of the newest swap list, live ones only unless ``state`` is None."""
     e = latest_instruments(market_responses, "SWAP")
     if state is not None:
         e = e.filter(F.col("state") == state)

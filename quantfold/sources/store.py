@@ -20,6 +20,7 @@ from quantfold.session import checkpoint_root
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         df = reader.parquet(path)

@@ -8,6 +8,7 @@ from quantfold.sources.schemas import TABLES
 
 
 def table_path(location: str, name: str) -> str:
+    """Location of a stored table inside a folder."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
