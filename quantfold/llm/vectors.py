@@ -8,8 +8,9 @@ threshold allow, so every pair of vectors within the threshold is found.
 
 The top level is shared by all machines: centres picked from a bounded sample
 give every vector a cell.  Cells are cut into blocks of about ``BLOCK``
-vectors; each pair of blocks whose cells can hold a similar pair is one task,
-which joins the two blocks' trees.  Equal vectors are compared once.
+vectors, and each block gets its tree once; each pair of blocks whose cells
+can hold a similar pair is one task, which walks the two blocks' trees.  Equal
+vectors are compared once.
 """
 
 from __future__ import annotations
@@ -29,16 +30,23 @@ BLOCK = 4096
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 16
 RADII = (1.0, 0.5, 0.25, 0.125)
-_SLACK = 1e-9
+#: Added to distance bounds, as pruning computes in single precision.
+_SLACK = 1e-3
 
 
-def unit(rows: list) -> np.ndarray:
+def unit(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length one in double precision; large components don't overflow."""
     points = np.array(rows, np.float64)
     points /= np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def rows_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
 
@@ -80,7 +88,7 @@ def _centres(classes: DataFrame) -> np.ndarray:
     n_cells = min(MAX_CELLS, -(-common["count"] // BLOCK))
     rows = (classes.where(F.col("width") == common["width"]).orderBy(F.xxhash64("first_id"))
             .limit(n_cells * SAMPLE_PER_CELL).select("embedding").collect())
-    points = unit([row[0] for row in rows])
+    points = unit(np.array([row[0] for row in rows]))
     chosen, nearest = [0], distances(points, points[:1])[:, 0]
     while len(chosen) < min(n_cells, len(points)):
         chosen.append(int(nearest.argmax()))
@@ -96,7 +104,7 @@ def _in_cells(classes: DataFrame, centres: np.ndarray) -> DataFrame:
             cell, far = np.zeros(len(width), np.int32), np.full(len(width), 2.0)
             same = np.flatnonzero(width == centres.shape[1])
             if len(same):
-                apart = distances(unit(batch.column("embedding").take(pa.array(same)).to_pylist()), centres)
+                apart = distances(unit(rows_of(batch.column("embedding").take(pa.array(same)))), centres)
                 cell[same], far[same] = apart.argmin(axis=1), apart.min(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(far)],
                                              [*batch.schema.names, "cell", "far"])
@@ -121,33 +129,42 @@ def _links(classes: DataFrame, at_least: float) -> DataFrame:
             .where(f"get(x.apart, y.cell) <= x.radius + y.radius + {reach}")
             .groupBy("width", F.col("x.cell"), F.col("x.blocks"))
             .agg(F.collect_list(F.struct("y.cell", "y.blocks")).alias("near")))
-    tasks = (cells.join(near, ["width", "cell"])
-             .withColumn("mine", F.struct("cell", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int").alias("block")))
+
+    def grow(table: pa.Table) -> pa.Table:
+        ids = table["first_id"].to_numpy()
+        path = ids[cover_path(unit(rows_of(table["embedding"])))]
+        return table.append_column("path", pa.array(list(path), pa.list_(pa.int64())))
+
+    placed = cells.join(sizes.select("width", "cell", "blocks"), ["width", "cell"]).select(
+        *cells.columns, F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int").alias("block"))
+    kind = placed.schema["embedding"].dataType.simpleString()
+    trees = placed.groupBy("width", "cell", "block").applyInArrow(
+        grow, f"first_id long, n long, width int, embedding {kind}, cell int, far double, block int, path array<long>")
+    tasks = (trees.join(near, ["width", "cell"])
+             .withColumn("mine", F.struct("cell", "block"))
              .withColumn("other", F.explode(F.expr(
                  "flatten(transform(near, c -> transform(sequence(0, c.blocks - 1),"
                  " b -> named_struct('cell', c.cell, 'block', b))))")))
              .select("width", F.least("mine", "other").alias("low_block"), F.greatest("mine", "other").alias("high_block"),
-                     (F.col("mine") <= F.col("other")).alias("is_low"), "first_id", "n", "embedding"))
+                     (F.col("mine") <= F.col("other")).alias("is_low"), "first_id", "n", "embedding", "path"))
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        ids, n = table["first_id"].to_numpy(), table["n"].to_numpy()
-        points = unit(table["embedding"].to_pylist())
-        if key[1] == key[2]:
-            linked = linked_pairs(points, points, at_least)
+        table = table.sort_by("first_id")
+        ids, n, points = table["first_id"].to_numpy(), table["n"].to_numpy(), unit(rows_of(table["embedding"]))
+        path, is_low = rows_of(table["path"]), table["is_low"].to_numpy()
+        links, low, before = np.zeros(len(ids), np.int64), ids.copy(), None
+        a = np.flatnonzero(is_low)
+        b = a if key[1] == key[2] else np.flatnonzero(~is_low)
+        left, right = (CoverTree(points[side], np.searchsorted(ids[side], path[side])) for side in (a, b))
+        linked = linked_pairs(left, right, at_least)
+        if b is a:
             np.fill_diagonal(linked, False)
-            links, low, before = _weights(linked, n), ids, None
-            while before is None or (before != low).any():
-                before, low = low, np.minimum(low, _lowest(linked, low))
-        else:
-            is_low = table["is_low"].to_numpy(zero_copy_only=False)
-            a, b = np.flatnonzero(is_low), np.flatnonzero(~is_low)
-            linked = linked_pairs(points[a], points[b], at_least)
-            links, low, before = np.zeros(len(ids), np.int64), ids.copy(), None
-            links[a], links[b] = _weights(linked, n[b]), _weights(linked.T, n[a])
-            while before is None or (before != low).any():
-                before = low.copy()
-                low[a] = np.minimum(low[a], _lowest(linked, low[b]))
-                low[b] = np.minimum(low[b], _lowest(linked.T, low[a]))
+        links[a] = _weights(linked, n[b])
+        links[b] = _weights(linked.T, n[a])
+        while before is None or (before != low).any():
+            before = low.copy()
+            low[a] = np.minimum(low[a], _lowest(linked, low[b]))
+            low[b] = np.minimum(low[b], _lowest(linked.T, low[a]))
         some = links > 0
         return pa.table({"first_id": ids[some], "links": links[some], "low": low[some]})
 
@@ -156,11 +173,17 @@ def _links(classes: DataFrame, at_least: float) -> DataFrame:
 
 
 def _weights(linked: np.ndarray, n: np.ndarray) -> np.ndarray:
-    return np.array([n[row].sum() for row in linked], np.int64)
+    out = np.zeros(len(linked), np.int64)
+    for row in np.flatnonzero(linked.any(axis=1)):
+        out[row] = n[linked[row]].sum()
+    return out
 
 
 def _lowest(linked: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.array([values[row].min() if row.any() else np.iinfo(np.int64).max for row in linked], np.int64)
+    out = np.full(len(linked), np.iinfo(np.int64).max)
+    for row in np.flatnonzero(linked.any(axis=1)):
+        out[row] = values[linked[row]].min()
+    return out
 
 
 def _net(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:
@@ -182,49 +205,65 @@ def _net(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndar
     return nodes
 
 
+def cover_path(points: np.ndarray) -> np.ndarray:
+    """For each point the centres of its nodes, a column per level of ``RADII``."""
+    path = np.empty((len(points), len(RADII)), np.int64)
+    nodes = [np.arange(len(points))]
+    for level, radius in enumerate(RADII):
+        nodes = [part for node in nodes for part in (_net(points, node, radius) if len(node) > 1 else [node])]
+        for node in nodes:
+            path[node, level] = node[0]
+    return path
+
+
 class CoverTree:
-    """Nested levels of nodes; each node keeps its members, its centre first, and its covering radius."""
-
-    def __init__(self, points: np.ndarray):
-        self.points = points
-        nodes = [np.arange(len(points))]
-        self.members, self.children = [nodes], []
-        for radius in RADII:
-            split = [_net(points, node, radius) if len(node) > 1 else [node] for node in nodes]
-            ends = np.cumsum([0, *map(len, split)])
-            self.children.append([np.arange(a, b) for a, b in zip(ends, ends[1:])])
-            nodes = [node for part in split for node in part]
-            self.members.append(nodes)
-        self.centres = [np.array([node[0] for node in level]) for level in self.members]
-        self.radii = [np.array([distances(points[node[:1]], points[node]).max() if len(node) > 1 else 0.0
-                                for node in level]) for level in self.members]
-
-
-def linked_pairs(a: np.ndarray, b: np.ndarray, at_least: float) -> np.ndarray:
-    """Which unit vectors of ``a`` and ``b`` have a cosine of at least ``at_least``, by dual traversal."""
-    linked = np.zeros((len(a), len(b)), bool)
-    if not len(a) or not len(b):
+    """Nested levels of nodes, each with its centre, its true covering radius and its nodes on the next level."""
+
+    def __init__(self, points: np.ndarray, path: np.ndarray):
+        self.points, self.light = points, points.astype(np.float32)
+        self.centres, self.radii, self.children = [], [], []
+        above = np.zeros(len(points), np.int64)
+        for column in path.T:
+            centres, node = np.unique(column, return_inverse=True)
+            radii = np.zeros(len(centres), np.float32)
+            np.maximum.at(radii, node, np.sqrt(((points - points[column]) ** 2).sum(axis=1)))
+            self.centres.append(centres)
+            self.radii.append(radii)
+            self.children.append(_split(above[centres]))
+            above = node
+        self.members = _split(above)
+
+
+def _split(groups: np.ndarray) -> list[np.ndarray]:
+    """The positions of each group number, from 0 up."""
+    return np.split(np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups))[:-1])
+
+
+def linked_pairs(left: CoverTree, right: CoverTree, at_least: float) -> np.ndarray:
+    """Which points of two trees have a cosine of at least ``at_least``, by dual traversal."""
+    linked = np.zeros((len(left.points), len(right.points)), bool)
+    if not linked.size:
         return linked
-    reach = np.sqrt(2 - 2 * at_least) + _SLACK
-    left = CoverTree(a)
-    right = left if b is a else CoverTree(b)
+    reach = np.float32(np.sqrt(2 - 2 * at_least) + _SLACK)
     pairs = {0: np.array([0])}
     for level in range(len(RADII)):
-        centres, radii = left.centres[level + 1], left.radii[level + 1]
         below = {}
         for node, partners in pairs.items():
             theirs = np.concatenate([right.children[level][p] for p in partners])
-            others = b[right.centres[level + 1][theirs]]
-            room = right.radii[level + 1][theirs] + reach
+            others = right.light[right.centres[level][theirs]].T
+            room = right.radii[level][theirs] + reach
             for start in range(0, len(kids := left.children[level][node]), 256):
                 mine = kids[start:start + 256]
-                near = distances(a[centres[mine]], others) <= radii[mine][:, None] + room
-                below |= {kid: theirs[row] for kid, row in zip(mine, near) if row.any()}
+                # |x - y| <= bound for unit vectors where x.y >= 1 - bound**2 / 2
+                near = left.light[left.centres[level][mine]] @ others
+                bound = left.radii[level][mine][:, None] + room
+                near = near >= 1 - 0.5 * bound * bound
+                below |= {mine[i]: theirs[near[i]] for i in np.flatnonzero(near.any(axis=1))}
         pairs = below
     for node, partners in pairs.items():
-        rows = left.members[-1][node]
-        columns = np.concatenate([right.members[-1][p] for p in partners])
+        rows = left.members[node]
+        columns = np.concatenate([right.members[p] for p in partners])
         for start in range(0, len(rows), 256):
             part = rows[start:start + 256]
-            linked[np.ix_(part, columns)] = a[part] @ b[columns].T >= at_least
+            linked[np.ix_(part, columns)] = left.points[part] @ right.points[columns].T >= at_least
     return linked

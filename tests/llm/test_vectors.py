@@ -44,8 +44,9 @@ def test_tree_join_finds_all_pairs():
     centres = rng.normal(size=(12, 8))
     a = v.unit(list(centres[rng.integers(0, 12, 500)] + 0.3 * rng.normal(size=(500, 8))))
     b = v.unit(list(centres[rng.integers(0, 12, 300)] + 0.3 * rng.normal(size=(300, 8))))
+    left, right = v.CoverTree(a, v.cover_path(a)), v.CoverTree(b, v.cover_path(b))
     for at_least in (0.5, 0.9, 0.99):
-        assert (v.linked_pairs(a, b, at_least) == (a @ b.T >= at_least)).all()
+        assert (v.linked_pairs(left, right, at_least) == (a @ b.T >= at_least)).all()
 
 
 def test_no_vectors(spark):
