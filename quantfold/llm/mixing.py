@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantfold.llm.storage import stored
+
 DEFAULT_WEIGHT = 1.0
 
 
@@ -32,11 +34,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]], levels: l
     one row per draw.  The last document of a leaf may exceed its budget.
     """
     tokens = estimated_tokens() if tokens is None else tokens
-    docs = docs.select("doc_id", *(F.col(c).cast("string").alias(c) for c in levels), tokens.alias("tokens"))
+    docs = stored(docs.select("doc_id", *(F.col(c).cast("string").alias(c) for c in levels), tokens.alias("tokens")), "tokens")
     leaves = docs.groupBy(*levels).agg(F.sum("tokens").alias("held"))
     for level in levels:
         leaves = leaves.withColumn(f"weight_{level}", _weight(level, weights.get(level, {}))).where(f"weight_{level} > 0")
-    leaves = leaf_budgets(leaves.withColumn("supply", F.col("held") * F.lit(float(epochs))), levels, share)
+    leaves = leaves.withColumn("supply", F.col("held") * F.lit(float(epochs)))
+    leaves = stored(leaf_budgets(stored(leaves, "leaves"), levels, share), "budgets")
 
     same = [F.col(f"d.{c}").eqNullSafe(F.col(f"b.{c}")) for c in levels]
     drawn = (docs.alias("d").join(leaves.alias("b"), same)
