@@ -8,9 +8,10 @@ Consecutive windows with one anchor travel as one packed string to the
 anchor's bucket, where sorting finds equal windows exactly.
 
 Only anchors that occur in at least two documents travel.  The windows of an
-anchor with more documents than ``crowded`` could fill a task; they travel
-one by one as 128-bit digests and meet in a partial minimum and a join,
-which Spark splits.  Both ways find the same windows.
+anchor with more documents than ``crowded`` could fill a task.  Those travel as
+128-bit digests: equal runs of windows are reduced to their first document,
+and what is left is compared window by window, all in partial aggregations
+and joins, which Spark splits.  Both ways find the same windows.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from quantfold.llm.storage import stored
 from quantfold.llm.text import groups_by_key, shingle_codes, slices, sliding_min, texts, word_codes
 
 ANCHOR_WORDS = 8
-CROWDED = 10_000
+CROWDED = 2_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -> DataFrame:
@@ -79,16 +80,27 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowded: int = CROWDED) ->
               .agg(F.collect_list(F.when(F.col("n") <= crowded, F.col("anchor"))).alias("packed"),
                    F.collect_list(F.when(F.col("n") > crowded, F.col("anchor"))).alias("single")))
     travelling = stored(docs.join(wanted, "doc_id").mapInArrow(
-        _travelling(window), "anchor long, doc_id long, first int, packed binary"), "windows")
+        _travelling(window), "anchor long, doc_id long, first int, packed binary, windows array<binary>"), "windows")
 
-    buckets = travelling.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor")
+    buckets = travelling.where("packed is not null").drop("windows").repartition("anchor").sortWithinPartitions("anchor")
     spans = buckets.mapInArrow(_compare(window), "doc_id long, first_word int, end_word int")
 
-    single = travelling.where("anchor is null").select("packed", "doc_id", "first")
-    earliest = single.groupBy("packed").agg(F.min("doc_id").alias("low"))
-    later = (single.join(earliest, "packed").where("low < doc_id")
-             .select("doc_id", F.col("first").alias("first_word"), (F.col("first") + window).alias("end_word")))
-    return spans.union(later)
+    return spans.union(_crowded_spans(travelling.where("windows is not null").select("windows", "doc_id", "first"), window))
+
+
+def _crowded_spans(runs: DataFrame, window: int) -> DataFrame:
+    """The same spans from runs of window digests, whatever the number of documents that share them."""
+    distinct = runs.groupBy("windows").agg(F.min("doc_id").alias("low"))
+    copies = (runs.join(distinct, "windows").where("low < doc_id")
+              .select("doc_id", F.col("first").alias("first_word"), (F.col("first") + F.size("windows") + window - 1).alias("end_word")))
+    single = distinct.select("windows", F.col("low").alias("doc_id"), F.posexplode("windows").alias("place", "content"))
+    earliest = single.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    repeated = (single.join(earliest, "content").where("low < doc_id")
+                .groupBy("windows", "doc_id").agg(F.collect_set("place").alias("places")))
+    own = (runs.join(repeated, ["windows", "doc_id"]).select("doc_id", "first", F.explode("places").alias("place"))
+           .select("doc_id", (F.col("first") + F.col("place")).alias("first_word"),
+                   (F.col("first") + F.col("place") + window).alias("end_word")))
+    return copies.union(own)
 
 
 def _window_anchors(words: list[bytes], window: int) -> np.ndarray:
@@ -108,7 +120,7 @@ def _anchors(window: int):
 
 
 def _travelling(window: int):
-    """Packed runs of windows with a wanted anchor; of crowded anchors, each window's digest."""
+    """Packed runs of windows with a wanted anchor; of crowded anchors, the windows' digests."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 128):
             out = []
@@ -124,15 +136,15 @@ def _travelling(window: int):
                 for first, end in zip(starts, starts[1:]):
                     anchor = int(anchors[first])
                     if anchor in packed:
-                        out.append((anchor, doc_id, first, b" ".join(words[first:end + window - 1])))
+                        out.append((anchor, doc_id, first, b" ".join(words[first:end + window - 1]), None))
                     elif anchor in single:
-                        out += [(None, doc_id, k, xxhash.xxh3_128_digest(b" ".join(words[k:k + window])))
-                                for k in range(first, end)]
+                        digests = [xxhash.xxh3_128_digest(b" ".join(words[k:k + window])) for k in range(first, end)]
+                        out.append((anchor, doc_id, first, None, digests))
             if out:
                 columns = zip(*out)
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 ["anchor", "doc_id", "first", "packed"])
+                                                 ["anchor", "doc_id", "first", "packed", "windows"])
     return run
 
 
