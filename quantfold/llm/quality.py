@@ -104,7 +104,12 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DO
 
 
 def _fit(documents: list[tuple[int, np.ndarray]], rounds: int = 200, rate: float = 0.1) -> LineModel:
-    """Maximise the conditional likelihood of the labels by gradient steps (Adam)."""
+    """Maximise the conditional likelihood of the labels by gradient steps (Adam).
+
+    Labels never change within a training document though they do in others,
+    so the step weights are held closer to zero than the feature weights.
+    """
+    hold = np.array([1e-4] * N_FEATURES + [3e-2] * 4)
     n, longest = len(documents), max(len(rows) for _, rows in documents)
     features, there = np.zeros((n, longest, N_FEATURES)), np.zeros((n, longest), bool)
     for i, (_, rows) in enumerate(documents):
@@ -132,7 +137,7 @@ def _fit(documents: list[tuple[int, np.ndarray]], rounds: int = 200, rate: float
         expected = np.einsum("nt,ntf->f", share * content, features)
         both = np.exp(ahead[:, :-1, :, None] + steps + (unary + behind)[:, 1:, None, :] - total[:, None, None, None])
         expected_steps = np.einsum("nt,ntab->ab", share * pairs, np.where(pairs[:, :, None, None], both, 0))
-        slope = np.concatenate([observed - expected, (seen - expected_steps).ravel()]) - 1e-4 * theta
+        slope = np.concatenate([observed - expected, (seen - expected_steps).ravel()]) - hold * theta
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope**2
         theta = theta + rate * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-9)
     return LineModel(theta[:N_FEATURES], theta[N_FEATURES:].reshape(2, 2))
