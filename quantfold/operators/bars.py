@@ -56,11 +56,12 @@ def bar_features(bars: DataFrame, short: int = 5, long: int = 20, lookback: int
     another pass.
     """
     w = by_symbol()
+    is_up = F.coalesce((F.col("close") > F.col("open")).cast("int"), F.lit(0))
     prev_volume = F.lag("volume").over(w)
     f = bars.select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume",
         (ratio(F.col("close") - F.col("open"), F.col("open")) * 100).alias("daily_return"),
-        (F.col("close") > F.col("open")).cast("int").alias("is_up"),
+        is_up.alias("is_up"),
         (ratio(F.col("high") - F.col("low"), F.col("open")) * 100).alias("daily_range"),
         F.month("trade_date").alias("month"),
         F.dayofmonth("trade_date").alias("day"),
@@ -69,8 +70,7 @@ def bar_features(bars: DataFrame, short: int = 5, long: int = 20, lookback: int
         F.avg("close").over(w.rowsBetween(-short, 0)).alias("ma5"),
         F.avg("close").over(w.rowsBetween(-long, 0)).alias("ma20"),
         F.avg("volume").over(w.rowsBetween(-short, 0)).alias("vol_ma5"),
-        F.sum((F.col("close") > F.col("open")).cast("int")).over(w.rowsBetween(-lookback, -1))
-        .cast("int").alias("up_streak"),
+        F.sum(is_up).over(w.rowsBetween(-lookback, -1)).cast("int").alias("up_streak"),
         F.max("trade_date").over(whole_symbol()).alias("last_date"),
     )
     close, ma5, ma20 = F.col("close"), F.col("ma5"), F.col("ma20")
@@ -89,6 +89,15 @@ FEATURE_COLUMNS = ["symbol", "trade_date", "daily_return", "is_up", "daily_range
                    "vol_trend"]
 
 
+def hourly_bar_features(bars: DataFrame) -> DataFrame:
+    """The same features over hourly bars, unique on (symbol, open_time); windows count hours, not days."""
+    f = bar_features(bars.withColumnRenamed("open_time", "trade_date"))
+    names = {"trade_date": "open_time", "daily_return": "hourly_return", "daily_range": "hourly_range"}
+    columns = [F.col(c).alias(names.get(c, c)) for c in FEATURE_COLUMNS]
+    columns.insert(FEATURE_COLUMNS.index("day_of_week") + 1, F.hour("trade_date").alias("hour"))
+    return f.select(*columns)
+
+
 def calendar_labels(bars: DataFrame) -> DataFrame:
     """Month boundary flags, date period, weekday name and previous weekday per bar."""
     d = F.col("trade_date")

@@ -128,17 +128,15 @@ def funding_gate(signals: DataFrame, funding: DataFrame, hours: int = 24, max_co
     touches and equi-joined on (symbol, day), then the exact range is applied,
     so no symbol-wide pairing happens.
     """
+    start = minus(F.col("signal_time"), f"{hours} hours")
     s = signals.select("signal_id", "symbol", "signal_time",
-                       F.explode(F.sequence(F.to_date(minus(F.col("signal_time"), f"{hours} hours")),
-                                            F.to_date("signal_time"))).alias("day"))
+                       F.explode(F.sequence(F.to_date(start), F.to_date("signal_time"))).alias("day"))
     f = (funding.filter(F.col("funding_rate").isNotNull())
          .select("symbol", "funding_time", "funding_rate", F.to_date("funding_time").alias("day")))
-    j = s.join(f, ["symbol", "day"], "left").filter(
-        F.col("funding_time").isNull()
-        | ((F.col("funding_time") >= minus(F.col("signal_time"), f"{hours} hours"))
-           & (F.col("funding_time") <= F.col("signal_time"))))
-    g = j.groupBy("signal_id", "symbol").agg(F.count("funding_time").alias("periods"),
-                                             F.sum(F.col("funding_rate") * 100).alias("cost"))
+    paid = (s.join(f, ["symbol", "day"]).filter((F.col("funding_time") >= start) & (F.col("funding_time") <= F.col("signal_time")))
+            .groupBy("signal_id").agg(F.count("funding_time").alias("periods"), F.sum(F.col("funding_rate") * 100).alias("cost")))
+    g = (signals.select("signal_id", "symbol").join(paid, "signal_id", "left")
+         .withColumn("periods", F.coalesce("periods", F.lit(0)).cast("bigint")))
     cost = F.round(F.coalesce(F.col("cost"), F.lit(0.0)), 4)
     out = g.select("signal_id", "symbol", "periods", cost.alias("cost_percentage"))
     return out.select("*", (F.col("cost_percentage") > max_cost_pct).alias("rejected")).select(

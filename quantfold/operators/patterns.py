@@ -56,7 +56,7 @@ def pattern_stats_from_trades(trades: DataFrame, as_of: datetime, days: int = 90
     """
     end = ts_lit(as_of)
     start = minus(end, f"{days} days")
-    move = F.abs(F.col("exit_price") - F.col("entry_price")) / F.col("entry_price")
+    move = ratio(F.abs(F.col("exit_price") - F.col("entry_price")), F.col("entry_price"))
     t = (trades.filter((F.col("exit_time") > start) & (F.col("exit_time") <= end)
                        & F.col("pattern_type").isNotNull())
          .select("symbol", L.english_weekday("day_of_week").alias("week_period"),
@@ -184,9 +184,11 @@ def kelly_sizes(model: DataFrame) -> DataFrame:
 
 
 def stamp_cells(computed: DataFrame, as_of: datetime) -> DataFrame:
-    """Computed statistics in the stored model's types, stamped with the refresh time."""
+    """Computed statistics in the stored model's types, stamped with the refresh time.
+
+    A statistic too large for its type, as after a price jump of many times, is NULL."""
     return computed.select(*CELL, F.col("cases").cast("bigint").alias("cases"),
-                           *[F.col(c).cast("decimal(8,4)").alias(c) for c in STAT_COLUMNS[1:]],
+                           *[F.col(c).try_cast("decimal(8,4)").alias(c) for c in STAT_COLUMNS[1:]],
                            ts_lit(as_of).alias("updated_at"))
 
 
@@ -202,6 +204,29 @@ def refresh_model(stored: DataFrame, computed: DataFrame, as_of: datetime) -> Da
     kept = current.join(batch.select(*CELL), CELL, "left_anti")
     return kept.select(*batch.columns).unionByName(batch)
 
+def model_symbol(symbol: str = "symbol") -> F.Column:
+    """The daily-bar symbol of a traded instrument: ``ABCD-USDT-SWAP`` and ``ABCD-USDT`` are ``ABCD-USD``."""
+    return F.concat(F.substring_index(symbol, "-", 1), F.lit("-USD"))
+
+
+def due_cells(stored: DataFrame, bars: DataFrame, trades: DataFrame, as_of: datetime, every: str = "8 hours") -> DataFrame:
+    """New cells of the symbols whose newest stored cell is older than ``every``, or that have none.
+
+    A symbol takes its statistics from its daily bars (``source`` bars); one
+    whose bars give none takes them from its closed trades (``source`` trades).
+    """
+    trades = trades.withColumn("symbol", model_symbol())
+    symbols = bars.select("symbol").union(trades.select("symbol")).union(stored.select("symbol")).distinct()
+    current = (stored.groupBy("symbol").agg(F.max("updated_at").alias("last"))
+               .filter(F.col("last") >= minus(ts_lit(as_of), every)))
+    due = symbols.join(current, "symbol", "left_anti")
+    from_bars = stamp_cells(pattern_stats(bars.join(due, "symbol", "left_semi")), as_of)
+    without = due.join(from_bars.select("symbol"), "symbol", "left_anti")
+    from_trades = stamp_cells(pattern_stats_from_trades(trades.join(without, "symbol", "left_semi"), as_of), as_of)
+    return (from_bars.withColumn("source", F.lit("bars"))
+            .unionByName(from_trades.withColumn("source", F.lit("trades"))))
+
+
 MODEL_COLUMNS = [*CELL, *STAT_COLUMNS, "updated_at"]
 
 

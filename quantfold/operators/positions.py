@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantfold.functions import labels as L
-from quantfold.functions.numeric import to_double
+from quantfold.functions.numeric import ratio, to_double
 from quantfold.functions.timeutil import ts_lit
 from quantfold.operators.market import latest_row
 from quantfold.sources import schemas as SC
@@ -176,7 +176,7 @@ def replay_exits(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int =
     x = cand.join(pos, POSITION_KEY)
     is_long = F.col("direction") == "long"
     price, entry = F.col("price"), F.col("entry")
-    gain = F.when(is_long, price / entry - 1).otherwise(1 - price / entry)
+    gain = F.when(is_long, ratio(price, entry) - 1).otherwise(1 - ratio(price, entry))
     x = x.withColumn("level", _level(F.col("direction"), gain, entry))
     w = Window.partitionBy(*POSITION_KEY).orderBy("ts", "arrival")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -252,7 +252,7 @@ def realized_pnl(exits: DataFrame, positions: DataFrame) -> DataFrame:
     d = F.col("exit_price") - F.col("entry_price")
     d = F.when(F.col("direction") == "short", -d).otherwise(d)
     return j.select(*POSITION_KEY, "exit_time", "entry_price", "exit_price",
-                    (d / F.col("entry_price")).alias("profit_pct"), (d * F.col("size")).alias("profit_amount"),
+                    ratio(d, F.col("entry_price")).alias("profit_pct"), (d * F.col("size")).alias("profit_amount"),
                     L.english_weekday("day_of_week").alias("day_of_week"),
                     L.english_pattern("pattern").alias("pattern_type"), "exit_reason")
 
@@ -261,7 +261,7 @@ def unrealized_pnl(latest_positions: DataFrame, latest_ticks: DataFrame) -> Data
     """Mark-to-market P&L of each position at its instrument's latest tick (positions without ticks drop)."""
     j = latest_positions.join(latest_ticks.select("symbol", "price"), "symbol")
     entry, size = F.col("entry_price").cast("double"), F.col("size").cast("double")
-    pnl = (F.col("price") - entry) * size / entry
+    pnl = ratio((F.col("price") - entry) * size, entry)
     pnl = F.round(F.when(F.col("direction") == "short", -pnl).otherwise(pnl), 6)
     return j.select("account", "symbol", "price", pnl.alias("pnl"), size.alias("_size")).select(
         "account", "symbol", "price", "pnl",
@@ -288,7 +288,7 @@ def order_intents(positions: DataFrame, exits: DataFrame, ord_type: str = "marke
     closes = closing.select(*POSITION_KEY, F.lit("close").alias("action"),
                             F.when(is_long, "sell").otherwise("buy").alias("side"),
                             F.when(derivative, F.col("direction")).alias("pos_side"),
-                            F.when(derivative, F.col("size")).otherwise(F.col("size") / F.col("entry_price"))
+                            F.when(derivative, F.col("size")).otherwise(ratio(F.col("size"), F.col("entry_price")))
                             .alias("size"))
     return opens.unionByName(closes).select(
         "*", F.lit(ord_type).alias("ord_type"), F.lit(td_mode).alias("td_mode"),

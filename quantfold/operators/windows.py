@@ -51,14 +51,14 @@ def trailing_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
     if seconds > bucket_seconds:
         raise ValueError("the trailing span must fit in one bucket")
     keys = list(keys)
-    t = F.unix_seconds(F.col(ts))
+    t, second = F.unix_micros(F.col(ts)), 1_000_000
     c = (df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_n"))
-         .withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / bucket_seconds)))
+         .withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * second))))
     own = c.withColumn("_halo", F.lit(False))
     # Rows within ``seconds`` of the next bucket's start are copied into it as halo rows.
-    halo = (c.filter(F.col("_t") >= (F.col("_b") + 1) * bucket_seconds - seconds)
+    halo = (c.filter(F.col("_t") >= ((F.col("_b") + 1) * bucket_seconds - seconds) * second)
             .withColumn("_b", F.col("_b") + 1).withColumn("_halo", F.lit(True)))
-    w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-seconds, 0)
+    w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-seconds * second, 0)
     both = own.unionByName(halo)
     return (both.select(*keys, ts, "_halo", F.sum("_n").over(w).alias("count"))
             .filter(~F.col("_halo")).drop("_halo"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.operators import bars as B
 from quantfold.operators import market as M
 from quantfold.operators.bars import distinct_bars
 from quantfold.operators.positions import latest_stored_positions
@@ -67,9 +68,17 @@ def market_trade_prints(spark: SparkSession, location: str, target: str | None =
     v = v.filter(F.col("trade_id").isNotNull())
     cols = ["symbol", "trade_id", "ts", "price", "size", "side"]
     # A print's time never changes, so its day can partition the table: a run rewrites only the days
-    # its polls cover.
-    rows = v.select(*cols, "arrival").withColumn("day", F.to_date("ts"))
-    return store.keyed_merge(rows, target or work_path(spark, "market_trades"), ["symbol", "trade_id"],
+    # its polls cover.  A poll may lack the time; the print then stays on the day it is stored under.
+    key = ["symbol", "trade_id"]
+    rows = store.newest_per_key(v.select(*cols, "arrival"), key, "arrival").withColumn("day", F.to_date("ts"))
+    target = target or work_path(spark, "market_trades")
+    stored = store.read_if_exists(spark, target, rows.schema)
+    if stored is not None:
+        known = stored.filter(F.col("day").isNotNull()).select(*key, F.col("day").alias("stored_day"))
+        undated = (rows.filter(F.col("day").isNull()).join(known, key, "left")
+                   .withColumn("day", F.col("stored_day")).drop("stored_day"))
+        rows = rows.filter(F.col("day").isNotNull()).unionByName(undated)
+    return store.keyed_merge(rows, target, key,
                              version="arrival", partition_by=["day"]).select(*cols)
 
 
@@ -149,6 +158,12 @@ def backfill_bars(spark: SparkSession, location: str, target: str | None = None)
     return out.select(*BF.BAR_COLUMNS)
 
 
+def hourly_bar_features(spark: SparkSession, location: str) -> DataFrame:
+    """Feature table over the hourly bars of the backfill pages, the newest page's bar per hour."""
+    hourly = BF.decode_pages(table(spark, location, "bar_pages").filter(F.col("interval") == "1h"))
+    return B.hourly_bar_features(store.newest_per_key(hourly, ["symbol", "open_time"], "page_arrival"))
+
+
 def backfill_load_audit(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Load the backfill pages (as ``backfill_bars``) and report bars, first and last open time per
     symbol and interval of the loaded table."""
@@ -436,6 +451,26 @@ FROM typed WHERE open_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, interval, open_time ORDER BY arrival DESC) = 1
 """
 
+HOURLY_BAR_FEATURES_SQL = f"""
+WITH bars AS ({BACKFILL_BARS_SQL}),
+f AS (
+  SELECT *, volume / NULLIF(lag(volume) OVER w, 0) - 1 AS volume_change,
+    CASE WHEN close > open THEN 1 ELSE 0 END AS is_up,
+    avg(close) OVER (w ROWS 5 PRECEDING) AS ma5, avg(close) OVER (w ROWS 20 PRECEDING) AS ma20,
+    avg(volume) OVER (w ROWS 5 PRECEDING) AS vol_ma5,
+    sum(CASE WHEN close > open THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS up_streak
+  FROM bars WHERE interval = '1h' WINDOW w AS (PARTITION BY symbol ORDER BY open_time)
+)
+SELECT symbol, open_time, (close - open) / NULLIF(open, 0) * 100 AS hourly_return, is_up,
+  (high - low) / NULLIF(open, 0) * 100 AS hourly_range, month(open_time) AS month, day(open_time) AS day,
+  dayofweek(open_time) AS day_of_week, hour(open_time) AS hour, volume_change, ma5, ma20, vol_ma5, up_streak,
+  CASE WHEN volume_change <= -0.2 THEN 1 WHEN volume_change <= -0.1 THEN 2 WHEN volume_change <= 0 THEN 3
+       WHEN volume_change <= 0.1 THEN 4 WHEN volume_change <= 0.2 THEN 5 ELSE 6 END AS volume_bucket,
+  CASE WHEN close > ma5 AND ma5 > ma20 THEN 1.0 WHEN close < ma5 AND ma5 < ma20 THEN 0.0 ELSE 0.5 END AS ma_signal,
+  CASE WHEN volume > vol_ma5 THEN 1 ELSE 0 END AS vol_trend
+FROM f
+"""
+
 BACKFILL_LOAD_AUDIT_SQL = f"""
 WITH bars AS ({BACKFILL_BARS_SQL})
 SELECT symbol, interval, count(*) AS bars, min(open_time) AS first_open_time, max(open_time) AS last_open_time

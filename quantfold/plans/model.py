@@ -4,6 +4,7 @@ entry decisions, sizes, stops and full trade signals."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantfold.operators import bars as B
 from quantfold.operators import patterns as P
@@ -12,7 +13,7 @@ from quantfold.operators import reports as RP
 from quantfold.operators import signals as SG
 from quantfold.plans.common import AS_OF, table
 from quantfold.plans.daily import daily
-from quantfold.session import work_path
+from quantfold.session import checkpoint_root, work_path
 from quantfold.sources import store
 
 
@@ -29,6 +30,27 @@ def pattern_model_refresh(spark: SparkSession, location: str, target: str | None
     return store.overwrite_table(merged, target or work_path(spark, "pattern_model")).select(*P.MODEL_COLUMNS)
 
 
+def scheduled_model_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Refresh the stored model where it is due; returns the whole model with each cell's source.
+
+    The table at ``target`` starts as the newest snapshot cells.  It is
+    partitioned by symbol, so only due symbols are rewritten, and a second run
+    at the same time finds none.
+    """
+    target = target or work_path(spark, "scheduled_model")
+    stored = store.read_if_exists(spark, target)
+    if stored is None:
+        stored = store.overwrite_table(P.newest_cells(table(spark, location, "pattern_snapshots")).select(*P.MODEL_COLUMNS),
+                                       target, ["symbol"])
+    cells = P.due_cells(stored.select(*P.MODEL_COLUMNS), daily(spark, location), table(spark, location, "trade_history"), AS_OF)
+    # Computed from the table before it changes, and read again after.
+    checkpoint_root(spark)
+    cells = cells.checkpoint()
+    model = store.keyed_merge(cells.select(*P.MODEL_COLUMNS), target, P.CELL, partition_by=["symbol"])
+    return (model.join(cells.select(*P.CELL, "source"), P.CELL, "left")
+            .select(*P.MODEL_COLUMNS, F.coalesce("source", F.lit("stored")).alias("source")))
+
+
 def model_refresh_due(spark: SparkSession, location: str) -> DataFrame:
     """Symbols whose stored model is due: older than the refresh interval, or with no fresh cell."""
     return P.symbols_due(table(spark, location, "pattern_snapshots"),

@@ -3,8 +3,8 @@
 Each job reads the landed table as a stream, processes everything that has
 landed (``availableNow``), and returns the table it maintains.  ``folder``
 holds the landed files; with the stored-table layout, where each table is
-``<folder>/<name>.parquet``, the stream is restricted to that table's file
-name.  Output and checkpoint folders default to fresh folders under the
+``<folder>/<name>.parquet`` (one file or a folder of part files), the stream
+is restricted to that table.  Output and checkpoint folders default to fresh folders under the
 session's shared checkpoint directory.
 """
 

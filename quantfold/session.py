@@ -23,6 +23,7 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.driver.memory", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -37,11 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint directory) when the
-    cluster names one; otherwise a folder under the session's warehouse
-    directory, which is the storage the session already writes tables to.
+    cluster names one.  A local session without one uses a folder under its
+    warehouse directory; a cluster session must name a folder that all machines
+    share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_quantfold_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

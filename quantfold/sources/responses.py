@@ -26,29 +26,28 @@ def distinct_responses(landed: DataFrame) -> DataFrame:
     their decoded rows are larger than the JSON they come from, and copies
     are not parsed twice.  Decoders whose output is much smaller than the
     body (ticks, balances, positions, orders) decode first and drop copies
-    on the decoded key instead.
+    on the decoded key instead.  Parsing costs far more than reading, so the
+    rows keep to the session's number of shuffle partitions.
     """
-    return landed.dropDuplicates(["arrival"])
+    n = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return landed.repartition(n, "arrival").dropDuplicates(["arrival"])
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Landed rows spread over at least the session's parallelism before JSON parsing.
+def json_object(body: str, schema: str) -> Column:
+    """A body that is one JSON object and nothing more, as a struct; NULL otherwise.
 
-    Parsing costs far more than scanning.  A landed table stored in a few
-    large row groups scans as a few partitions, which would leave the parse
-    to a few tasks; only then are rows redistributed.  Tables scanned as many
-    partitions (the normal case at scale) and streams pass unchanged.
+    The parser alone would take single quotes and ignore text after the closing
+    brace; a field added behind the body is only read when the body ends properly.
     """
-    if landed.isStreaming:
-        return landed
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.repartition(cores) if landed.rdd.getNumPartitions() < cores else landed
+    framed = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":1}'))
+    parsed = F.from_json(framed, f"struct<body:{schema},end:int>", {"allowSingleQuotes": "false"})
+    return F.when(parsed["end"] == 1, parsed["body"])
 
 
 def parse(landed: DataFrame, item, *keep: str) -> DataFrame:
     """Landed rows with the body parsed into ``code``, ``msg`` and ``data``."""
-    env = F.from_json("body", SC.envelope(item))
-    return spread(landed).select(*keep, env.alias("env")).select(*keep, "env.code", "env.msg", "env.data")
+    env = json_object("body", SC.envelope(item).simpleString())
+    return landed.select(*keep, env.alias("env")).select(*keep, "env.code", "env.msg", "env.data")
 
 
 def usable(landed: DataFrame, item, *keep: str) -> DataFrame:
@@ -217,8 +216,8 @@ def response_rejects(sources: dict[str, DataFrame]) -> DataFrame:
     head = "struct<code:string,msg:string>"
     parts = []
     for name, landed in sources.items():
-        env = F.from_json("body", head)
-        parts.append(spread(landed).select(F.lit(name).alias("source"), "arrival", "received_at",
+        env = json_object("body", head)
+        parts.append(landed.select(F.lit(name).alias("source"), "arrival", "received_at",
                                    env["code"].alias("code"), env["msg"].alias("msg")))
     allr = parts[0]
     for p in parts[1:]:

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from quantfold.session import checkpoint_root
 
+#: A merge writes a partition's rows as at most so many files, by a hash of the key.
+FILES_PER_PARTITION = 4
+
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none."""
@@ -26,8 +29,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         df = reader.parquet(path)
         df.schema  # resolve now so a missing path fails here
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            return None
+        raise
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,38 +66,58 @@ def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str |
     With ``version``, the row of greatest version wins per key (so late or
     replayed rows never undo newer ones); without it, batch rows replace
     stored rows of the same key.  ``partition_by`` columns must be functions
-    of the key; only partitions present in the batch are read and rewritten.
+    of the key; only partitions present in the batch are read and rewritten,
+    each as a few files.  The batch is computed once.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
     keys, partition_by = list(keys), list(partition_by)
     if version:
         batch = newest_per_key(batch, keys, version)
+    batch = batch.persist()
     existing = read_if_exists(spark, path, batch.schema)
     if existing is None:
         merged = batch
     else:
         existing = existing.select(*batch.columns)
         if partition_by:
-            touched = batch.select(*[F.col(c).alias(f"_t_{c}") for c in partition_by]).distinct()
-            same = [existing[c].eqNullSafe(touched[f"_t_{c}"]) for c in partition_by]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            existing = existing.join(touched, cond, "left_semi")
+            existing = _touched(existing, batch, partition_by)
         if version:
             merged = newest_per_key(existing.unionByName(batch), keys, version)
         else:
             merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         merged = merged.checkpoint(eager=True)
-    w = merged.select(*batch.columns).write.mode("overwrite")
+    merged = merged.select(*batch.columns)
+    if partition_by:
+        merged = merged.repartition(*partition_by, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION)))
+    w = merged.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)
+    batch.unpersist()
     # Read back with the batch's schema: a first batch with no rows leaves no data file to infer it from.
     return spark.read.schema(batch.schema).parquet(path)
 
 
+def _touched(existing: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Stored rows of the partitions the batch has rows in.
+
+    The partitions' values, a short list, become a filter, so Spark opens no other partition.
+    """
+    touched = batch.select(*partition_by).distinct()
+    rows = touched.collect()
+    for c in partition_by:
+        values = {row[c] for row in rows}
+        there = F.col(c).isin(list(values - {None}))
+        existing = existing.filter(there | F.col(c).isNull() if None in values else there)
+    if len(partition_by) == 1:
+        return existing
+    same = F.lit(True)
+    for c in partition_by:
+        same = same & existing[c].eqNullSafe(touched[c])
+    return existing.join(touched, same, "left_semi")
+
+
 def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
     """Additive schema change: columns the newer ``schema`` adds get their default."""
     defaults = defaults or {}

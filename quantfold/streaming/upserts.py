@@ -27,13 +27,22 @@ from quantfold.sources.schemas import TABLES
 
 def read_landed(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the landed files of table ``name`` in ``folder`` (declared schema, never inferred)."""
+    """A stream over the landed files of table ``name`` in ``folder`` (declared schema, never inferred).
+
+    ``glob`` restricts it to matching names; each may be a file or a folder of part files.
+    """
     r = spark.readStream.schema(TABLES[name])
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(landed_path(folder, glob))
+
+
+def landed_path(folder: str, glob: str | None) -> str:
+    """The path of landed files, always a pattern where ``glob`` is given: a stream accepts a plain path
+    only for a folder, a pattern for files and folders alike."""
+    if not glob:
+        return folder
+    return f"{folder.rstrip('/')}/{glob if any(c in glob for c in '*?[{') else f'{glob[:-1]}[{glob[-1]}]'}"
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -105,10 +114,7 @@ def model_refresh_handler(spark: SparkSession, bars_folder: str, bars_glob: str
     from that symbol's whole landed history, and merge the cells into the model at ``target``."""
     def run(batch: DataFrame, epoch_id: int) -> None:
         touched = batch.select("symbol").distinct()
-        reader = spark.read.schema(TABLES["daily_bars"])
-        if bars_glob:
-            reader = reader.option("pathGlobFilter", bars_glob)
-        history = reader.parquet(bars_folder).join(touched, "symbol", "left_semi")
+        history = spark.read.schema(TABLES["daily_bars"]).parquet(landed_path(bars_folder, bars_glob)).join(touched, "symbol", "left_semi")
         cells = P.stamp_cells(P.pattern_stats(distinct_bars(history)), as_of)
         store.keyed_merge(cells, target, P.CELL)
     return run

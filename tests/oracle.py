@@ -55,12 +55,8 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same_rows(df, folder: str, sql: str, tol: float = 1e-9, rounded_tol: float | None = None):
-    """Rows of ``df`` equal the SQL's rows as multisets, columns by position, floats within ``tol``.
-
-    ``rounded_tol`` loosens columns that were rounded, where a tie can fall
-    either way between engines.
-    """
+def assert_same_rows(df, folder: str, sql: str, tol: float = 1e-9):
+    """Rows of ``df`` equal the SQL's rows as multisets, columns by position, floats within ``tol``."""
     spark_cols = df.columns
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     cols, want = duck_rows(folder, sql)
@@ -69,9 +65,7 @@ def assert_same_rows(df, folder: str, sql: str, tol: float = 1e-9, rounded_tol:
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     bad = []
     for g, w in zip(got, want):
-        ok = all(_close(a, b, tol) or (rounded_tol is not None and a is not None and b is not None
-                                       and isinstance(a, float) and abs(a - float(b)) <= rounded_tol)
-                 for a, b in zip(g, w))
+        ok = all(_close(a, b, tol) for a, b in zip(g, w))
         if not ok:
             bad.append((g, w))
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

@@ -32,6 +32,7 @@ CASES = [
     ("spot_universe", M.spot_universe, M.SPOT_UNIVERSE_SQL),
     ("listed_swaps", M.listed_swaps, M.LISTED_SWAPS_SQL),
     ("backfill_bars", M.backfill_bars, M.BACKFILL_BARS_SQL),
+    ("hourly_bar_features", M.hourly_bar_features, M.HOURLY_BAR_FEATURES_SQL),
     ("backfill_load_audit", M.backfill_load_audit, M.BACKFILL_LOAD_AUDIT_SQL),
     ("backfill_page_plan", M.backfill_page_plan, M.BACKFILL_PAGE_PLAN_SQL),
     ("daily_history_load", M.daily_history_load, M.DAILY_HISTORY_LOAD_SQL),
@@ -45,4 +46,4 @@ CASES = [
 @pytest.mark.parametrize("folder", data_sets(), ids=lambda p: p.rsplit("/", 1)[-1])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, folder, name, job, sql):
-    assert_same_rows(job(spark, folder), folder, sql, tol=1e-9, rounded_tol=1.00001e-4)
+    assert_same_rows(job(spark, folder), folder, sql, tol=1e-9)
