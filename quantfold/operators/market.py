@@ -42,14 +42,19 @@ def latest_row(df: DataFrame, key: str, order: str | list[str]) -> DataFrame:
 
 def candles_between(candles: DataFrame, symbol: str | None = None, start: datetime | str | None = None,
                     end: datetime | str | None = None) -> DataFrame:
-    """Optional symbol and inclusive time bounds, ascending time (filters reach the scan)."""
+    """Optional symbol and inclusive time bounds, ascending time (filters reach the scan).
+
+    A table stored by ``day`` is read only for the days asked for.
+    """
     c = candles
     if symbol is not None:
         c = c.filter(F.col("symbol") == symbol)
     if start is not None:
         c = c.filter(F.col("ts") >= ts_lit(start))
+        c = c.filter(F.col("day") >= F.to_date(ts_lit(start))) if "day" in c.columns else c
     if end is not None:
         c = c.filter(F.col("ts") <= ts_lit(end))
+        c = c.filter(F.col("day") <= F.to_date(ts_lit(end))) if "day" in c.columns else c
     return c.orderBy("symbol", "ts")
 
 

@@ -124,39 +124,34 @@ def candidate_ticks(positions: DataFrame, ticks: DataFrame, max_hold_seconds: in
     """Ticks that can matter to each position: those within the holding limit, plus the first later one.
 
     Every position exits by the first tick past the limit, so nothing after
-    it is needed.  The in-limit ticks come from an equi-join on (symbol, day)
-    with each position expanded to the days its holding window touches; the
-    first later tick comes from the same day, or else from a per-day summary
-    of first ticks searched forward.  No join pairs a position with a
-    symbol's whole tick history.
+    it is needed.  The in-limit ticks come from an equi-join on (symbol, hour)
+    with each position expanded to the hours its holding window touches, so a
+    busy symbol's ticks are many small keys.  The first later tick comes from
+    the deadline's own hour, or else from the next hour that has ticks, which
+    is looked up once per (symbol, hour), however many positions end there.
     """
+    hour = lambda c: F.date_trunc("hour", c)
     p = positions.select(*POSITION_KEY, (F.col("entry_time") + F.make_dt_interval(secs=F.lit(max_hold_seconds)))
-                         .alias("deadline"))
-    t = ticks.select("symbol", "ts", "arrival", "price", F.to_date("ts").alias("day"))
+                         .alias("deadline")).withColumn("last_hour", hour("deadline"))
+    t = ticks.select("symbol", "ts", "arrival", "price", hour("ts").alias("hour"))
     span = p.select(*POSITION_KEY, "deadline",
-                    F.explode(F.sequence(F.to_date("entry_time"), F.to_date("deadline"))).alias("day"))
-    # One join serves both needs: the holding window's ticks, and ticks past the deadline on its own day.
-    joined = (span.join(t, ["symbol", "day"]).filter(F.col("ts") > F.col("entry_time"))
+                    F.explode(F.sequence(hour("entry_time"), F.col("last_hour"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    # One join serves both needs: the holding window's ticks, and ticks past the deadline in its own hour.
+    joined = (span.join(t, ["symbol", "hour"]).filter(F.col("ts") > F.col("entry_time"))
               .select(*POSITION_KEY, "deadline", "ts", "arrival", "price"))
     within = joined.filter(F.col("ts") <= F.col("deadline")).select(*POSITION_KEY, "ts", "arrival", "price")
     first_key = F.struct("ts", "arrival", "price")
-    same_day = (joined.filter(F.col("ts") > F.col("deadline"))
-                .groupBy(*POSITION_KEY).agg(F.min(first_key).alias("nxt")))
-    # Otherwise the first tick of the next day that has ticks: a forward search over a per-day summary.
-    daily_first = t.groupBy("symbol", "day").agg(F.min(first_key).alias("nxt"))
-    probes = (p.join(same_day, POSITION_KEY, "left_anti")
-              .select(*POSITION_KEY, F.to_date("deadline").alias("day")))
-    union = (daily_first.select("symbol", "day", F.lit(None).cast("string").alias("account"),
-                                F.lit(None).cast("timestamp").alias("entry_time"), "nxt", F.lit(0).alias("kind"))
-             .unionByName(probes.select("symbol", "day", "account", "entry_time",
-                                        F.lit(None).cast(daily_first.schema["nxt"].dataType).alias("nxt"),
-                                        F.lit(1).alias("kind"))))
-    # A probe sorts after its own day's summary row, so it only sees strictly later days.
-    ahead = Window.partitionBy("symbol").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
-    later = (union.select("*", F.first("nxt", ignorenulls=True).over(ahead).alias("found"))
-             .filter("kind = 1").filter(F.col("found").isNotNull())
-             .select(*POSITION_KEY, F.col("found").alias("nxt")))
-    after = same_day.unionByName(later).select(*POSITION_KEY, "nxt.ts", "nxt.arrival", "nxt.price")
+    same_hour = (joined.filter(F.col("ts") > F.col("deadline"))
+                 .groupBy(*POSITION_KEY).agg(F.min(first_key).alias("nxt")))
+    waiting = p.join(same_hour, POSITION_KEY, "left_anti").select(*POSITION_KEY, F.col("last_hour").alias("hour"))
+    firsts = t.groupBy("symbol", "hour").agg(F.min(first_key).alias("nxt"))
+    hours = (waiting.select("symbol", "hour").distinct().withColumn("asked", F.lit(True))
+             .join(firsts, ["symbol", "hour"], "full"))
+    ahead = Window.partitionBy("symbol").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    found = (hours.select("symbol", "hour", "asked", F.first("nxt", ignorenulls=True).over(ahead).alias("nxt"))
+             .filter("asked AND nxt IS NOT NULL").select("symbol", "hour", "nxt"))
+    later = waiting.join(found, ["symbol", "hour"]).select(*POSITION_KEY, "nxt")
+    after = same_hour.unionByName(later).select(*POSITION_KEY, "nxt.ts", "nxt.arrival", "nxt.price")
     return within.unionByName(after)
 
 

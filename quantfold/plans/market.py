@@ -92,14 +92,18 @@ def listed_swaps(spark: SparkSession, location: str) -> DataFrame:
     return R.listed_swaps(table(spark, location, "market_responses"))
 
 
-def candles(spark: SparkSession, location: str) -> DataFrame:
-    """The final one-minute candle table (batch form of the candle upsert stream)."""
-    return M.candle_table(R.candle_versions(table(spark, location, "candle_responses")))
+def candles(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
+    """The final one-minute candle table: the one the candle stream keeps at ``stored``, where there is
+    one, else decoded from the landed responses."""
+    kept = store.read_if_exists(spark, stored) if stored else None
+    return M.candle_table(R.decode_candles(table(spark, location, "candle_responses"))) if kept is None else kept
 
 
-def funding(spark: SparkSession, location: str) -> DataFrame:
-    """The final funding table (batch form of the funding upsert stream)."""
-    return M.funding_table(R.funding_versions(table(spark, location, "funding_responses")))
+def funding(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
+    """The final funding table: the one the funding stream keeps at ``stored``, where there is one, else
+    decoded from the landed responses."""
+    kept = store.read_if_exists(spark, stored) if stored else None
+    return M.funding_table(R.decode_funding(table(spark, location, "funding_responses"))) if kept is None else kept
 
 
 def ticks(spark: SparkSession, location: str) -> DataFrame:
@@ -107,42 +111,42 @@ def ticks(spark: SparkSession, location: str) -> DataFrame:
     return R.decode_tickers(table(spark, location, "market_responses"))
 
 
-def candles_between(spark: SparkSession, location: str) -> DataFrame:
+def candles_between(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Stored candles of one instrument within an inclusive time range, ascending by time."""
-    return M.candles_between(candles(spark, location), "QBT-USDT-SWAP", "2024-03-30T00:00:00Z",
-                             "2024-03-30T23:59:00Z")
+    return M.candles_between(candles(spark, location, stored), "QBT-USDT-SWAP", "2024-03-30T00:00:00Z",
+                             "2024-03-30T23:59:00Z").select(*M.CANDLE_COLUMNS)
 
 
 def latest_candles(spark: SparkSession, location: str) -> DataFrame:
     """Newest candle per instrument.  The final table's newest row is the version of greatest
     (ts, arrival), so one aggregate over the versions finds it without building the table."""
-    versions = R.candle_versions(table(spark, location, "candle_responses")).filter(F.col("ts").isNotNull())
+    versions = R.decode_candles(table(spark, location, "candle_responses")).filter(F.col("ts").isNotNull())
     return M.latest_row(versions.select(*M.CANDLE_COLUMNS), "symbol", ["ts", "arrival"]).select(*M.CANDLE_COLUMNS)
 
 
-def candle_rollups(spark: SparkSession, location: str) -> DataFrame:
+def candle_rollups(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Hourly and daily bars rolled up from the one-minute candle table."""
-    return M.candle_rollups(candles(spark, location))
+    return M.candle_rollups(candles(spark, location, stored))
 
 
-def latest_funding(spark: SparkSession, location: str) -> DataFrame:
+def latest_funding(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Newest funding record per swap."""
-    return M.latest_row(funding(spark, location), "symbol", "funding_time").select(*M.FUNDING_COLUMNS)
+    return M.latest_row(funding(spark, location, stored), "symbol", "funding_time").select(*M.FUNDING_COLUMNS)
 
 
-def funding_window(spark: SparkSession, location: str) -> DataFrame:
+def funding_window(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Funding records of the last 24 hours per swap, newest first."""
-    return M.funding_window(funding(spark, location), AS_OF, 24)
+    return M.funding_window(funding(spark, location, stored), AS_OF, 24)
 
 
-def funding_trend(spark: SparkSession, location: str) -> DataFrame:
+def funding_trend(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Daily mean, minimum, maximum and count of funding rates per swap over the last seven days."""
-    return M.funding_trend(funding(spark, location), AS_OF, 7)
+    return M.funding_trend(funding(spark, location, stored), AS_OF, 7)
 
 
-def funding_gate(spark: SparkSession, location: str) -> DataFrame:
+def funding_gate(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Each strategy signal's funding cost over the 24 hours before it, rejected above 0.5 percent."""
-    return M.funding_gate(table(spark, location, "strategy_signals"), funding(spark, location), 24, 0.5)
+    return M.funding_gate(table(spark, location, "strategy_signals"), funding(spark, location, stored), 24, 0.5)
 
 
 def ticks_with_latest_funding(spark: SparkSession, location: str) -> DataFrame:

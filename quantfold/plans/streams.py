@@ -20,7 +20,7 @@ from quantfold.plans.common import AS_OF, table
 from quantfold.sources import responses as R
 from quantfold.sources import store
 from quantfold.streaming import trading as T
-from quantfold.session import work_path
+from quantfold.session import checkpoint_root, work_path
 from quantfold.streaming import upserts as U
 
 
@@ -71,18 +71,15 @@ def tick_stream(spark: SparkSession, folder: str, target: str | None = None, che
 
 
 def position_inputs(spark: SparkSession, folder: str, ticks: DataFrame) -> DataFrame:
-    """Per-tick inputs of the trading loop: the day's signal, the funding cost and the traded book.
+    """Per-tick inputs of the trading loop: the day's signal and the funding cost.
 
     Signals come from the daily bars and the stored pattern model, funding
-    costs from the funding table, and the book from the instruments each
-    account's position snapshots list.
+    costs from the funding table.  Both are computed once, not per micro-batch.
     """
-    signals = model.trade_signals(spark, folder)
-    steps = T.funding_cost_steps(market.funding(spark, folder))
-    book = (R.decode_positions(table(spark, folder, "account_responses"))
-            .filter(F.col("inst_id").isNotNull())
-            .select("account", F.col("inst_id").alias("symbol")).distinct())
-    return T.tick_inputs(ticks, signals, steps, book)
+    checkpoint_root(spark)
+    signals = model.trade_signals(spark, folder).checkpoint()
+    steps = T.funding_cost_steps(market.funding(spark, folder)).checkpoint()
+    return T.tick_inputs(ticks, signals, steps)
 
 
 def position_events(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
@@ -90,17 +87,19 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     """Replay the trading loop over ticker responses read as a stream; returns the event table.
 
     A backlog of landed files is taken ``files_per_batch`` files at a time,
-    oldest first, so each (account, instrument) group of a micro-batch holds
-    a bounded slice of ticks; the open position carries over in the group's
-    state.  Ticks older than the last one replayed for a group are dropped.
+    oldest first; an instrument's open position and its unsettled ticks are
+    carried over in state.  Each instrument's events go to the accounts whose
+    position snapshots list it.
     """
     target, checkpoint = _paths(spark, "position_events", target, checkpoint)
     stream = U.read_landed(spark, folder, "market_responses", glob, files_per_batch)
     ticks = R.ticker_versions(R.endpoint(stream, "ticker")).filter(F.col("ts").isNotNull())
     events = T.position_events(position_inputs(spark, folder, ticks))
+    book = (R.decode_positions(table(spark, folder, "account_responses")).filter(F.col("inst_id").isNotNull())
+            .select("account", F.col("inst_id").alias("symbol")).distinct().checkpoint())
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("ts"))
+        rows = batch.join(book, "symbol").withColumn("day", F.to_date("ts"))
         store.keyed_merge(rows, target, ["account", "symbol", "arrival", "event"], partition_by=["day"])
 
     (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -108,7 +107,7 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     cols = ["account", "symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
     written = store.read_if_exists(spark, target)
     # No event at all leaves no table: return an empty one with the event columns.
-    return written.select(*cols) if written is not None else spark.createDataFrame([], T.EVENT_SCHEMA)
+    return written.select(*cols) if written is not None else spark.createDataFrame([], f"account string, {T.EVENT_SCHEMA}")
 
 
 def model_refresh_stream(spark: SparkSession, folder: str, target: str | None = None,

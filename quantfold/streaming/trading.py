@@ -1,22 +1,28 @@
 """The trading loop as a stateful stream: open, trail and close positions tick by tick.
 
-Per (account, instrument) and tick, in time order: when flat, an accepted
-daily signal whose funding gate passes opens a long position at the tick's
-price; when holding, the tick first tests the exit rules (stop, then
-target, then the 24-hour limit) and otherwise may move the trailing stop.
-One action per tick, so a closing tick never reopens.
+Per instrument and tick, in time order: when flat, an accepted daily signal
+whose funding gate passes opens a long position at the tick's price; when
+holding, the tick first tests the exit rules (stop, then target, then the
+24-hour limit) and otherwise may move the trailing stop.  One action per
+tick, so a closing tick never reopens.  Nothing in this depends on the
+account, so an instrument is replayed once and its few events are then given
+to every account that trades it.
 
 Whether a tick can open depends on the previous exit, a recurrence no
 window expresses.  Everything else (signals, stops, funding costs) is
 computed with DataFrame operations and joined onto the ticks; only the
-recurrence runs in Python, in ``applyInPandasWithState`` grouped by
-(account, instrument).  Each call sees one micro-batch of one group, and the
-open position is carried in the group's state, so no task ever holds an
-instrument's whole history.
+recurrence runs in Python, in ``applyInPandasWithState``.
+
+Ticks can land late.  They wait in the instrument's state until the stream's
+watermark, ``LATENESS`` behind the newest tick, has passed them, and are then
+replayed in order.  So the events don't depend on how ticks are split into
+files, as long as none lands later than that; later ones are dropped.  The
+ticks of the last ``LATENESS`` are settled when newer ones land.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +39,13 @@ REWARD_RATIO = 1.5
 MAX_FUNDING_COST_PCT = 0.5
 LONG_STEPS = [(0.03, 1.01), (0.02, 1.005), (0.01, 1.0)]
 
-EVENT_SCHEMA = ("account string, symbol string, ts timestamp, arrival bigint, event string, price double, "
+EVENT_SCHEMA = ("symbol string, ts timestamp, arrival bigint, event string, price double, "
                 "stop double, target double, size double, reason string")
 STATE_SCHEMA = ("holding boolean, entry_micros bigint, entry_price double, stop double, target double, "
-                "size double, last_micros bigint, last_arrival bigint")
+                "size double, waiting binary")
+#: How long a tick may land behind the newest one.
+LATENESS = "10 minutes"
+TICK_COLUMNS = ["ts", "arrival", "price", "accepted", "signal_size", "stop_frac", "cost_pct"]
 
 
 def funding_cost_steps(funding: DataFrame, hours: int = 24) -> DataFrame:
@@ -65,15 +74,13 @@ def funding_cost_steps(funding: DataFrame, hours: int = 24) -> DataFrame:
         "symbol", "start", "end", F.coalesce("cost_pct", F.lit(0.0)).alias("cost_pct"))
 
 
-def tick_inputs(ticks: DataFrame, signals: DataFrame, cost_steps: DataFrame, book: DataFrame,
-                balance: float = 10000.0) -> DataFrame:
-    """Ticks of every traded (account, instrument) with the day's signal and the funding cost.
+def tick_inputs(ticks: DataFrame, signals: DataFrame, cost_steps: DataFrame, balance: float = 10000.0) -> DataFrame:
+    """Ticks with the day's signal and the funding cost.
 
     ``signals`` are daily trade signals keyed by (daily symbol, decision_date),
     sized for ``balance``; a tick's signal is the one for its UTC day and the
-    position size is the signal's share of the balance.  ``book`` lists (account,
-    symbol) pairs.  Works on batch and streaming ticks alike (the other
-    inputs are static).
+    position size is the signal's share of the balance.  Works on batch and
+    streaming ticks alike (the other inputs are static).
     """
     s = signals.select(F.col("symbol").alias("msym"), F.col("decision_date").alias("day"),
                        F.col("accepted"), (F.col("trade_amount") / F.lit(balance)).alias("signal_size"),
@@ -86,11 +93,10 @@ def tick_inputs(ticks: DataFrame, signals: DataFrame, cost_steps: DataFrame, boo
     t = t.join(s, ["msym", "day"], "left")
     t = t.join(steps, (t.symbol == steps.fsym) & (t.day == steps.fday) & (t.ts >= steps.start)
                & (steps.end.isNull() | (t.ts < steps.end)), "left")
-    t = t.select("symbol", "ts", "arrival", "price",
+    return t.select("symbol", "ts", "arrival", "price",
                  F.coalesce("accepted", F.lit(False)).alias("accepted"),
                  F.coalesce("signal_size", F.lit(0.0)).alias("signal_size"), "stop_frac",
                  F.coalesce("cost_pct", F.lit(0.0)).alias("cost_pct"))
-    return t.join(book.select("account", "symbol").distinct(), "symbol")
 
 
 def _step(state: dict, ts: int, price: float, accepted: bool, size: float, stop_frac: float,
@@ -118,38 +124,34 @@ def _step(state: dict, ts: int, price: float, accepted: bool, size: float, stop_
 
 
 def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: replay one micro-batch of one (account, instrument) in time order."""
-    account, symbol = key
-    pdf = pd.concat(list(batches), ignore_index=True)
+    """State function: add a micro-batch's ticks of one instrument, and replay those the watermark has passed."""
+    state = dict(holding=False, entry_micros=0, entry_price=0.0, stop=0.0, target=0.0, size=0.0)
+    waiting = []
     if group.exists:
-        (holding, entry_micros, entry_price, stop, target, size, last_micros, last_arrival) = group.get
-    else:
-        holding, entry_micros, entry_price, stop, target, size, last_micros, last_arrival = (
-            False, 0, 0.0, 0.0, 0.0, 0.0, -1, -1)
-    state = dict(holding=bool(holding), entry_micros=int(entry_micros), entry_price=float(entry_price),
-                 stop=float(stop), target=float(target), size=float(size))
-    micros = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-    pdf = pdf.assign(tick_micros=micros).drop_duplicates(subset=["arrival"]).sort_values(["tick_micros", "arrival"])
-    # Ticks at or before the last one processed were already replayed (replays and late copies).
-    fresh = (pdf["tick_micros"] > last_micros) | ((pdf["tick_micros"] == last_micros) & (pdf["arrival"] > last_arrival))
-    pdf = pdf[fresh]
+        *values, kept = group.get
+        state = dict(zip(state, values))
+        waiting = [pd.read_feather(io.BytesIO(kept))]
+    ticks = pd.concat([*waiting, *(batch[TICK_COLUMNS] for batch in batches)], ignore_index=True)
+    ticks = ticks.drop_duplicates(subset=["arrival"]).sort_values(["ts", "arrival"])
+    micros = ticks["ts"].astype("datetime64[us]").astype("int64")
+    passed = micros <= group.getCurrentWatermarkMs() * 1000
     out = []
-    for row in pdf.itertuples(index=False):
+    for at, row in zip(micros[passed], ticks[passed].itertuples(index=False)):
         stop_frac = float("nan") if pd.isna(row.stop_frac) else float(row.stop_frac)
-        ev = _step(state, int(row.tick_micros), float(row.price), bool(row.accepted),
-                   float(row.signal_size), stop_frac, float(row.cost_pct))
-        if ev:
-            event, ev_stop, ev_target, ev_size, reason = ev
-            out.append((account, symbol, row.ts, int(row.arrival), event, float(row.price), ev_stop, ev_target,
-                        ev_size, reason))
-        last_micros, last_arrival = int(row.tick_micros), int(row.arrival)
-    group.update((state["holding"], state["entry_micros"], state["entry_price"], state["stop"], state["target"],
-                  state["size"], int(last_micros), int(last_arrival)))
-    cols = ["account", "symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
-    yield pd.DataFrame(out, columns=cols)
+        event = _step(state, int(at), float(row.price), bool(row.accepted), float(row.signal_size), stop_frac, float(row.cost_pct))
+        if event:
+            name, stop, target, size, reason = event
+            out.append((key[0], row.ts, int(row.arrival), name, float(row.price), stop, target, size, reason))
+    waiting = ticks[~passed].reset_index(drop=True)
+    kept = io.BytesIO()
+    waiting.to_feather(kept)
+    group.update((*state.values(), kept.getvalue()))
+    if len(waiting):
+        group.setTimeoutTimestamp(int(micros[~passed].min() // 1000) + 1)
+    yield pd.DataFrame(out, columns=["symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"])
 
 
 def position_events(inputs: DataFrame) -> DataFrame:
-    """Open, stop-moved and close events from the per-tick inputs of :func:`tick_inputs`."""
-    return inputs.groupBy("account", "symbol").applyInPandasWithState(
-        replay_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Open, stop-moved and close events per instrument from the per-tick inputs of :func:`tick_inputs`."""
+    return inputs.withWatermark("ts", LATENESS).groupBy("symbol").applyInPandasWithState(
+        replay_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

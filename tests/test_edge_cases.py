@@ -128,3 +128,12 @@ def test_scheduled_refresh_is_idempotent(spark, sf0001):
     second = model.scheduled_model_refresh(spark, sf0001, target).collect()
     assert {tuple(r)[:-1] for r in second} == first
     assert {r["source"] for r in second} == {"stored"}
+
+
+def test_stored_candles_are_read_for_the_days_asked(spark, sf0001):
+    target = os.path.join(tempfile.mkdtemp(prefix="candles-"), "table")
+    streams.candle_upsert_stream(spark, sf0001, target)
+    stored, decoded = market.candles_between(spark, sf0001, target), market.candles_between(spark, sf0001)
+    assert stored.collect() == decoded.collect()
+    scan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*day#\d+ >= 2024-03-30.*day#\d+ <= 2024-03-30", scan), scan

@@ -1,5 +1,5 @@
 """The stateful trading replay against a plain loop, with the ticks split over
-several micro-batches so the open position must survive in state."""
+several micro-batches in different ways, some of them landing late."""
 
 from __future__ import annotations
 
@@ -8,17 +8,18 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from quantfold.streaming import trading as T
 
 INPUT_SCHEMA = ("symbol string, ts timestamp, arrival bigint, price double, accepted boolean, "
-                "signal_size double, stop_frac double, cost_pct double, account string")
+                "signal_size double, stop_frac double, cost_pct double")
 
 
 def plain_loop(rows: list[dict]) -> list[tuple]:
     """The rule written out directly: one action per tick, long only."""
     events = []
-    for (account, symbol), grp in pd.DataFrame(rows).groupby(["account", "symbol"]):
+    for symbol, grp in pd.DataFrame(rows).groupby("symbol"):
         holding = False
         for r in grp.sort_values(["ts", "arrival"]).itertuples(index=False):
             if not holding:
@@ -27,7 +28,7 @@ def plain_loop(rows: list[dict]) -> list[tuple]:
                     stop = r.price * (1 - r.stop_frac)
                     target = r.price * (1 + (r.price - stop) / r.price * 1.5)
                     holding = True
-                    events.append((account, symbol, r.arrival, "open", None))
+                    events.append((symbol, r.arrival, "open", None))
                 continue
             if r.price <= stop:
                 reason = "stop_loss"
@@ -39,14 +40,14 @@ def plain_loop(rows: list[dict]) -> list[tuple]:
                 reason = None
             if reason:
                 holding = False
-                events.append((account, symbol, r.arrival, "close", reason))
+                events.append((symbol, r.arrival, "close", reason))
                 continue
             gain = r.price / entry - 1
             level = entry * 1.01 if gain > 0.03 else entry * 1.005 if gain > 0.02 else entry if gain > 0.01 else None
             if level is not None and level > stop:
                 stop = level
-                events.append((account, symbol, r.arrival, "stop_moved", None))
-    return sorted(events, key=lambda e: (e[0], e[1], e[2]))
+                events.append((symbol, r.arrival, "stop_moved", None))
+    return sorted(events, key=lambda e: e[:2])
 
 
 def made_up_ticks() -> list[dict]:
@@ -55,32 +56,35 @@ def made_up_ticks() -> list[dict]:
     rows, arrival = [], 0
     start = dt.datetime(2024, 3, 1)
 
-    def tick(acct, sym, minutes, price, accepted=True, cost=0.0, stop_frac=0.02):
+    def tick(sym, minutes, price, accepted=True, cost=0.0, stop_frac=0.02):
         nonlocal arrival
         arrival += 1
         rows.append(dict(symbol=sym, ts=start + dt.timedelta(minutes=minutes), arrival=arrival, price=price,
-                         accepted=accepted, signal_size=0.05, stop_frac=stop_frac, cost_pct=cost, account=acct))
+                         accepted=accepted, signal_size=0.05, stop_frac=stop_frac, cost_pct=cost))
     for m, p in enumerate([100, 101.5, 102.5, 103.5, 102.0, 101.9, 101.0, 100.5, 100, 105, 99]):
-        tick("a", "X-USDT-SWAP", m, p)
+        tick("X-USDT-SWAP", m, p)
     for m, p in enumerate([50, 50.5, 51.6, 50.2]):
-        tick("a", "Y-USDT-SWAP", m, p, cost=0.7 if m < 2 else 0.1)
-    tick("b", "X-USDT-SWAP", 0, 10.0, accepted=False)
-    tick("b", "X-USDT-SWAP", 10, 10.0)
-    tick("b", "X-USDT-SWAP", 20, 10.05)
-    tick("b", "X-USDT-SWAP", 60 * 25, 10.01)     # past the holding limit
-    tick("b", "X-USDT-SWAP", 60 * 25 + 1, 10.0)  # reopens on the next tick
+        tick("Y-USDT-SWAP", m, p, cost=0.7 if m < 2 else 0.1)
+    tick("Z-USDT-SWAP", 0, 10.0, accepted=False)
+    tick("Z-USDT-SWAP", 10, 10.0)
+    tick("Z-USDT-SWAP", 20, 10.05)
+    tick("Z-USDT-SWAP", 60 * 25, 10.01)     # past the holding limit
+    tick("Z-USDT-SWAP", 60 * 25 + 1, 10.0)  # reopens on the next tick
+    tick("W-USDT-SWAP", 60 * 48, 1.0, accepted=False)  # much later, so that all before is settled
     return rows
 
 
-def test_stream_matches_plain_loop(spark):
+@pytest.mark.parametrize("split", ["in order", "one by one", "late"])
+def test_stream_matches_plain_loop(spark, split):
     rows = made_up_ticks()
     work = tempfile.mkdtemp(prefix="events-")
     landing = os.path.join(work, "landing")
     os.makedirs(landing)
-    pdf = pd.DataFrame(rows)
-    # Two landed batches in time order, as polls land; the open position crosses the boundary.
-    cut = pdf["ts"].quantile(0.4)
-    parts = [pdf[pdf["ts"] < cut], pdf[pdf["ts"] >= cut]]
+    pdf = pd.DataFrame(rows).sort_values("ts", kind="stable")
+    early = pdf[pdf["ts"] < dt.datetime(2024, 3, 1, 0, 9)]
+    rest = pdf[pdf["ts"] >= dt.datetime(2024, 3, 1, 0, 9)]
+    parts = {"in order": [early, rest], "one by one": [pdf[i:i + 4] for i in range(0, len(pdf), 4)],
+             "late": [early[1::2], early[::2], rest]}[split]
     for i, part in enumerate(parts):
         path = os.path.join(landing, f"part-{i}")
         spark.createDataFrame(part, INPUT_SCHEMA).coalesce(1).write.parquet(path)
@@ -92,8 +96,7 @@ def test_stream_matches_plain_loop(spark):
     q = (T.position_events(stream).writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
-    got = sorted(((r.account, r.symbol, r.arrival, r.event, r.reason) for r in spark.read.parquet(out).collect()),
-                 key=lambda e: (e[0], e[1], e[2]))
+    got = sorted(((r.symbol, r.arrival, r.event, r.reason) for r in spark.read.parquet(out).collect()), key=lambda e: e[:2])
     assert got == plain_loop(rows)
-    assert {e[3] for e in got} == {"open", "stop_moved", "close"}
-    assert {e[4] for e in got if e[4]} == {"stop_loss", "take_profit", "time_limit"}
+    assert {e[2] for e in got} == {"open", "stop_moved", "close"}
+    assert {e[3] for e in got if e[3]} == {"stop_loss", "take_profit", "time_limit"}
