@@ -204,9 +204,9 @@ def refresh_model(stored: DataFrame, computed: DataFrame, as_of: datetime) -> Da
     kept = current.join(batch.select(*CELL), CELL, "left_anti")
     return kept.select(*batch.columns).unionByName(batch)
 
-def model_symbol(symbol: str = "symbol") -> F.Column:
-    """The daily-bar symbol of a traded instrument: ``ABCD-USDT-SWAP`` and ``ABCD-USDT`` are ``ABCD-USD``."""
-    return F.concat(F.substring_index(symbol, "-", 1), F.lit("-USD"))
+def model_symbol(instrument: F.Column) -> F.Column:
+    """Daily-bar symbol of an instrument: the text before the first "-" followed by "-USD"."""
+    return F.concat(F.substring_index(instrument, "-", 1), F.lit("-USD"))
 
 
 def due_cells(stored: DataFrame, bars: DataFrame, trades: DataFrame, as_of: datetime, every: str = "8 hours") -> DataFrame:
@@ -215,7 +215,7 @@ def due_cells(stored: DataFrame, bars: DataFrame, trades: DataFrame, as_of: date
     A symbol takes its statistics from its daily bars (``source`` bars); one
     whose bars give none takes them from its closed trades (``source`` trades).
     """
-    trades = trades.withColumn("symbol", model_symbol())
+    trades = trades.withColumn("symbol", model_symbol(F.col("symbol")))
     symbols = bars.select("symbol").union(trades.select("symbol")).union(stored.select("symbol")).distinct()
     current = (stored.groupBy("symbol").agg(F.max("updated_at").alias("last"))
                .filter(F.col("last") >= minus(ts_lit(as_of), every)))

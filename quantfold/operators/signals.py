@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.functions import labels as L
-from quantfold.operators.patterns import CELL, DEFAULT_VOLATILITY, kelly_size
+from quantfold.operators.patterns import CELL, DEFAULT_VOLATILITY, kelly_size, model_symbol
 
 MIN_WIN_RATE = 0.55
 LOW_RISK_MULTIPLIER = 0.1
@@ -66,11 +66,6 @@ def same_day_entry_decisions(shapes: DataFrame, model: DataFrame, min_win_rate:
     return _decide(cells, allowed, min_win_rate)
 
 
-def model_symbol(instrument: Column) -> Column:
-    """Daily-bar symbol of an instrument: the text before the first "-" followed by "-USD"."""
-    return F.concat(F.substring_index(instrument, "-", 1), F.lit("-USD"))
-
-
 def volatility_table(fresh_volatility: DataFrame, known_symbols: DataFrame) -> DataFrame:
     """Weekday volatility per model symbol: fresh values, or the default set for known symbols
     without a fresh model.  ``known_symbols`` is one column ``symbol``."""

@@ -96,14 +96,14 @@ def candles(spark: SparkSession, location: str, stored: str | None = None) -> Da
     """The final one-minute candle table: the one the candle stream keeps at ``stored``, where there is
     one, else decoded from the landed responses."""
     kept = store.read_if_exists(spark, stored) if stored else None
-    return M.candle_table(R.decode_candles(table(spark, location, "candle_responses"))) if kept is None else kept
+    return M.candle_table(R.candle_versions(R.by_arrival(table(spark, location, "candle_responses")))) if kept is None else kept
 
 
 def funding(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """The final funding table: the one the funding stream keeps at ``stored``, where there is one, else
     decoded from the landed responses."""
     kept = store.read_if_exists(spark, stored) if stored else None
-    return M.funding_table(R.decode_funding(table(spark, location, "funding_responses"))) if kept is None else kept
+    return M.funding_table(R.funding_versions(table(spark, location, "funding_responses"))) if kept is None else kept
 
 
 def ticks(spark: SparkSession, location: str) -> DataFrame:
@@ -120,7 +120,7 @@ def candles_between(spark: SparkSession, location: str, stored: str | None = Non
 def latest_candles(spark: SparkSession, location: str) -> DataFrame:
     """Newest candle per instrument.  The final table's newest row is the version of greatest
     (ts, arrival), so one aggregate over the versions finds it without building the table."""
-    versions = R.decode_candles(table(spark, location, "candle_responses")).filter(F.col("ts").isNotNull())
+    versions = R.candle_versions(R.by_arrival(table(spark, location, "candle_responses"))).filter(F.col("ts").isNotNull())
     return M.latest_row(versions.select(*M.CANDLE_COLUMNS), "symbol", ["ts", "arrival"]).select(*M.CANDLE_COLUMNS)
 
 
@@ -162,10 +162,15 @@ def backfill_bars(spark: SparkSession, location: str, target: str | None = None)
     return out.select(*BF.BAR_COLUMNS)
 
 
-def hourly_bar_features(spark: SparkSession, location: str) -> DataFrame:
-    """Feature table over the hourly bars of the backfill pages, the newest page's bar per hour."""
+def hourly_bars(spark: SparkSession, location: str) -> DataFrame:
+    """The hourly bars of the backfill pages, the newest page's bar per hour."""
     hourly = BF.decode_pages(table(spark, location, "bar_pages").filter(F.col("interval") == "1h"))
-    return B.hourly_bar_features(store.newest_per_key(hourly, ["symbol", "open_time"], "page_arrival"))
+    return store.newest_per_key(hourly, ["symbol", "open_time"], "page_arrival")
+
+
+def hourly_bar_features(spark: SparkSession, location: str) -> DataFrame:
+    """Feature table over the hourly bars of the backfill pages."""
+    return B.hourly_bar_features(hourly_bars(spark, location))
 
 
 def backfill_load_audit(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

@@ -26,11 +26,14 @@ def distinct_responses(landed: DataFrame) -> DataFrame:
     their decoded rows are larger than the JSON they come from, and copies
     are not parsed twice.  Decoders whose output is much smaller than the
     body (ticks, balances, positions, orders) decode first and drop copies
-    on the decoded key instead.  Parsing costs far more than reading, so the
-    rows keep to the session's number of shuffle partitions.
+    on the decoded key instead.
     """
-    n = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return landed.repartition(n, "arrival").dropDuplicates(["arrival"])
+    return by_arrival(landed).dropDuplicates(["arrival"])
+
+
+def by_arrival(landed: DataFrame) -> DataFrame:
+    """Landed rows dealt over the session's shuffle partitions, as parsing costs far more than reading."""
+    return landed.repartition(int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "arrival")
 
 
 def json_object(body: str, schema: str) -> Column:

@@ -42,6 +42,9 @@ PATTERN_SNAPSHOTS = _struct(("symbol", S), ("week_period", S), ("pattern", S), (
                             ("avg_movement", PCT), ("updated_at", TS))
 MACRO_OBSERVATIONS = _struct(("series_id", S), ("obs_date", DT), ("value", D))
 
+ACCOUNT_SETTINGS = _struct(("account", S), ("changed_at", TS), ("risk_level", S), ("position_mode", S), ("margin_mode", S),
+                           ("order_type", S))
+
 TABLES: dict[str, StructType] = {
     "candle_responses": CANDLE_RESPONSES,
     "funding_responses": FUNDING_RESPONSES,
@@ -54,6 +57,7 @@ TABLES: dict[str, StructType] = {
     "strategy_signals": STRATEGY_SIGNALS,
     "pattern_snapshots": PATTERN_SNAPSHOTS,
     "macro_observations": MACRO_OBSERVATIONS,
+    "account_settings": ACCOUNT_SETTINGS,
 }
 
 # Payload items.  Every leaf is read as text and cast afterwards.

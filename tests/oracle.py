@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["candle_responses", "funding_responses", "market_responses", "account_responses", "bar_pages",
           "daily_bars", "open_positions", "trade_history", "strategy_signals", "pattern_snapshots",
-          "macro_observations"]
+          "macro_observations", "account_settings"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from quantfold.plans import market as M
+from quantfold.plans import accounts
 from quantfold.plans import positions as P
 from quantfold.plans import sql as S
 
@@ -55,10 +56,10 @@ def test_added_column_takes_default(spark, sf001):
     assert {r.instrument_id for r in out.collect()} == {"BTC-USDT-SWAP"}
 
 
-def test_risk_profiles_default_and_configured(spark, sf001):
-    accounts = [r.account for r in P.risk_profiles(spark, sf001).collect()]
-    conf = {accounts[0]: "aggressive"}
-    rows = {r.account: r for r in P.risk_profiles(spark, sf001, conf).collect()}
-    assert rows[accounts[0]].max_leverage == 10 and rows[accounts[0]].effective_level == "aggressive"
-    for a in accounts[1:]:
-        assert rows[a].max_leverage == 2 and rows[a].effective_level == "conservative"
+def test_risk_profiles_follow_the_newest_setting(spark, sf001):
+    newest = {}
+    for s in accounts.settings(spark, sf001).orderBy("changed_at").collect():
+        newest[s["account"]] = s["risk_level"]
+    rows = P.risk_profiles(spark, sf001).collect()
+    leverage = {"conservative": 2, "medium": 5, "aggressive": 10}
+    assert rows and all(r.max_leverage == leverage.get(newest.get(r.account), 2) for r in rows)
