@@ -59,8 +59,9 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     ``conv_id``, ``leaf``, ``rank`` (1 has the highest mean score, ties go to
     the smaller leaf), ``score`` and ``turns``, root first.  ``best`` keeps that
     many paths of each conversation.  A parent that is missing makes its reply
-    a root.  Messages that reply to each other in a circle raise ``ValueError``.
+    a root.  Rows without ``conv_id`` or ``node`` are left out.  Messages that reply to each other in a circle raise ``ValueError``.
     """
+    messages = messages.where("conv_id is not null and node is not null")
     nodes = stored(messages.select("conv_id", "node", "parent"), "messages")
     replies = nodes.where("parent is not null").join(
         nodes.select("conv_id", F.col("node").alias("parent")), ["conv_id", "parent"])

@@ -62,12 +62,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Takes ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links, itself included) and ``kept`` (true for that document).
-    Null, empty and blank texts link with nothing.
+    Null, empty and blank texts link with nothing.  A row without an id belongs
+    to the group of its exact copies, if any, else it is kept; repeated rows get
+    the same result.
     """
     docs = docs.select("doc_id", "text")
     features = stored(docs.mapInArrow(_features(width), "doc_id long, n_shingles long, digest binary, keys array<long>"),
                       "signatures")
-    classes = features.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    classes = features.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = features.join(classes, [features.digest == classes.digest, features.doc_id == classes.first_id], "left_semi")
 
     keys = firsts.select(F.explode("keys").alias("key"), "doc_id")
@@ -80,7 +82,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .select("digest", F.coalesce("component", "first_id").alias("found")))
     return (features.join(groups, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def _features(width: int):

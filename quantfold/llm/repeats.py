@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) ->
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` (the words
     left, joined by one space).  Windows are judged on the input, not on what
     is left.  Null, empty and short texts keep all their words; of exact copies
-    the one with the smallest id stays whole.
+    the one with the smallest id stays whole.  A row without an id is not
+    compared and keeps all its words; repeated rows get the same result.
     """
     docs = docs.select("doc_id", "text")
     spans = repeated_spans(docs, window, crowded)
@@ -73,6 +74,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowded: int = CROWDED) ->
 
     Spans of one document may overlap; ``end_word`` is exclusive.
     """
+    docs = docs.where("doc_id is not null")
     anchors = stored(docs.mapInArrow(_anchors(window), "anchor long, doc_id long"), "anchors")
     shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
                                             F.max("doc_id").alias("high")).where("low < high"))

@@ -59,9 +59,10 @@ def similar_vectors(vectors: DataFrame, at_least: float = 0.95) -> DataFrame:
     linked directly), ``component_id`` (smallest id reachable over links, itself
     included) and ``kept``.  Vectors that are null, empty, zero or hold null or
     non-finite components link with nothing, nor do vectors of unequal length.
+    A row without an id is not compared; repeated rows count as copies.
     """
     vectors = vectors.select("vec_id", "embedding")
-    usable = vectors.where("forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
+    usable = vectors.where("vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
                            " and exists(embedding, x -> x <> 0)")
     classes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"))
                      .withColumn("width", F.size("embedding")), "vectors")
@@ -74,7 +75,7 @@ def similar_vectors(vectors: DataFrame, at_least: float = 0.95) -> DataFrame:
     return (vectors.join(summary, "embedding", "left")
             .select("vec_id", F.coalesce("linked", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("found", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def _centres(classes: DataFrame) -> np.ndarray:
