@@ -2,7 +2,8 @@
 
 Each stage takes all documents its predecessor kept, as Parquet, and is
 written as Parquet for the next.  All but the last return the columns of
-``documents``.
+``documents``.  A row without an id cannot be referred to: the first three
+stages keep it, and mixing leaves it out.
 """
 
 from __future__ import annotations
