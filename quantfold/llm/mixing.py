@@ -71,9 +71,8 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], share: float) -> DataFram
     At each node a common rate serves the children: those whose supply ends
     below it give all they have, the others their weight times the rate.
     """
-    everything = Window.partitionBy(F.lit(0))
-    total = F.sum("held").over(everything) * F.lit(float(share))
-    leaves = leaves.withColumn("budget", F.least(total, F.sum("supply").over(everything)))
+    held, supply = leaves.agg(F.sum("held"), F.sum("supply")).first()
+    leaves = leaves.withColumn("budget", F.lit(float(min((held or 0) * share, supply or 0))))
     for depth, level in enumerate(levels):
         parent = levels[:depth]
         nodes = (leaves.groupBy(*parent, level)
