@@ -34,13 +34,3 @@ def epoch_millis(text: Column | str) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num / den, NULL where den is 0 or NULL."""
     return F.try_divide(num, den)
-
-
-def pct(x: Column, digits: int = 2) -> Column:
-    """Fraction to percent, rounded half up."""
-    return F.round(x * 100, digits)
-
-
-def as_double(col: Column | str) -> Column:
-    """A column cast to double."""
-    return _c(col).cast("double")

@@ -25,8 +25,3 @@ def date_lit(value: date | str) -> Column:
 def minus(ts: Column, interval: str) -> Column:
     """``ts - INTERVAL <interval>``, e.g. ``minus(col, '24 hours')``."""
     return ts - F.expr(f"INTERVAL {interval}")
-
-
-def plus(ts: Column, interval: str) -> Column:
-    """``ts + INTERVAL <interval>``."""
-    return ts + F.expr(f"INTERVAL {interval}")

@@ -40,11 +40,6 @@ def load_bars(bars: DataFrame, target: str) -> DataFrame:
                              partition_by=["interval", "year"])
 
 
-def bar_counts(bars: DataFrame) -> DataFrame:
-    """Bars per symbol and interval of a loaded bar table."""
-    return bars.groupBy("symbol", "interval").agg(F.count(F.lit(1)).alias("bars"))
-
-
 def load_audit(raw: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per symbol: bars kept, repeated input rows, first and last date."""
     inp = raw.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
