@@ -48,10 +48,10 @@ def risk_limit_checks(positions: DataFrame, balances: DataFrame, settings: DataF
     """Live positions against the leverage and position-share limits of their account's risk level."""
     held = positions.filter(F.col("pos") != 0).select("account", "arrival", "position_index", "received_at", "inst_id", "lever", "margin")
     held = with_settings(held, settings, "received_at").drop("position_mode", "margin_mode", "order_type")
-    # Responses are ordered by arrival number; a balance is known to the responses after it.
+    # Responses are ordered by arrival number, taken as microseconds; a balance is known to the responses after it.
     held = held.withColumn("at", F.timestamp_micros("arrival"))
     equity = balances.select("account", F.timestamp_micros(F.col("arrival") + 1).alias("known"), "total_eq")
-    held = latest_known(held, equity, ["account"], "at", "known", ["known"], ["total_eq"])
+    held = latest_known(held, equity, ["account"], "at", "known", ["known"], ["total_eq"], "second")
     level = F.when(F.col("risk_level").isin(*RISK_PROFILES), F.col("risk_level")).otherwise(DEFAULT_RISK_LEVEL)
     limits = F.create_map(*[x for name, v in RISK_PROFILES.items()
                             for x in (F.lit(name), F.struct(F.lit(float(v[0])).alias("leverage"), F.lit(v[1]).alias("share")))])

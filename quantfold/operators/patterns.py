@@ -183,12 +183,12 @@ def kelly_sizes(model: DataFrame) -> DataFrame:
                     kelly_size(F.col("win_rate"), F.col("return_rate"), F.col("lv.m")).alias("size"))
 
 
-def stamp_cells(computed: DataFrame, as_of: datetime) -> DataFrame:
-    """Computed statistics in the stored model's types, stamped with the refresh time.
+def stamp_cells(computed: DataFrame, as_of: datetime, kind: str = "decimal(8,4)") -> DataFrame:
+    """Computed statistics in the stored model's type ``kind``, stamped with the refresh time.
 
     A statistic too large for its type, as after a price jump of many times, is NULL."""
     return computed.select(*CELL, F.col("cases").cast("bigint").alias("cases"),
-                           *[F.col(c).try_cast("decimal(8,4)").alias(c) for c in STAT_COLUMNS[1:]],
+                           *[F.col(c).try_cast(kind).alias(c) for c in STAT_COLUMNS[1:]],
                            ts_lit(as_of).alias("updated_at"))
 
 
@@ -204,6 +204,7 @@ def refresh_model(stored: DataFrame, computed: DataFrame, as_of: datetime) -> Da
     kept = current.join(batch.select(*CELL), CELL, "left_anti")
     return kept.select(*batch.columns).unionByName(batch)
 
+
 def model_symbol(instrument: F.Column) -> F.Column:
     """Daily-bar symbol of an instrument: the text before the first "-" followed by "-USD"."""
     return F.concat(F.substring_index(instrument, "-", 1), F.lit("-USD"))
@@ -214,15 +215,16 @@ def due_cells(stored: DataFrame, bars: DataFrame, trades: DataFrame, as_of: date
 
     A symbol takes its statistics from its daily bars (``source`` bars); one
     whose bars give none takes them from its closed trades (``source`` trades).
+    Statistics are doubles, so none is too large to be kept.
     """
     trades = trades.withColumn("symbol", model_symbol(F.col("symbol")))
     symbols = bars.select("symbol").union(trades.select("symbol")).union(stored.select("symbol")).distinct()
     current = (stored.groupBy("symbol").agg(F.max("updated_at").alias("last"))
                .filter(F.col("last") >= minus(ts_lit(as_of), every)))
     due = symbols.join(current, "symbol", "left_anti")
-    from_bars = stamp_cells(pattern_stats(bars.join(due, "symbol", "left_semi")), as_of)
+    from_bars = stamp_cells(pattern_stats(bars.join(due, "symbol", "left_semi")), as_of, "double")
     without = due.join(from_bars.select("symbol"), "symbol", "left_anti")
-    from_trades = stamp_cells(pattern_stats_from_trades(trades.join(without, "symbol", "left_semi"), as_of), as_of)
+    from_trades = stamp_cells(pattern_stats_from_trades(trades.join(without, "symbol", "left_semi"), as_of), as_of, "double")
     return (from_bars.withColumn("source", F.lit("bars"))
             .unionByName(from_trades.withColumn("source", F.lit("trades"))))
 

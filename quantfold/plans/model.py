@@ -40,8 +40,9 @@ def scheduled_model_refresh(spark: SparkSession, location: str, target: str | No
     target = target or work_path(spark, "scheduled_model")
     stored = store.read_if_exists(spark, target)
     if stored is None:
-        stored = store.overwrite_table(P.newest_cells(table(spark, location, "pattern_snapshots")).select(*P.MODEL_COLUMNS),
-                                       target, ["symbol"])
+        first = P.newest_cells(table(spark, location, "pattern_snapshots")).select(*P.MODEL_COLUMNS)
+        first = first.withColumns({c: F.col(c).cast("double") for c in P.STAT_COLUMNS[1:]})
+        stored = store.overwrite_table(first, target, ["symbol"])
     cells = P.due_cells(stored.select(*P.MODEL_COLUMNS), daily(spark, location), table(spark, location, "trade_history"), AS_OF)
     # Computed from the table before it changes, and read again after.
     checkpoint_root(spark)

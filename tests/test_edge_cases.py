@@ -110,7 +110,7 @@ def test_refresh_takes_due_symbols_only_and_falls_back_to_trades(spark):
     stored = spark.createDataFrame([cell("NEW-USD", 8), cell("OLD-USD", 9)],
                                    "symbol string, week_period string, pattern string, cases long, avg_next_return double,"
                                    " next_day_win_rate double, avg_current_return double, avg_movement double, updated_at timestamp")
-    prices = [1.0, 2.0, 4.0, 5.0]  # made-up closes: three rises in a row
+    prices = [1.0, 2.0, 4.0, 2000.0]  # made-up closes: three rises in a row, the last of 49,900 percent
     bars = spark.createDataFrame([(s, dt.date(2024, 3, 4 + i), p) for s in ("NEW-USD", "OLD-USD") for i, p in enumerate(prices)],
                                  "symbol string, trade_date date, close double")
     trades = spark.createDataFrame([(s, as_of - dt.timedelta(days=1), 10.0, 11.0, 0.1, "Friday", "continuous_fall")
@@ -119,7 +119,7 @@ def test_refresh_takes_due_symbols_only_and_falls_back_to_trades(spark):
                                    " day_of_week string, pattern_type string")
     got = {(r["symbol"], r["week_period"], r["pattern"]): (r["source"], float(r["avg_next_return"]))
            for r in P.due_cells(stored, bars, trades, as_of).collect()}
-    assert got == {("OLD-USD", "Wednesday", "continuous_rise"): ("bars", 25.0), ("TRD-USD", "Friday", "continuous_fall"): ("trades", 10.0)}
+    assert got == {("OLD-USD", "Wednesday", "continuous_rise"): ("bars", 49_900.0), ("TRD-USD", "Friday", "continuous_fall"): ("trades", 10.0)}
 
 
 def test_scheduled_refresh_is_idempotent(spark, sf0001):
