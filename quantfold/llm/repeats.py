@@ -7,11 +7,12 @@ equal windows have equal anchors, and neighbouring windows mostly share one.
 Consecutive windows with one anchor travel as one packed string to the
 anchor's bucket, where sorting finds equal windows exactly.
 
-Only anchors that occur in at least two documents travel.  The windows of an
-anchor with more documents than ``crowded`` could fill a task.  Those travel as
-128-bit digests: equal runs of windows are reduced to their first document,
-and what is left is compared window by window, all in partial aggregations
-and joins, which Spark splits.  Both ways find the same windows.
+Only anchors that occur in at least two documents travel.  An anchor with more
+than ``crowded`` windows, be it in many documents or in long monotonous ones,
+could fill a task.  Its windows travel as 128-bit digests: equal runs of windows
+are reduced to their first document, and what is left is compared window by
+window, all in partial aggregations and joins, which Spark splits.  Both ways
+find the same windows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from quantfold.llm.storage import stored
 from quantfold.llm.text import groups_by_key, shingle_codes, slices, sliding_min, texts, word_codes
 
 ANCHOR_WORDS = 8
-CROWDED = 2_000
+CROWDED = 50_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -> DataFrame:
@@ -75,8 +76,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowded: int = CROWDED) ->
     Spans of one document may overlap; ``end_word`` is exclusive.
     """
     docs = docs.where("doc_id is not null")
-    anchors = stored(docs.mapInArrow(_anchors(window), "anchor long, doc_id long"), "anchors")
-    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
+    anchors = stored(docs.mapInArrow(_anchors(window), "anchor long, doc_id long, windows int"), "anchors")
+    shared = (anchors.groupBy("anchor").agg(F.sum("windows").alias("n"), F.min("doc_id").alias("low"),
                                             F.max("doc_id").alias("high")).where("low < high"))
     wanted = (anchors.join(shared, "anchor").groupBy("doc_id")
               .agg(F.collect_list(F.when(F.col("n") <= crowded, F.col("anchor"))).alias("packed"),
@@ -115,9 +116,10 @@ def _window_anchors(words: list[bytes], window: int) -> np.ndarray:
 def _anchors(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [np.unique(_window_anchors((text or b"").split(), window)) for text in texts(batch)]
+            found, counts = zip(*(np.unique(_window_anchors((text or b"").split(), window), return_counts=True) for text in texts(batch)))
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["anchor", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids), pa.array(np.concatenate(counts), pa.int32())],
+                                             ["anchor", "doc_id", "windows"])
     return run
 
 
