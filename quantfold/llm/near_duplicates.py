@@ -8,9 +8,9 @@ symbol left out, and all such pairs meet under some key.  At a similarity of
 0.85 a pair misses all keys about once in ten thousand times.
 
 Documents that meet are gathered into groups, and links inside a group are
-confirmed on the full sets.  Equal sets are one member.  Groups larger than
-``BLOCK`` are cut into blocks, each pair of which is one task's work, so no
-group ever meets in one task whole.
+confirmed on the full sets.  Equal sets are one member.  Groups of more than
+``BLOCK`` documents or ``BLOCK_SHINGLES`` shingles are cut into blocks, each pair
+of which is one task's work, so no large group ever meets in one task whole.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from quantfold.llm.text import groups_by_key, mix, shingle_codes, slices, texts,
 CHUNKS = 6
 SYMBOLS = 6
 BLOCK = 512
+BLOCK_SHINGLES = 2_000_000
 
 _rng = np.random.default_rng(7)
 _HASHES = _rng.integers(1, 2**63, CHUNKS * SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,7 +76,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = firsts.select(F.explode("keys").alias("key"), "doc_id")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     meets = keys.join(shared, "key").where("low < doc_id").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
-    links = _confirm(docs, components(meets), width, percent)
+    held = firsts.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"])
+    links = _confirm(docs, components(meets).join(held, "node"), width, percent)
     joined = components(links)
 
     groups = (classes.join(joined, classes.first_id == joined.node, "left")
@@ -102,7 +104,8 @@ def _features(width: int):
 
 def _confirm(docs: DataFrame, gathered: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that join each group's truly linked documents, from their full sets."""
-    sizes = gathered.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = gathered.groupBy("component").agg(blocks.alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.expr("filter(sequence(0, greatest(blocks - 1, 1)), x -> x <> block)")
     tasks = (gathered.join(sizes, "component").withColumn("block", block)

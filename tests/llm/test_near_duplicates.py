@@ -43,9 +43,11 @@ def collected(found):
     return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found.collect()}
 
 
-@pytest.mark.parametrize("width,percent,block", [(3, 85, 512), (5, 80, 512), (3, 85, 4)])
-def test_equals_brute_force(spark, monkeypatch, width, percent, block):
+@pytest.mark.parametrize("width,percent,block,shingles", [
+    (3, 85, 512, 2_000_000), (5, 80, 512, 2_000_000), (3, 85, 4, 2_000_000), (3, 85, 512, 1_000)])
+def test_equals_brute_force(spark, monkeypatch, width, percent, block, shingles):
     monkeypatch.setattr(nd, "BLOCK", block)
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", shingles)
     docs = frame(spark, made_up_texts(seed=5, n=200))
     want = expected([(r["doc_id"], r["text"]) for r in docs.collect()], width, percent)
     assert collected(nd.near_duplicates(docs, width, percent)) == want
