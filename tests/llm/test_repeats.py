@@ -29,7 +29,7 @@ def expected(rows: list[tuple[int, str | None]], window: int) -> dict[int, tuple
     return out
 
 
-@pytest.mark.parametrize("window,crowded", [(50, 50_000), (50, 60), (12, 50_000), (5, 0)])
+@pytest.mark.parametrize("window,crowded", [(50, 10_000), (50, 3), (12, 10_000), (5, 0)])
 def test_equals_brute_force(spark, window, crowded):
     docs = frame(spark, made_up_texts())
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"])
@@ -50,7 +50,7 @@ def test_stored_documents(spark):
 def test_long_monotonous_texts(spark):
     texts = ["tick tock " * 4_000, "start " + "tick tock " * 4_000 + "end", "tick " * 60]
     docs = frame(spark, texts)
-    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeats(docs, crowded=1_000).collect()}
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeats(docs, crowded=20).collect()}
     assert got == expected([(r["doc_id"], r["text"]) for r in docs.collect()], 50)
 
 
