@@ -64,6 +64,23 @@ def test_notices_are_found_where_they_stand(spark):
                      [], [], [], [], [("MIT", mit)]]
 
 
+def test_license_texts_and_file_headers_with_small_edits(spark):
+    rng = random.Random(4)
+    texts, names = [], []
+    for name, text in licenses.known_notices():
+        words = text.replace("program", "tool").split(" ")
+        if len(words) > 30:
+            for _ in range(len(words) // 50):
+                words[rng.randrange(len(words))] = "edited"
+            texts.append(prose(rng, 40) + "\n * ".join(" ".join(words).split("\n")) + "\n" + prose(rng, 40))
+            names.append(name)
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0"} <= set(names)
+    texts += ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+              "Released under the BSD License."]
+    rows = {r["doc_id"]: r["license"] for r in licenses.find_licenses(frame(spark, texts)).collect()}
+    assert [rows[i * 37 % 1009] for i in range(len(texts))] == [*names, "CC-BY-SA-4.0", "BSD"]
+
+
 def test_alignment_is_increasing_and_recursive():
     text = "x a b b c y d a".split()
     template = "a b b c d".split()
