@@ -83,24 +83,34 @@ def position_inputs(spark: SparkSession, folder: str, ticks: DataFrame) -> DataF
 
 
 def position_events(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
-                    glob: str | None = "market_responses.parquet", files_per_batch: int | None = 64) -> DataFrame:
+                    glob: str | None = "market_responses.parquet", files_per_batch: int | None = None,
+                    lateness: str = T.LATENESS, rejects: str | None = None) -> DataFrame:
     """Replay the trading loop over ticker responses read as a stream; returns the event table.
 
-    A backlog of landed files is taken ``files_per_batch`` files at a time,
-    oldest first; an instrument's open position and its unsettled ticks are
-    carried over in state.  Each instrument's events go to the accounts whose
-    position snapshots list it.
+    All files that have landed are one batch, replayed in the order of their
+    ticks' times whatever the order of the files.  With ``files_per_batch`` a
+    backlog is taken in parts, oldest file first, and its files may lie at most
+    ``lateness`` out of order.  An instrument's open position and its unsettled
+    ticks are carried over in state.  Ticks that land too late to be replayed
+    go to the ``rejects`` table.  Each instrument's events go to the accounts
+    whose position snapshots list it.
     """
     target, checkpoint = _paths(spark, "position_events", target, checkpoint)
+    rejects = rejects or f"{target}_rejects"
     stream = U.read_landed(spark, folder, "market_responses", glob, files_per_batch)
     ticks = R.ticker_versions(R.endpoint(stream, "ticker")).filter(F.col("ts").isNotNull())
-    events = T.position_events(position_inputs(spark, folder, ticks))
+    events = T.position_events(position_inputs(spark, folder, ticks), lateness)
     book = (R.decode_positions(table(spark, folder, "account_responses")).filter(F.col("inst_id").isNotNull())
             .select("account", F.col("inst_id").alias("symbol")).distinct().checkpoint())
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.join(book, "symbol").withColumn("day", F.to_date("ts"))
-        store.keyed_merge(rows, target, ["account", "symbol", "arrival", "event"], partition_by=["day"])
+        batch = batch.withColumn("day", F.to_date("ts")).persist()
+        late = F.col("event") == T.LATE
+        store.keyed_merge(batch.where(~late).join(book, "symbol"), target, ["account", "symbol", "arrival", "event"],
+                          partition_by=["day"])
+        store.keyed_merge(batch.where(late).select("symbol", "ts", "arrival", "price", "reason", "day"), rejects,
+                          ["symbol", "arrival"], partition_by=["day"])
+        batch.unpersist()
 
     (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

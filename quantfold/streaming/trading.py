@@ -16,7 +16,8 @@ recurrence runs in Python, in ``applyInPandasWithState``.
 Ticks can land late.  They wait in the instrument's state until the stream's
 watermark, ``LATENESS`` behind the newest tick, has passed them, and are then
 replayed in order.  So the events don't depend on how ticks are split into
-files, as long as none lands later than that; later ones are dropped.  The
+files, as long as none lands later than that.  A tick that lands after newer
+ones of its instrument were replayed comes out as a ``late`` row instead.  The
 ticks of the last ``LATENESS`` are settled when newer ones land.
 """
 
@@ -42,9 +43,11 @@ LONG_STEPS = [(0.03, 1.01), (0.02, 1.005), (0.01, 1.0)]
 EVENT_SCHEMA = ("symbol string, ts timestamp, arrival bigint, event string, price double, "
                 "stop double, target double, size double, reason string")
 STATE_SCHEMA = ("holding boolean, entry_micros bigint, entry_price double, stop double, target double, "
-                "size double, waiting binary")
-#: How long a tick may land behind the newest one.
-LATENESS = "10 minutes"
+                "size double, last_micros bigint, last_arrival bigint, waiting binary")
+#: How long a tick may land behind the newest one; responses can land hours late.
+LATENESS = "12 hours"
+#: The event name of ticks that landed too late to be replayed.
+LATE = "late"
 TICK_COLUMNS = ["ts", "arrival", "price", "accepted", "signal_size", "stop_frac", "cost_pct"]
 
 
@@ -125,7 +128,8 @@ def _step(state: dict, ts: int, price: float, accepted: bool, size: float, stop_
 
 def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
     """State function: add a micro-batch's ticks of one instrument, and replay those the watermark has passed."""
-    state = dict(holding=False, entry_micros=0, entry_price=0.0, stop=0.0, target=0.0, size=0.0)
+    state = dict(holding=False, entry_micros=0, entry_price=0.0, stop=0.0, target=0.0, size=0.0,
+                 last_micros=-2**63, last_arrival=-2**63)
     waiting = []
     if group.exists:
         *values, kept = group.get
@@ -134,14 +138,20 @@ def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState)
     ticks = pd.concat([*waiting, *(batch[TICK_COLUMNS] for batch in batches)], ignore_index=True)
     ticks = ticks.drop_duplicates(subset=["arrival"]).sort_values(["ts", "arrival"])
     micros = ticks["ts"].astype("datetime64[us]").astype("int64")
+    last = state["last_micros"], state["last_arrival"]
+    behind = (micros < last[0]) | ((micros == last[0]) & (ticks["arrival"] <= last[1]))
+    out = [(key[0], row.ts, int(row.arrival), LATE, float(row.price), None, None, None, "newer ticks were replayed")
+           for row in ticks[behind].itertuples(index=False) if row.arrival != last[1]]
+    ticks, micros = ticks[~behind], micros[~behind]
     passed = micros <= group.getCurrentWatermarkMs() * 1000
-    out = []
     for at, row in zip(micros[passed], ticks[passed].itertuples(index=False)):
         stop_frac = float("nan") if pd.isna(row.stop_frac) else float(row.stop_frac)
         event = _step(state, int(at), float(row.price), bool(row.accepted), float(row.signal_size), stop_frac, float(row.cost_pct))
         if event:
             name, stop, target, size, reason = event
             out.append((key[0], row.ts, int(row.arrival), name, float(row.price), stop, target, size, reason))
+    if passed.any():
+        state.update(last_micros=int(micros[passed].iloc[-1]), last_arrival=int(ticks["arrival"][passed].iloc[-1]))
     waiting = ticks[~passed].reset_index(drop=True)
     kept = io.BytesIO()
     waiting.to_feather(kept)
@@ -151,7 +161,14 @@ def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState)
     yield pd.DataFrame(out, columns=["symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"])
 
 
-def position_events(inputs: DataFrame) -> DataFrame:
-    """Open, stop-moved and close events per instrument from the per-tick inputs of :func:`tick_inputs`."""
-    return inputs.withWatermark("ts", LATENESS).groupBy("symbol").applyInPandasWithState(
+def position_events(inputs: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Open, stop-moved and close events per instrument from the per-tick inputs of :func:`tick_inputs`.
+
+    Ticks may land ``lateness`` behind the newest one; those that come too late to be replayed are ``late`` rows.
+    """
+    # Spark silently drops late rows by the column that is marked as the watermark's.  The times set the watermark;
+    # the mark then goes to a column that is never late, so that all ticks reach the replay.
+    marked = inputs.withColumn("at", F.col("ts")).withWatermark("at", lateness)
+    never = F.lit("2200-01-01").cast("timestamp").alias("at", metadata={"spark.watermarkDelayMs": 0})
+    return marked.select(*inputs.columns, never).groupBy("symbol").applyInPandasWithState(
         replay_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

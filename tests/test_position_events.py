@@ -74,6 +74,52 @@ def made_up_ticks() -> list[dict]:
     return rows
 
 
+def landed(spark, parts: list[pd.DataFrame], files_per_batch: int | None):
+    """A stream over the parts as files, landed in this order, and a folder for its results."""
+    work = tempfile.mkdtemp(prefix="events-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for i, part in enumerate(parts):
+        path = os.path.join(landing, f"part-{i}.parquet")
+        part.assign(ts=part["ts"].astype("datetime64[us]").dt.tz_localize("UTC")).to_parquet(path, index=False)
+        os.utime(path, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    stream = spark.readStream.schema(INPUT_SCHEMA)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing), work
+
+
+def replayed(spark, events, work: str) -> list[tuple]:
+    (events.writeStream.format("parquet").option("path", os.path.join(work, "events"))
+     .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start().awaitTermination())
+    rows = spark.read.parquet(os.path.join(work, "events")).collect()
+    return sorted(((r.symbol, r.arrival, r.event, r.reason) for r in rows), key=lambda e: e[:2])
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 64])
+def test_many_files_out_of_time_order(spark, files_per_batch):
+    # Made-up prices: 70 files, the newest ticks in the first; the ticks lie up to 11 hours out of order.
+    start = dt.datetime(2024, 3, 1)
+    rows = [dict(symbol="X-USDT-SWAP", ts=start + dt.timedelta(minutes=9 * i), arrival=i, price=100.0 + i * 7 % 11, accepted=True,
+                 signal_size=0.05, stop_frac=0.02, cost_pct=0.0) for i in range(70)]
+    end = dict(rows[0], symbol="W-USDT-SWAP", ts=start + dt.timedelta(days=3), arrival=99, accepted=False)
+    pdf = pd.DataFrame(rows)
+    stream, work = landed(spark, [*(pdf[i:i + 1] for i in reversed(range(70))), pd.DataFrame([end])], files_per_batch)
+    assert replayed(spark, T.position_events(stream), work) == plain_loop(rows)
+
+
+def test_ticks_behind_the_replay_are_told(spark):
+    # Made-up prices: the fourth file's first tick lands days late, its second is new.
+    start = dt.datetime(2024, 3, 1)
+    tick = dict(symbol="X-USDT-SWAP", price=100.0, accepted=True, signal_size=0.05, stop_frac=0.02, cost_pct=0.0)
+    days = [[(1, 0.5)], [(2, 3)], [(3, 3.05)], [(4, 0.2), (5, 3.1)], [(6, 9)]]
+    parts = [pd.DataFrame([dict(tick, arrival=a, ts=start + dt.timedelta(days=d)) for a, d in part]) for part in days]
+    stream, work = landed(spark, parts, 1)
+    assert replayed(spark, T.position_events(stream), work) == [
+        ("X-USDT-SWAP", 1, "open", None), ("X-USDT-SWAP", 2, "close", "time_limit"),
+        ("X-USDT-SWAP", 3, "open", None), ("X-USDT-SWAP", 4, "late", "newer ticks were replayed")]
+
+
 @pytest.mark.parametrize("split", ["in order", "one by one", "late"])
 def test_stream_matches_plain_loop(spark, split):
     rows = made_up_ticks()
