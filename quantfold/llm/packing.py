@@ -12,16 +12,18 @@ their places in it.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantfold.llm.storage import stored
@@ -32,13 +34,39 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file's content; special strings in texts are ordinary text."""
-    name = str(zlib.crc32(ranks))
+def read_vocabulary(rank_file: str | None = None) -> tuple[bytes, dict[str, int]]:
+    """A rank file's content, and the added tokens of the tokenizer file (``.json``) beside it."""
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return ranks, {token["content"]: token["id"] for token in added}
+
+
+def encoder(vocabulary: tuple[bytes, dict[str, int]]) -> Callable[[str], list[int]]:
+    """Token ids by the byte-level tokenizer; an added token's string in a text is that token."""
+    ranks, added = vocabulary
+    name = f"{zlib.crc32(ranks)} {sorted(added.items())}"
     if name not in _encodings:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encodings[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return _encodings[name]
+        table = {token: rank for token, rank in table.items() if rank not in added.values()}
+        _encodings[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+    return partial(_encodings[name].encode, allowed_special="all")
+
+
+def token_count(spark: SparkSession, rank_file: str | None = None, text: str = "text") -> Column:
+    """The tokens a document takes in a sequence: those of its text and the end token."""
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(rank_file))
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = encoder(vocabulary.value)
+        return pa.array([len(encode(value.as_py() or "")) + 1 for value in texts], pa.int64())
+
+    return count(F.col(text))
 
 
 def pack_documents(docs: DataFrame, rank_file: str | None = None, capacity: int = 1024) -> DataFrame:
@@ -50,14 +78,12 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, capacity: int
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.  The first piece
     of a long document takes what full pieces leave.  ``rank_file`` defaults to
     the byte-level vocabulary in the folder ``TOKENIZER_DIR`` names; it is read
-    once here and travels with the tasks.
+    once here, with the tokenizer file beside it, and travels with the tasks.
     """
-    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
-    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_ordinary
+        encode = encoder(vocabulary.value)
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):

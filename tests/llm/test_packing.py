@@ -18,10 +18,9 @@ from quantfold.llm import packing
 def test_pieces_hold_all_tokens_and_sequences_have_no_gaps(spark):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
-    texts = made_up_texts() + ["x<|endoftext|>y", "  　😀\r\n  don't", "0" * 3000]
+    texts = made_up_texts() + ["x<|endoftext|>y", "<|endoftext|> <|endoftext|>\n<|endoftext", "  　😀\r\n  don't", "0" * 3000]
     docs = frame(spark, texts)
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, capacity=256).collect():
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
