@@ -36,7 +36,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights, each at most once."""
-    drawn = mixing.mix_sources(jobs.with_domain(docs), jobs.MIX_WEIGHTS, jobs.MIX_LEVELS, jobs.MIX_SHARE)
+    drawn = mixing.mix_sources(jobs.with_domain(docs), jobs.MIX_WEIGHTS, jobs.MIX_LEVELS, jobs.MIX_SHARE,
+                               tokens=packing.token_count(spark))
     return docs.join(drawn.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

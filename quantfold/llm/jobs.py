@@ -42,7 +42,7 @@ def with_domain(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn to the target weights, in up to two epochs."""
     docs = with_domain(corpus_table(spark, folder, "documents"))
-    return mixing.mix_sources(docs, MIX_WEIGHTS, MIX_LEVELS, MIX_SHARE, epochs=2)
+    return mixing.mix_sources(docs, MIX_WEIGHTS, MIX_LEVELS, MIX_SHARE, epochs=2, tokens=packing.token_count(spark))
 
 
 def span_report(found: DataFrame, kinds: tuple[str, ...], counted: tuple[str, ...]) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from corpus import frame, made_up_texts
 from tokenizers import Tokenizer
 
-from quantfold.llm import packing
+from quantfold.llm import jobs, packing
 
 
 def test_pieces_hold_all_tokens_and_sequences_have_no_gaps(spark):
@@ -71,5 +71,18 @@ def test_close_to_the_lower_bound():
     assert sequences <= 1.01 * sum(n * c for n, c in histogram.items()) / 1024
 
 
+def test_mixing_counts_the_tokens_that_packing_places(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = frame(spark, made_up_texts()).selectExpr("doc_id", "text", "'de' AS lang", "'a' AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = Counter()
+    for r in packing.pack_documents(docs).collect():
+        placed[r["doc_id"]] += r["length"]
+    drawn = {r["doc_id"]: r["tokens"] for r in jobs.source_mix(spark, str(tmp_path)).collect()}
+    assert len(drawn) > 50
+    assert drawn == {doc_id: placed[doc_id] for doc_id in drawn}
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(frame(spark, ["a"]).where("false")).count() == 0
