@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.llm import chat, licenses, mixing, near_duplicates, packing, personal, quality, repeats, secrets, vectors
+from quantfold.llm import (chat, language_model, licenses, mixing, near_duplicates, packing, personal, quality, repeats, secrets, vectors,
+                           whitening)
 from quantfold.llm.text import slices
 from quantfold.sources.tables import table_path
 
@@ -98,6 +99,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_licenses(corpus_table(spark, folder, "documents"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors along their four leading components."""
+    return whitening.whiten(corpus_table(spark, folder, "embeddings"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is, by word pairs of six sevenths of all documents."""
+    return language_model.score_texts(corpus_table(spark, folder, "documents"), "crc32(cast(doc_id AS string)) % 7 = 2")
+
+
 def conversation_texts(conversations: DataFrame) -> DataFrame:
     """Each conversation formatted for training and read back: turns, text under the loss mask, and length."""
     formatted = chat.format_paths(chat.reply_paths(chat.threads(conversations), best=1))
