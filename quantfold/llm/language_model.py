@@ -73,12 +73,19 @@ class Slice:
         self.at = np.arange(len(codes)) + pad * np.repeat(np.arange(1, len(self.lengths) + 1), self.lengths)
         self.codes = np.full(len(codes) + pad * len(self.lengths), word_codes([BEGIN])[0])
         self.codes[self.at] = codes
+        self.seen: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def grams(self, width: int, back: int = 0) -> np.ndarray:
         """Per token the code of the ``width`` words that end ``back`` words before it."""
         codes = self.codes if width == 1 else shingle_codes(self.codes, width)
         return codes[self.at - back - width + 1]
 
+    def distinct(self, width: int, back: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct codes of ``grams``, a token where each occurs, and each token's place among them."""
+        if (width, back) not in self.seen:
+            self.seen[width, back] = np.unique(self.grams(width, back), return_index=True, return_inverse=True)
+        return self.seen[width, back]
+
     def told(self, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
         """Totals of the distinct codes asked for, in their order, and which of them are this slice's to add up."""
         parts = sorted(self.row[name], key=lambda part: part["bucket"])
@@ -121,20 +128,35 @@ def room(total: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.where(total - kept > 1e-9 * total, total, total + 1)
 
 
+def backoff(sums: np.ndarray) -> np.ndarray:
+    """Denominator and backoff weight of contexts, from the totals of their n-grams' counts, discounted counts
+    and chances after a shorter context; a context without n-grams leaves all to the shorter one."""
+    total, kept, covered = sums
+    whole = np.maximum(room(total, kept), 1)
+    return np.array([whole, np.where(total > 0, (1 - kept / whole) / np.where(total > 0, 1 - covered, 1), 1)])
+
+
 def chances(part: Slice, levels: list[Level], order: int) -> np.ndarray:
     """Per token its probability after the ``order - 1`` words before it."""
     level = levels[order - 1]
-    _, place = np.unique(part.grams(order), return_inverse=True)
+    _, _, place = part.distinct(order)
     counts = part.told(f"counts_{order}", np.int64)[0][0][place]
     if order == 1:
         whole = float(room(np.float64(level.tokens), np.float64(level.kept)))
         return np.where(counts > 0, level.discounted(counts), whole - level.kept) / whole
     shorter = chances(part, levels, order - 1)
-    _, place = np.unique(part.grams(order - 1, back=1), return_inverse=True)
-    total, kept, covered = part.told(f"contexts_{order}", np.float64)[0][:, place]
-    whole = room(total, kept)
-    weight = np.where(total > 0, (1 - kept / np.maximum(whole, 1)) / np.where(total > 0, 1 - covered, 1), 1)
-    return np.where(counts > 0, level.discounted(counts) / np.maximum(whole, 1), weight * shorter)
+    _, _, place = part.distinct(order - 1, back=1)
+    whole, weight = part.told(f"contexts_{order}", np.float64)[0][:, place]
+    return np.where(counts > 0, level.discounted(counts) / whole, weight * shorter)
+
+
+def packed(codes: np.ndarray) -> bytes:
+    """Sorted codes as steps, byte by byte: the high bytes are zero and compress to nothing."""
+    return np.diff(codes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def split(codes: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
@@ -142,29 +164,27 @@ def split(codes: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[tuple
     ends = np.searchsorted(codes, np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64))
     for bucket, (start, end) in enumerate(zip([0, *ends], [*ends, len(codes)])):
         if start < end:
-            yield bucket, codes[start:end].tobytes(), np.ascontiguousarray(values[:, start:end]).tobytes()
+            yield bucket, packed(codes[start:end]), np.ascontiguousarray(values[:, start:end]).tobytes()
 
 
-def totals(asked: DataFrame, kind: type) -> DataFrame:
-    """Sums over all slices of the values sent with each code, told to every slice that sent it.
+def totals(asked: DataFrame, kind: type, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``answer`` to the sums over all slices of the values sent with each code, told to every slice that sent it.
 
     One slice is told to be the first that has a code.  ``tally`` describes
-    the whole numbers of a bucket, on one of its rows.
+    the first sums of a bucket, on one of its rows.
     """
     def add(table: pa.Table) -> pa.Table:
-        codes = [np.frombuffer(value.as_py(), np.uint64) for value in table.column("codes")]
+        codes = [unpacked(value.as_py()) for value in table.column("codes")]
         ends = np.cumsum([0, *map(len, codes)])
         values = np.concatenate([np.frombuffer(value.as_py(), kind).reshape(-1, len(own))
                                  for value, own in zip(table.column("values"), codes)], axis=1)
         distinct, first, place = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
-        sums = np.zeros((len(values), len(distinct)), kind)
-        for total, value in zip(sums, values):
-            np.add.at(total, place, value)
+        sums = np.array([np.bincount(place, value, len(distinct)) for value in values])
         is_first = np.zeros(len(place), bool)
         is_first[first] = True
-        tally = None
-        if kind is np.int64:
-            tally = [int(sums.sum()), int((sums > 0).sum()), *np.bincount(np.minimum(sums[0], CUT + 2), minlength=CUT + 3)[1:CUT + 2].tolist()]
+        times = np.bincount(np.minimum(sums[0], CUT + 2).astype(int), minlength=CUT + 3)
+        tally = [int(sums[0].sum()), int((sums[0] > 0).sum()), *times[1:CUT + 2].tolist()]
+        sums = answer(sums)
         parts = [place[a:b] for a, b in zip(ends, ends[1:])]
         return pa.table([table.column("slice"), table.column("bucket"), pa.array([sums[:, p].tobytes() for p in parts]),
                          pa.array([is_first[a:b].tobytes() for a, b in zip(ends, ends[1:])]),
@@ -208,29 +228,30 @@ def score_texts(docs: DataFrame, held_out: str, order: int = 2) -> DataFrame:
     known = parts
     for width in range(1, order + 1):
         def counts(part: Slice) -> pa.RecordBatch:
-            codes, place = np.unique(part.grams(width), return_inverse=True)
-            return asking(part, codes, np.bincount(place[part.trains], minlength=len(codes))[None].astype(np.int64))
+            codes, _, place = part.distinct(width)
+            return asking(part, codes, np.bincount(place[part.trains], minlength=len(codes))[None].astype(np.int32))
 
         def contexts(part: Slice) -> pa.RecordBatch:
             """What the n-grams that are this slice's to add up take of their contexts' probability."""
-            _, at = np.unique(part.grams(width), return_index=True)
+            _, at, _ = part.distinct(width)
             (times,), first = part.told(f"counts_{width}", np.int64)
-            codes, place = np.unique(part.grams(width - 1, back=1), return_inverse=True)
+            codes, _, place = part.distinct(width - 1, back=1)
             own = first & (times > 0)
             at, times = at[own], times[own]
             taken = times, levels[-1].discounted(times), chances(part, levels, width - 1)[at]
             return asking(part, codes, np.array([np.bincount(place[at], v, len(codes)) for v in taken]))
 
         request = "slice long, bucket long, codes binary, values binary"
-        answers = stored(totals(each(parts, counts, request), np.int64), f"counts-{width}")
+        answers = stored(totals(each(parts, counts, request), np.int32, lambda sums: sums.astype(np.int64)), f"counts-{width}")
         tally = answers.agg(*[F.sum(F.get("tally", F.lit(i))) for i in range(CUT + 3)]).first()
         levels.append(good_turing([n or 0 for n in tally]))
         known = answered(known, answers, f"counts_{width}")
         if width > 1:
-            known = answered(known, stored(totals(each(known, contexts, request), np.float64), f"contexts-{width}"), f"contexts_{width}")
+            sums = stored(totals(each(known, contexts, request), np.float64, backoff), f"contexts-{width}")
+            known = answered(known, sums, f"contexts_{width}")
 
     def scores(part: Slice) -> pa.RecordBatch:
-        _, place = np.unique(part.grams(1), return_inverse=True)
+        _, _, place = part.distinct(1)
         times = part.told("counts_1", np.int64)[0][0][place]
         base = np.log10((times + 1) / (levels[0].tokens + levels[0].distinct + 1))
         starts = np.cumsum(part.lengths) - part.lengths
