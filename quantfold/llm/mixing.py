@@ -23,14 +23,16 @@ def estimated_tokens(text: str = "text") -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]], levels: list[str], share: float,
-                epochs: int = 1, seed: int = 0, tokens: Column | None = None) -> DataFrame:
+                epochs: int = 1, seed: int = 0, tokens: Column | None = None, at_least: int = 0) -> DataFrame:
     """Documents drawn so that tokens follow the target weights.
 
     ``levels`` names the columns of the tree, the coarsest first; a null value
     is a node of its own.  ``weights[level][value]`` is a node's weight among
     its siblings, 1 where not given; nodes of weight 0 are left out.  The total
     budget is ``share`` times the tokens there are.  A document can be drawn
-    once per epoch.  Returns ``doc_id``, the levels, ``tokens`` and ``epoch``,
+    once per epoch; with ``at_least``, every document is drawn in that many
+    epochs even where its source has more than its budget, and the total grows
+    by as much.  A null text counts as empty.  Returns ``doc_id``, the levels, ``tokens`` and ``epoch``,
     one row per draw.  The last document of a leaf may exceed its budget.
     """
     tokens = estimated_tokens() if tokens is None else tokens
@@ -53,7 +55,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]], levels: l
     placed = (drawn.withColumn("ahead", F.coalesce(F.sum("tokens").over(running), F.lit(0))).alias("d")
               .join(before.alias("p"), same).select("d.*", "before"))
     in_prefix = F.col("before") + F.col("ahead") < F.col("budget") - F.col("whole") * F.col("held") - 1e-6
-    times = F.least(F.col("whole") + in_prefix.cast("int"), F.lit(epochs))
+    times = F.greatest(F.lit(at_least), F.least(F.col("whole") + in_prefix.cast("int"), F.lit(epochs)))
     return (placed.withColumn("times", times).where("times > 0")
             .select("doc_id", *levels, "tokens", F.explode(F.expr("sequence(0, times - 1)")).alias("epoch")))
 

@@ -18,43 +18,55 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quantfold.llm.storage import stored
 from quantfold.llm.text import slices
 
 END = 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encodings: dict[str, tiktoken.Encoding] = {}
 
 
-def read_vocabulary(rank_file: str | None = None) -> tuple[bytes, dict[str, int]]:
-    """A rank file's content, and the added tokens of the tokenizer file (``.json``) beside it."""
+def read_vocabulary(rank_file: str | None = None) -> tuple[bytes, str]:
+    """The contents of a rank file and of the tokenizer file (``.json``) beside it."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(rank_file, "rb") as file:
         ranks = file.read()
     with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
-        added = json.load(file)["added_tokens"]
+        return ranks, file.read()
+
+
+@cache
+def encoder(vocabulary: tuple[bytes, str]) -> Callable[[str], list[int]]:
+    """Token ids by the byte-level tokenizer; an added token's string in a text is that token.
+
+    The fast encoder gives up on runs of some hundred thousand blanks; those
+    texts take the slower one, which knows no such limit and gives the same ids.
+    """
+    ranks, whole = vocabulary
+    added = json.loads(whole)["added_tokens"]
     if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
         raise ValueError("added tokens that depend on the text around them are not supported")
-    return ranks, {token["content"]: token["id"] for token in added}
-
-
-def encoder(vocabulary: tuple[bytes, dict[str, int]]) -> Callable[[str], list[int]]:
-    """Token ids by the byte-level tokenizer; an added token's string in a text is that token."""
-    ranks, added = vocabulary
-    name = f"{zlib.crc32(ranks)} {sorted(added.items())}"
-    if name not in _encodings:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        table = {token: rank for token, rank in table.items() if rank not in added.values()}
-        _encodings[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
-    return partial(_encodings[name].encode, allowed_special="all")
+    added = {token["content"]: token["id"] for token in added}
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    table = {token: rank for token, rank in table.items() if rank not in added.values()}
+    fast = tiktoken.Encoding(f"{zlib.crc32(ranks)}", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+    slow = cache(lambda: Tokenizer.from_str(whole))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return slow().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_count(spark: SparkSession, rank_file: str | None = None, text: str = "text") -> Column:

@@ -46,6 +46,12 @@ def test_epochs_repeat_and_order_is_seeded(spark):
     assert sorted(rows) == sorted(run(1).collect()) != sorted(run(2).collect())
 
 
+def test_every_document_at_least_once(spark):
+    docs = corpus(spark, {("en", "a"): 10, ("de", "b"): 50})
+    got = drawn_tokens(mixing.mix_sources(docs, {}, ["lang", "source"], 1.0, epochs=2, tokens=F.lit(1).cast("long"), at_least=1))
+    assert got == {("en", "a"): 20, ("de", "b"): 50}
+
+
 def test_everything_and_nothing(spark):
     docs = corpus(spark, {("en", "a"): 5, ("de", "b"): 7}).withColumn("text", F.lit(None).cast("string"))
     assert mixing.mix_sources(docs, {}, ["lang", "source"], 5.0).count() == 12

@@ -84,5 +84,20 @@ def test_mixing_counts_the_tokens_that_packing_places(spark, tmp_path):
     assert drawn == {doc_id: placed[doc_id] for doc_id in drawn}
 
 
+def test_very_long_runs_of_blanks(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = ["a" + " " * 3_000_000 + "b", "\n" * 1_200_000, " \t" * 700_000 + "<|endoftext|>"]
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = [np.array([*reference.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in texts]
+    docs = frame(spark, texts)
+    pieces = packing.pack_documents(docs, capacity=1 << 20).collect()
+    for r in pieces:
+        ids = want[[0, 37, 74].index(r["doc_id"])]
+        assert r["ids_crc32"] == zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes())
+    assert sum(r["length"] for r in pieces) == sum(map(len, want))
+    assert sorted(r[0] for r in docs.select(packing.token_count(spark)).collect()) == sorted(map(len, want))
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(frame(spark, ["a"]).where("false")).count() == 0
