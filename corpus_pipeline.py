@@ -2,8 +2,8 @@
 
 Each stage takes all documents its predecessor kept, as Parquet, and is
 written as Parquet for the next.  All but the last return the columns of
-``documents``.  A row without an id cannot be referred to: the first three
-stages keep it, and mixing leaves it out.
+``documents``.  A row without an id cannot be referred to: no stage
+drops it, and mixing never repeats it.  A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -35,10 +35,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the target weights, each at most once."""
-    drawn = mixing.mix_sources(jobs.with_domain(docs), jobs.MIX_WEIGHTS, jobs.MIX_LEVELS, jobs.MIX_SHARE,
-                               tokens=packing.token_count(spark))
-    return docs.join(drawn.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Bring the sources nearer to their target weights: all documents once, and again those of sources that fall short."""
+    drawn = mixing.mix_sources(jobs.with_domain(docs), jobs.MIX_WEIGHTS, jobs.MIX_LEVELS, share=1.0, epochs=2,
+                               tokens=packing.token_count(spark), at_least=1)
+    again = docs.join(drawn.where("epoch = 1").select("doc_id"), "doc_id", "left_semi")
+    return docs.unionByName(again.select(docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
