@@ -1,10 +1,11 @@
 """Positions: the stored store, live snapshots, exits along ticks, stops and P&L.
 
 A stored position is keyed by (account, symbol, entry_time).  Exits are
-found along the price ticks that follow each position; the trailing-stop
-rule only needs the best price level reached before a tick, which is a
-running max (long) or min (short) over the position's earlier ticks, so the
-whole replay is expressed with windows partitioned by position.
+found along the price ticks that follow each position.  The price range of
+each quarter of an hour tells where something can happen, and only the ticks
+there are replayed.  The trailing-stop rule needs the best price level
+reached before a tick, which is a running max (long) or min (short) over the
+position's earlier ticks: a window partitioned by position.
 """
 
 from __future__ import annotations
@@ -120,43 +121,78 @@ def _level(direction: Column, gain: Column, entry: Column) -> Column:
     return F.when(direction == "long", lv_long).otherwise(lv_short)
 
 
-def candidate_ticks(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int = MAX_HOLD_SECONDS) -> DataFrame:
-    """Ticks that can matter to each position: those within the holding limit, plus the first later one.
+def _gain(is_long: Column, price: Column, entry: Column) -> Column:
+    return F.when(is_long, ratio(price, entry) - 1).otherwise(1 - ratio(price, entry))
 
-    Every position exits by the first tick past the limit, so nothing after
-    it is needed.  The in-limit ticks come from an equi-join on (symbol, hour)
-    with each position expanded to the hours its holding window touches, so a
-    busy symbol's ticks are many small keys.  The first later tick comes from
-    the deadline's own hour, or else from the next hour that has ticks, which
-    is looked up once per (symbol, hour), however many positions end there.
+
+def price_ranges(ticks: DataFrame) -> DataFrame:
+    """The lowest, highest and first price of each quarter of an hour in which an instrument has ticks."""
+    return (ticks.groupBy("symbol", F.to_date("ts").alias("day"), _quarter("ts").alias("quarter"))
+            .agg(F.min("price").alias("low"), F.max("price").alias("high"), F.min(F.struct("ts", "arrival", "price")).alias("tick")))
+
+
+def _quarter(ts: str) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / (900 * 1_000_000))
+
+
+def eventful_quarters(held: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The quarters of an hour in which a position's stop can move or it can exit, up to its exit.
+
+    ``held`` has the position's key, ``direction``, ``entry``, ``init_stop``,
+    ``target`` and ``deadline``.  Price ranges alone decide, so a position meets
+    some hundred ranges instead of all ticks of its day, and then the ticks of
+    a few quarters.  The ranges of the first quarter also cover ticks before the
+    entry; its effect on the stop is therefore taken as possible, not as certain.
+    """
+    days = ranges.groupBy("symbol", "day").agg(F.collect_list(F.struct("quarter", "low", "high")).alias("ranges"))
+    spans = held.select("*", F.explode(F.sequence(F.to_date("entry_time"), F.to_date("deadline"))).alias("day"))
+    x = (spans.join(days, ["symbol", "day"]).select(*held.columns, F.inline("ranges"))
+         .withColumns({"first": _quarter("entry_time"), "last": _quarter("deadline")}).where("quarter BETWEEN first AND last"))
+    is_long, target, init = F.col("direction") == "long", F.col("target"), F.col("init_stop")
+    best, worst = F.when(is_long, F.col("high")).otherwise(F.col("low")), F.when(is_long, F.col("low")).otherwise(F.col("high"))
+    x = x.withColumn("level", _level(F.col("direction"), _gain(is_long, best, F.col("entry")), F.col("entry")))
+    earlier = Window.partitionBy(*POSITION_KEY).orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+
+    def stop_after(level: Column) -> Column:
+        return F.when(is_long, F.greatest(init, F.max(level).over(earlier))).otherwise(F.least(init, F.min(level).over(earlier)))
+
+    x = x.select("*", stop_after(F.when(F.col("quarter") > F.col("first"), F.col("level"))).alias("sure"),
+                 stop_after(F.col("level")).alias("possible"))
+    tighter = F.when(is_long, F.col("level") > F.col("sure")).otherwise(F.col("level") < F.col("sure"))
+    moves = F.col("level").isNotNull() & (F.col("sure").isNull() | tighter)
+    hits = lambda stop: F.coalesce(F.when(is_long, worst <= stop).otherwise(worst >= stop), F.lit(False))
+    reached = F.coalesce((target > 0) & F.when(is_long, best >= target).otherwise(best <= target), F.lit(False))
+    edge = F.col("quarter").isin(F.col("first"), F.col("last"))
+    x = x.select("*", (~edge & (hits(F.col("sure")) | reached)).alias("exits"),
+                 (edge | moves | reached | hits(F.col("possible"))).alias("eventful"))
+    over = F.coalesce(F.max("exits").over(earlier), F.lit(False))
+    return x.withColumn("over", over).where("eventful AND NOT over").select(*POSITION_KEY, "quarter")
+
+
+def candidate_ticks(held: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Ticks that can matter to each position: those of its eventful quarters, and one past its deadline.
+
+    Every position exits by the first tick past the deadline.  That tick lies
+    in the deadline's own quarter, or else is the first of the next quarter that
+    has ticks, which is looked up once per (symbol, quarter), however many
+    positions end there.  Ticks behind the exit do no harm.
     """
-    hour = lambda c: F.date_trunc("hour", c)
-    p = positions.select(*POSITION_KEY, (F.col("entry_time") + F.make_dt_interval(secs=F.lit(max_hold_seconds)))
-                         .alias("deadline")).withColumn("last_hour", hour("deadline"))
-    t = ticks.select("symbol", "ts", "arrival", "price", hour("ts").alias("hour"))
-    span = p.select(*POSITION_KEY, "deadline",
-                    F.explode(F.sequence(hour("entry_time"), F.col("last_hour"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    # One join serves both needs: the holding window's ticks, and ticks past the deadline in its own hour.
-    joined = (span.join(t, ["symbol", "hour"]).filter(F.col("ts") > F.col("entry_time"))
-              .select(*POSITION_KEY, "deadline", "ts", "arrival", "price"))
-    within = joined.filter(F.col("ts") <= F.col("deadline")).select(*POSITION_KEY, "ts", "arrival", "price")
-    first_key = F.struct("ts", "arrival", "price")
-    same_hour = (joined.filter(F.col("ts") > F.col("deadline"))
-                 .groupBy(*POSITION_KEY).agg(F.min(first_key).alias("nxt")))
-    waiting = p.join(same_hour, POSITION_KEY, "left_anti").select(*POSITION_KEY, F.col("last_hour").alias("hour"))
-    firsts = t.groupBy("symbol", "hour").agg(F.min(first_key).alias("nxt"))
-    hours = (waiting.select("symbol", "hour").distinct().withColumn("asked", F.lit(True))
-             .join(firsts, ["symbol", "hour"], "full"))
-    ahead = Window.partitionBy("symbol").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
-    found = (hours.select("symbol", "hour", "asked", F.first("nxt", ignorenulls=True).over(ahead).alias("nxt"))
-             .filter("asked AND nxt IS NOT NULL").select("symbol", "hour", "nxt"))
-    later = waiting.join(found, ["symbol", "hour"]).select(*POSITION_KEY, "nxt")
-    after = same_hour.unionByName(later).select(*POSITION_KEY, "nxt.ts", "nxt.arrival", "nxt.price")
-    return within.unionByName(after)
+    ranges = price_ranges(ticks)
+    t = ticks.select("symbol", "ts", "arrival", "price", _quarter("ts").alias("quarter"))
+    near = (eventful_quarters(held, ranges).join(t, ["symbol", "quarter"]).filter(F.col("ts") > F.col("entry_time"))
+            .select(*POSITION_KEY, "ts", "arrival", "price"))
+    ends = held.select(*POSITION_KEY, _quarter("deadline").alias("quarter"))
+    asked = ends.select("symbol", "quarter").distinct().withColumn("asked", F.lit(True))
+    ahead = Window.partitionBy("symbol").orderBy("quarter").rangeBetween(1, Window.unboundedFollowing)
+    found = (asked.unionByName(ranges.select("symbol", "quarter", "tick"), allowMissingColumns=True)
+             .select("symbol", "quarter", "asked", F.first("tick", ignorenulls=True).over(ahead).alias("next"))
+             .filter("asked AND next IS NOT NULL"))
+    later = ends.join(found, ["symbol", "quarter"]).select(*POSITION_KEY, "next.ts", "next.arrival", "next.price")
+    return near.unionByName(later)
 
 
 def replay_exits(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int = MAX_HOLD_SECONDS) -> DataFrame:
-    """Every candidate tick of every position with the stop before and after it and its exit reason.
+    """Every tick at which a position's stop can move or it can exit, with the stop before and after it and its exit reason.
 
     ``positions`` is distinct on (account, symbol, entry_time).  The stop
     before a tick is the stored stop (0 or NULL means unset) tightened by the
@@ -166,13 +202,12 @@ def replay_exits(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int =
     pos = positions.select(*POSITION_KEY, "direction", F.col("entry_price").cast("double").alias("entry"),
                            F.col("size").cast("double").alias("size"),
                            F.when(F.col("stop_loss") != 0, F.col("stop_loss").cast("double")).alias("init_stop"),
-                           F.col("take_profit").cast("double").alias("target"))
-    cand = candidate_ticks(positions, ticks, max_hold_seconds)
-    x = cand.join(pos, POSITION_KEY)
+                           F.col("take_profit").cast("double").alias("target"),
+                           (F.col("entry_time") + F.make_dt_interval(secs=F.lit(max_hold_seconds))).alias("deadline"))
+    x = candidate_ticks(pos, ticks).join(pos, POSITION_KEY)
     is_long = F.col("direction") == "long"
     price, entry = F.col("price"), F.col("entry")
-    gain = F.when(is_long, ratio(price, entry) - 1).otherwise(1 - ratio(price, entry))
-    x = x.withColumn("level", _level(F.col("direction"), gain, entry))
+    x = x.withColumn("level", _level(F.col("direction"), _gain(is_long, price, entry), entry))
     w = Window.partitionBy(*POSITION_KEY).orderBy("ts", "arrival")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -207,7 +242,7 @@ def trailing_stops(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int
     """Final stop of each position after the ticks before its exit, and how many ticks moved it."""
     r = replay_exits(positions, ticks, max_hold_seconds)
     w = Window.partitionBy(*POSITION_KEY).orderBy("ts", "arrival").rowsBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("_exited", F.max(F.col("exit_reason").isNotNull().cast("int")).over(w))
+    r = r.withColumn("_exited", F.count("exit_reason").over(w))
     # Rows up to and including the exit tick; the exit tick itself does not move the stop.
     r = r.withColumn("_first_exit", (F.col("_exited") == 1) & F.col("exit_reason").isNotNull())
     r = r.filter((F.col("_exited") == 0) | F.col("_first_exit"))

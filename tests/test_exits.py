@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from quantfold.operators import positions as PS
@@ -105,3 +106,24 @@ def test_made_up_book(spark):
         (10, "Z-USDT-SWAP", _t(5, 0, 4), 99.0), (11, "Z-USDT-SWAP", _t(6, 0, 4), 90.0),
     ], "arrival bigint, symbol string, ts timestamp, price double")
     check(spark, positions, ticks)
+
+
+def test_random_books(spark):
+    # Made-up prices that drift through stops, targets and trailing steps, with quiet hours and gaps.
+    rng = random.Random(8)
+    ticks, positions = [], []
+    for s in range(12):
+        price, at = 100.0, _t(0)
+        for i in range(400):
+            at += dt.timedelta(seconds=rng.choice([20, 200, 900, 1800]))
+            price *= 1 + rng.gauss(0, 0.004)
+            ticks.append((len(ticks), f"S{s}", at, price))
+            if rng.random() < 0.08:
+                side, d = rng.choice(["long", "short"]), Decimal(str(round(price, 8)))
+                sign = 1 if side == "long" else -1
+                stop = rng.choice([None, Decimal(0), d * (100 - sign * rng.randint(1, 4)) / 100])
+                goal = rng.choice([Decimal(0), d * (100 + sign * rng.randint(1, 6)) / 100])
+                entered = at + dt.timedelta(seconds=rng.choice([-30, 0, 10]))
+                positions.append((f"a{i}", f"S{s}", side, d, Decimal(1), stop, goal, entered, None, None, at))
+    check(spark, spark.createDataFrame(positions, SC.OPEN_POSITIONS),
+          spark.createDataFrame(ticks, "arrival bigint, symbol string, ts timestamp, price double"))
