@@ -68,7 +68,8 @@ def market_trade_prints(spark: SparkSession, location: str, target: str | None =
     v = v.filter(F.col("trade_id").isNotNull())
     cols = ["symbol", "trade_id", "ts", "price", "size", "side"]
     # A print's time never changes, so its day can partition the table: a run rewrites only the days
-    # its polls cover.  A poll may lack the time; the print then stays on the day it is stored under.
+    # its polls cover.  A poll may lack the time: the print then stays on the day it is stored under, and a
+    # print first stored without a day stays there when a later poll has its time.
     key = ["symbol", "trade_id"]
     rows = store.newest_per_key(v.select(*cols, "arrival"), key, "arrival").withColumn("day", F.to_date("ts"))
     target = target or work_path(spark, "market_trades")
@@ -77,7 +78,10 @@ def market_trade_prints(spark: SparkSession, location: str, target: str | None =
         known = stored.filter(F.col("day").isNotNull()).select(*key, F.col("day").alias("stored_day"))
         undated = (rows.filter(F.col("day").isNull()).join(known, key, "left")
                    .withColumn("day", F.col("stored_day")).drop("stored_day"))
-        rows = rows.filter(F.col("day").isNotNull()).unionByName(undated)
+        without = stored.filter(F.col("day").isNull()).select(*key, F.lit(True).alias("without_day"))
+        dated = (rows.filter(F.col("day").isNotNull()).join(without, key, "left")
+                 .withColumn("day", F.when(F.col("without_day").isNull(), F.col("day"))).drop("without_day"))
+        rows = dated.unionByName(undated)
     return store.keyed_merge(rows, target, key,
                              version="arrival", partition_by=["day"]).select(*cols)
 

@@ -93,7 +93,9 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     ``lateness`` out of order.  An instrument's open position and its unsettled
     ticks are carried over in state.  Ticks that land too late to be replayed
     go to the ``rejects`` table.  Each instrument's events go to the accounts
-    whose position snapshots list it.
+    whose position snapshots list it.  The table at ``target`` holds settled
+    events; those of the last ``lateness``, which late ticks could still change,
+    are added to the result only.
     """
     target, checkpoint = _paths(spark, "position_events", target, checkpoint)
     rejects = rejects or f"{target}_rejects"
@@ -115,9 +117,9 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
     (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     cols = ["account", "symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
+    recent = T.unsettled_events(spark, checkpoint).join(book, "symbol").select(*cols)
     written = store.read_if_exists(spark, target)
-    # No event at all leaves no table: return an empty one with the event columns.
-    return written.select(*cols) if written is not None else spark.createDataFrame([], f"account string, {T.EVENT_SCHEMA}")
+    return recent if written is None else written.select(*cols).unionByName(recent)
 
 
 def model_refresh_stream(spark: SparkSession, folder: str, target: str | None = None,

@@ -40,11 +40,13 @@ def json_object(body: str, schema: str) -> Column:
     """A body that is one JSON object and nothing more, as a struct; NULL otherwise.
 
     The parser alone would take single quotes and ignore text after the closing
-    brace; a field added behind the body is only read when the body ends properly.
+    brace.  So the body is read as one of two fields of an object: the other is
+    only reached when the body ends properly, and text that continues the object
+    behind the body makes a third.
     """
-    framed = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":1}'))
-    parsed = F.from_json(framed, f"struct<body:{schema},end:int>", {"allowSingleQuotes": "false"})
-    return F.when(parsed["end"] == 1, parsed["body"])
+    framed = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":{}}'))
+    parsed = F.from_json(framed, f"map<string,{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, F.try_element_at(parsed, F.lit("body")))
 
 
 def parse(landed: DataFrame, item, *keep: str) -> DataFrame:

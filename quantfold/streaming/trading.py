@@ -18,7 +18,8 @@ watermark, ``LATENESS`` behind the newest tick, has passed them, and are then
 replayed in order.  So the events don't depend on how ticks are split into
 files, as long as none lands later than that.  A tick that lands after newer
 ones of its instrument were replayed comes out as a ``late`` row instead.  The
-ticks of the last ``LATENESS`` are settled when newer ones land.
+ticks of the last ``LATENESS`` are settled when newer ones land; until then
+:func:`unsettled_events` tells what they give as things stand.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -42,6 +43,7 @@ LONG_STEPS = [(0.03, 1.01), (0.02, 1.005), (0.01, 1.0)]
 
 EVENT_SCHEMA = ("symbol string, ts timestamp, arrival bigint, event string, price double, "
                 "stop double, target double, size double, reason string")
+EVENT_COLUMNS = ["symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
 STATE_SCHEMA = ("holding boolean, entry_micros bigint, entry_price double, stop double, target double, "
                 "size double, last_micros bigint, last_arrival bigint, waiting binary")
 #: How long a tick may land behind the newest one; responses can land hours late.
@@ -126,6 +128,22 @@ def _step(state: dict, ts: int, price: float, accepted: bool, size: float, stop_
     return None
 
 
+def _replay(symbol: str, state: dict, ticks: pd.DataFrame) -> list[tuple]:
+    """Events of ticks in time order; ``state`` moves on with them."""
+    out = []
+    for at, row in zip(_micros(ticks), ticks.itertuples(index=False)):
+        stop_frac = float("nan") if pd.isna(row.stop_frac) else float(row.stop_frac)
+        event = _step(state, int(at), float(row.price), bool(row.accepted), float(row.signal_size), stop_frac, float(row.cost_pct))
+        if event:
+            name, stop, target, size, reason = event
+            out.append((symbol, row.ts, int(row.arrival), name, float(row.price), stop, target, size, reason))
+    return out
+
+
+def _micros(ticks: pd.DataFrame) -> pd.Series:
+    return ticks["ts"].astype("datetime64[us]").astype("int64")
+
+
 def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
     """State function: add a micro-batch's ticks of one instrument, and replay those the watermark has passed."""
     state = dict(holding=False, entry_micros=0, entry_price=0.0, stop=0.0, target=0.0, size=0.0,
@@ -137,19 +155,14 @@ def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState)
         waiting = [pd.read_feather(io.BytesIO(kept))]
     ticks = pd.concat([*waiting, *(batch[TICK_COLUMNS] for batch in batches)], ignore_index=True)
     ticks = ticks.drop_duplicates(subset=["arrival"]).sort_values(["ts", "arrival"])
-    micros = ticks["ts"].astype("datetime64[us]").astype("int64")
+    micros = _micros(ticks)
     last = state["last_micros"], state["last_arrival"]
     behind = (micros < last[0]) | ((micros == last[0]) & (ticks["arrival"] <= last[1]))
     out = [(key[0], row.ts, int(row.arrival), LATE, float(row.price), None, None, None, "newer ticks were replayed")
            for row in ticks[behind].itertuples(index=False) if row.arrival != last[1]]
     ticks, micros = ticks[~behind], micros[~behind]
     passed = micros <= group.getCurrentWatermarkMs() * 1000
-    for at, row in zip(micros[passed], ticks[passed].itertuples(index=False)):
-        stop_frac = float("nan") if pd.isna(row.stop_frac) else float(row.stop_frac)
-        event = _step(state, int(at), float(row.price), bool(row.accepted), float(row.signal_size), stop_frac, float(row.cost_pct))
-        if event:
-            name, stop, target, size, reason = event
-            out.append((key[0], row.ts, int(row.arrival), name, float(row.price), stop, target, size, reason))
+    out += _replay(key[0], state, ticks[passed])
     if passed.any():
         state.update(last_micros=int(micros[passed].iloc[-1]), last_arrival=int(ticks["arrival"][passed].iloc[-1]))
     waiting = ticks[~passed].reset_index(drop=True)
@@ -158,7 +171,7 @@ def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState)
     group.update((*state.values(), kept.getvalue()))
     if len(waiting):
         group.setTimeoutTimestamp(int(micros[~passed].min() // 1000) + 1)
-    yield pd.DataFrame(out, columns=["symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"])
+    yield pd.DataFrame(out, columns=EVENT_COLUMNS)
 
 
 def position_events(inputs: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -172,3 +185,20 @@ def position_events(inputs: DataFrame, lateness: str = LATENESS) -> DataFrame:
     never = F.lit("2200-01-01").cast("timestamp").alias("at", metadata={"spark.watermarkDelayMs": 0})
     return marked.select(*inputs.columns, never).groupBy("symbol").applyInPandasWithState(
         replay_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def unsettled_events(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Events of the ticks that still wait in the state of a stopped :func:`position_events` stream.
+
+    They are provisional: the stream gives them itself once newer ticks have
+    landed, or others if ticks land in between.  The state stays as it is.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+                out += _replay(row["symbol"], row, pd.read_feather(io.BytesIO(row["waiting"])))
+            yield pd.DataFrame(out, columns=EVENT_COLUMNS)
+
+    states = spark.read.format("statestore").load(checkpoint)
+    return states.select("key.symbol", "value.groupState.*").mapInPandas(run, EVENT_SCHEMA)

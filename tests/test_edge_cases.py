@@ -16,6 +16,7 @@ from quantfold.operators import reports as RP
 from quantfold.plans import market, model, streams
 from quantfold.sources import responses as R
 from quantfold.sources import store
+from quantfold.sources.schemas import MARKET_RESPONSES
 
 DAY = dt.datetime(2024, 3, 2)
 
@@ -23,10 +24,24 @@ DAY = dt.datetime(2024, 3, 2)
 def test_only_whole_json_objects_are_usable(spark):
     # Bodies corrupted on purpose.
     bodies = ['{"code":"0","data":[]}', "{'code':'0'}", '{"code":"0"} x', '{"code":"0"} {"code":"0"}', '{"code":"0"}}', "[1]", "", None,
-              ' {"code":"0"}\n', '{"code":"7","msg":"no"}', '{"msg":"x"}']
+              ' {"code":"0"}\n', '{"code":"7","msg":"no"}', '{"msg":"x"}',
+              '{"code":"0","data":[]},"x":1', '{"code":"0"},"x":{}', '{"code":"0"},"body":{"code":"0"}']
     landed = spark.createDataFrame([(i, DAY, b) for i, b in enumerate(bodies)], "arrival long, received_at timestamp, body string")
     rejects = {r["arrival"]: (r["code"], r["msg"]) for r in R.response_rejects({"x": landed}).collect()}
-    assert rejects == {i: (None, None) for i in (1, 2, 3, 4, 5, 6, 7)} | {9: ("7", "no"), 10: (None, "x")}
+    assert rejects == {i: (None, None) for i in (1, 2, 3, 4, 5, 6, 7, 11, 12, 13)} | {9: ("7", "no"), 10: (None, "x")}
+
+
+def test_a_trade_print_polled_with_and_without_its_time_is_one(spark, tmp_path):
+    # Made-up polls: print 1 first lacks its time, print 2 loses it later.
+    ms = str(int(DAY.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+    target = str(tmp_path / "prints")
+    for poll, times in enumerate([("", ms), (ms, ""), ("", ms)], 1):
+        items = ",".join(f'{{"instId":"X","tradeId":"{i}","px":"{poll}","sz":"1","side":"buy","ts":"{t}"}}' for i, t in enumerate(times, 1))
+        folder = tmp_path / f"poll-{poll}"
+        spark.createDataFrame([(poll, "trades", "X", DAY, f'{{"code":"0","msg":"","data":[{items}]}}')], MARKET_RESPONSES).write.parquet(
+            str(folder / "market_responses.parquet"))
+        rows = market.market_trade_prints(spark, str(folder), target).collect()
+        assert sorted((r["trade_id"], r["price"]) for r in rows) == [("1", poll), ("2", poll)]
 
 
 def test_every_signal_gets_a_funding_verdict(spark):

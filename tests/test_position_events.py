@@ -96,6 +96,17 @@ def replayed(spark, events, work: str) -> list[tuple]:
     return sorted(((r.symbol, r.arrival, r.event, r.reason) for r in rows), key=lambda e: e[:2])
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 2])
+def test_newest_ticks_count_as_things_stand(spark, files_per_batch):
+    rows = [r for r in made_up_ticks() if r["symbol"] != "W-USDT-SWAP"]  # nothing newer settles the last ticks
+    pdf = pd.DataFrame(rows)
+    stream, work = landed(spark, [pdf[i::5] for i in range(5)], files_per_batch)
+    settled = replayed(spark, T.position_events(stream), work)
+    recent = T.unsettled_events(spark, os.path.join(work, "ck")).collect()
+    events = settled + [(r.symbol, r.arrival, r.event, r.reason) for r in recent]
+    assert recent and sorted(events, key=lambda e: e[:2]) == plain_loop(rows)
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 64])
 def test_many_files_out_of_time_order(spark, files_per_batch):
     # Made-up prices: 70 files, the newest ticks in the first; the ticks lie up to 11 hours out of order.
