@@ -1,6 +1,6 @@
 """Katz backoff language model: how likely each text is, given the n-grams of the training texts.
 
-Documents are gathered into slices of about a million tokens, which stay
+Documents are gathered into slices of half a million tokens, which stay
 where they are.  What a slice needs to know of the whole corpus (how often
 its n-grams occur, how much probability its contexts leave) it asks of
 tables split by n-gram: it sends each of its distinct n-grams once, with its
@@ -23,11 +23,20 @@ from pyspark.sql import functions as F
 from quantfold.llm.storage import stored
 from quantfold.llm.text import shingle_codes, slices, texts, word_codes
 
-SLICE = 1 << 20  # tokens
+SLICE = 1 << 19  # tokens
 SHARE = 1 << 21  # n-grams of all slices that one task adds up
 CUT = 5  # counts up to this are discounted
 BEGIN, END = b"\n", b" "  # no word holds white space
-ANSWERS = "slice long, bucket long, totals binary, first binary, tally array<long>"
+ANSWERS = "slice long, bucket long, n long, totals binary, first binary, tally array<long>"
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all first bytes before all second ones: bytes that are mostly equal compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def gather(docs: DataFrame, held_out: str) -> DataFrame:
@@ -41,7 +50,7 @@ def gather(docs: DataFrame, held_out: str) -> DataFrame:
             held, lengths = pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64()))
             return pa.RecordBatch.from_arrays(
                 [pa.array([ids], pa.list_(pa.int64())), held, lengths, pa.array([codes.tobytes()]),
-                 pa.array([np.array(tokens, np.uint32).tobytes()])], ["ids", "held", "lengths", "codes", "tokens"])
+                 pa.array([planes(np.array(tokens, np.uint32))])], ["ids", "held", "lengths", "codes", "tokens"])
 
         for batch in slices(batches):
             for doc_id, held, text in zip(batch.column("doc_id").to_pylist(), batch.column("held").to_pylist(), texts(batch)):
@@ -67,7 +76,7 @@ class Slice:
         self.ids, self.row = row["ids"], row
         self.lengths = np.array(row["lengths"])
         self.trains = np.repeat(~np.array(row["held"]), self.lengths)
-        codes = np.frombuffer(row["codes"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
+        codes = np.frombuffer(row["codes"], np.uint64)[numbers(row["tokens"], np.uint32)]
         # Begin marks before each document, so that no n-gram reaches into the one before.
         pad = order - 1
         self.at = np.arange(len(codes)) + pad * np.repeat(np.arange(1, len(self.lengths) + 1), self.lengths)
@@ -89,9 +98,9 @@ class Slice:
     def told(self, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
         """Totals of the distinct codes asked for, in their order, and which of them are this slice's to add up."""
         parts = sorted(self.row[name], key=lambda part: part["bucket"])
-        counts = [np.frombuffer(part["first"], bool) for part in parts]
-        totals = [np.frombuffer(part["totals"], kind).reshape(-1, len(first)) for part, first in zip(parts, counts)]
-        return np.concatenate(totals, axis=1), np.concatenate(counts)
+        first = [np.unpackbits(np.frombuffer(part["first"], np.uint8), count=part["n"]).astype(bool) for part in parts]
+        totals = [numbers(part["totals"], kind).reshape(-1, part["n"]) for part in parts]
+        return np.concatenate(totals, axis=1), np.concatenate(first)
 
 
 @dataclass(frozen=True)
@@ -150,21 +159,12 @@ def chances(part: Slice, levels: list[Level], order: int) -> np.ndarray:
     return np.where(counts > 0, level.discounted(counts) / whole, weight * shorter)
 
 
-def packed(codes: np.ndarray) -> bytes:
-    """Sorted codes as steps, byte by byte: the high bytes are zero and compress to nothing."""
-    return np.diff(codes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(steps: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def split(codes: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Sorted codes and their values by bucket; buckets are ranges of codes."""
+    """Sorted codes, as steps from one to the next, and their values by bucket; buckets are ranges of codes."""
     ends = np.searchsorted(codes, np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64))
     for bucket, (start, end) in enumerate(zip([0, *ends], [*ends, len(codes)])):
         if start < end:
-            yield bucket, packed(codes[start:end]), np.ascontiguousarray(values[:, start:end]).tobytes()
+            yield bucket, planes(np.diff(codes[start:end], prepend=np.uint64(0))), planes(values[:, start:end])
 
 
 def totals(asked: DataFrame, kind: type, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -174,9 +174,9 @@ def totals(asked: DataFrame, kind: type, answer: Callable[[np.ndarray], np.ndarr
     the first sums of a bucket, on one of its rows.
     """
     def add(table: pa.Table) -> pa.Table:
-        codes = [unpacked(value.as_py()) for value in table.column("codes")]
+        codes = [np.cumsum(numbers(value.as_py(), np.uint64), dtype=np.uint64) for value in table.column("codes")]
         ends = np.cumsum([0, *map(len, codes)])
-        values = np.concatenate([np.frombuffer(value.as_py(), kind).reshape(-1, len(own))
+        values = np.concatenate([numbers(value.as_py(), kind).reshape(-1, len(own))
                                  for value, own in zip(table.column("values"), codes)], axis=1)
         distinct, first, place = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
         sums = np.array([np.bincount(place, value, len(distinct)) for value in values])
@@ -186,10 +186,11 @@ def totals(asked: DataFrame, kind: type, answer: Callable[[np.ndarray], np.ndarr
         tally = [int(sums[0].sum()), int((sums[0] > 0).sum()), *times[1:CUT + 2].tolist()]
         sums = answer(sums)
         parts = [place[a:b] for a, b in zip(ends, ends[1:])]
-        return pa.table([table.column("slice"), table.column("bucket"), pa.array([sums[:, p].tobytes() for p in parts]),
-                         pa.array([is_first[a:b].tobytes() for a, b in zip(ends, ends[1:])]),
+        return pa.table([table.column("slice"), table.column("bucket"), pa.array(list(map(len, codes)), pa.int64()),
+                         pa.array([planes(sums[:, p]) for p in parts]),
+                         pa.array([np.packbits(is_first[a:b]).tobytes() for a, b in zip(ends, ends[1:])]),
                          pa.array([tally] + [None] * (len(parts) - 1), pa.list_(pa.int64()))],
-                        names=["slice", "bucket", "totals", "first", "tally"])
+                        names=["slice", "bucket", "n", "totals", "first", "tally"])
 
     return asked.groupBy("bucket").applyInArrow(add, ANSWERS)
 
@@ -222,7 +223,7 @@ def score_texts(docs: DataFrame, held_out: str, order: int = 2) -> DataFrame:
                                            pa.array(codes), pa.array(values)], ["slice", "bucket", "codes", "values"])
 
     def answered(known: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-        told = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "totals", "first")).alias(name))
+        told = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "n", "totals", "first")).alias(name))
         return known.join(told, "slice")
 
     known = parts
