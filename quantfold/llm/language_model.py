@@ -1,6 +1,6 @@
 """Katz backoff language model: how likely each text is, given the n-grams of the training texts.
 
-Documents are gathered into slices of half a million tokens, which stay
+Documents are gathered into slices of some 800,000 tokens, which stay
 where they are.  What a slice needs to know of the whole corpus (how often
 its n-grams occur, how much probability its contexts leave) it asks of
 tables split by n-gram: it sends each of its distinct n-grams once, with its
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quantfold.llm.storage import stored
 from quantfold.llm.text import shingle_codes, slices, texts, word_codes
 
-SLICE = 1 << 19  # tokens
+SLICE = 3 << 18  # tokens
 SHARE = 1 << 21  # n-grams of all slices that one task adds up
 CUT = 5  # counts up to this are discounted
 BEGIN, END = b"\n", b" "  # no word holds white space
@@ -31,11 +31,16 @@ ANSWERS = "slice long, bucket long, n long, totals binary, first binary, tally a
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all first bytes before all second ones: bytes that are mostly equal compress to nothing."""
+    """Whole numbers byte by byte, all first bytes before all second ones: bytes that are mostly equal compress to
+    nothing.  Fractions stay as they are, since the same few come up again and again."""
+    if values.dtype.kind == "f":
+        return np.ascontiguousarray(values).tobytes()
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def numbers(data: bytes, kind: type) -> np.ndarray:
+    if np.dtype(kind).kind == "f":
+        return np.frombuffer(data, kind)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
