@@ -100,7 +100,7 @@ def candles(spark: SparkSession, location: str, stored: str | None = None) -> Da
     """The final one-minute candle table: the one the candle stream keeps at ``stored``, where there is
     one, else decoded from the landed responses."""
     kept = store.read_if_exists(spark, stored) if stored else None
-    return M.candle_table(R.candle_versions(R.by_arrival(table(spark, location, "candle_responses")))) if kept is None else kept
+    return M.candle_table(R.candle_versions(R.spread(table(spark, location, "candle_responses")))) if kept is None else kept
 
 
 def funding(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def candles_between(spark: SparkSession, location: str, stored: str | None = Non
 def latest_candles(spark: SparkSession, location: str) -> DataFrame:
     """Newest candle per instrument.  The final table's newest row is the version of greatest
     (ts, arrival), so one aggregate over the versions finds it without building the table."""
-    versions = R.candle_versions(R.by_arrival(table(spark, location, "candle_responses"))).filter(F.col("ts").isNotNull())
+    versions = R.candle_versions(R.spread(table(spark, location, "candle_responses"))).filter(F.col("ts").isNotNull())
     return M.latest_row(versions.select(*M.CANDLE_COLUMNS), "symbol", ["ts", "arrival"]).select(*M.CANDLE_COLUMNS)
 
 

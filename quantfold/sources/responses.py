@@ -10,6 +10,8 @@ position, all inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,31 +30,37 @@ def distinct_responses(landed: DataFrame) -> DataFrame:
     body (ticks, balances, positions, orders) decode first and drop copies
     on the decoded key instead.
     """
-    return by_arrival(landed).dropDuplicates(["arrival"])
+    tasks = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return landed.repartition(tasks, "arrival").dropDuplicates(["arrival"])
+
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Landed rows over at least as many tasks as the session has cores, as parsing costs far more than reading.
 
-def by_arrival(landed: DataFrame) -> DataFrame:
-    """Landed rows dealt over the session's shuffle partitions, as parsing costs far more than reading."""
-    return landed.repartition(int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "arrival")
+    A table of many files already is; its bodies are parsed where they are read and never shuffled.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    return landed if landed.rdd.getNumPartitions() >= cores else landed.repartition(cores)
 
 
 def json_object(body: str, schema: str) -> Column:
-    """A body that is one JSON object and nothing more, as a struct; NULL otherwise.
+    """A body that is one JSON object and nothing more, as an array of one struct; the struct is NULL otherwise.
 
     The parser alone would take single quotes and ignore text after the closing
     brace.  So the body is read as one of two fields of an object: the other is
     only reached when the body ends properly, and text that continues the object
-    behind the body makes a third.
+    behind the body makes a third.  The array is meant for ``inline``: unlike a
+    projection, it is never merged with the steps that read the fields, each of
+    which would parse the body again.
     """
     framed = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":{}}'))
     parsed = F.from_json(framed, f"map<string,{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, F.try_element_at(parsed, F.lit("body")))
+    return F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, F.try_element_at(p, F.lit("body"))))
 
 
 def parse(landed: DataFrame, item, *keep: str) -> DataFrame:
-    """Landed rows with the body parsed into ``code``, ``msg`` and ``data``."""
-    env = json_object("body", SC.envelope(item).simpleString())
-    return landed.select(*keep, env.alias("env")).select(*keep, "env.code", "env.msg", "env.data")
+    """Landed rows with the body parsed once into ``code``, ``msg`` and ``data``, all NULL where it is no JSON object."""
+    return landed.select(*keep, F.inline(json_object("body", SC.envelope(item).simpleString())))
 
 
 def usable(landed: DataFrame, item, *keep: str) -> DataFrame:
@@ -69,10 +77,19 @@ def _el(i: int) -> Column:
     return F.try_element_at(F.col("item"), F.lit(i + 1))
 
 
+def parsed_candles(candle_responses: DataFrame) -> DataFrame:
+    """Candle responses with their bodies parsed, unusable ones too."""
+    return parse(candle_responses, SC.CANDLE_ITEM, "arrival", "symbol", "received_at")
+
+
 def candle_versions(candle_responses: DataFrame) -> DataFrame:
     """Every candle in every usable candle response (copies not removed)."""
-    r = usable(candle_responses, SC.CANDLE_ITEM, "arrival", "symbol", "received_at")
-    x = _explode(r, "arrival", "symbol", "received_at")
+    return candle_rows(parsed_candles(candle_responses))
+
+
+def candle_rows(parsed: DataFrame) -> DataFrame:
+    """Every candle of the usable ones among parsed candle responses."""
+    x = _explode(parsed.filter(F.col("code") == "0"), "arrival", "symbol", "received_at")
     return x.select(
         "arrival", F.col("position").cast("int").alias("position"), "symbol",
         epoch_millis(_el(0)).alias("ts"),
@@ -86,10 +103,19 @@ def decode_candles(candle_responses: DataFrame) -> DataFrame:
     return candle_versions(distinct_responses(candle_responses))
 
 
+def parsed_funding(funding_responses: DataFrame) -> DataFrame:
+    """Funding responses with their bodies parsed, unusable ones too."""
+    return parse(funding_responses, SC.FUNDING_ITEM, "arrival", "symbol", "received_at")
+
+
 def funding_versions(funding_responses: DataFrame) -> DataFrame:
     """Every funding record in every usable funding response (copies not removed)."""
-    r = usable(funding_responses, SC.FUNDING_ITEM, "arrival", "symbol", "received_at")
-    x = _explode(r, "arrival", "symbol", "received_at")
+    return funding_rows(parsed_funding(funding_responses))
+
+
+def funding_rows(parsed: DataFrame) -> DataFrame:
+    """Every funding record of the usable ones among parsed funding responses."""
+    x = _explode(parsed.filter(F.col("code") == "0"), "arrival", "symbol", "received_at")
     return x.select("arrival", F.col("position").cast("int").alias("position"), "symbol",
                     epoch_millis("item.fundingTime").alias("funding_time"),
                     to_double("item.fundingRate").alias("funding_rate"),
@@ -218,14 +244,12 @@ def listed_swaps(market_responses: DataFrame, state: str | None = "live") -> Dat
 
 def response_rejects(sources: dict[str, DataFrame]) -> DataFrame:
     """Landed responses that cannot be used: not a JSON object, or code missing or not "0"."""
-    head = "struct<code:string,msg:string>"
-    parts = []
-    for name, landed in sources.items():
-        env = json_object("body", head)
-        parts.append(landed.select(F.lit(name).alias("source"), "arrival", "received_at",
-                                   env["code"].alias("code"), env["msg"].alias("msg")))
-    allr = parts[0]
-    for p in parts[1:]:
-        allr = allr.unionByName(p)
-    bad = allr.filter(F.col("code").isNull() | (F.col("code") != "0"))
-    return bad.dropDuplicates(["source", "arrival"]).select("source", "arrival", "received_at", "code", "msg")
+    head = json_object("body", "struct<code:string,msg:string>")
+    parts = [rejected(landed.select("arrival", "received_at", F.inline(head)), name) for name, landed in sources.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rejected(parsed: DataFrame, source: str) -> DataFrame:
+    """The unusable ones among parsed responses, one row per arrival."""
+    bad = parsed.filter(F.col("code").isNull() | (F.col("code") != "0")).dropDuplicates(["arrival"])
+    return bad.select(F.lit(source).alias("source"), "arrival", "received_at", "code", "msg")

@@ -54,21 +54,23 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     w.start().awaitTermination()
 
 
-def _quarantine(batch: DataFrame, source: str, rejects_path: str | None) -> None:
+def _quarantine(parsed: DataFrame, source: str, rejects_path: str | None) -> None:
     if rejects_path is None:
         return
     # A response's landing day never changes, so it partitions the quarantine: a batch rewrites only
     # the days it landed on.
-    bad = R.response_rejects({source: batch}).withColumn("day", F.to_date("received_at"))
+    bad = R.rejected(parsed, source).withColumn("day", F.to_date("received_at"))
     store.keyed_merge(bad, rejects_path, ["source", "arrival"], partition_by=["day"])
 
 
 def candle_handler(target: str, rejects_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """Micro-batch step: newest version per (symbol, minute), merged into ``target`` by day."""
     def run(batch: DataFrame, epoch_id: int) -> None:
-        rows = M.candle_table(R.candle_versions(batch)).withColumn("day", F.to_date("ts"))
+        parsed = R.parsed_candles(R.spread(batch)).persist()
+        rows = M.candle_table(R.candle_rows(parsed)).withColumn("day", F.to_date("ts"))
         store.keyed_merge(rows, target, ["symbol", "ts"], version="arrival", partition_by=["day"])
-        _quarantine(batch, "candle_responses", rejects_path)
+        _quarantine(parsed, "candle_responses", rejects_path)
+        parsed.unpersist()
     return run
 
 
@@ -82,7 +84,8 @@ def funding_handler(target: str, rejects_path: str | None = None,
     so a revised rate counts only in its latest version.
     """
     def run(batch: DataFrame, epoch_id: int) -> None:
-        rows = M.funding_table(R.funding_versions(batch)).withColumn("month", _month("funding_time"))
+        parsed = R.parsed_funding(R.spread(batch)).persist()
+        rows = M.funding_table(R.funding_rows(parsed)).withColumn("month", _month("funding_time"))
         merged = store.keyed_merge(rows, target, ["symbol", "funding_time"], version="arrival",
                                    partition_by=["month"])
         if daily_target is not None:
@@ -91,7 +94,8 @@ def funding_handler(target: str, rejects_path: str | None = None,
                        .join(touched, ["symbol", "month", "day"], "left_semi"))
             stats = M.daily_funding_stats(current).withColumn("month", _month("day"))
             store.keyed_merge(stats, daily_target, ["symbol", "day"], partition_by=["month"])
-        _quarantine(batch, "funding_responses", rejects_path)
+        _quarantine(parsed, "funding_responses", rejects_path)
+        parsed.unpersist()
     return run
 
 
