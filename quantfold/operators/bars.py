@@ -141,10 +141,10 @@ def volatility_quintiles(features: DataFrame, n: int = 5) -> DataFrame:
     return features.select("symbol", "trade_date", "daily_range", F.ntile(n).over(w).alias("quintile"))
 
 
-def close_returns(bars: DataFrame) -> DataFrame:
-    """Close-to-close return (a fraction) with the previous and next bar's return."""
+def close_returns(bars: DataFrame, *keep: str) -> DataFrame:
+    """Close-to-close return (a fraction) with the previous and next bar's return, and the columns to ``keep``."""
     w = by_symbol()
-    r = bars.select("symbol", "trade_date", "close",
+    r = bars.select("symbol", "trade_date", "close", *keep,
                     (ratio(F.col("close"), F.lag("close").over(w)) - 1).alias("close_return"))
     return r.select("*", F.lag("close_return").over(w).alias("prev_return"),
                     F.lead("close_return").over(w).alias("next_return"))
@@ -158,12 +158,12 @@ def return_pattern(prev: Column, cur: Column) -> Column:
             .otherwise(L.RISE_FALL))
 
 
-def close_return_patterns(bars: DataFrame) -> DataFrame:
-    """Bars labelled with their two-day return pattern and next-day return."""
-    r = close_returns(bars).filter(F.col("prev_return").isNotNull() & F.col("close_return").isNotNull())
+def close_return_patterns(bars: DataFrame, *keep: str) -> DataFrame:
+    """Bars labelled with their two-day return pattern and next-day return, and the columns to ``keep``."""
+    r = close_returns(bars, *keep).filter(F.col("prev_return").isNotNull() & F.col("close_return").isNotNull())
     return r.select("symbol", "trade_date", L.weekday_name("trade_date").alias("week_period"),
                     "close_return", "prev_return", "next_return",
-                    return_pattern(F.col("prev_return"), F.col("close_return")).alias("pattern"))
+                    return_pattern(F.col("prev_return"), F.col("close_return")).alias("pattern"), *keep)
 
 
 def price_shapes(bars: DataFrame) -> DataFrame:

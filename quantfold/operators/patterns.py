@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quantfold.functions import labels as L
 from quantfold.functions.numeric import ratio
 from quantfold.functions.timeutil import minus, ts_lit
-from quantfold.operators.bars import close_return_patterns
+from quantfold.operators.bars import by_symbol, close_return_patterns
 
 CELL = ["symbol", "week_period", "pattern"]
 STAT_COLUMNS = ["cases", "avg_next_return", "next_day_win_rate", "avg_current_return", "avg_movement"]
@@ -48,6 +48,46 @@ def pattern_stats(bars: DataFrame, digits: int = 2) -> DataFrame:
         F.round(F.avg(F.abs("close_return")) * 100, digits).alias("avg_movement")))
 
 
+#: What a cell's statistics are computed from; sums of parts add up to those of the whole.
+CELL_SUMS = ["cases", "next_sum", "wins", "return_sum", "movement_sum"]
+
+
+def _cell_sums(patterns: DataFrame, *keys: str) -> DataFrame:
+    return patterns.filter(F.col("next_return").isNotNull()).groupBy(*keys, "week_period", "pattern").agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("next_return").alias("next_sum"),
+        F.sum((F.col("next_return") > 0).cast("bigint")).alias("wins"),
+        F.sum("close_return").alias("return_sum"), F.sum(F.abs("close_return")).alias("movement_sum"))
+
+
+def year_summaries(bars: DataFrame) -> DataFrame:
+    """Mergeable statistics of each symbol's years: one row per (symbol, year).
+
+    ``bars`` has symbol, year, trade_date and close, and all bars of each year
+    it holds.  ``cells`` sums the bars whose two predecessors and successor lie
+    in the same year.  ``edges`` are the year's first and last three closes,
+    from which :func:`stats_from_years` finds what happened across years.
+    """
+    key = F.struct("symbol", "year").alias("symbol")
+    inner = _cell_sums(close_return_patterns(bars.select(key, "trade_date", "close")), "symbol")
+    cells = inner.groupBy("symbol").agg(F.collect_list(F.struct("week_period", "pattern", *CELL_SUMS)).alias("cells"))
+    days = F.array_sort(F.collect_list(F.struct("trade_date", "close")))
+    edges = (bars.groupBy(key).agg(days.alias("d"))
+             .select("symbol", F.expr("filter(d, (x, i) -> i < 3 or i >= size(d) - 3)").alias("edges")))
+    return edges.join(cells, "symbol", "left").select("symbol.symbol", "symbol.year", "edges", "cells")
+
+
+def stats_from_years(years: DataFrame, digits: int = 2) -> DataFrame:
+    """:func:`pattern_stats` of whole histories, from the summaries of all their years."""
+    w = by_symbol()
+    edges = years.select("symbol", F.inline("edges")).withColumn(
+        "across", F.year(F.lag("trade_date", 2).over(w)) != F.year(F.lead("trade_date").over(w)))
+    across = _cell_sums(close_return_patterns(edges, "across").filter("across"), "symbol")
+    parts = years.select("symbol", F.inline("cells")).unionByName(across)
+    total = parts.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in CELL_SUMS])
+    return total.select(*CELL, "cases", *[F.round(F.col(part) / F.col("cases") * 100, digits).alias(name)
+                                          for part, name in zip(CELL_SUMS[1:], STAT_COLUMNS[1:])])
+
+
 def pattern_stats_from_trades(trades: DataFrame, as_of: datetime, days: int = 90,
                               digits: int = 4) -> DataFrame:
     """The same statistics rebuilt from closed trades of the last ``days`` days.

@@ -128,9 +128,9 @@ def model_refresh_stream(spark: SparkSession, folder: str, target: str | None =
     """Keep the weekday-pattern model current from daily bars read as a stream.
 
     The model starts as the newest stored snapshot cell per (symbol, weekday,
-    pattern) with English labels; every micro-batch recomputes the symbols it
-    touched from their whole history and merges those cells, stamped with the
-    as-of refresh time.  With ``processing_time`` (e.g. "8 hours") the
+    pattern) with English labels.  Every micro-batch adds its bars to the
+    statistics kept beside the model, by symbol and year, and renews the cells of
+    its symbols, stamped with the as-of refresh time; no symbol's history is read again.  With ``processing_time`` (e.g. "8 hours") the
     query keeps running on that schedule; by default it processes what has
     landed and stops.
     """
@@ -138,8 +138,10 @@ def model_refresh_stream(spark: SparkSession, folder: str, target: str | None =
     if store.read_if_exists(spark, target) is None:
         seed = P.newest_cells(table(spark, folder, "pattern_snapshots")).select(*P.MODEL_COLUMNS)
         store.overwrite_table(seed, target)
+    if store.read_if_exists(spark, f"{target}_start") is None:
+        store.overwrite_table(spark.read.parquet(target), f"{target}_start")
     stream = U.read_landed(spark, folder, "daily_bars", glob, files_per_batch)
-    handler = U.model_refresh_handler(spark, folder, glob, target, AS_OF)
+    handler = U.model_refresh_handler(target, AS_OF)
     if processing_time:
         (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(processingTime=processing_time).start())

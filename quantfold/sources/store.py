@@ -81,7 +81,7 @@ def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str |
     else:
         existing = existing.select(*batch.columns)
         if partition_by:
-            existing = _touched(existing, batch, partition_by)
+            existing = touched_partitions(existing, batch, partition_by)
         if version:
             merged = newest_per_key(existing.unionByName(batch), keys, version)
         else:
@@ -99,7 +99,7 @@ def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str |
     return spark.read.schema(batch.schema).parquet(path)
 
 
-def _touched(existing: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
+def touched_partitions(existing: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
     """Stored rows of the partitions the batch has rows in.
 
     The partitions' values, a short list, become a filter, so Spark opens no other partition.

@@ -111,14 +111,26 @@ def tick_handler(target: str) -> Callable[[DataFrame, int], None]:
     return run
 
 
-
-def model_refresh_handler(spark: SparkSession, bars_folder: str, bars_glob: str | None, target: str,
-                          as_of: datetime) -> Callable[[DataFrame, int], None]:
-    """Micro-batch step: recompute the weekday-pattern statistics of every symbol the batch touched,
-    from that symbol's whole landed history, and merge the cells into the model at ``target``."""
+def model_refresh_handler(target: str, as_of: datetime) -> Callable[[DataFrame, int], None]:
+    """Micro-batch step: bring the weekday-pattern model at ``target`` up to date with new or revised bars.
+
+    Closes are kept by year, with mergeable statistics of every symbol's year.
+    A batch reads and summarises only the years its bars fall in; the cells of
+    its symbols are then summed over their years' summaries.  A later bar of
+    the same day replaces the earlier one.  Cells that no bar supports keep
+    what the model started with, stored at ``<target>_start``.
+    """
     def run(batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("symbol").distinct()
-        history = spark.read.schema(TABLES["daily_bars"]).parquet(landed_path(bars_folder, bars_glob)).join(touched, "symbol", "left_semi")
-        cells = P.stamp_cells(P.pattern_stats(distinct_bars(history)), as_of)
-        store.keyed_merge(cells, target, P.CELL)
+        spark = batch.sparkSession
+        bars = (distinct_bars(batch.filter(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()))
+                .select("symbol", "trade_date", "close", F.year("trade_date").alias("year")))
+        closes = store.keyed_merge(bars, f"{target}_closes", ["symbol", "trade_date"], partition_by=["year"])
+        touched = bars.select("symbol", "year").distinct().persist()
+        changed = store.touched_partitions(closes, touched, ["year"]).join(touched, ["symbol", "year"], "left_semi")
+        years = store.keyed_merge(P.year_summaries(changed), f"{target}_years", ["symbol", "year"], partition_by=["year"])
+        symbols = touched.select("symbol").distinct()
+        start = spark.read.parquet(f"{target}_start").join(symbols, "symbol", "left_semi")
+        stats = P.stats_from_years(years.join(symbols, "symbol", "left_semi"))
+        store.keyed_merge(P.refresh_model(start, stats, as_of), target, ["symbol"])
+        touched.unpersist()
     return run

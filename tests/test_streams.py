@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from quantfold.plans import market as M
@@ -77,3 +78,35 @@ def test_model_refresh_stream_equals_batch_refresh(spark, sf001):
     out = ST.model_refresh_stream(spark, landing, os.path.join(work, "model"), os.path.join(work, "ck"),
                                   glob="daily_bars-*.parquet", files_per_batch=1)
     assert_same_rows(out, sf001, PATTERN_MODEL_REFRESH_SQL)
+
+
+def test_revised_bars_refresh_the_model_like_a_full_run(spark):
+    """Bars made up for the test: gaps of years, years of one to six bars, a revised close and a late old bar."""
+    from datetime import date, datetime, timedelta
+    from quantfold.operators import patterns as P
+    from quantfold.operators.bars import distinct_bars
+    from quantfold.sources.schemas import TABLES
+    days = [date(2019, 12, 27) + timedelta(k) for k in range(9)] + [date(2021, 6, 1)] + [date(2022, 12, 30) + timedelta(k) for k in range(8)]
+    bars = {("A-USD", d): 100.0 + (k * 37) % 11 for k, d in enumerate(days)}
+    bars |= {("B-USD", d): 50.0 + (k * 17) % 7 for k, d in enumerate(days[3:])}
+    late = ("A-USD", date(2021, 6, 2))
+    batches = [dict(list(bars.items())[::2]), dict(list(bars.items())[1::2]), {("A-USD", date(2020, 1, 1)): 140.0, late: 90.0}]
+
+    def frame(rows):
+        schema = TABLES["daily_bars"]
+        made = spark.createDataFrame([(s, d, c) for (s, d), c in rows.items()], "symbol string, trade_date date, close double")
+        return made.select(*[made[f.name].cast(f.dataType) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schema.fields])
+
+    target = os.path.join(tempfile.mkdtemp(prefix="model-"), "model")
+    as_of = datetime(2024, 1, 1)
+    empty = P.stamp_cells(P.pattern_stats(distinct_bars(frame(bars))), as_of).limit(0)
+    empty.write.parquet(f"{target}_start")
+    handler = U.model_refresh_handler(target, as_of)
+    landed = {}
+    for epoch, rows in enumerate([*batches, batches[1] | batches[2]]):   # the last repeats bars
+        handler(frame(rows), epoch)
+        landed |= rows
+        full = P.stamp_cells(P.pattern_stats(distinct_bars(frame(landed))), as_of)
+        assert sorted(map(tuple, spark.read.parquet(target).select(full.columns).collect())) == sorted(map(tuple, full.collect()))
+    assert landed[late] == 90.0 and full.count() > 5
