@@ -3,10 +3,12 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers in
 their full form.  The field labels all words with a digit or an ``@``; other
 words cannot be personal data of these kinds.  Neighbouring words share a
-potential, and so do repeated or similar words however far apart, so a number
-written out once is recognised where it comes again in a shorter form.
-Loopy message passing runs over all documents of a batch at once.  The field
-is fitted by pseudo-likelihood on what the patterns find in a bounded sample.
+potential, and all mentions of one number or name, however far apart, share one
+with a common node.  That node is settled where a pattern finds a mention, so a
+number written out once is recognised wherever it comes again in a shorter form.
+Loopy message passing runs over all documents of a batch at once, in arrays
+of some 200 bytes a word.  The field is fitted by pseudo-likelihood on what the
+patterns find in a bounded sample.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCS = 4_000
 CERTAINTY = 0.95
 PASSES = 10
+#: So many words are looked at, or messages computed, at a time.
+PIECE = 1 << 16
 #: How strongly similar words pull each other to one kind before any are seen.
 SIMILAR_PRIOR = 4.0
 
@@ -77,11 +81,21 @@ class EntityModel:
     similar: np.ndarray
 
 
-def telling_words(text: str) -> list[tuple[int, int, int, str]]:
-    """(place among all words, start, end, word) of the words with a digit or an ``@``."""
+def telling_words(text: str) -> np.ndarray:
+    """(place among all words, start, end) of the words with a digit or an ``@``."""
     if not _TELLING.search(text):
-        return []
-    return [(i, m.start(), m.end(), m[0]) for i, m in enumerate(_WORD.finditer(text)) if _TELLING.search(m[0])]
+        return np.empty((0, 3), np.int64)
+    places = (x for i, m in enumerate(_WORD.finditer(text)) if _TELLING.search(m[0]) for x in (i, m.start(), m.end()))
+    return np.fromiter(places, np.int64).reshape(-1, 3)
+
+
+def word_labels(words: np.ndarray, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """The label of every word: that of the first span it lies in or touches, else 0."""
+    labels = np.zeros(len(words), np.int8)
+    for start, kind, end in spans:
+        inside = labels[np.searchsorted(words[:, 2], start, "right"):np.searchsorted(words[:, 1], end)]
+        inside[inside == 0] = kind + 1
+    return labels
 
 
 def word_features(word: str) -> list[float]:
@@ -93,40 +107,78 @@ def word_features(word: str) -> list[float]:
             all(len(p) < 4 and int(p) <= 255 for p in parts if p.isdecimal() and p.isascii())]
 
 
-def links(documents: list[list[tuple[int, int, int, str]]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbouring words and of each word with the next similar one, as positions in the joined list."""
-    near, alike, at = [], [], 0
-    for words in documents:
-        last: dict[str, int] = {}
-        for k, (place, _, _, word) in enumerate(words):
-            if k and words[k - 1][0] == place - 1:
-                near.append((at + k - 1, at + k))
-            number = digits(word)
-            form = number if len(number) >= 5 else word.strip(".,;:!?()\"'").lower()
-            if form in last:
-                alike.append((last[form], at + k))
-            last[form] = at + k
-        at += len(words)
-    return np.array(near, np.int64).reshape(-1, 2), np.array(alike, np.int64).reshape(-1, 2)
-
-
-def beliefs(model: EntityModel, features: np.ndarray, near: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """Label probabilities of every word by loopy message passing."""
-    own = features @ model.unary
-    source = np.concatenate([near[:, 0], near[:, 1], alike[:, 0], alike[:, 1]])
-    target = np.concatenate([near[:, 1], near[:, 0], alike[:, 1], alike[:, 0]])
-    a, b = len(near), len(alike)
-    back = np.concatenate([np.arange(a) + a, np.arange(a), 2 * a + b + np.arange(b), 2 * a + np.arange(b)])
-    potential = np.concatenate([np.repeat(model.neighbours[None], 2 * a, 0), np.repeat(model.similar[None], 2 * b, 0)])
-    messages = np.zeros((len(source), own.shape[1]))
-    total = own
-    for _ in range(PASSES if len(source) else 0):
-        sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + potential, axis=1)
-        sent -= np.logaddexp.reduce(sent, axis=1, keepdims=True)
-        messages = 0.5 * (messages + sent)
-        total = own.copy()
-        np.add.at(total, target, messages)
-    return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))
+def written_form(word: str) -> str:
+    """What mentions of the same number or name have in common: the last seven digits, else the word itself."""
+    number = digits(word)
+    return number[-7:] if len(number) >= 5 else word.strip(".,;:!?()\"'").lower()
+
+
+def links(texts: list[str], words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Over the joined words of all texts: which have the next one right behind them, and the group of mentions each is in."""
+    near, groups, at = [], [], 0
+    for text, found in zip(texts, words):
+        seen: dict[str, int] = {}
+        forms = (seen.setdefault(written_form(text[start:end]), len(seen)) for _, start, end in found)
+        groups.append(np.fromiter(forms, np.int64, len(found)) + at)
+        near.append(np.append(np.diff(found[:, 0]) == 1, False)[:len(found)])
+        at += len(seen)
+    return np.flatnonzero(np.concatenate(near)), np.concatenate(groups)
+
+
+def following_mentions(groups: np.ndarray) -> np.ndarray:
+    """Pairs of each word and the next one of its group."""
+    order = np.argsort(groups, kind="stable")
+    again = groups[order[1:]] == groups[order[:-1]]
+    return np.stack([order[:-1][again], order[1:][again]], axis=1)
+
+
+def _sent(scores: np.ndarray, potential: np.ndarray) -> np.ndarray:
+    """Messages of nodes with these label scores over edges with one potential."""
+    out = np.empty_like(scores)
+    for start in range(0, len(scores), PIECE):
+        part = scores[start:start + PIECE]
+        message = np.exp(part - part.max(axis=1, keepdims=True)) @ np.exp(potential)
+        out[start:start + PIECE] = np.log(message / message.sum(axis=1, keepdims=True))
+    return out
+
+
+def beliefs(model: EntityModel, own: np.ndarray, near: np.ndarray, groups: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Label probabilities of every word by loopy message passing.
+
+    ``own`` holds the words' scores.  Words ``near`` are linked with the next
+    one, and all words of a group with the group's node, whose label is settled
+    by the first of them that has one in ``labels``.
+    """
+    _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    settled = np.zeros(len(sizes), np.int8)
+    told = np.flatnonzero(labels)[::-1]
+    settled[groups[told]] = labels[told]
+    members = np.flatnonzero(sizes[groups] > 1)
+    group = groups[members]
+    known = settled[group] > 0
+    fixed = _sent(np.where(np.eye(own.shape[1], dtype=bool), 0, -80).astype(own.dtype), model.similar.astype(own.dtype))[settled[group[known]]]
+    ahead, back = (np.zeros((len(near), own.shape[1]), own.dtype) for _ in range(2))
+    up, down = (np.zeros((len(members), own.shape[1]), own.dtype) for _ in range(2))
+    neighbours, similar = model.neighbours.astype(own.dtype), model.similar.astype(own.dtype)
+
+    def total() -> np.ndarray:
+        scores = own.copy()
+        scores[near + 1] += ahead
+        scores[near] += back
+        scores[members] += down
+        return scores
+
+    for _ in range(PASSES if len(near) or len(members) else 0):
+        scores = total()
+        nodes = np.stack([np.bincount(group, up[:, k], len(sizes)) for k in range(own.shape[1])], axis=1).astype(own.dtype)
+        to_members = _sent(nodes[group] - up, similar)
+        to_members[known] = fixed
+        up = (up + _sent(scores[members] - down, similar)) / 2
+        ahead, back = (ahead + _sent(scores[near] - back, neighbours)) / 2, (back + _sent(scores[near + 1] - ahead, neighbours)) / 2
+        down = (down + to_members) / 2
+    scores = total()
+    chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return chance / chance.sum(axis=1, keepdims=True)
 
 
 def fit_entity_model(docs: DataFrame, sample: int = SAMPLE_DOCS) -> EntityModel | None:
@@ -137,12 +189,14 @@ def fit_entity_model(docs: DataFrame, sample: int = SAMPLE_DOCS) -> EntityModel
         for batch in slices(batches):
             found = [text for text in batch.column("text").to_pylist() if text and _TELLING.search(text)]
             words = [telling_words(text) for text in found]
-            near, alike = links(words)
-            features = np.array([word_features(w[3]) for ws in words for w in ws], np.float64)
-            if len(features):
-                labels = [_label(w, spans) for ws, text in zip(words, found) for spans in [pattern_spans(text)] for w in ws]
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
-                    labels, features.ravel(), near.ravel(), alike.ravel())], ["labels", "features", "near", "alike"])
+            if not sum(map(len, words)):
+                continue
+            near, groups = links(found, words)
+            features = np.array([word_features(text[a:b]) for text, ws in zip(found, words) for _, a, b in ws], np.float64)
+            labels = np.concatenate([word_labels(ws, pattern_spans(text)) for text, ws in zip(found, words)])
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
+                labels.astype(np.int64), features.ravel(), np.stack([near, near + 1], axis=1).ravel(),
+                following_mentions(groups).ravel())], ["labels", "features", "near", "alike"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
             .mapInArrow(run, "labels array<long>, features array<double>, near array<long>, alike array<long>").collect())
@@ -158,10 +212,6 @@ def fit_entity_model(docs: DataFrame, sample: int = SAMPLE_DOCS) -> EntityModel
     return _fit(features, labels, np.concatenate(near), np.concatenate(alike))
 
 
-def _label(word: tuple[int, int, int, str], spans: list[tuple[int, int, int]]) -> int:
-    return next((kind + 1 for start, kind, end in spans if start < word[2] and word[1] < end), 0)
-
-
 def _fit(features: np.ndarray, labels: np.ndarray, near: np.ndarray, alike: np.ndarray, rounds: int = 400) -> EntityModel:
     """Maximise each word's label probability given the labels of the words it is linked with.
 
@@ -198,20 +248,24 @@ def entities(documents: list[str], model: EntityModel | None) -> list[list[tuple
     based = [pattern_spans(text) for text in documents]
     out = [[(*span, True) for span in spans] for spans in based]
     words = [telling_words(text) for text in documents]
-    if model is None or not any(words):
+    if model is None or not sum(map(len, words)):
         return out
-    chances = beliefs(model, np.array([word_features(w[3]) for ws in words for w in ws], np.float64), *links(words))
+    labels = [word_labels(ws, spans) for ws, spans in zip(words, based)]
+    own = [np.array([word_features(text[a:b]) for _, a, b in ws[start:start + PIECE]], np.float32) @ model.unary.astype(np.float32)
+           for text, ws in zip(documents, words) for start in range(0, len(ws), PIECE)]
+    chances = beliefs(model, np.concatenate(own), *links(documents, words), np.concatenate(labels))
     at = 0
-    for found, spans, ws in zip(out, based, words):
+    for found, ws, known in zip(out, words, labels):
+        best = chances[at:at + len(ws)].argmax(axis=1)
+        sure = chances[at:at + len(ws)].max(axis=1) >= CERTAINTY
         last = None
-        for word, chance in zip(ws, chances[at:at + len(ws)]):
-            label = int(chance.argmax())
-            if label and chance[label] >= CERTAINTY and not _label(word, spans):
-                if last and last[0] == label and last[1] == word[0] - 1:
-                    found[-1] = (found[-1][0], label - 1, word[2], False)
-                else:
-                    found.append((word[1], label - 1, word[2], False))
-                last = (label, word[0])
+        for k in np.flatnonzero((best > 0) & sure & (known == 0)):
+            label, (place, start, end) = int(best[k]), ws[k].tolist()
+            if last == (label, place - 1):
+                found[-1] = (found[-1][0], label - 1, end, False)
+            else:
+                found.append((start, label - 1, end, False))
+            last = (label, place)
         at += len(ws)
         found.sort()
     return out
