@@ -114,8 +114,15 @@ def position_events(spark: SparkSession, folder: str, target: str | None = None,
                           ["symbol", "arrival"], partition_by=["day"])
         batch.unpersist()
 
-    (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    stores = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(stores)
+    spark.conf.set(stores, T.STATE_STORE)  # a stream takes the setting it starts with
+    try:
+        query = (events.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(stores, before)
+    query.awaitTermination()
     cols = ["account", "symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
     recent = T.unsettled_events(spark, checkpoint).join(book, "symbol").select(*cols)
     written = store.read_if_exists(spark, target)

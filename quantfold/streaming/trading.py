@@ -11,27 +11,29 @@ to every account that trades it.
 Whether a tick can open depends on the previous exit, a recurrence no
 window expresses.  Everything else (signals, stops, funding costs) is
 computed with DataFrame operations and joined onto the ticks; only the
-recurrence runs in Python, in ``applyInPandasWithState``.
-
-Ticks can land late.  They wait in the instrument's state until the stream's
-watermark, ``LATENESS`` behind the newest tick, has passed them, and are then
-replayed in order.  So the events don't depend on how ticks are split into
-files, as long as none lands later than that.  A tick that lands after newer
-ones of its instrument were replayed comes out as a ``late`` row instead.  The
-ticks of the last ``LATENESS`` are settled when newer ones land; until then
-:func:`unsettled_events` tells what they give as things stand.
+recurrence runs in Python, in ``transformWithStateInPandas``.
+
+Ticks can land late.  They wait in the instrument's state, hour by hour, until
+the stream's watermark, ``LATENESS`` behind the newest tick, has passed their
+hour, and are then replayed in order.  So the events don't depend on how ticks
+are split into files, as long as none lands later than that.  A tick that lands
+after newer ones of its instrument were replayed comes out as a ``late`` row
+instead.  The hours of the last ``LATENESS`` are settled when newer ticks land;
+until then :func:`unsettled_events` tells what they give as things stand.
+
+A task never holds more of an instrument than ``BUFFERED`` new ticks and one
+waiting hour, however many ticks a backlog has.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from quantfold.functions.timeutil import minus
 from quantfold.operators.signals import model_symbol
@@ -44,13 +46,22 @@ LONG_STEPS = [(0.03, 1.01), (0.02, 1.005), (0.01, 1.0)]
 EVENT_SCHEMA = ("symbol string, ts timestamp, arrival bigint, event string, price double, "
                 "stop double, target double, size double, reason string")
 EVENT_COLUMNS = ["symbol", "ts", "arrival", "event", "price", "stop", "target", "size", "reason"]
-STATE_SCHEMA = ("holding boolean, entry_micros bigint, entry_price double, stop double, target double, "
-                "size double, last_micros bigint, last_arrival bigint, waiting binary")
+POSITION_SCHEMA = ("holding boolean, entry_micros bigint, entry_price double, stop double, target double, "
+                   "size double, last_micros bigint, last_arrival bigint, parts bigint")
+FLAT = dict(holding=False, entry_micros=0, entry_price=0.0, stop=0.0, target=0.0, size=0.0,
+            last_micros=-2**63, last_arrival=-2**63, parts=0)
+HOUR_MICROS = 3600 * 1_000_000
+#: So many new ticks of an instrument are sorted into hours at a time.
+BUFFERED = 200_000
+#: The state store that keeps lists and maps per key.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: How long a tick may land behind the newest one; responses can land hours late.
 LATENESS = "12 hours"
 #: The event name of ticks that landed too late to be replayed.
 LATE = "late"
-TICK_COLUMNS = ["ts", "arrival", "price", "accepted", "signal_size", "stop_frac", "cost_pct"]
+#: A waiting tick as it lies in the state; a missing ``stop_frac`` is NaN.
+TICK = np.dtype([("ts", "i8"), ("arrival", "i8"), ("price", "f8"), ("accepted", "?"), ("signal_size", "f8"),
+                 ("stop_frac", "f8"), ("cost_pct", "f8")])
 
 
 def funding_cost_steps(funding: DataFrame, hours: int = 24) -> DataFrame:
@@ -128,63 +139,107 @@ def _step(state: dict, ts: int, price: float, accepted: bool, size: float, stop_
     return None
 
 
-def _replay(symbol: str, state: dict, ticks: pd.DataFrame) -> list[tuple]:
+def _packed(batch: pd.DataFrame) -> np.ndarray:
+    ticks = np.empty(len(batch), TICK)
+    ticks["ts"] = batch["ts"].astype("datetime64[us]").astype("int64")
+    for name in TICK.names[1:]:
+        ticks[name] = batch[name]
+    return ticks
+
+
+def _in_order(parts: list[bytes]) -> np.ndarray:
+    """The ticks of an hour's parts by time, then arrival; a repeated tick counts once."""
+    ticks = np.concatenate([np.frombuffer(part, TICK) for part in parts])
+    ticks = ticks[np.unique(ticks["arrival"], return_index=True)[1]]
+    return ticks[np.lexsort((ticks["arrival"], ticks["ts"]))]
+
+
+def _replay(symbol: str, state: dict, ticks: np.ndarray) -> list[tuple]:
     """Events of ticks in time order; ``state`` moves on with them."""
     out = []
-    for at, row in zip(_micros(ticks), ticks.itertuples(index=False)):
-        stop_frac = float("nan") if pd.isna(row.stop_frac) else float(row.stop_frac)
-        event = _step(state, int(at), float(row.price), bool(row.accepted), float(row.signal_size), stop_frac, float(row.cost_pct))
+    for at, arrival, price, *signal in ticks.tolist():
+        event = _step(state, at, price, *signal)
         if event:
             name, stop, target, size, reason = event
-            out.append((symbol, row.ts, int(row.arrival), name, float(row.price), stop, target, size, reason))
+            out.append((symbol, at, arrival, name, price, stop, target, size, reason))
     return out
 
 
-def _micros(ticks: pd.DataFrame) -> pd.Series:
-    return ticks["ts"].astype("datetime64[us]").astype("int64")
-
-
-def replay_group(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: add a micro-batch's ticks of one instrument, and replay those the watermark has passed."""
-    state = dict(holding=False, entry_micros=0, entry_price=0.0, stop=0.0, target=0.0, size=0.0,
-                 last_micros=-2**63, last_arrival=-2**63)
-    waiting = []
-    if group.exists:
-        *values, kept = group.get
-        state = dict(zip(state, values))
-        waiting = [pd.read_feather(io.BytesIO(kept))]
-    ticks = pd.concat([*waiting, *(batch[TICK_COLUMNS] for batch in batches)], ignore_index=True)
-    ticks = ticks.drop_duplicates(subset=["arrival"]).sort_values(["ts", "arrival"])
-    micros = _micros(ticks)
-    last = state["last_micros"], state["last_arrival"]
-    behind = (micros < last[0]) | ((micros == last[0]) & (ticks["arrival"] <= last[1]))
-    out = [(key[0], row.ts, int(row.arrival), LATE, float(row.price), None, None, None, "newer ticks were replayed")
-           for row in ticks[behind].itertuples(index=False) if row.arrival != last[1]]
-    ticks, micros = ticks[~behind], micros[~behind]
-    passed = micros <= group.getCurrentWatermarkMs() * 1000
-    out += _replay(key[0], state, ticks[passed])
-    if passed.any():
-        state.update(last_micros=int(micros[passed].iloc[-1]), last_arrival=int(ticks["arrival"][passed].iloc[-1]))
-    waiting = ticks[~passed].reset_index(drop=True)
-    kept = io.BytesIO()
-    waiting.to_feather(kept)
-    group.update((*state.values(), kept.getvalue()))
-    if len(waiting):
-        group.setTimeoutTimestamp(int(micros[~passed].min() // 1000) + 1)
-    yield pd.DataFrame(out, columns=EVENT_COLUMNS)
+def _events(rows: list[tuple]) -> pd.DataFrame:
+    events = pd.DataFrame(rows, columns=EVENT_COLUMNS)
+    return events.assign(ts=events["ts"].astype("int64").astype("datetime64[us]"))
+
+
+class TradingLoop(StatefulProcessor):
+    """One instrument's trading loop: its open position, and the ticks that still wait, by hour."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.position = handle.getValueState("position", POSITION_SCHEMA)
+        self.waiting = handle.getMapState("waiting", "hour bigint, part bigint", "ticks binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        state = self._state()
+        new, size = [], 0
+        for batch in rows:
+            new.append(_packed(batch))
+            size += len(batch)
+            if size >= BUFFERED:
+                yield self._keep(key[0], state, np.concatenate(new))
+                new, size = [], 0
+        if new:
+            yield self._keep(key[0], state, np.concatenate(new))
+        yield from self._settle(key[0], state, timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._settle(key[0], self._state(), timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def _state(self) -> dict:
+        return dict(zip(FLAT, self.position.get())) if self.position.exists() else dict(FLAT)
+
+    def _keep(self, symbol: str, state: dict, ticks: np.ndarray) -> pd.DataFrame:
+        """Put ticks to their hours; those behind the replay come back as late rows."""
+        last, arrival = state["last_micros"], state["last_arrival"]
+        behind = (ticks["ts"] < last) | ((ticks["ts"] == last) & (ticks["arrival"] <= arrival))
+        late = [(symbol, t["ts"], t["arrival"], LATE, t["price"], None, None, None, "newer ticks were replayed")
+                for t in ticks[behind] if t["arrival"] != arrival]
+        ticks = ticks[~behind]
+        hours = ticks["ts"] // HOUR_MICROS
+        order = np.argsort(hours, kind="stable")
+        found, starts = np.unique(hours[order], return_index=True)
+        for hour, part in zip(found.tolist(), np.split(ticks[order], starts[1:])):
+            state["parts"] += 1
+            self.waiting.updateValue((hour, state["parts"]), (part.tobytes(),))
+        return _events(late)
+
+    def _settle(self, symbol: str, state: dict, watermark: int) -> Iterator[pd.DataFrame]:
+        """Replay the hours that the watermark has passed, one after the other."""
+        hours: dict[int, list[int]] = {}
+        for hour, part in self.waiting.keys():
+            hours.setdefault(hour, []).append(part)
+        for hour in sorted(hours):
+            end = (hour + 1) * HOUR_MICROS
+            if end > watermark:
+                self.handle.registerTimer(end // 1000)
+                break
+            ticks = _in_order([self.waiting.getValue((hour, part))[0] for part in hours[hour]])
+            yield _events(_replay(symbol, state, ticks))
+            state.update(last_micros=int(ticks["ts"][-1]), last_arrival=int(ticks["arrival"][-1]))
+            for part in hours[hour]:
+                self.waiting.removeKey((hour, part))
+        self.position.update(tuple(state.values()))
 
 
 def position_events(inputs: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Open, stop-moved and close events per instrument from the per-tick inputs of :func:`tick_inputs`.
 
     Ticks may land ``lateness`` behind the newest one; those that come too late to be replayed are ``late`` rows.
+    The session must use ``STATE_STORE`` when the stream starts.
     """
-    # Spark silently drops late rows by the column that is marked as the watermark's.  The times set the watermark;
-    # the mark then goes to a column that is never late, so that all ticks reach the replay.
-    marked = inputs.withColumn("at", F.col("ts")).withWatermark("at", lateness)
-    never = F.lit("2200-01-01").cast("timestamp").alias("at", metadata={"spark.watermarkDelayMs": 0})
-    return marked.select(*inputs.columns, never).groupBy("symbol").applyInPandasWithState(
-        replay_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    # A column of its own sets the watermark and is then dropped, so that Spark passes on late ticks too.
+    marked = inputs.withColumn("at", F.col("ts")).withWatermark("at", lateness).select(*inputs.columns)
+    return marked.groupBy("symbol").transformWithStateInPandas(
+        TradingLoop(), EVENT_SCHEMA, outputMode="Append", timeMode="EventTime")
 
 
 def unsettled_events(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -193,12 +248,13 @@ def unsettled_events(spark: SparkSession, checkpoint: str) -> DataFrame:
     They are provisional: the stream gives them itself once newer ticks have
     landed, or others if ticks land in between.  The state stays as it is.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                out += _replay(row["symbol"], row, pd.read_feather(io.BytesIO(row["waiting"])))
-            yield pd.DataFrame(out, columns=EVENT_COLUMNS)
-
-    states = spark.read.format("statestore").load(checkpoint)
-    return states.select("key.symbol", "value.groupState.*").mapInPandas(run, EVENT_SCHEMA)
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        state = rows.iloc[0][list(FLAT)].to_dict()
+        return _events(_replay(key[0], state, _in_order(list(rows["ticks"]))))
+
+    def kept(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+
+    waiting = kept("waiting").select("key.symbol", "user_map_value.ticks")
+    return (waiting.join(kept("position").select("key.symbol", "value.*"), "symbol")
+            .groupBy("symbol").applyInPandas(run, EVENT_SCHEMA))

@@ -119,6 +119,19 @@ def test_many_files_out_of_time_order(spark, files_per_batch):
     assert replayed(spark, T.position_events(stream), work) == plain_loop(rows)
 
 
+def test_backlog_larger_than_a_tasks_buffer(spark):
+    # Made-up prices of one busy instrument; no task may hold them all at once.
+    start, n = dt.datetime(2024, 3, 1), T.BUFFERED + 40_000
+    rows = [dict(symbol="X-USDT-SWAP", ts=start + dt.timedelta(milliseconds=600 * i), arrival=i, price=100.0 + i // 500 * 7 % 11,
+                 accepted=i % 3 == 0, signal_size=0.05, stop_frac=0.02, cost_pct=0.0) for i in range(n)]
+    stream, work = landed(spark, [pd.DataFrame(rows).sample(frac=1, random_state=1)], None)
+    events = replayed(spark, T.position_events(stream), work)
+    recent = T.unsettled_events(spark, os.path.join(work, "ck")).collect()
+    events += [(r.symbol, r.arrival, r.event, r.reason) for r in recent]
+    want = plain_loop(rows)
+    assert sorted(events, key=lambda e: e[:2]) == want and len(want) > 500
+
+
 def test_ticks_behind_the_replay_are_told(spark):
     # Made-up prices: the fourth file's first tick lands days late, its second is new.
     start = dt.datetime(2024, 3, 1)
