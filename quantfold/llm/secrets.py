@@ -13,6 +13,8 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +35,22 @@ _BASE32 = "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BASE64 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each has items, so that work on a text's matches doesn't grow with their square."""
+    size = F.greatest(F.ceil(F.sqrt(F.size(items).cast("double"))).cast("int"), F.lit(1))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(items) / size).cast("int") - 1, F.lit(0))),
+                       lambda i: F.slice(items, i * size + 1, size))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches of a pattern: array of (start, end, found), in characters, end exclusive."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    nothing = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,end:int,found:string>>))")
+    spans = "array<struct<start:int,end:int,found:string>>"
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["before"])
@@ -44,7 +58,27 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
-    return F.aggregate(F.filter(pairs, lambda pair: pair["found"].isNotNull()), nothing, add, lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+        start = F.struct(at.alias("at"), F.array().cast(spans).alias("spans"))
+        return F.array_append(done, F.aggregate(block, start, add))
+
+    nothing = F.array().cast(f"array<struct<at:int,spans:{spans}>>")
+    return _once(F.filter(pairs, lambda pair: pair["found"].isNotNull()),
+                 lambda found: F.aggregate(_blocks(found), nothing, add_block, lambda done: F.flatten(done["spans"])))
+
+
+def _apart(tokens: Column, spans: Column) -> Column:
+    """The tokens that overlap none of the spans.  Whole blocks of spans are passed over where a token lies outside them."""
+    def ranged(block: Column) -> Column:
+        return F.struct(F.array_min(block["start"]).alias("start"), F.array_max(block["end"]).alias("end"), block.alias("spans"))
+
+    def meets(token: Column, other: Column) -> Column:
+        return (other["start"] < token["end"]) & (token["start"] < other["end"])
+
+    return _once(F.transform(_blocks(spans), ranged), lambda blocks: F.filter(
+        tokens, lambda t: ~F.exists(blocks, lambda block: F.coalesce(meets(t, block), F.lit(False))
+                                    & F.exists(block["spans"], lambda span: meets(t, span)))))
 
 
 def _tail(z: Column) -> Column:
@@ -90,7 +124,7 @@ def randomness(token: Column) -> Column:
 
         return F.aggregate(values, start, step, p_value)
 
-    return F.element_at(F.transform(F.array(codes), measure), 1)
+    return _once(codes, measure)
 
 
 def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -117,7 +151,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     worth = text.rlike(_ANY)
     scanned = docs.select("doc_id", F.when(worth, base).otherwise(empty_base).alias("base"),
                           F.when(worth, tokens).otherwise(empty_tokens).alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    free = _apart(F.col("tokens"), F.col("base"))
     tested = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"),
                                                   F.floor(F.log2(t["end"] - t["start"])).cast("int").alias("size"),
                                                   randomness(t["found"]).alias("p")))
