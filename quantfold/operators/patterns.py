@@ -269,6 +269,12 @@ def due_cells(stored: DataFrame, bars: DataFrame, trades: DataFrame, as_of: date
             .unionByName(from_trades.withColumn("source", F.lit("trades"))))
 
 
+def cells_known_at(bars: DataFrame, moments: DataFrame) -> DataFrame:
+    """The statistics of each symbol in ``moments`` (``symbol``, ``at``) from the bars dated before that day, stamped ``at``."""
+    known = bars.join(moments, "symbol").filter(F.col("trade_date") < F.to_date("at")).drop("at")
+    return pattern_stats(known).join(moments, "symbol").withColumnRenamed("at", "updated_at").select(*MODEL_COLUMNS)
+
+
 MODEL_COLUMNS = [*CELL, *STAT_COLUMNS, "updated_at"]
 
 

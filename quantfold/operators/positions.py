@@ -218,13 +218,35 @@ def replay_exits(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int =
                  F.when(is_long, F.greatest(init, F.max("level").over(upto)))
                  .otherwise(F.least(init, F.min("level").over(upto))).alias("stop_after"))
     stop, target = F.col("stop_before"), F.col("target")
+    return x.withColumn("exit_reason", _exit_reason(is_long, price, stop, target, F.col("ts"), max_hold_seconds))
+
+
+def _exit_reason(is_long: Column, price: Column, stop: Column, target: Column, at: Column, max_hold_seconds: int) -> Column:
+    """Why a position of ``entry_time`` exits at ``price``, NULL if it does not: its stop, its target, its time limit."""
     hit_stop = F.when(is_long, price <= stop).otherwise(price >= stop)
     hit_target = (target > 0) & F.when(is_long, price >= target).otherwise(price <= target)
-    late = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("entry_time"))) > F.lit(max_hold_seconds * 1_000_000)
-    reason = (F.when(F.coalesce(hit_stop, F.lit(False)), "stop_loss")
-              .when(F.coalesce(hit_target, F.lit(False)), "take_profit")
-              .when(late, "time_limit"))
-    return x.withColumn("exit_reason", reason)
+    late = (F.unix_micros(at) - F.unix_micros(F.col("entry_time"))) > F.lit(max_hold_seconds * 1_000_000)
+    return (F.when(F.coalesce(hit_stop, F.lit(False)), "stop_loss")
+            .when(F.coalesce(hit_target, F.lit(False)), "take_profit")
+            .when(late, "time_limit"))
+
+
+def act_on_price(held: DataFrame, prices: DataFrame, at: datetime, max_hold_seconds: int = MAX_HOLD_SECONDS) -> DataFrame:
+    """What each held position should do at its instrument's latest price: close, move its stop, or hold.
+
+    The price acts as one more tick at ``at``.  A position without an entry
+    time has no time limit; one whose instrument has no price is left out.
+    """
+    x = held.join(prices.select("symbol", "price"), "symbol")
+    is_long, price, entry = F.col("direction") == "long", F.col("price"), F.col("entry_price")
+    stop = F.when(F.col("stop_loss") != 0, F.col("stop_loss"))
+    level = _level(F.col("direction"), _gain(is_long, price, entry), entry)
+    x = x.select("account", "symbol", "price", stop.alias("stop"),
+                 F.when(is_long, F.greatest(stop, level)).otherwise(F.least(stop, level)).alias("new_stop"),
+                 _exit_reason(is_long, price, stop, F.col("take_profit"), ts_lit(at), max_hold_seconds).alias("reason"))
+    moved = F.col("reason").isNull() & ~F.col("new_stop").eqNullSafe(F.col("stop"))
+    action = F.when(F.col("reason").isNotNull(), "close_position").when(moved, "update_stops").otherwise("hold_position")
+    return x.select("account", "symbol", "price", action.alias("action"), "reason", F.when(moved, F.col("new_stop")).alias("stop_loss"))
 
 
 def first_exits(positions: DataFrame, ticks: DataFrame, max_hold_seconds: int = MAX_HOLD_SECONDS) -> DataFrame:

@@ -8,10 +8,13 @@ adaptive execution broadcasts it only while it measures small.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.functions import labels as L
+from quantfold.functions.timeutil import date_lit
 from quantfold.operators.patterns import CELL, DEFAULT_VOLATILITY, kelly_size, model_symbol
 
 MIN_WIN_RATE = 0.55
@@ -163,3 +166,25 @@ def attach_risk_profile(accounts: DataFrame, level_col: str = "risk_level") -> D
         *accounts.columns, "effective_level",
         F.col("_p.col1").cast("int").alias("max_leverage"), F.col("_p.col2").alias("max_position_share"),
         F.col("_p.col3").alias("stop_loss_share"), F.col("_p.col4").alias("margin_buffer"))
+
+
+def entry_actions(flat: DataFrame, decisions: DataFrame, cash: DataFrame, costly: DataFrame, volatility: DataFrame,
+                  day: date, reward_ratio: float = REWARD_RATIO) -> DataFrame:
+    """Whether to open each (``account``, ``symbol``) of ``flat`` at its ``price`` on ``day``, or the first reason not to.
+
+    ``decisions`` are daily entry decisions, ``cash`` has one ``cash_balance``
+    per account, ``costly`` the symbols whose funding costs too much.
+    """
+    entry = (decisions.filter((F.col("decision_date") == date_lit(day)) & F.col("should_trade") & (F.col("size") > 0))
+             .select(F.col("symbol").alias("model"), "size"))
+    x = (flat.withColumn("model", model_symbol(F.col("symbol"))).join(entry, "model", "left").join(cash, "account", "left")
+         .join(costly.select("symbol").distinct().withColumn("costly", F.lit(True)), "symbol", "left"))
+    x = attach_volatility(x, volatility, F.col("model"), L.weekday_name(date_lit(day)))
+    price = F.col("price")
+    reason = (F.when(price.isNull(), "no_price").when(F.col("size").isNull(), "unfavorable_conditions")
+              .when(F.col("cash_balance").isNull(), "signal_generation_error").when(F.col("costly"), "high_funding_cost"))
+    stop, opens = stop_price(price, F.col("volatility"), F.lit(True)), F.col("reason").isNull()
+    return x.withColumn("reason", reason).select(
+        "account", "symbol", "price", F.when(opens, "open_position").otherwise("no_trade").alias("action"), "reason",
+        F.when(opens, stop).alias("stop_loss"), F.when(opens, price * (1 + (price - stop) / price * reward_ratio)).alias("take_profit"),
+        F.when(opens, F.col("size") * F.col("cash_balance")).alias("trade_amount"))

@@ -40,10 +40,10 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: str, values: Sequenc
 
 
 def trailing_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
-                    bucket_seconds: int = 86400) -> DataFrame:
+                    bucket_seconds: int = 86400, weight: Column | None = None) -> DataFrame:
     """For each distinct (keys, ts): rows of the same keys with time in [ts - seconds, ts].
 
-    Rows are counted per (keys, ts) first.  Each bucket of ``bucket_seconds``
+    Rows are counted per (keys, ts) first; with ``weight``, each stands for that many.  Each bucket of ``bucket_seconds``
     also receives, as a halo, the rows of the preceding ``seconds`` that fall
     in earlier buckets; a range window inside the bucket then sees everything
     it needs.  Requires ``seconds <= bucket_seconds``.
@@ -52,7 +52,7 @@ def trailing_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
         raise ValueError("the trailing span must fit in one bucket")
     keys = list(keys)
     t, second = F.unix_micros(F.col(ts)), 1_000_000
-    c = (df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_n"))
+    c = (df.groupBy(*keys, ts).agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("_n"))
          .withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * second))))
     own = c.withColumn("_halo", F.lit(False))
     # Rows within ``seconds`` of the next bucket's start are copied into it as halo rows.

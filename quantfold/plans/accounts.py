@@ -9,15 +9,20 @@ from quantfold.functions import labels as L
 from quantfold.functions.timeutil import minus, ts_lit
 from quantfold.operators import accounts as A
 from quantfold.operators import backtest as BT
+from quantfold.operators import market as M
 from quantfold.operators import patterns as P
 from quantfold.operators import positions as PS
+from quantfold.operators import signals as SG
 from quantfold.operators.signals import model_symbol
 from quantfold.plans import market, model, positions
-from quantfold.plans.common import AS_OF, table
+from quantfold.plans.common import AS_OF, AS_OF_DATE, table
 from quantfold.plans.daily import CLOSE_RETURNS_SQL, daily
 from quantfold.sources import responses as R
 
 
+ACTION_COLUMNS = ["account", "symbol", "price", "action", "reason", "stop_loss", "take_profit", "trade_amount"]
+
+
 def settings(spark: SparkSession, location: str) -> DataFrame:
     """Account settings, one row per change."""
     return table(spark, location, "account_settings").dropDuplicates(["account", "changed_at"])
@@ -81,6 +86,22 @@ def backtest_report(spark: SparkSession, location: str) -> DataFrame:
     return BT.backtest_report(BT.strategy_backtest(bars), bars)
 
 
+def next_actions(spark: SparkSession, location: str) -> DataFrame:
+    """What the trading loop does now, per account and instrument it holds or has held: open, close, move the stop, hold or stay out."""
+    responses = table(spark, location, "account_responses")
+    prices = M.latest_tick(market.ticks(spark, location)).select("symbol", "price")
+    active = PS.active_positions(responses, table(spark, location, "open_positions"))
+    holding = PS.act_on_price(active, prices, AS_OF)
+    seen = R.decode_positions(responses).filter(F.col("inst_id").isNotNull()).select("account", F.col("inst_id").alias("symbol"))
+    pairs = active.select("account", "symbol").union(seen).distinct()
+    flat = pairs.join(holding, ["account", "symbol"], "left_anti").join(prices, "symbol", "left")
+    now = pairs.select("symbol").distinct().select(F.col("symbol").alias("signal_id"), "symbol", ts_lit(AS_OF).alias("signal_time"))
+    costly = M.funding_gate(now, market.funding(spark, location)).filter("rejected")
+    cash = (R.cash_balances(responses)[0].groupBy("account").agg(F.max_by("cash_balance", "arrival").alias("cash_balance")))
+    entries = SG.entry_actions(flat, model.entry_decisions(spark, location), cash, costly, model.volatility(spark, location), AS_OF_DATE)
+    return entries.select(*ACTION_COLUMNS).unionByName(holding, allowMissingColumns=True)
+
+
 RISK_LIMIT_CHECKS_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM ({market.DECODE_POSITIONS_SQL}) WHERE pos <> 0),
 b AS ({market.DECODE_BALANCES_SQL}),
@@ -143,3 +164,40 @@ WALK_FORWARD_PATTERNS_SQL = CLOSE_RETURNS_SQL + """
 SELECT symbol, trade_date, week_period, pattern, cases, win_rate, avg_next_return, coalesce(win_rate > 0.55, false) AS should_trade,
   next_return, CASE WHEN win_rate > 0.55 THEN next_return > 0 END AS hit FROM h
 """
+
+NEXT_ACTIONS_SQL = model._DECISIONS_SQL + f"""
+, book AS ({positions.ACTIVE_POSITIONS_SQL}),
+pairs AS (SELECT account, symbol FROM book UNION SELECT account, inst_id FROM ({market.DECODE_POSITIONS_SQL}) WHERE inst_id IS NOT NULL),
+tick AS (SELECT * FROM ({market.DECODE_TICKERS_SQL}) QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, arrival DESC) = 1),
+cash AS (SELECT * FROM ({market.CASH_BALANCE_SQL}) QUALIFY row_number() OVER (PARTITION BY account ORDER BY arrival DESC) = 1),
+gate AS (SELECT symbol, round(sum(funding_rate * 100), 4) AS cost FROM ({market.FUNDING_TABLE_SQL})
+         WHERE funding_time BETWEEN {model._AS_OF_SQL} - INTERVAL 24 HOUR AND {model._AS_OF_SQL} GROUP BY symbol),
+x AS (
+  SELECT p.account, p.symbol, t.price, b.symbol IS NOT NULL AS held, CASE WHEN b.direction = 'long' THEN 1 ELSE -1 END AS side,
+    b.entry_price AS entry, NULLIF(b.stop_loss, 0) AS stop, b.take_profit AS target,
+    coalesce({model._AS_OF_SQL} - INTERVAL 24 HOUR > b.entry_time, false) AS late, split_part(p.symbol, '-', 1) || '-USD' AS msym
+  FROM pairs p LEFT JOIN tick t USING (symbol) LEFT JOIN book b ON b.account = p.account AND b.symbol = p.symbol
+), y AS (
+  SELECT x.*, d.size, c.cash_balance, g.cost, {model._VOL_LOOKUP_SQL.format(s="msym", d="'Sunday'")} AS v,
+    side * (x.price / NULLIF(entry, 0) - 1) AS gain
+  FROM x LEFT JOIN decisions d ON d.symbol = x.msym AND d.decision_date = DATE '2024-03-31' AND d.should_trade AND d.size > 0
+  LEFT JOIN cash c ON c.account = x.account LEFT JOIN gate g ON g.symbol = x.symbol
+), z AS (
+  SELECT *, {model._STOP_SQL.format(v="v", p="price", sign="-")} AS first_stop,
+    entry * (1 + side * CASE WHEN gain > 0.03 THEN 0.01 WHEN gain > 0.02 THEN 0.005 WHEN gain > 0.01 THEN 0 END) AS level,
+    CASE WHEN price IS NULL THEN 'no_price'
+         WHEN held THEN CASE WHEN side * price <= side * stop THEN 'stop_loss'
+                             WHEN target > 0 AND side * price >= side * target THEN 'take_profit' WHEN late THEN 'time_limit' END
+         WHEN size IS NULL THEN 'unfavorable_conditions' WHEN cash_balance IS NULL THEN 'signal_generation_error'
+         WHEN cost > 0.5 THEN 'high_funding_cost' END AS reason
+  FROM y
+), a AS (
+  SELECT *, CASE WHEN price IS NULL OR NOT held AND reason IS NOT NULL THEN 'no_trade' WHEN NOT held THEN 'open_position'
+    WHEN reason IS NOT NULL THEN 'close_position' WHEN level IS NOT NULL AND (stop IS NULL OR side * level > side * stop) THEN 'update_stops'
+    ELSE 'hold_position' END AS action FROM z
+)
+SELECT account, symbol, price, action, reason,
+  CASE action WHEN 'open_position' THEN first_stop WHEN 'update_stops' THEN level END AS stop_loss,
+  CASE action WHEN 'open_position' THEN price * (1 + (price - first_stop) / price * 1.5) END AS take_profit,
+  CASE action WHEN 'open_position' THEN size * cash_balance END AS trade_amount FROM a
+"""

@@ -377,3 +377,21 @@ SELECT s.symbol, l.last_refresh,
     OR l.last_refresh < {_AS_OF_SQL} - INTERVAL 1 DAY AS due
 FROM (SELECT DISTINCT symbol FROM daily_bars) s LEFT JOIN last l USING (symbol)
 """
+
+# Every due close renews its symbol's cells from the bars before its day; the latest write of a cell stays.
+TRADE_TRIGGERED_REFRESH_SQL = PATTERN_MODEL_REFRESH_SQL.split("computed AS")[0] + f"""
+due AS (SELECT split_part(symbol, '-', 1) || '-USD' AS symbol, exit_time AS at FROM ({REFRESH_DUE_SQL}) WHERE due),
+dated AS (SELECT *, lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_date FROM a),
+renewed AS (
+  SELECT d.symbol, dayname(trade_date) AS week_period,
+    CASE WHEN pr > 0 AND cr > 0 THEN 'continuous_rise' WHEN pr < 0 AND cr < 0 THEN 'continuous_fall'
+         WHEN pr < 0 AND cr > 0 THEN 'fall_then_rise' ELSE 'rise_then_fall' END AS pattern,
+    count(*) AS cases, round(avg(nr) * 100, 2) AS avg_next_return,
+    round(avg(CASE WHEN nr > 0 THEN 1.0 ELSE 0.0 END) * 100, 2) AS next_day_win_rate,
+    round(avg(cr) * 100, 2) AS avg_current_return, round(avg(abs(cr)) * 100, 2) AS avg_movement, d.at AS updated_at
+  FROM (SELECT DISTINCT * FROM due) d JOIN dated b ON b.symbol = d.symbol AND b.next_date < CAST(d.at AS DATE)
+  WHERE pr IS NOT NULL AND cr IS NOT NULL AND nr IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (SELECT *, 'trades' AS source FROM renewed UNION ALL SELECT *, 'stored' FROM stored)
+QUALIFY row_number() OVER (PARTITION BY symbol, week_period, pattern ORDER BY updated_at DESC, source DESC) = 1
+"""

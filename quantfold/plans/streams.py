@@ -17,6 +17,7 @@ from quantfold.operators import market as M
 from quantfold.operators import patterns as P
 from quantfold.plans import market, model
 from quantfold.plans.common import AS_OF, table
+from quantfold.plans.daily import daily
 from quantfold.sources import responses as R
 from quantfold.sources import store
 from quantfold.streaming import trading as T
@@ -155,3 +156,20 @@ def model_refresh_stream(spark: SparkSession, folder: str, target: str | None =
     else:
         U.run_available(stream, handler, checkpoint)
     return spark.read.parquet(target).select(*P.MODEL_COLUMNS)
+
+
+def trade_triggered_refresh(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                            glob: str | None = "trade_history.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Refresh the weekday-pattern model whenever an instrument's trade closes reach five within an hour.
+
+    Closed trades are read as a stream.  The model starts as the newest stored
+    snapshot cells; a due close renews its symbol's cells from the daily bars
+    before that day.  The order in which trades land, and how they are split into
+    files, changes nothing.  A ``target`` belongs to one ``checkpoint``.
+    """
+    target, checkpoint = _paths(spark, "triggered_model", target, checkpoint)
+    if store.read_if_exists(spark, target) is None:
+        store.overwrite_table(U.model_rows(P.newest_cells(table(spark, folder, "pattern_snapshots")), "stored"), target)
+    handler = U.trade_refresh_handler(target, daily(spark, folder))
+    U.run_available(U.read_landed(spark, folder, "trade_history", glob, files_per_batch), handler, checkpoint)
+    return spark.read.parquet(target).select(*P.MODEL_COLUMNS, "source")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quantfold.operators import market as M
 from quantfold.operators import patterns as P
+from quantfold.operators import reports as RP
 from quantfold.operators.bars import distinct_bars
 from quantfold.sources import responses as R
 from quantfold.sources import store
@@ -134,3 +135,32 @@ def model_refresh_handler(target: str, as_of: datetime) -> Callable[[DataFrame,
         store.keyed_merge(P.refresh_model(start, stats, as_of), target, ["symbol"])
         touched.unpersist()
     return run
+
+
+def model_rows(cells: DataFrame, source: str) -> DataFrame:
+    """Cells as a model kept by version: the later write wins, and at the same moment one caused by trades."""
+    values = [F.col(c).cast("double").alias(c) for c in P.STAT_COLUMNS[1:]]
+    version = F.unix_micros("updated_at") * 2 + int(source == "trades")
+    return cells.select(*P.CELL, "cases", *values, "updated_at", F.lit(source).alias("source"), version.alias("version"))
+
+
+def trade_refresh_handler(target: str, bars: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Micro-batch step: renew the weekday-pattern model of symbols whose trade closes reach five within an hour.
+
+    Closes are counted at ``<target>_closes`` per instrument, moment and
+    micro-batch, so a batch that runs again counts once.  A batch reads back
+    only its own days and the days beside them; there a late trade can also
+    make closes due that landed before it.  A symbol's latest due close decides,
+    since its statistics hold every cell that an earlier one gives.
+    """
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        closes = (batch.groupBy("symbol", "exit_time").agg(F.count("*").alias("closes"))
+                  .withColumns({"batch": F.lit(epoch_id).cast("bigint"), "day": F.to_date("exit_time")}).persist())
+        kept = store.keyed_merge(closes, f"{target}_closes", ["symbol", "exit_time", "batch"], partition_by=["day"])
+        near = closes.select("symbol", F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")).distinct()
+        around = store.touched_partitions(kept, near, ["day"]).join(near, ["symbol", "day"], "left_semi")
+        due = RP.refresh_due(around, weight=F.col("closes")).filter("due")
+        moments = due.groupBy(P.model_symbol(F.col("symbol")).alias("symbol")).agg(F.max("exit_time").alias("at"))
+        store.keyed_merge(model_rows(P.cells_known_at(bars, moments), "trades"), target, P.CELL, version="version")
+        closes.unpersist()
+    return run

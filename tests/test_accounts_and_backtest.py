@@ -11,12 +11,15 @@ from conftest import data_sets
 from oracle import assert_same_rows
 from quantfold.operators import accounts as A
 from quantfold.operators import backtest as BT
+from quantfold.operators import positions as PS
+from quantfold.operators import signals as SG
 from quantfold.plans import accounts, positions
 
 CASES = [
     ("risk_limit_checks", accounts.risk_limit_checks, accounts.RISK_LIMIT_CHECKS_SQL),
     ("net_trade_returns", accounts.net_trade_returns, accounts.NET_TRADE_RETURNS_SQL),
     ("model_drift", accounts.model_drift, accounts.MODEL_DRIFT_SQL),
+    ("next_actions", accounts.next_actions, accounts.NEXT_ACTIONS_SQL),
     ("walk_forward_patterns", accounts.walk_forward_patterns, accounts.WALK_FORWARD_PATTERNS_SQL),
 ]
 
@@ -100,3 +103,38 @@ def test_money_in_contracts_and_in_spot(spark):
     rows = [tuple(r)[1:] for r in A.daily_account_pnl(closed, contracts).orderBy("pnl_date").collect()]
     assert rows == [(at.date(), 2, 2, pytest.approx(0.4), pytest.approx(0.4)),
                     (dt.date(2024, 3, 3), 1, 0, -4.0, pytest.approx(-3.6))]
+
+
+def test_one_price_acts_on_held_positions(spark):
+    # Made-up positions and one price each: stop, target, time limit, a moved stop, one already tighter, no entry time, no price.
+    at, old = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 29)
+    new = dt.datetime(2024, 3, 30, 12)
+    rows = [("stop", "long", 100.0, 99.0, 120.0, new, 98.0), ("target", "short", 100.0, 0.0, 90.0, new, 89.0),
+            ("late", "long", 100.0, 90.0, 0.0, old, 100.5), ("moved", "short", 100.0, 105.0, 0.0, new, 97.5),
+            ("tight", "long", 100.0, 101.0, 0.0, new, 102.5), ("timeless", "long", 100.0, 0.0, 0.0, None, 100.0)]
+    held = spark.createDataFrame([("a", *r[:6]) for r in rows] + [("a", "unpriced", "long", 1.0, 0.0, 0.0, new)],
+                                 "account string, symbol string, direction string, entry_price double, stop_loss double, "
+                                 "take_profit double, entry_time timestamp")
+    prices = spark.createDataFrame([(r[0], r[6]) for r in rows], "symbol string, price double")
+    got = {r["symbol"]: (r["action"], r["reason"], r["stop_loss"]) for r in PS.act_on_price(held, prices, at).collect()}
+    assert got == {"stop": ("close_position", "stop_loss", None), "target": ("close_position", "take_profit", None),
+                   "late": ("close_position", "time_limit", None), "moved": ("update_stops", None, pytest.approx(99.5)),
+                   "tight": ("hold_position", None, None), "timeless": ("hold_position", None, None)}
+
+
+def test_first_reason_against_an_entry(spark):
+    # Made-up instruments: one that can open, and one for each reason that stops an entry.
+    day = dt.date(2024, 3, 31)
+    flat = spark.createDataFrame([("a", "X-USDT", 10.0), ("a", "Y-USDT", 10.0), ("b", "X-USDT", 10.0), ("a", "X-USDT-SWAP", 10.0),
+                                  ("b", "X-USDC", None)], "account string, symbol string, price double")
+    decisions = spark.createDataFrame([("X-USD", day, True, 0.1), ("Y-USD", day, True, 0.0), ("Y-USD", dt.date(2024, 3, 30), True, 0.1)],
+                                      "symbol string, decision_date date, should_trade boolean, size double")
+    cash = spark.createDataFrame([("a", 500.0)], "account string, cash_balance double")
+    costly = spark.createDataFrame([("X-USDT-SWAP",)], "symbol string")
+    volatility = spark.createDataFrame([("X-USD", "Sunday", 0.03)], "symbol string, week_period string, volatility double")
+    rows = SG.entry_actions(flat, decisions, cash, costly, volatility, day).collect()
+    assert {(r["account"], r["symbol"]): r["reason"] for r in rows} == {
+        ("a", "X-USDT"): None, ("a", "Y-USDT"): "unfavorable_conditions", ("b", "X-USDT"): "signal_generation_error",
+        ("a", "X-USDT-SWAP"): "high_funding_cost", ("b", "X-USDC"): "no_price"}
+    opened = next(r for r in rows if r["action"] == "open_position")
+    assert tuple(opened)[5:] == pytest.approx((9.55, 10.675, 50.0))

@@ -110,3 +110,36 @@ def test_revised_bars_refresh_the_model_like_a_full_run(spark):
         full = P.stamp_cells(P.pattern_stats(distinct_bars(frame(landed))), as_of)
         assert sorted(map(tuple, spark.read.parquet(target).select(full.columns).collect())) == sorted(map(tuple, full.collect()))
     assert landed[late] == 90.0 and full.count() > 5
+
+
+def test_trade_triggered_refresh(spark, sf001):
+    import duckdb
+    from quantfold.plans.model import TRADE_TRIGGERED_REFRESH_SQL
+    assert_same_rows(ST.trade_triggered_refresh(spark, sf001), sf001, TRADE_TRIGGERED_REFRESH_SQL)
+    # Made up for the test: the stored trades again, those of one instrument moved into a few busy hours around midnight, one recorded twice.
+    folder = tempfile.mkdtemp(prefix="trades-")
+    for name in ("pattern_snapshots", "daily_bars"):
+        pq.write_table(pq.read_table(os.path.join(sf001, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    busy = f"""SELECT * REPLACE (CASE WHEN symbol LIKE 'QBT%' THEN TIMESTAMPTZ '2024-03-28 21:00:00+00' + INTERVAL 11 MINUTE * n
+                                 + INTERVAL 1 DAY * (n // 40) ELSE exit_time END AS exit_time)
+               FROM (SELECT *, row_number() OVER (ORDER BY exit_time, symbol) % 120 AS n FROM '{sf001}/trade_history.parquet')"""
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE t AS SELECT * EXCLUDE (n) FROM ({busy})")
+    con.execute("INSERT INTO t SELECT * FROM t LIMIT 1")
+    con.execute(f"COPY t TO '{folder}/trade_history.parquet'")
+    want = (folder, TRADE_TRIGGERED_REFRESH_SQL)
+    whole = ST.trade_triggered_refresh(spark, folder)
+    assert whole.filter("source = 'trades'").count() > 20 and whole.filter("source = 'stored'").count() > 0
+    assert_same_rows(whole, *want)
+    # In parts that each hold trades of all hours, with a restart between them.
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    for name in ("pattern_snapshots", "daily_bars"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(landing, f"{name}.parquet"))
+    for upto in (2, 3):
+        _land(landing, folder, "trade_history", 3, upto, order="account")
+        parts = ST.trade_triggered_refresh(spark, landing, f"{state}/model", f"{state}/ck", "trade_history-*.parquet", 1)
+    assert_same_rows(parts, *want)
+    # The last batch once more, as after a failure before its checkpoint.
+    again = spark.read.parquet(os.path.join(landing, "trade_history-002.parquet"))
+    U.trade_refresh_handler(f"{state}/model", ST.daily(spark, folder))(again, 2)
+    assert_same_rows(spark.read.parquet(f"{state}/model").select(*parts.columns), *want)
