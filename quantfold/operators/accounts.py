@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quantfold.functions.numeric import ratio, to_double
 from quantfold.operators.asof import latest_known
 from quantfold.operators.positions import POSITION_KEY
-from quantfold.operators.signals import DEFAULT_RISK_LEVEL, RISK_PROFILES
+from quantfold.operators.signals import DEFAULT_RISK_LEVEL, RISK_PROFILES, model_symbol
 from quantfold.sources.responses import endpoint, usable
 from quantfold.sources.schemas import INSTRUMENT_ITEM
 
@@ -119,3 +119,61 @@ def model_drift(model: DataFrame, trades: DataFrame) -> DataFrame:
     x = model.join(from_cell, ["symbol", "week_period", "pattern"], "left").withColumn("drift", F.col("realized_win_rate") - p)
     return x.select("symbol", "week_period", "pattern", p.alias("model_win_rate"), F.coalesce("n", F.lit(0)).cast("bigint").alias("trades"),
                     "realized_win_rate", "drift", ratio(F.col("drift"), F.sqrt(p * (1 - p) / F.col("n"))).alias("z_score"))
+
+
+def money_value(contracts: DataFrame, positions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Positions with ``value``, their signed worth in money at the latest price (the entry price without one)."""
+    x = positions.join(contracts, "symbol", "left").join(prices.select("symbol", "price"), "symbol", "left")
+    worth = F.when(is_derivative(), F.col("size") * F.coalesce("contract_value", F.lit(1.0)) * F.coalesce("price", "entry_price")).otherwise(F.col("size"))
+    return x.select("account", "symbol", F.when(F.col("direction") == "short", -worth).otherwise(worth).alias("value"))
+
+
+def portfolio_risk(values: DataFrame, returns: DataFrame, tail: int = 20) -> DataFrame:
+    """Value at risk and expected shortfall of each account's positions over past daily returns.
+
+    ``values`` are :func:`money_value` positions, ``returns`` daily returns of
+    their model symbols over the past year.  The worst one in ``tail`` days counts
+    as the tail.  Positions in one asset are netted before they meet its
+    returns, so what is joined is small, and an account has one number a day.
+    """
+    returns = returns.filter(F.col("close_return").isNotNull()).select(F.col("symbol").alias("model"), "trade_date", "close_return")
+    x = values.withColumn("model", model_symbol(F.col("symbol"))).join(
+        returns.select("model").distinct().withColumn("covered", F.lit(True)), "model", "left")
+    book = x.groupBy("account").agg(F.count("*").alias("positions"), F.sum(F.abs("value")).alias("gross_value"),
+                                    F.count_if(F.col("covered").isNull()).alias("uncovered"))
+    profit = (x.groupBy("account", "model").agg(F.sum("value").alias("value")).join(returns, "model")
+              .groupBy("account", "trade_date").agg(F.coalesce(F.sum(F.col("value") * F.col("close_return")), F.lit(0.0)).alias("profit")))
+    worst = profit.groupBy("account").agg(F.count("*").alias("days"), F.array_sort(F.collect_list("profit")).alias("profits"))
+    k = F.ceil(F.col("days") / tail).cast("int")
+    worst = worst.select("account", "days", F.slice("profits", 1, k).alias("tail"))
+    total = F.aggregate("tail", F.lit(0.0), lambda a, b: a + b)
+    return book.join(worst, "account", "left").select(
+        "account", "positions", "gross_value", "uncovered", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+        (-F.element_at("tail", -1)).alias("value_at_risk"), (-total / F.size("tail")).alias("expected_shortfall"))
+
+
+def equity_reconciliation(balances: DataFrame, trades: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each account's change in equity from day to day, what its closed trades explain of it, and what is left.
+
+    A day's last balance snapshot stands for it.  Trades and the spans between
+    snapshots meet by (account, day), so no account's whole history is paired.
+    """
+    key = ["account", "equity_date"]
+    days = (balances.filter(F.col("total_eq").isNotNull()).groupBy("account", F.to_date("received_at").alias("equity_date"))
+            .agg(F.max_by(F.struct("received_at", "total_eq"), "arrival").alias("last"))
+            .select(*key, F.col("last.received_at").alias("snapshot_at"), F.col("last.total_eq").alias("equity")))
+    before = Window.partitionBy("account").orderBy("equity_date")
+    days = days.select("*", F.lag("snapshot_at").over(before).alias("since"), (F.col("equity") - F.lag("equity").over(before)).alias("change"))
+    money = F.when(is_derivative(), F.col("profit_amount") * F.coalesce("contract_value", F.lit(1.0))).otherwise(
+        F.coalesce(ratio(F.col("profit_amount"), F.col("entry_price")), F.lit(0.0)))
+    closed = (trades.distinct().join(contracts, "symbol", "left")
+              .select("account", "exit_time", F.to_date("exit_time").alias("day"), money.alias("money")))
+    spans = days.filter(F.col("since").isNotNull()).select(
+        *key, "since", "snapshot_at", F.explode(F.sequence(F.to_date("since"), "equity_date")).alias("day"))
+    booked = (spans.join(closed, ["account", "day"]).filter((F.col("exit_time") > F.col("since")) & (F.col("exit_time") <= F.col("snapshot_at")))
+              .groupBy(*key).agg(F.count("*").alias("trades"), F.sum("money").alias("realized")))
+    x = days.join(booked, key, "left")
+    later = F.col("since").isNotNull()
+    x = x.withColumns({"trades": F.when(later, F.coalesce("trades", F.lit(0)).cast("bigint")),
+                       "realized": F.when(later, F.coalesce("realized", F.lit(0.0)))})
+    return x.select(*key, "snapshot_at", "equity", "change", "trades", "realized", (F.col("change") - F.col("realized")).alias("unexplained"))

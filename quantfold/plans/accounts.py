@@ -14,6 +14,7 @@ from quantfold.operators import patterns as P
 from quantfold.operators import positions as PS
 from quantfold.operators import signals as SG
 from quantfold.operators.signals import model_symbol
+from quantfold.operators.bars import close_returns
 from quantfold.plans import market, model, positions
 from quantfold.plans.common import AS_OF, AS_OF_DATE, table
 from quantfold.plans.daily import CLOSE_RETURNS_SQL, daily
@@ -102,6 +103,21 @@ def next_actions(spark: SparkSession, location: str) -> DataFrame:
     return entries.select(*ACTION_COLUMNS).unionByName(holding, allowMissingColumns=True)
 
 
+def portfolio_risk(spark: SparkSession, location: str) -> DataFrame:
+    """What each account's current positions would have lost together on the worst days of the past year."""
+    held = PS.active_positions(table(spark, location, "account_responses"), table(spark, location, "open_positions"))
+    contracts = A.contract_values(table(spark, location, "market_responses"))
+    values = A.money_value(contracts, held, M.latest_tick(market.ticks(spark, location)))
+    year = F.col("trade_date").between(F.date_sub(F.lit(AS_OF_DATE), 364), F.lit(AS_OF_DATE))
+    return A.portfolio_risk(values, close_returns(daily(spark, location)).filter(year))
+
+
+def equity_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Each account's daily change in equity, split into what its closed trades explain and the rest."""
+    return A.equity_reconciliation(R.decode_balances(table(spark, location, "account_responses")), table(spark, location, "trade_history"),
+                                   A.contract_values(table(spark, location, "market_responses")))
+
+
 RISK_LIMIT_CHECKS_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM ({market.DECODE_POSITIONS_SQL}) WHERE pos <> 0),
 b AS ({market.DECODE_BALANCES_SQL}),
@@ -201,3 +217,48 @@ SELECT account, symbol, price, action, reason,
   CASE action WHEN 'open_position' THEN price * (1 + (price - first_stop) / price * 1.5) END AS take_profit,
   CASE action WHEN 'open_position' THEN size * cash_balance END AS trade_amount FROM a
 """
+
+_CONTRACTS_SQL = f"""
+SELECT symbol, value AS v FROM (
+  SELECT e.instId AS symbol, {market._num("e.ctVal")} AS value, arrival FROM ({market._INSTRUMENTS_SQL} SELECT arrival, unnest(data) AS e FROM ok))
+WHERE value > 0 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY arrival DESC) = 1
+"""
+
+PORTFOLIO_RISK_SQL = f"""
+WITH contracts AS ({_CONTRACTS_SQL}),
+tick AS (SELECT * FROM ({market.DECODE_TICKERS_SQL}) QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, arrival DESC) = 1),
+p AS (
+  SELECT b.account, b.symbol, split_part(b.symbol, '-', 1) || '-USD' AS msym, CASE WHEN direction = 'short' THEN -1 ELSE 1 END *
+    CASE WHEN b.symbol LIKE '%SWAP%' OR b.symbol LIKE '%FUTURES%' THEN size * coalesce(v, 1) * coalesce(price, entry_price) ELSE size END AS value
+  FROM ({positions.ACTIVE_POSITIONS_SQL}) b LEFT JOIN contracts c ON c.symbol = b.symbol LEFT JOIN tick t ON t.symbol = b.symbol
+), r AS (
+  SELECT symbol, trade_date, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date), 0) - 1 AS ret
+  FROM (SELECT DISTINCT symbol, trade_date, close FROM daily_bars)
+  QUALIFY ret IS NOT NULL AND trade_date BETWEEN DATE '2023-04-02' AND DATE '2024-03-31'
+), d AS (
+  SELECT account, trade_date, sum(value * ret) AS profit, row_number() OVER (PARTITION BY account ORDER BY sum(value * ret)) AS place,
+    count(*) OVER (PARTITION BY account) AS days FROM p JOIN r ON r.symbol = p.msym GROUP BY account, trade_date
+), w AS (SELECT account, max(days) AS days, -max(profit) AS value_at_risk, -avg(profit) AS shortfall FROM d WHERE place <= ceil(days / 20) GROUP BY account)
+SELECT p.account, count(*) AS positions, sum(abs(value)) AS gross_value,
+  count(*) FILTER (WHERE msym NOT IN (SELECT symbol FROM r)) AS uncovered, coalesce(any_value(w.days), 0) AS days,
+  any_value(value_at_risk) AS value_at_risk, any_value(shortfall) AS expected_shortfall
+FROM p LEFT JOIN w ON w.account = p.account GROUP BY p.account
+"""
+
+EQUITY_RECONCILIATION_SQL = f"""
+WITH contracts AS ({_CONTRACTS_SQL}),
+e AS (
+  SELECT account, CAST(received_at AS DATE) AS equity_date, received_at AS snapshot_at, total_eq AS equity FROM ({market.DECODE_BALANCES_SQL})
+  WHERE total_eq IS NOT NULL QUALIFY row_number() OVER (PARTITION BY account, CAST(received_at AS DATE) ORDER BY arrival DESC) = 1
+), s AS (SELECT *, lag(snapshot_at) OVER w AS since, equity - lag(equity) OVER w AS change FROM e WINDOW w AS (PARTITION BY account ORDER BY equity_date)),
+t AS (
+  SELECT h.account, exit_time, CASE WHEN h.symbol LIKE '%SWAP%' OR h.symbol LIKE '%FUTURES%' THEN profit_amount * coalesce(v, 1)
+    WHEN entry_price = 0 THEN 0 ELSE profit_amount / entry_price END AS money
+  FROM (SELECT DISTINCT * FROM trade_history) h LEFT JOIN contracts c ON c.symbol = h.symbol
+), g AS (
+  SELECT s.*, (SELECT count(*) FROM t WHERE t.account = s.account AND exit_time > since AND exit_time <= snapshot_at) AS n,
+    (SELECT coalesce(sum(money), 0) FROM t WHERE t.account = s.account AND exit_time > since AND exit_time <= snapshot_at) AS m FROM s
+)
+SELECT account, equity_date, snapshot_at, equity, change, CASE WHEN since IS NOT NULL THEN n END AS trades,
+  CASE WHEN since IS NOT NULL THEN m END AS realized, change - m AS unexplained FROM g
+"""

@@ -243,7 +243,7 @@ _BALANCE_ITEM = ('{"totalEq":"VARCHAR","isoEq":"VARCHAR","details":[{"ccy":"VARC
                  '"availBal":"VARCHAR","upl":"VARCHAR"}]}')
 _TRADE_ITEM = '{"instId":"VARCHAR","tradeId":"VARCHAR","px":"VARCHAR","sz":"VARCHAR","side":"VARCHAR","ts":"VARCHAR"}'
 _INSTRUMENT_ITEM = ('{"instType":"VARCHAR","instId":"VARCHAR","baseCcy":"VARCHAR","quoteCcy":"VARCHAR",'
-                    '"minSz":"VARCHAR","state":"VARCHAR"}')
+                    '"minSz":"VARCHAR","ctVal":"VARCHAR","state":"VARCHAR"}')
 
 RESPONSE_REJECTS_SQL = """
 WITH landed AS (

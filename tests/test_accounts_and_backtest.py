@@ -19,6 +19,8 @@ CASES = [
     ("risk_limit_checks", accounts.risk_limit_checks, accounts.RISK_LIMIT_CHECKS_SQL),
     ("net_trade_returns", accounts.net_trade_returns, accounts.NET_TRADE_RETURNS_SQL),
     ("model_drift", accounts.model_drift, accounts.MODEL_DRIFT_SQL),
+    ("portfolio_risk", accounts.portfolio_risk, accounts.PORTFOLIO_RISK_SQL),
+    ("equity_reconciliation", accounts.equity_reconciliation, accounts.EQUITY_RECONCILIATION_SQL),
     ("next_actions", accounts.next_actions, accounts.NEXT_ACTIONS_SQL),
     ("walk_forward_patterns", accounts.walk_forward_patterns, accounts.WALK_FORWARD_PATTERNS_SQL),
 ]
