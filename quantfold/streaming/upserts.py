@@ -55,23 +55,27 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     w.start().awaitTermination()
 
 
-def _quarantine(parsed: DataFrame, source: str, rejects_path: str | None) -> None:
+def _quarantine(landed: DataFrame, source: str, rejects_path: str | None) -> None:
+    """Merge the batch's unusable responses into the quarantine table.
+
+    This reads the bodies a second time, for their code and message only.  Parsed bodies are many times
+    the size of the files they come from, so they are not kept between the two steps.
+    """
     if rejects_path is None:
         return
     # A response's landing day never changes, so it partitions the quarantine: a batch rewrites only
     # the days it landed on.
-    bad = R.rejected(parsed, source).withColumn("day", F.to_date("received_at"))
+    bad = R.response_rejects({source: landed}).withColumn("day", F.to_date("received_at"))
     store.keyed_merge(bad, rejects_path, ["source", "arrival"], partition_by=["day"])
 
 
 def candle_handler(target: str, rejects_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """Micro-batch step: newest version per (symbol, minute), merged into ``target`` by day."""
     def run(batch: DataFrame, epoch_id: int) -> None:
-        parsed = R.parsed_candles(R.spread(batch)).persist()
-        rows = M.candle_table(R.candle_rows(parsed)).withColumn("day", F.to_date("ts"))
-        store.keyed_merge(rows, target, ["symbol", "ts"], version="arrival", partition_by=["day"])
-        _quarantine(parsed, "candle_responses", rejects_path)
-        parsed.unpersist()
+        landed = R.spread(batch)
+        versions = R.candle_versions(landed).filter(F.col("ts").isNotNull()).select(*M.CANDLE_COLUMNS, F.to_date("ts").alias("day"))
+        store.keyed_merge(versions, target, ["symbol", "ts"], version="arrival", partition_by=["day"])
+        _quarantine(landed, "candle_responses", rejects_path)
     return run
 
 
@@ -85,8 +89,8 @@ def funding_handler(target: str, rejects_path: str | None = None,
     so a revised rate counts only in its latest version.
     """
     def run(batch: DataFrame, epoch_id: int) -> None:
-        parsed = R.parsed_funding(R.spread(batch)).persist()
-        rows = M.funding_table(R.funding_rows(parsed)).withColumn("month", _month("funding_time"))
+        landed = R.spread(batch)
+        rows = M.funding_table(R.funding_versions(landed)).withColumn("month", _month("funding_time")).persist()
         merged = store.keyed_merge(rows, target, ["symbol", "funding_time"], version="arrival",
                                    partition_by=["month"])
         if daily_target is not None:
@@ -95,8 +99,8 @@ def funding_handler(target: str, rejects_path: str | None = None,
                        .join(touched, ["symbol", "month", "day"], "left_semi"))
             stats = M.daily_funding_stats(current).withColumn("month", _month("day"))
             store.keyed_merge(stats, daily_target, ["symbol", "day"], partition_by=["month"])
-        _quarantine(parsed, "funding_responses", rejects_path)
-        parsed.unpersist()
+        rows.unpersist()
+        _quarantine(landed, "funding_responses", rejects_path)
     return run
 
 

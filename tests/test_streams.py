@@ -4,14 +4,18 @@ and a replayed batch all give the batch job's table."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from quantfold.plans import market as M
 from quantfold.plans import streams as ST
+from quantfold.sources import responses as R
+from quantfold.sources import store
 from quantfold.streaming import upserts as U
 
 
@@ -143,3 +147,21 @@ def test_trade_triggered_refresh(spark, sf001):
     again = spark.read.parquet(os.path.join(landing, "trade_history-002.parquet"))
     U.trade_refresh_handler(f"{state}/model", ST.daily(spark, folder))(again, 2)
     assert_same_rows(spark.read.parquet(f"{state}/model").select(*parts.columns), *want)
+
+
+@pytest.mark.parametrize("name,handler", [("candle_responses", U.candle_handler), ("funding_responses", U.funding_handler)])
+def test_upserts_keep_no_parsed_bodies(spark, sf001, monkeypatch, name, handler):
+    target = os.path.join(tempfile.mkdtemp(prefix="stream-"), "table")
+    landed = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+    plans, merge = [], store.keyed_merge
+
+    def watched(batch, *args, **kwargs):
+        plans.append(batch._jdf.queryExecution().withCachedData().toString())
+        return merge(batch, *args, **kwargs)
+
+    monkeypatch.setattr(store, "keyed_merge", watched)
+    handler(target, f"{target}_rejects")(landed, 0)
+    assert len(plans) == 2 and not [p for p in plans if re.search(r"InMemoryRelation \[[^\]]*\bdata#", p)]
+    columns = ["source", "arrival", "received_at", "code", "msg"]
+    kept, all_of_them = spark.read.parquet(f"{target}_rejects").select(*columns), R.response_rejects({name: landed})
+    assert sorted(map(str, kept.collect())) == sorted(map(str, all_of_them.select(*columns).collect())) != []
