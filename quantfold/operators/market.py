@@ -62,10 +62,11 @@ def candle_rollups(candles: DataFrame) -> DataFrame:
     """Hourly bars from minute candles, then daily bars from the hourly ones.
 
     The daily level reads the (60x smaller) hourly result: the earliest
-    hour's open is the earliest candle's open, and so on.
+    hour's open is the earliest candle's open, and so on.  Volumes are summed as
+    decimals, so the order of the candles makes no difference.
     """
-    c = candles.select("symbol", "ts", *[F.col(x).cast("double").alias(x) for x in
-                                         ("open", "high", "low", "close", "volume")], "is_confirmed")
+    c = candles.select("symbol", "ts", *[F.col(x).cast("double").alias(x) for x in ("open", "high", "low", "close")],
+                       "volume", "is_confirmed")
     hourly = (c.groupBy("symbol", F.date_trunc("hour", "ts").alias("bucket_start"))
               .agg(F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
                    F.max_by("close", "ts").alias("close"), F.sum("volume").alias("volume"),
@@ -78,7 +79,8 @@ def candle_rollups(candles: DataFrame) -> DataFrame:
     cols = ["symbol", "interval", "bucket_start", "open", "high", "low", "close", "volume", "candles",
             "all_confirmed"]
     return (hourly.withColumn("interval", F.lit("1h")).select(*cols)
-            .unionByName(daily.withColumn("interval", F.lit("1d")).select(*cols)))
+            .unionByName(daily.withColumn("interval", F.lit("1d")).select(*cols))
+            .withColumn("volume", F.col("volume").cast("double")))
 
 
 def funding_window(funding: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:

@@ -53,10 +53,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the row of greatest ``version`` (a partial aggregate, no sort)."""
+    """One row per key: the row of greatest ``version``.
+
+    Each column is taken on its own, all by the same version and so from the same row.  Where they are
+    all of fixed width, Spark then combines rows in a hash table as it reads them; a struct of them, or
+    text, would make it sort everything a task reads first.
+    """
     vals = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*vals), F.col(version))
-    return df.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
+    return df.groupBy(*keys).agg(*[F.max_by(c, version).alias(c) for c in vals])
 
 
 def keyed_merge(batch: DataFrame, path: str, keys: Sequence[str], version: str | None = None,

@@ -92,3 +92,8 @@ def test_filters_reach_the_scan(spark, sf0001):
     plan = physical_plan(positions.strategy_stats(spark, sf0001))
     assert re.search(r"PushedFilters: \[.*EqualTo\(trade_executed,true\)", plan)
     assert "ReadSchema: struct<strategy_name:string,trade_executed:boolean,trade_result:string" in plan
+
+
+def test_candle_versions_are_combined_without_sorting(spark, sf0001):
+    plan = physical_plan(market.candle_rollups(spark, sf0001))
+    assert "HashAggregate" in plan and "Sort" not in plan
