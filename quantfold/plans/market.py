@@ -123,8 +123,8 @@ def candles_between(spark: SparkSession, location: str, stored: str | None = Non
 
 def latest_candles(spark: SparkSession, location: str) -> DataFrame:
     """Newest candle per instrument.  The final table's newest row is the version of greatest
-    (ts, arrival), so one aggregate over the versions finds it without building the table."""
-    versions = R.candle_versions(R.spread(table(spark, location, "candle_responses"))).filter(F.col("ts").isNotNull())
+    (ts, arrival), so one aggregate over each response's newest candle finds it without building the table."""
+    versions = R.newest_candles(R.spread(table(spark, location, "candle_responses"))).filter(F.col("ts").isNotNull())
     return M.latest_row(versions.select(*M.CANDLE_COLUMNS), "symbol", ["ts", "arrival"]).select(*M.CANDLE_COLUMNS)
 
 

@@ -89,8 +89,11 @@ def candle_versions(candle_responses: DataFrame) -> DataFrame:
 
 def candle_rows(parsed: DataFrame) -> DataFrame:
     """Every candle of the usable ones among parsed candle responses."""
-    x = _explode(parsed.filter(F.col("code") == "0"), "arrival", "symbol", "received_at")
-    return x.select(
+    return _typed_candles(_explode(parsed.filter(F.col("code") == "0"), "arrival", "symbol", "received_at"))
+
+
+def _typed_candles(items: DataFrame) -> DataFrame:
+    return items.select(
         "arrival", F.col("position").cast("int").alias("position"), "symbol",
         epoch_millis(_el(0)).alias("ts"),
         *[to_price(_el(i + 1)).alias(name) for i, name in enumerate(CANDLE_VALUES)],
@@ -98,6 +101,15 @@ def candle_rows(parsed: DataFrame) -> DataFrame:
         "received_at")
 
 
+def newest_candles(candle_responses: DataFrame) -> DataFrame:
+    """The candle of greatest time in every usable candle response; only that one's values are converted."""
+    timed = F.transform("data", lambda item, i: F.struct(
+        epoch_millis(F.try_element_at(item, F.lit(1))).alias("ts"), i.alias("position"), item.alias("item")))
+    usable_ones = parsed_candles(candle_responses).filter(F.col("code") == "0")
+    x = usable_ones.select("arrival", "symbol", "received_at", F.inline(F.array(F.array_max(timed))))
+    return _typed_candles(x.filter(F.col("position").isNotNull()))
+
+
 def decode_candles(candle_responses: DataFrame) -> DataFrame:
     """Typed candle rows, one per data element of each distinct usable response."""
     return candle_versions(distinct_responses(candle_responses))

@@ -75,3 +75,13 @@ def test_positions_side_from_sign(spark):
     assert [(r.inst_id, r.pos, r.side) for r in out] == [("X-USDT-SWAP", -2.0, "sell"), ("Y-USDT-SWAP", 0.0, "sell"),
                                                          ("Z-USDT-SWAP", 3.0, "buy")]
     assert out[0].liq_px is None
+
+
+def test_newest_candle_of_each_response(spark):
+    # Made-up candle responses: times out of order, one without a usable time, none at all, and an error.
+    bar = lambda minute, close: [str(MS + 60000 * minute), "1", "1", "1", close, "1", "1", "1", "1"]
+    bodies = [_env([bar(1, "2.5"), bar(3, "x"), bar(2, "3.5")]), _env([["soon", "1"], bar(0, "4.5")]), _env([["", "1"]]), _env([]),
+              _env([bar(9, "5.5")], code="1")]
+    df = spark.createDataFrame([(i, "X-USDT-SWAP", "1m", T0, b) for i, b in enumerate(bodies)], CANDLE_RESPONSES)
+    got = {r.arrival: (r.ts, r.close) for r in R.newest_candles(df).collect()}
+    assert got == {0: (T0 + dt.timedelta(minutes=3), None), 1: (T0, Decimal("4.5")), 2: (None, None)}

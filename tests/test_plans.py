@@ -97,3 +97,7 @@ def test_filters_reach_the_scan(spark, sf0001):
 def test_candle_versions_are_combined_without_sorting(spark, sf0001):
     plan = physical_plan(market.candle_rollups(spark, sf0001))
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_latest_candles_takes_one_candle_of_each_response(spark, sf0001):
+    assert re.search(r"Generate\n.*\nArguments: inline\(array\(array_max\(transform\(data", physical_plan(market.latest_candles(spark, sf0001)))
