@@ -72,7 +72,7 @@ def test_merge_reads_touched_partitions_only(spark):
     days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
     store.keyed_merge(spark.createDataFrame([("a", d, 1.0) for d in days] + [("n", None, 1.0)], schema), path, ["k", "day"], partition_by=["day"])
     batch = spark.createDataFrame([("b", days[0], 2.0), ("m", None, 3.0)], schema)
-    read = store._touched(spark.read.schema(schema).parquet(path), batch, ["day"])
+    read = store.touched_partitions(spark.read.schema(schema).parquet(path), batch, ["day"])
     scan = read._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[\(+day#\d+ = 2024-03-01\) OR isnull\(day#\d+\)\)\]", scan), scan
     merged = store.keyed_merge(batch, path, ["k", "day"], partition_by=["day"])
