op4_vector_groups: neighbouring vectors go down the other cover tree together

Symptom: Finding similar vectors took 4,627 CPU seconds per GB of input, 3,392 of them in Python, where most went into bookkeeping for single tree nodes.
Evidence: On 51,282 vectors the stage that joins pairs of blocks took 70 of about 100 task seconds. In one such pair, building the trees and visiting nodes one at a time cost several times as much as the products of the vectors.
Fix: Vectors are ordered so that those of a node lie side by side, and 128 neighbours at a time are compared with the nodes of the other tree in one matrix product that includes the covering radii. Links are summed from their positions instead of by scanning rows and columns.
Effect: at 0.6 GB of input CPU 379 -> 306 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 16575 -> 4439 s, shuffle 34.40 -> 34.40 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 104 -> 100 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 388 -> 278 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,8 +30,10 @@ BLOCK = 4096
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 16
 RADII = (1.0, 0.5, 0.25, 0.125)
-#: Added to distance bounds, as pruning computes in single precision.
-_SLACK = 1e-3
+#: Vectors of one tree that are compared with another tree at a time.
+NEIGHBOURS = 128
+#: Added to distance bounds and taken off products, as pruning computes in single precision.
+_SLACK, _ROUNDING = 1e-3, 1e-5
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -153,19 +155,23 @@ def _links(classes: DataFrame, at_least: float) -> DataFrame:
         table = table.sort_by("first_id")
         ids, n, points = table["first_id"].to_numpy(), table["n"].to_numpy(), unit(rows_of(table["embedding"]))
         path, is_low = rows_of(table["path"]), table["is_low"].to_numpy()
-        links, low, before = np.zeros(len(ids), np.int64), ids.copy(), None
         a = np.flatnonzero(is_low)
         b = a if key[1] == key[2] else np.flatnonzero(~is_low)
         left, right = (CoverTree(points[side], np.searchsorted(ids[side], path[side])) for side in (a, b))
         linked = linked_pairs(left, right, at_least)
         if b is a:
             np.fill_diagonal(linked, False)
-        links[a] = _weights(linked, n[b])
-        links[b] = _weights(linked.T, n[a])
+        of_a, of_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        for i, j in _positions(linked):
+            np.add.at(of_a, i, n[b[j]])
+            np.add.at(of_b, j, n[a[i]])
+        links, low, before = np.zeros(len(ids), np.int64), ids.copy(), None
+        links[a], links[b] = of_a, of_b
         while before is None or (before != low).any():
             before = low.copy()
-            low[a] = np.minimum(low[a], _lowest(linked, low[b]))
-            low[b] = np.minimum(low[b], _lowest(linked.T, low[a]))
+            for i, j in _positions(linked):
+                np.minimum.at(low, a[i], low[b[j]])
+                np.minimum.at(low, b[j], low[a[i]])
         some = links > 0
         return pa.table({"first_id": ids[some], "links": links[some], "low": low[some]})
 
@@ -173,18 +179,11 @@ def _links(classes: DataFrame, at_least: float) -> DataFrame:
             .applyInArrow(run, "first_id long, links long, low long"))
 
 
-def _weights(linked: np.ndarray, n: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(linked), np.int64)
-    for row in np.flatnonzero(linked.any(axis=1)):
-        out[row] = n[linked[row]].sum()
-    return out
-
-
-def _lowest(linked: np.ndarray, values: np.ndarray) -> np.ndarray:
-    out = np.full(len(linked), np.iinfo(np.int64).max)
-    for row in np.flatnonzero(linked.any(axis=1)):
-        out[row] = values[linked[row]].min()
-    return out
+def _positions(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and column numbers of the links, a few rows at a time, as nearly all vectors of two blocks may be linked."""
+    for start in range(0, len(linked), 32):
+        i, j = np.divmod(np.flatnonzero(linked[start:start + 32]), linked.shape[1])
+        yield i + start, j
 
 
 def _net(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:
@@ -218,53 +217,59 @@ def cover_path(points: np.ndarray) -> np.ndarray:
 
 
 class CoverTree:
-    """Nested levels of nodes, each with its centre, its true covering radius and its nodes on the next level."""
+    """Nested levels of nodes, each with its centre, its true covering radius and the node above it.
+
+    Points are reordered so that those of a node lie side by side.
+    """
 
     def __init__(self, points: np.ndarray, path: np.ndarray):
-        self.points, self.light = points, points.astype(np.float32)
-        self.centres, self.radii, self.children = [], [], []
-        above = np.zeros(len(points), np.int64)
+        self.order = np.lexsort(path.T[::-1])
+        self.points, self.light, path = points[self.order], points.astype(np.float32), path[self.order]
+        self.centres, self.radii, self.above = [], [], []
+        self.node = []  # of each point, level by level
+        starts_node, above = np.arange(len(points)) == 0, np.zeros(len(points), np.int64)
         for column in path.T:
-            centres, node = np.unique(column, return_inverse=True)
-            radii = np.zeros(len(centres), np.float32)
-            np.maximum.at(radii, node, np.sqrt(((points - points[column]) ** 2).sum(axis=1)))
-            self.centres.append(centres)
-            self.radii.append(radii)
-            self.children.append(_split(above[centres]))
-            above = node
-        self.members = _split(above)
-
-
-def _split(groups: np.ndarray) -> list[np.ndarray]:
-    """The positions of each group number, from 0 up."""
-    return np.split(np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups))[:-1])
+            starts_node[1:] |= column[1:] != column[:-1]
+            starts = np.flatnonzero(starts_node)
+            cosines = np.einsum("ij,ij->i", self.points, points[column])
+            lowest = np.minimum.reduceat(cosines, starts) if len(starts) else cosines
+            self.centres.append(column[starts])
+            self.radii.append(np.sqrt(np.maximum(0.0, 2.0 - 2.0 * lowest)).astype(np.float32))
+            self.above.append(above[starts])
+            above = np.cumsum(starts_node) - 1
+            self.node.append(above)
 
 
 def linked_pairs(left: CoverTree, right: CoverTree, at_least: float) -> np.ndarray:
-    """Which points of two trees have a cosine of at least ``at_least``, by dual traversal."""
+    """Which points of two trees have a cosine of at least ``at_least``, by dual traversal.
+
+    Neighbours in the left tree go down the right one together: a node there is
+    followed as long as it is near any of their own nodes on that level.
+    """
     linked = np.zeros((len(left.points), len(right.points)), bool)
     if not linked.size:
         return linked
     reach = np.float32(np.sqrt(2 - 2 * at_least) + _SLACK)
-    pairs = {0: np.array([0])}
-    for level in range(len(RADII)):
-        below = {}
-        for node, partners in pairs.items():
-            theirs = np.concatenate([right.children[level][p] for p in partners])
-            others = right.light[right.centres[level][theirs]].T
-            room = right.radii[level][theirs] + reach
-            for start in range(0, len(kids := left.children[level][node]), 256):
-                mine = kids[start:start + 256]
-                # |x - y| <= bound for unit vectors where x.y >= 1 - bound**2 / 2
-                near = left.light[left.centres[level][mine]] @ others
-                bound = left.radii[level][mine][:, None] + room
-                near = near >= 1 - 0.5 * bound * bound
-                below |= {mine[i]: theirs[near[i]] for i in np.flatnonzero(near.any(axis=1))}
-        pairs = below
-    for node, partners in pairs.items():
-        rows = left.members[node]
-        columns = np.concatenate([right.members[p] for p in partners])
-        for start in range(0, len(rows), 256):
-            part = rows[start:start + 256]
-            linked[np.ix_(part, columns)] = left.points[part] @ right.points[columns].T >= at_least
+
+    # |x - y| <= r + s for unit vectors where x.y + r * s + r**2 / 2 + s**2 / 2 >= 1: one product of longer vectors
+    def mine(level: int, nodes: slice) -> np.ndarray:
+        r = left.radii[level][nodes]
+        return np.column_stack([left.light[left.centres[level][nodes]], r, r * r / 2, np.ones_like(r)])
+
+    def theirs(level: int, nodes: np.ndarray) -> np.ndarray:
+        s = right.radii[level][nodes] + reach
+        return np.column_stack([right.light[right.centres[level][nodes]], s, np.ones_like(s), s * s / 2])
+
+    top = np.arange(len(right.centres[0]))
+    top_level = theirs(0, top)
+    for start in range(0, len(left.points), NEIGHBOURS):
+        rows, nodes, others = slice(start, start + NEIGHBOURS), top, top_level
+        for level, node in enumerate(left.node):
+            if level:
+                nodes = np.flatnonzero(np.isin(right.above[level], nodes))
+                others = theirs(level, nodes)
+            near = mine(level, slice(node[rows][0], node[rows][-1] + 1)) @ others.T >= 1 - _ROUNDING
+            nodes = nodes[near.any(axis=0)]
+        columns = np.flatnonzero(np.isin(right.node[-1], nodes))
+        linked[np.ix_(left.order[rows], right.order[columns])] = left.points[rows] @ right.points[columns].T >= at_least
     return linked

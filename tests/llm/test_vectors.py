@@ -49,6 +49,31 @@ def test_tree_join_finds_all_pairs():
         assert (v.linked_pairs(left, right, at_least) == (a @ b.T >= at_least)).all()
 
 
+def test_points_of_a_node_lie_side_by_side_within_its_radius():
+    rng = np.random.default_rng(5)
+    points = v.unit(rng.normal(size=(6, 8))[rng.integers(0, 6, 300)] + 0.2 * rng.normal(size=(300, 8)))
+    tree = v.CoverTree(points, v.cover_path(points))
+    assert (tree.points == points[tree.order]).all()
+    for centres, radii, node in zip(tree.centres, tree.radii, tree.node):
+        assert (np.diff(node) >= 0).all() and node[-1] == len(centres) - 1
+        assert (np.linalg.norm(tree.points - points[centres[node]], axis=1) <= radii[node] + 1e-6).all()
+
+
+@pytest.mark.parametrize("sizes", [(0, 5), (5, 0), (1, 1), (300, 2)])
+def test_tree_join_of_small_and_equal_blocks(sizes):
+    one = v.unit(np.ones((1, 8)))
+    left, right = (v.CoverTree(np.repeat(one, n, axis=0), np.zeros((n, len(v.RADII)), np.int64)) for n in sizes)
+    linked = v.linked_pairs(left, right, 0.95)
+    assert linked.shape == sizes and linked.all()
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    rows = [(None, [1.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (2, [1.0, 0.01]), (7, [0.0, 1.0]), (9, None)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = sorted((tuple(r) for r in v.similar_vectors(frame).collect()), key=str)
+    assert got == [(2, 2, 2, True), (4, 2, 2, False), (4, 2, 2, False), (7, 0, 7, True), (9, 0, 9, True), (None, 2, 2, False)]
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert v.similar_vectors(frame).count() == 0
