decode_candles: responses are shuffled in ranges of arrivals

Symptom: Decoding candles shuffled 170 MB for 36 MB of stored responses, 4.7 times what it read.
Evidence: The only shuffle brings copies of a response together, and it carries the JSON bodies. Hashing the arrivals scatters polls that follow each other, so the nine candles in ten that they share no longer compress.
Fix: Tasks take ranges of arrivals, so neighbouring polls stay side by side. Copies still meet in one task, and one row per arrival is kept as before. Decoding funding records shares this step.
Effect: at 1 GB of input CPU 729 -> 719 s, shuffle 2.07 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3535 -> 3174 s, shuffle 12.36 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 4.46 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 138 -> 176 MB; with hot keys, at 1 GB of input CPU 757 -> 669 s, shuffle 2.07 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -29,9 +29,12 @@ def distinct_responses(landed: DataFrame) -> DataFrame:
     are not parsed twice.  Decoders whose output is much smaller than the
     body (ticks, balances, positions, orders) decode first and drop copies
     on the decoded key instead.
+
+    Tasks take ranges of arrivals: polls that follow each other repeat most of
+    their records, so they compress far better side by side than scattered.
     """
     tasks = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return landed.repartition(tasks, "arrival").dropDuplicates(["arrival"])
+    return landed.repartitionByRange(tasks, "arrival").dropDuplicates(["arrival"])
 
 
 def spread(landed: DataFrame) -> DataFrame:

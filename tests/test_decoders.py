@@ -6,6 +6,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from quantfold.sources import responses as R
 from quantfold.sources.schemas import ACCOUNT_RESPONSES, CANDLE_RESPONSES, MARKET_RESPONSES
 
@@ -35,6 +37,16 @@ def test_candles_keep_rows_with_bad_numbers(spark):
     assert rejects == {2: ("50011", ""), 3: (None, None), 4: (None, None)}
 
 
+def test_distinct_responses_keep_neighbouring_arrivals_together(spark):
+    # Made-up responses, each landed twice; one of them has no arrival.
+    landed = spark.range(4000).selectExpr("if(id % 2000 = 7, null, id % 2000) AS arrival", "'X' AS symbol", "'{}' AS body")
+    kept = R.distinct_responses(landed).withColumn("task", F.spark_partition_id())
+    assert kept.count() == 2000 and kept.where("arrival is null").count() == 1
+    spans = sorted(tuple(r) for r in kept.where("arrival is not null").groupBy("task").agg(F.min("arrival"), F.max("arrival")).collect())
+    assert len(spans) > 1 and all(before[2] < after[1] for before, after in zip(spans, spans[1:]))
+    assert R.distinct_responses(landed.limit(0)).count() == 0
+
+
 def test_tickers_need_a_numeric_first_price(spark):
     # Made-up ticker responses.
     rows = [(1, "ticker", "X", T0, _env([{"instId": "X", "last": "101.5", "ts": str(MS)}, {"last": "1"}])),
